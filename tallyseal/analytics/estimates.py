@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tallyseal.analytics.engagement import daily_storage
 from tallyseal.functions.periods import GRAINS, period_start
 
-# A sketch has 2^15 registers: at most 32 KiB, for a standard error of about 0.6%.
+# A sketch of users has 2^15 registers: at most 32 KiB, for a standard error of about 0.6%.
 _LOG_REGISTERS = 15
 
-# A quantile's rank is off by at most one part in this many.
-_RANK_ACCURACY = 2000
+# A quantile sketch of this size takes about 100 KiB, and its ranks are off by less than 0.1%.
+_KLL_SIZE = 4096
 
 
 def daily_user_sketches(events: DataFrame) -> DataFrame:
@@ -38,23 +38,17 @@ def estimate_active_users(sketches: DataFrame, trailing_days: int = 28) -> DataF
 
 
 def weekly_storage_quantiles(events: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Per week and percentile, one of the users' daily storage figures that lies close to that rank."""
-    values = daily_storage(events)
-    fractions = [percentile / 100 for percentile in percentiles]
-    estimates = (
-        values.groupBy("week_start")
-        .agg(
-            F.count("*").alias("user_days"),
-            F.percentile_approx(F.expr("double(storage_bytes_day)"), fractions, _RANK_ACCURACY).alias("near"),
-            F.lit(list(percentiles)).alias("percentile"),
-        )
-        .selectExpr("week_start", "user_days", "inline(arrays_zip(percentile, near))")
+    """Per week and percentile, one of the users' daily storage figures that lies close to that rank.
+
+    The sketch holds the integers themselves; ``percentile_approx`` would round very large ones to doubles.
+    """
+    quantiles = ", ".join(
+        f"struct({percentile} AS percentile, user_days, kll_sketch_get_quantile_bigint(sketch, {percentile / 100}D))"
+        for percentile in percentiles
     )
-    # The summary holds doubles, which cannot tell very large sizes apart, so each estimate is traced back to a real
-    # value. There are only a few estimates per week.
     return (
-        values.withColumn("near", F.expr("double(storage_bytes_day)"))
-        .join(F.broadcast(estimates), ["week_start", "near"])
-        .groupBy("week_start", "percentile", "user_days")
-        .agg(F.min("storage_bytes_day").alias("bytes_estimate"))
+        daily_storage(events)
+        .groupBy("week_start")
+        .agg(F.count("*").alias("user_days"), F.kll_sketch_agg_bigint("storage_bytes_day", _KLL_SIZE).alias("sketch"))
+        .selectExpr("week_start", f"inline(array({quantiles})) AS (percentile, user_days, bytes_estimate)")
     )

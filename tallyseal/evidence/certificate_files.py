@@ -3,22 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyseal.functions.canonical_json import KEEP_NULLS, recomputed_checksum
+from tallyseal.functions.canonical_json import recomputed_checksum
 from tallyseal.operators.projection import with_costly_column
 from tallyseal.sources.schemas import CERTIFICATE_SCHEMA
 from tallyseal.sources.scratch import cached
 from tallyseal.sources.tables import TableFolder
 
-_PREFIX = "metric_certificate_"
-_SUFFIX = ".json"
-
-
-def as_files(certificates: DataFrame) -> DataFrame:
-    """One JSON file per certificate, named after its metric."""
-    return certificates.select(
-        F.expr(f"concat('{_PREFIX}', url_encode(metric), '{_SUFFIX}') AS file_name"),
-        F.to_json(F.struct("*"), KEEP_NULLS).alias("content"),
-    )
+CERTIFICATE_FILE = "metric_certificate_{}.json"
+_PREFIX, _SUFFIX = CERTIFICATE_FILE.split("{}")
 
 
 def parse_certificates(files: DataFrame) -> DataFrame:

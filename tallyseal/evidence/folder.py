@@ -1,6 +1,6 @@
 """The evidence folder of one certification run::
 
-    certificates/metric_certificate_<metric>.json
+    certificates/metric=<metric>/metric_certificate_<metric>.json
     scorecard.md
     MANIFEST.sha256
 """
@@ -10,11 +10,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyseal.evidence.certificate_files import as_files, verify_checksums
+from tallyseal.evidence.certificate_files import CERTIFICATE_FILE, verify_checksums
 from tallyseal.evidence.manifests import IS_PACKED, MANIFEST, MANIFEST_LINE, compare_files, listed_files
 from tallyseal.evidence.reports import scorecard_lines
+from tallyseal.functions.canonical_json import KEEP_NULLS
 from tallyseal.operators.combine import stack
-from tallyseal.sources.files import file_digests, unverified_reader, write_named_files, write_text_file
+from tallyseal.sources.files import (
+    file_digests,
+    percent_decoded,
+    unverified_reader,
+    write_file_per_key,
+    write_text_file,
+)
 from tallyseal.sources.schemas import CERTIFICATE_SCHEMA
 from tallyseal.sources.storage import Storage
 from tallyseal.sources.tables import empty_table, literal_table
@@ -32,7 +39,8 @@ class EvidenceFolder:
 
     def write_certificates(self, certificates: DataFrame) -> None:
         """Store one JSON file per metric, in place of all earlier ones."""
-        write_named_files(as_files(certificates), f"{self.path}/{CERTIFICATES}")
+        files = certificates.select("metric", F.to_json(F.struct("*"), KEEP_NULLS).alias("content"))
+        write_file_per_key(files, "metric", f"{self.path}/{CERTIFICATES}", CERTIFICATE_FILE)
 
     def write_scorecard(self, certificates: DataFrame) -> None:
         """Store a Markdown table of the metrics in order of name, closed by the certified and total counts."""
@@ -51,8 +59,9 @@ class EvidenceFolder:
         folder = f"{self.path}/{CERTIFICATES}"
         if not Storage(self.spark).exists(folder):
             return empty_table(self.spark, f"{CERTIFICATE_SCHEMA}, file_name string")
-        stored = unverified_reader(self.spark).schema(CERTIFICATE_SCHEMA).json(folder, multiLine=True, mode="FAILFAST")
-        return stored.selectExpr("*", f"concat('{CERTIFICATES}/', url_decode(_metadata.file_name)) AS file_name")
+        reader = unverified_reader(self.spark).schema(CERTIFICATE_SCHEMA)
+        stored = reader.json(folder, multiLine=True, recursiveFileLookup=True, mode="FAILFAST")
+        return stored.selectExpr("*", f"substring_index({percent_decoded('_metadata.file_path')}, '/', -3) AS file_name")
 
     def pack(self) -> None:
         """Seal the folder: write a manifest of every file in it, whoever put it there."""
@@ -69,8 +78,9 @@ class EvidenceFolder:
 
     def verify_certificates(self) -> DataFrame:
         """Each certificate file against its own checksum."""
-        files = unverified_reader(self.spark).text(f"{self.path}/{CERTIFICATES}", wholetext=True)
-        return verify_checksums(files.selectExpr("url_decode(_metadata.file_name) AS file_name", "value AS content"))
+        files = unverified_reader(self.spark).text(f"{self.path}/{CERTIFICATES}", wholetext=True, recursiveFileLookup=True)
+        name = percent_decoded("_metadata.file_name")
+        return verify_checksums(files.selectExpr(f"{name} AS file_name", "value AS content"))
 
     def _packable(self) -> DataFrame:
         return file_digests(self.spark, self.path).where(IS_PACKED)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tallyseal.feeds.parsing import parse_lines
 from tallyseal.operators.combine import lookup, stack
 from tallyseal.session import run_together
+from tallyseal.sources.files import percent_decoded
 from tallyseal.sources.partitioned import NULL_PARTITION
 from tallyseal.sources.schemas import FEED_FIELDS, SCHEMAS
 from tallyseal.sources.scratch import cached, stored
@@ -61,10 +62,12 @@ def load_feeds(spark: SparkSession, csv_dir: str, output_dir: str) -> TableFolde
     return output
 
 
-def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The hand-kept metric registry from a headed CSV file. A wrong header or malformed line is an error."""
+def read_registry(spark: SparkSession, path: str) -> DataFrame:
+    """The hand-kept metric registry, from Parquet or a headed CSV file. A wrong header or line is an error."""
     reader = spark.read.schema(SCHEMAS["metric_registry"])
-    return reader.csv(path, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
+    if path.endswith(".csv"):
+        return reader.csv(path, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
+    return reader.parquet(path)
 
 
 def _paths_by_feed(spark: SparkSession, csv_dir: str) -> dict[str, list[str]]:
@@ -107,16 +110,11 @@ def _with_file_and_header(lines: DataFrame, paths: Sequence[str]) -> DataFrame:
     files = (
         lines.groupBy("path")
         .agg(F.min("place").alias("header_place"))
-        .selectExpr("*", f"array_remove(split({_decoded('path')}, '/'), '') AS steps")
+        .selectExpr("*", f"array_remove(split({percent_decoded('path')}, '/'), '') AS steps")
         .selectExpr("path", "header_place", f"coalesce(get(steps, {depth}), get(steps, {depth - 1})) AS step")
     )
-    partition_value = _decoded(f"replace(substring_index(step, '=', -1), '{NULL_PARTITION}')")
+    partition_value = percent_decoded(f"replace(substring_index(step, '=', -1), '{NULL_PARTITION}')")
     name = F.expr(f"if(startswith(step, 'file_name='), {partition_value}, step)")
     # Once the list of files is stored, Spark knows its size and need not shuffle the lines to join it.
     named = lookup(lines, stored(files.select("path", "header_place", name.alias("file_name"))), ["path"], "inner")
     return named.withColumn("problem", F.expr("if(place = header_place, 'header', problem)"))
-
-
-def _decoded(text: str) -> str:
-    """Undo percent escapes. A plus sign in a path is not a space."""
-    return f"url_decode(replace({text}, '+', '%2B'))"

@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +13,8 @@ from tallyseal.sources.tables import literal_table
 _PASSED_OVER = r"(^|/)_|\._COPYING_($|/)"
 _LARGEST_SCANNED_FILE = 2**31 - 1024
 
+_NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def write_text_file(lines: DataFrame, order: Sequence[str], path: str) -> None:
     """Write the column ``line`` as one file, in place of an earlier one. It always ends with a line feed."""
@@ -27,17 +28,17 @@ def write_text_file(lines: DataFrame, order: Sequence[str], path: str) -> None:
             storage.write_note(path, "\n")
 
 
-def write_named_files(files: DataFrame, folder: str) -> None:
-    """Make ``folder`` hold exactly one file per row, called ``file_name`` and holding the line ``content``."""
+def write_file_per_key(files: DataFrame, key: str, folder: str, name_pattern: str) -> None:
+    """Write each row's ``content`` to ``<key>=<value>/``, in a file whose name is the pattern filled with the value.
+
+    The folder is replaced like any table. Spark's own file names differ from run to run, and so would a manifest.
+    """
+    writer = files.select(key, "content").write.mode("overwrite").partitionBy(key)
+    writer.options(partitionOverwriteMode="static", **_NO_SUCCESS_MARKER).text(folder)
     storage = Storage(files.sparkSession)
-    named = files.select("file_name", "content")
-    with storage.draft_beside(folder) as draft:
-        named.write.partitionBy("file_name").text(draft)
-        # As for any table, an overwrite ends the last version; here only once the new one is complete.
-        named.limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("file_name").text(folder)
-        for entry in storage.children(draft):
-            if entry.is_folder:
-                storage.move(_only_part(storage, entry.path).path, f"{folder}/{unquote(entry.name.partition('=')[2])}")
+    for entry in storage.children(folder):
+        name = name_pattern.format(entry.name.removeprefix(f"{key}="))
+        storage.move(_only_part(storage, entry.path).path, f"{entry.path}/{name}")
 
 
 def file_digests(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,6 +72,11 @@ def unverified_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(**raw)
 
 
+def percent_decoded(text: str) -> str:
+    """SQL that undoes the percent escapes of a path, in which a plus sign is not a space."""
+    return f"url_decode(replace({text}, '+', '%2B'))"
+
+
 def _only_part(storage: Storage, written: str) -> Entry:
     (part,) = (entry for entry in storage.children(written) if entry.name.startswith("part-"))
     return part

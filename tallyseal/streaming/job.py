@@ -31,18 +31,19 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as last published."""
 
-    def start(self, inbox: str, every: str | None = None, max_batch_size: str | None = None) -> StreamingQuery:
+    def start(self, inbox: str, every: str | None = None, max_batch_bytes: int | None = None) -> StreamingQuery:
         """Go on from the saved progress: until caught up, or for good at an interval such as ``"1 hour"``.
 
-        ``max_batch_size``, in bytes, cuts a backlog into several batches.
+        ``max_batch_bytes`` cuts a backlog into several batches.
         """
-        options = {"maxBytesPerTrigger": max_batch_size} if max_batch_size else {}
-        # Without this, Spark would ignore a file that is dated a week before the newest one.
-        options["maxFileAge"] = "36500d"
-        stream = stack(
-            self.spark.readStream.schema(SCHEMAS[feed]).options(**options).parquet(f"{inbox}/{feed}").selectExpr("*", f"'{feed}' AS feed")
-            for feed in self.feeds
-        )
+        # By default Spark would ignore a file that is dated a week before the newest one.
+        options = {"maxFileAge": "36500d"} | ({"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {})
+
+        def arrivals(feed: str) -> DataFrame:
+            files = self.spark.readStream.schema(SCHEMAS[feed]).options(**options).parquet(f"{inbox}/{feed}")
+            return files.selectExpr("*", f"'{feed}' AS feed")
+
+        stream = stack(arrivals(feed) for feed in self.feeds)
         writer = stream.writeStream.foreachBatch(self.apply).option("checkpointLocation", f"{self.folder}/progress")
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
