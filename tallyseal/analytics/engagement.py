@@ -79,7 +79,8 @@ def weekly_cohorts(users: DataFrame, events: DataFrame, period: ReportingPeriod)
 def signup_funnel(users: DataFrame, events: DataFrame, subscriptions: DataFrame, activation_days: int = 7) -> DataFrame:
     """Per signup month and channel: who was active within their first days, and who paid that month or the next."""
     uses = events.select("user_id", period_start("event_ts", "day").alias("used_on"))
-    payments = subscriptions.where("mrr_amount > 0").select("user_id", period_start("period_month", "month").alias("paid_in"))
+    charges = subscriptions.where("mrr_amount > 0")
+    payments = charges.select("user_id", period_start("period_month", "month").alias("paid_in"))
     signups = (
         current_users(users)
         .where("signup_date IS NOT NULL")
@@ -110,7 +111,8 @@ def daily_storage(events: DataFrame) -> DataFrame:
 
 def heaviest_users(events: DataFrame, count: int = 10) -> DataFrame:
     """Each week's users with the most active storage, and their share of the week. Ties go to the smaller id."""
-    user_weeks = daily_storage(events).groupBy("week_start", "user_id").agg(F.sum("storage_bytes_day").alias("week_bytes"))
+    user_days = daily_storage(events)
+    user_weeks = user_days.groupBy("week_start", "user_id").agg(F.sum("storage_bytes_day").alias("week_bytes"))
     weeks = user_weeks.groupBy("week_start").agg(sum_whole("week_bytes").cast("double").alias("all_bytes"))
     # Spark applies this limit in every task before the shuffle, so a week's users are never sorted in one place.
     position = F.row_number().over(Window.partitionBy("week_start").orderBy(F.desc("week_bytes"), "user_id"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyseal.analytics.engagement import daily_storage
-from tallyseal.functions.periods import GRAINS, period_start
+from tallyseal.functions.periods import GRAINS, each_period, period_start
 
 # A sketch of users has 2^15 registers: at most 32 KiB, for a standard error of about 0.6%.
 _LOG_REGISTERS = 15
@@ -23,17 +23,19 @@ def daily_user_sketches(events: DataFrame) -> DataFrame:
 
 def estimate_active_users(sketches: DataFrame, trailing_days: int = 28) -> DataFrame:
     """Distinct users per day, week and month, and in the window that ends on each active day, from sketches alone."""
-    periods = [F.struct(F.lit(grain).alias("window_kind"), period_start("date_day", grain).alias("period_date")) for grain in GRAINS]
-    trailing = F.expr(f"""
-        transform(
-            sequence(0, {trailing_days - 1}),
-            later -> struct('trailing_{trailing_days}d' AS window_kind, date_add(date_day, later) AS period_date))""")
+    in_periods = sketches.select(each_period("date_day", GRAINS), "date_day", "sketch")
+    in_trailing_windows = sketches.selectExpr(
+        f"'trailing_{trailing_days}d'",
+        f"explode(sequence(date_day, date_add(date_day, {trailing_days - 1})))",
+        "date_day",
+        "sketch",
+    )
     return (
-        sketches.select("*", F.inline(F.concat(F.array(*periods), trailing)))
-        .groupBy("window_kind", "period_date")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("users_estimate"), F.max("date_day").alias("latest"))
-        .where("latest >= period_date")
-        .drop("latest")
+        in_periods.union(in_trailing_windows)
+        .groupBy(F.col("grain").alias("window_kind"), F.col("metric_time").alias("period_date"))
+        .agg(F.hll_union_agg("sketch").alias("sketch"), F.max("date_day").alias("last_active_day"))
+        .where("last_active_day >= period_date")
+        .select("window_kind", "period_date", F.hll_sketch_estimate("sketch").alias("users_estimate"))
     )
 
 

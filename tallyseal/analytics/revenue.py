@@ -98,7 +98,9 @@ def revenue_bridge(revenue: DataFrame) -> DataFrame:
 
     amounts = _user_months(revenue).selectExpr("user_id", "month_start", "greatest(cents, 0) AS now")
     paid_before = F.max("now").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) > 0
-    compared = amounts.withColumns({"before": amount_next_door(-1), "after": amount_next_door(1), "paid_before": paid_before})
+    compared = amounts.withColumns(
+        {"before": amount_next_door(-1), "after": amount_next_door(1), "paid_before": paid_before}
+    )
     movements = {
         "new": "if(paid_before, 0, now)",
         "reactivated": "if(paid_before AND before = 0, now, 0)",
@@ -107,7 +109,8 @@ def revenue_bridge(revenue: DataFrame) -> DataFrame:
         "leaving": "if(after = 0, now, 0)",
         "closing": "now",
     }
-    months = compared.groupBy("month_start").agg(*(F.expr(f"sum({cents}) AS {name}") for name, cents in movements.items()))
+    sums = (F.expr(f"sum({cents}) AS {name}") for name, cents in movements.items())
+    months = compared.groupBy("month_start").agg(*sums)
 
     # From here on there is one row per month.
     by_month = Window.orderBy("month_start")

@@ -1,5 +1,6 @@
 WITH facts AS (
-    SELECT date_trunc('month', event_ts)::DATE AS month_start, user_id, true AS is_usage, NULL AS net_amount FROM usage_events
+    SELECT date_trunc('month', event_ts)::DATE AS month_start, user_id, true AS is_usage, NULL AS net_amount
+    FROM usage_events
     UNION ALL
     SELECT calendar_month, user_id, false, net_amount FROM ${exact_revenue}
 )

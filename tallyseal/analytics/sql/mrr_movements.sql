@@ -8,8 +8,9 @@ WITH
     grid AS (
         SELECT
             user_id,
-            unnest((SELECT generate_series(min(calendar_month), max(calendar_month), INTERVAL 1 MONTH) FROM amounts))::DATE
-                AS calendar_month
+            unnest((
+                SELECT generate_series(min(calendar_month), max(calendar_month), INTERVAL 1 MONTH) FROM amounts
+            ))::DATE AS calendar_month
         FROM (SELECT DISTINCT user_id FROM amounts)
     ),
     compared AS (

@@ -1,7 +1,9 @@
 WITH
     billed AS (FROM ${exact_revenue} WHERE user_id IS NOT NULL AND calendar_month IS NOT NULL),
     lives AS (
-        SELECT user_id, unnest(generate_series(min(calendar_month), max(calendar_month), INTERVAL 1 MONTH))::DATE AS month
+        SELECT
+            user_id,
+            unnest(generate_series(min(calendar_month), max(calendar_month), INTERVAL 1 MONTH))::DATE AS month
         FROM billed
         GROUP BY user_id
     ),

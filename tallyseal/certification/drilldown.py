@@ -63,9 +63,8 @@ def find_period_shifts(months: DataFrame, tolerance: float = DEFAULT_LIMITS.tole
     in_order = Window.orderBy(month_number("month_start"))
     with_neighbours = in_order.rangeBetween(-1, 1)
     changes_sign = (F.min(gap).over(with_neighbours) < 0) & (F.max(gap).over(with_neighbours) > 0)
-    compared = months.select(
-        "month_start", *_both_sides(), from_cents(F.sum(gap).over(in_order)).alias("carried"), changes_sign.alias("offset")
-    )
+    carried = from_cents(F.sum(gap).over(in_order))
+    compared = months.select("month_start", *_both_sides(), carried.alias("carried"), changes_sign.alias("offset"))
     agrees = agreement("semantic_value", "reference_value", tolerance) == "PASS"
     cause = F.when(agrees, "none").when(F.col("offset"), "period_shift").otherwise("unclassified")
     return compared.withColumn("cause", cause).drop("offset")

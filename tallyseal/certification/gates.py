@@ -91,7 +91,8 @@ def with_reconciled_gate(metrics: DataFrame, limits: GateLimits) -> DataFrame:
         ', golden ', coalesce(string(reference_value), 'missing'),
         ', variance ')""")
     compared = metrics.withColumn("variance_pct", variance_pct("semantic_value", "reference_value"))
-    return compared.withColumn("reconciled", _gate("reconciled", status, F.concat(totals, variance_text("variance_pct"))))
+    detail = F.concat(totals, variance_text("variance_pct"))
+    return compared.withColumn("reconciled", _gate("reconciled", status, detail))
 
 
 def _gate(name: str, status: Column, detail: Column) -> Column:

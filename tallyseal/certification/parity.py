@@ -12,6 +12,7 @@ from tallyseal.metrics.evaluate import metric_totals, query_metrics
 from tallyseal.metrics.views import ACTIVE_USERS_VIEW, NET_MRR_VIEW
 from tallyseal.operators.combine import align
 from tallyseal.settings import DEFAULT_LIMITS, GateLimits
+from tallyseal.sources.schemas import USAGE_FACT
 from tallyseal.sources.tables import Tables
 
 # Metrics whose golden series is kept at another grain than the one that they are totalled at.
@@ -59,7 +60,9 @@ def _view_totals(tables: Tables) -> DataFrame:
         f"struct('{metric}' AS metric, if(grain = '{grain}', double({measure}), NULL) AS value)"
         for metric, (measure, grain) in _IN_USAGE_VIEW.items()
     )
-    usage = ACTIVE_USERS_VIEW.over_time(tables, "activity_day", GRAINS).selectExpr(f"inline(array({readings}))")
+    # The other two sides spread the fact by user as well, so all three share that shuffle.
+    by_user = {USAGE_FACT: tables[USAGE_FACT].repartition("user_id")}
+    usage = ACTIVE_USERS_VIEW.over_time(by_user, "activity_day", GRAINS).selectExpr(f"inline(array({readings}))")
     revenue = NET_MRR_VIEW.query(tables).selectExpr("'net_mrr' AS metric", "net_mrr AS value")
     return usage.union(revenue).groupBy("metric").agg(sum_decimals("value", places=18).alias("view_value"))
 

@@ -36,7 +36,8 @@ def gate_reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
 def issue_certificates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Certify every team's runs, store the certificates as JSON, and return their verdicts as read back."""
     store = team_runs.CertificateStore(spark, scratch_folder(spark, "team-certificates"))
-    store.write(team_runs.certify_runs(*_handed_in(spark, data_dir)))
+    runs, readings, definitions = _handed_in(spark, data_dir)
+    store.write(team_runs.certify_runs(runs, readings, definitions), expected_count=readings.count())
     identity = ["reading_id", "run_id", "metric", "owner", "definition_source", "as_of"]
     return with_verdicts(store.read()).select(*identity, "governed", "fresh", "reconciled", "certified", "checksum")
 

@@ -1,5 +1,5 @@
 WITH sourced AS (
-    SELECT reading_id, as_of, grain IS NOT DISTINCT FROM 'day' AS daily, if(daily, usage_source, revenue_source) AS source
+    SELECT *, grain IS NOT DISTINCT FROM 'day' AS daily, if(daily, usage_source, revenue_source) AS source
     FROM metric_readings LEFT JOIN cert_runs USING (run_id)
 )
 SELECT

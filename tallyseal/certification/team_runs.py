@@ -13,6 +13,9 @@ from tallyseal.settings import DEFAULT_LIMITS, GateLimits
 from tallyseal.sources.schemas import CERTIFICATE_SCHEMA, USAGE_FACT
 from tallyseal.sources.storage import Storage
 
+_MIN_BUCKETS = 8
+_CERTIFICATES_PER_BUCKET = 2_000_000
+
 
 def judge_governance(runs: DataFrame, readings: DataFrame, definitions: DataFrame) -> DataFrame:
     """Every run with the gate ``governed`` and both lists of stray names."""
@@ -40,16 +43,16 @@ def certify_runs(
 class CertificateStore:
     """The certificates of many runs as JSON lines, addressable by run and metric.
 
-    A folder per run would mean millions of tiny files. Runs are hashed into as many folders as the session has
-    shuffle partitions, and a lookup reads one of them.
+    A folder per run would mean millions of tiny files. Runs are hashed into buckets instead, whose number grows with
+    the store, and a lookup reads one bucket.
     """
 
     spark: SparkSession
     folder: str
 
-    def write(self, certificates: DataFrame) -> None:
-        """Store the certificates in place of those that were there."""
-        buckets = self.spark.conf.get("spark.sql.shuffle.partitions")
+    def write(self, certificates: DataFrame, expected_count: int) -> None:
+        """Store the certificates in place of those that were there. The count only sizes the buckets."""
+        buckets = max(_MIN_BUCKETS, expected_count // _CERTIFICATES_PER_BUCKET)
         (
             certificates.withColumn("run_bucket", F.expr(f"pmod(xxhash64(run_id), {buckets})"))
             .hint("rebalance", "run_bucket")
@@ -58,7 +61,7 @@ class CertificateStore:
             .partitionBy("run_bucket")
             .json(self._path)
         )
-        Storage(self.spark).write_note(f"{self._path}/_buckets", buckets)
+        Storage(self.spark).write_note(f"{self._path}/_buckets", str(buckets))
 
     def read(self, run_id: int | None = None, metric: str | None = None) -> DataFrame:
         """All certificates, or those of one run, one metric or both."""

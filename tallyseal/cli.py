@@ -55,7 +55,7 @@ _ARGUMENTS = {
     "--output": {"required": True, "help": "folder to write to"},
     "--save-to": {"help": "folder in which to store the result instead of showing it"},
     "--inbox": {"required": True, "help": "folder in which Parquet files arrive, under the name of their feed"},
-    "--every": {"help": "keep running, with a batch at this interval, such as '1 hour'; by default stop once caught up"},
+    "--every": {"help": "keep running at this interval, such as '1 hour'; by default stop once caught up"},
     "--first-day": {**_DATE, "help": "first day of the reporting calendar"},
     "--last-day": {**_DATE, "help": "last day of the reporting calendar"},
     "--as-of": {**_DATE, "help": "day from which freshness is measured"},
@@ -237,8 +237,9 @@ def _inputs(spark: SparkSession, args: Namespace) -> Tables:
 def _verdict(certificates: DataFrame) -> int:
     """Show the gates, and name each uncertified metric; there is at most one per line of the registry."""
     _show(with_verdicts(certificates).select("metric", *GATE_NAMES, "variance_pct").orderBy("metric"))
-    failures = [f"{row.metric} ({row.owner}) did not pass: {row.failed_gates}" for row in alerts(certificates).collect()]
-    return _complain("\n".join(sorted(failures))) if failures else PASSED
+    failures = alerts(certificates).orderBy("metric").collect()
+    lines = [f"{row.metric} ({row.owner}) did not pass: {row.failed_gates}" for row in failures]
+    return _complain("\n".join(lines)) if lines else PASSED
 
 
 def _show(rows: DataFrame) -> None:

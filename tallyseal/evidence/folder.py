@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyseal.evidence.certificate_files import CERTIFICATE_FILE, verify_checksums
-from tallyseal.evidence.manifests import IS_PACKED, MANIFEST, MANIFEST_LINE, compare_files, listed_files
+from tallyseal.evidence.manifests import IS_PACKED, MANIFEST, MANIFEST_LINE, compare_files, manifest_entries
 from tallyseal.evidence.reports import scorecard_lines
 from tallyseal.functions.canonical_json import KEEP_NULLS
 from tallyseal.operators.combine import stack
@@ -34,6 +34,8 @@ _SCORECARD_HEAD = "# Metric scorecard\n\n| Metric | Owner | Status | Variance |
 
 @dataclass(frozen=True)
 class EvidenceFolder:
+    """Writes, seals and audits the evidence under ``path``. Sealing and auditing work on any folder of files."""
+
     spark: SparkSession
     path: str
 
@@ -61,7 +63,8 @@ class EvidenceFolder:
             return empty_table(self.spark, f"{CERTIFICATE_SCHEMA}, file_name string")
         reader = unverified_reader(self.spark).schema(CERTIFICATE_SCHEMA)
         stored = reader.json(folder, multiLine=True, recursiveFileLookup=True, mode="FAILFAST")
-        return stored.selectExpr("*", f"substring_index({percent_decoded('_metadata.file_path')}, '/', -3) AS file_name")
+        last_three_steps = "substring_index(_metadata.file_path, '/', -3)"
+        return stored.selectExpr("*", f"{percent_decoded(last_three_steps)} AS file_name")
 
     def pack(self) -> None:
         """Seal the folder: write a manifest of every file in it, whoever put it there."""
@@ -70,15 +73,18 @@ class EvidenceFolder:
 
     def manifest(self) -> DataFrame:
         """The ``digest`` and ``file_name`` of each file that the manifest lists."""
-        return listed_files(unverified_reader(self.spark).text(f"{self.path}/{MANIFEST}", lineSep="\n").toDF("line"))
+        lines = unverified_reader(self.spark).text(f"{self.path}/{MANIFEST}", lineSep="\n")
+        return manifest_entries(lines.toDF("line"))
 
     def audit(self) -> DataFrame:
         """Each file of a sealed folder against the manifest."""
-        return compare_files(self.manifest(), self._packable())
+        listed = self.manifest().withColumn("listed", F.lit(True))
+        return compare_files(stack([listed, self._packable().withColumn("listed", F.lit(False))]))
 
     def verify_certificates(self) -> DataFrame:
         """Each certificate file against its own checksum."""
-        files = unverified_reader(self.spark).text(f"{self.path}/{CERTIFICATES}", wholetext=True, recursiveFileLookup=True)
+        reader = unverified_reader(self.spark)
+        files = reader.text(f"{self.path}/{CERTIFICATES}", wholetext=True, recursiveFileLookup=True)
         name = percent_decoded("_metadata.file_name")
         return verify_checksums(files.selectExpr(f"{name} AS file_name", "value AS content"))
 

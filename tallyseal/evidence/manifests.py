@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyseal.operators.combine import lookup, stack
+from tallyseal.operators.combine import lookup
 from tallyseal.sources.storage import Storage
 from tallyseal.sources.tables import TableFolder
 
@@ -19,35 +19,48 @@ MANIFEST = "MANIFEST.sha256"
 IS_PACKED = f"NOT startswith(file_name, '.') AND NOT endswith(file_name, '{MANIFEST}')"
 MANIFEST_LINE = "concat(digest, '  ', file_name)"
 
-_DIGEST_LENGTH = 64
+_IS_MANIFEST = f"file_name = '{MANIFEST}'"
+_IS_ENTRY = "line RLIKE '(?s)^[0-9a-f]{64}  .'"
+_LINE_DIGEST = "left(line, 64) AS digest"
+_LINE_NAME = "substr(line, 67) AS file_name"
 
 
-def listed_files(lines: DataFrame) -> DataFrame:
+def manifest_entries(lines: DataFrame) -> DataFrame:
     """The ``digest`` and ``file_name`` on each manifest ``line``. Lines of any other form are ignored."""
-    entries = lines.where(F.col("line").rlike(rf"(?s)\A[0-9a-f]{{{_DIGEST_LENGTH}}}  ."))
-    parts = f"left(line, {_DIGEST_LENGTH}) AS digest", f"substr(line, {_DIGEST_LENGTH + 3}) AS file_name"
-    return entries.selectExpr("*", *parts).drop("line")
+    return lines.where(_IS_ENTRY).selectExpr(_LINE_DIGEST, _LINE_NAME)
 
 
-def compare_files(listed: DataFrame, present: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """A ``verdict`` for each file that is listed or present: ``intact``, ``changed``, ``missing`` or ``unlisted``."""
+def compare_files(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """A ``verdict`` per ``file_name``: ``intact``, ``changed``, ``missing`` or ``unlisted``.
+
+    Each entry has a ``digest`` that is either ``listed`` in a manifest or was taken from the file as it is now.
+    """
     verdict = F.expr("""
         CASE
-            WHEN max(actual) IS NULL THEN 'missing'
-            WHEN max(promised) IS NULL THEN 'unlisted'
-            WHEN min(promised) = max(actual) AND max(promised) = max(actual) THEN 'intact'
+            WHEN bool_and(listed) THEN 'missing'
+            WHEN NOT bool_or(listed) THEN 'unlisted'
+            WHEN min(digest) = max(digest) THEN 'intact'
             ELSE 'changed'
         END""")
-    sides = [listed.withColumnRenamed("digest", "promised"), present.withColumnRenamed("digest", "actual")]
-    return stack(sides).groupBy(*by, "file_name").agg(verdict.alias("verdict"))
+    return entries.groupBy(*by, "file_name").agg(verdict.alias("verdict"))
 
 
 def audit_bundles(files: DataFrame) -> DataFrame:
-    """Compare every sealed bundle of an archive with its own manifest."""
-    lines = _manifests(files).selectExpr("bundle_id", r"explode(split(content, '\n')) AS line")
-    packed = files.where(IS_PACKED).selectExpr("bundle_id", "file_name", "sha2(content, 256) AS digest")
-    present = lookup(packed, _manifests(files).select("bundle_id").distinct(), ["bundle_id"], "inner")
-    return compare_files(listed_files(lines), present, by=["bundle_id"])
+    """Compare every sealed bundle of an archive with its own manifest, in one pass over the contents."""
+    as_lines = rf"""
+        if(
+            listed,
+            filter(split(content, '\n'), line -> {_IS_ENTRY}),
+            array(concat(sha2(content, 256), '  ', file_name)))"""
+    entries = (
+        files.selectExpr("*", f"{_IS_MANIFEST} AS listed")
+        .where(f"listed OR {IS_PACKED}")
+        .selectExpr("bundle_id", "listed", f"explode_outer({as_lines}) AS line")
+        .where("line IS NOT NULL")
+        .selectExpr("bundle_id", "listed", _LINE_DIGEST, _LINE_NAME)
+    )
+    sealed = files.where(_IS_MANIFEST).select("bundle_id").distinct()
+    return compare_files(lookup(entries, sealed, ["bundle_id"], "inner"), by=["bundle_id"])
 
 
 @dataclass(frozen=True)
@@ -59,16 +72,22 @@ class ManifestStore:
 
     def seal(self, files: DataFrame) -> None:
         """Add the bundles that have no manifest yet. None is sealed twice, as that would hide later changes."""
-        sealed = _manifests(files).select("bundle_id")
+        sealed = files.where(_IS_MANIFEST).select("bundle_id")
         if Storage(self.spark).exists(self._tables.path("manifest_entries")):
             sealed = sealed.union(self._tables["manifest_entries"].select("bundle_id"))
 
         # A file that is not packed leaves a blank entry, so that a bundle of only such files is sealed too.
         entry = {"file_name": "file_name", "size": "bigint(octet_length(content))", "digest": "sha2(content, 256)"}
-        entries = files.selectExpr("bundle_id", *(f"if({IS_PACKED}, {value}, NULL) AS {name}" for name, value in entry.items()))
-        marked = lookup(entries, sealed.distinct().withColumn("sealed", F.lit(True)), ["bundle_id"])
-        new = marked.where("sealed IS NULL").drop("sealed").hint("rebalance", "bundle_id")
-        new.sortWithinPartitions("bundle_id", "file_name").write.mode("append").parquet(self._tables.path("manifest_entries"))
+        if_packed = (f"if({IS_PACKED}, {value}, NULL) AS {name}" for name, value in entry.items())
+        entries = files.selectExpr("bundle_id", *if_packed)
+        (
+            lookup(entries, sealed.distinct().withColumn("sealed", F.lit(True)), ["bundle_id"])
+            .where("sealed IS NULL")
+            .drop("sealed")
+            .hint("rebalance", "bundle_id")
+            .sortWithinPartitions("bundle_id", "file_name")
+            .write.parquet(self._tables.path("manifest_entries"), mode="append")
+        )
 
     def read(self, bundle_id: int | None = None) -> DataFrame:
         """The ``manifest`` text, ``file_count`` and ``total_bytes`` of every bundle, or of one."""
@@ -85,7 +104,3 @@ class ManifestStore:
     @property
     def _tables(self) -> TableFolder:
         return TableFolder(self.spark, self.folder)
-
-
-def _manifests(files: DataFrame) -> DataFrame:
-    return files.where(f"file_name = '{MANIFEST}'")

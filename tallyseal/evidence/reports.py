@@ -47,7 +47,8 @@ def standing_alerts(certificates: DataFrame) -> DataFrame:
 
     That run is whatever follows the last pass, so two aggregations find it and no history needs sorting.
     """
-    outcome = f"struct(struct(as_of, bundle_id) AS place, owner, {IS_CERTIFIED} AS passed, {FAILED_GATES} AS failed_gates)"
+    outcome = f"""struct(
+        struct(as_of, bundle_id) AS place, owner, {IS_CERTIFIED} AS passed, {FAILED_GATES} AS failed_gates)"""
     history = checkpointed(
         certificates.selectExpr("team", "metric", "bundle_id", "file_id", f"{outcome} AS outcome")
         .groupBy("team", "metric", "bundle_id")

@@ -8,5 +8,5 @@ SELECT
     checksum[:12] AS checksum_prefix,
     count(*) FILTER (passes) OVER bundle AS certified_count,
     count(*) OVER bundle AS total_count
-FROM (SELECT *, len([gate FOR gate IN gates IF gate.status = 'PASS']) = len(gates) AS passes FROM ${stored_certificates})
+FROM (SELECT *, len([g FOR g IN gates IF g.status = 'PASS']) = len(gates) AS passes FROM ${stored_certificates})
 WINDOW bundle AS (PARTITION BY bundle_id)

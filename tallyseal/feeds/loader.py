@@ -50,7 +50,7 @@ def load_feeds(spark: SparkSession, csv_dir: str, output_dir: str) -> TableFolde
         outcomes = stack(run_together(spark, [partial(load, feed) for feed in paths]))
         is_rejected = "problem NOT IN ('header', 'empty_line')"
         reports = {
-            "rejected_lines": outcomes.where(is_rejected).selectExpr("feed", "file_name", "line_text", "problem AS reason"),
+            "rejected_lines": outcomes.where(is_rejected).drop("null_fields").withColumnRenamed("problem", "reason"),
             "load_report": outcomes.groupBy("feed", "file_name").agg(
                 F.expr("count_if(problem IS NULL) AS loaded_rows"),
                 F.expr(f"count_if({is_rejected}) AS rejected_rows"),
@@ -84,7 +84,7 @@ def _paths_by_feed(spark: SparkSession, csv_dir: str) -> dict[str, list[str]]:
 
 
 def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each line with its file's ``path`` and, in the first block of a file only, a ``place`` that rises line by line."""
+    """Each line with its file's ``path`` and, in a file's first block only, a ``place`` that rises line by line."""
     if not paths:
         return empty_table(spark, "path string, place bigint, line_text string")
     return spark.read.text(list(paths), recursiveFileLookup=True).selectExpr(

@@ -36,7 +36,9 @@ def parse_lines(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     tokens = F.when(line.contains('"'), F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1))
     split = with_costly_column(lines, "_tokens", F.when(spelt_right, tokens.otherwise(F.split(line, ","))))
 
-    values = [f"try_cast({_unquoted(f'_tokens[{i}]')} AS {kind}) AS {name}" for i, (name, kind) in enumerate(fields.items())]
+    values = [
+        f"try_cast({_unquoted(f'_tokens[{i}]')} AS {kind}) AS {name}" for i, (name, kind) in enumerate(fields.items())
+    ]
     typed = with_costly_column(split, "_row", F.expr(f"struct({', '.join(values)})"))
 
     # A value can be spelt right and still not exist, like the 30th of February or a 20-digit id.

@@ -81,6 +81,7 @@ def fit_churn_model(history: DataFrame, model_dir: str) -> None:
 
 def score_payers(payers: DataFrame, model_dir: str) -> DataFrame:
     """The ``churn_probability`` that a stored model gives to rows of :func:`payer_months`, of any month."""
-    scored = LogisticRegressionModel.load(model_dir).transform(payers.withColumn("features", array_to_vector(F.col("features"))))
+    model = LogisticRegressionModel.load(model_dir)
+    scored = model.transform(payers.withColumn("features", array_to_vector(F.col("features"))))
     probability = F.round(vector_to_array(F.col("probability"))[1], 6)
     return scored.select("user_id", "month_start", probability.alias("churn_probability"))

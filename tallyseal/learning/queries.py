@@ -1,4 +1,4 @@
-"""Ready-made models over a folder of input tables. Each learns from the past and speaks of the calendar's last month."""
+"""Ready-made models over a folder of input tables."""
 
 from datetime import timedelta
 

@@ -19,7 +19,8 @@ WITH
         WINDOW weekday AS (PARTITION BY country, dayofweek(date_day))
     ),
     fitted AS (
-        SELECT *, level + dx * regr_slope(dau - level, dx) FILTER (trains) OVER (PARTITION BY country) AS fit FROM centred
+        SELECT *, level + dx * regr_slope(dau - level, dx) FILTER (trains) OVER (PARTITION BY country) AS fit
+        FROM centred
     ),
     scored AS (SELECT *, sqrt(avg((dau - fit) ** 2) FILTER (trains) OVER (PARTITION BY country)) AS spread FROM fitted)
 SELECT

@@ -7,7 +7,7 @@ worked out on the result, which has one row per period; no fact is ever joined t
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyseal.functions.exact import sum_decimals
@@ -119,19 +119,32 @@ def _periods(facts: Tables, catalog: Catalog, requests: Sequence[Request]) -> Da
 def _aggregate(fact: DataFrame, model: FactModel, uses: Sequence[tuple[SimpleMetric, Measure, str]]) -> DataFrame:
     """All wanted measures of one fact at all wanted grains. Distinct counts are taken anew at each grain."""
     measures = {metric.name: measure for metric, measure, _ in uses}
+    aggregates = {measure: measure.aggregate() for measure in measures.values()}
     grains = sorted({grain for _, _, grain in uses})
     if len(grains) == 1:
         dated = fact.withColumns({"grain": F.lit(grains[0]), "metric_time": period_start(model.time, grains[0])})
     else:
-        if any(m.agg == "count_distinct" and m.expr == model.one_row_per for m in measures.values()):
-            # Once an entity's few rows lie together, counting it at several grains needs no other large shuffle.
-            fact = fact.repartition(model.one_row_per)
+        if entity_counts := [m for m in aggregates if (m.agg, m.expr) == ("count_distinct", model.one_row_per)]:
+            fact, first_visits = _first_visits(fact, model)
+            aggregates |= dict.fromkeys(entity_counts, first_visits)
         dated = fact.select("*", each_period(model.time, grains))
 
-    aggregates = [measure.aggregate().alias(f"_measure_{measure.name}") for measure in dict.fromkeys(measures.values())]
+    named = [aggregate.alias(f"_measure_{measure.name}") for measure, aggregate in aggregates.items()]
     values = [f"{_scaled(measure)} AS _value_{name}" for name, measure in measures.items()]
     present = [f"true AS _has_{name}" for name in measures]
-    return dated.groupBy("grain", "metric_time").agg(*aggregates).selectExpr("*", *values, *present)
+    return dated.groupBy("grain", "metric_time").agg(*named).selectExpr("*", *values, *present)
+
+
+def _first_visits(fact: DataFrame, model: FactModel) -> tuple[DataFrame, Column]:
+    """Count distinct entities as the rows that are their entity's first in the period.
+
+    ``count(DISTINCT ...)`` would shuffle the fact once per grain. This sorts each entity's few rows once, after which
+    every grain is a plain count. Returns the fact with what that count needs, and the count.
+    """
+    in_time_order = Window.partitionBy(model.one_row_per).orderBy(model.time)
+    previous = F.lag(F.expr(f"struct({model.time} AS day)")).over(in_time_order)
+    is_first = "_previous IS NULL OR nvl2(_previous.day, _previous.day < metric_time, metric_time IS NOT NULL)"
+    return fact.withColumn("_previous", previous), F.expr(f"count(if({is_first}, {model.one_row_per}, NULL))")
 
 
 def _scaled(measure: Measure) -> str:

@@ -1,6 +1,6 @@
 WITH defined (metric, grain) AS (
-    VALUES ('dau', 'day'), ('wau', 'week'), ('mau', 'month'), ('storage_gb_active', 'month'),
-        ('paying_users_monthly', 'month'), ('paid_conversion', 'month'), ('net_mrr', 'month'), ('net_revenue_mom', 'month')
+    VALUES ('dau', 'day'), ('wau', 'week'), ('mau', 'month'), ('storage_gb_active', 'month'), ('net_mrr', 'month'),
+        ('paying_users_monthly', 'month'), ('paid_conversion', 'month'), ('net_revenue_mom', 'month')
 )
 -- Going through text rounds the double's shortest spelling rather than its binary expansion.
 SELECT

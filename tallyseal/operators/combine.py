@@ -23,8 +23,8 @@ def lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "l
 
     Adaptive execution splits the partition of a hot key only if both sides come straight from a shuffle. A
     summary that was just grouped by the key does not, so a plain join would leave the hot key in one task.
-    Joining on a hash of the key as well changes no match, and gives the summary the shuffle that it needs.
+    Joining on one bit of the key's hash as well changes no match, and gives the summary the shuffle that it needs.
     """
-    route = F.xxhash64(*on)
+    route = F.xxhash64(*on) > 0
     joined = rows.withColumn("_route", route).join(summary.withColumn("_route", route), [*on, "_route"], how)
     return joined.drop("_route")

@@ -18,7 +18,11 @@ FROM_FACTS = ("ref_metric_values", "cert_freshness")
 
 
 def build(
-    spark: SparkSession, inputs: Tables, warehouse_dir: str, period: ReportingPeriod, limits: GateLimits = DEFAULT_LIMITS
+    spark: SparkSession,
+    inputs: Tables,
+    warehouse_dir: str,
+    period: ReportingPeriod,
+    limits: GateLimits = DEFAULT_LIMITS,
 ) -> Models:
     """Write all eight tables, each in place of its last version. Inputs are taken as they are, faults included.
 

@@ -34,7 +34,7 @@ _log = logging.getLogger(__name__)
 
 
 class StageResult(NamedTuple):
-    """``status`` is ``success``, ``failed`` or ``skipped``. The items are fact rows, checks, metrics or certificates."""
+    """``status`` is ``success``, ``failed`` or ``skipped``. Items are fact rows, checks, metrics or certificates."""
 
     stage: str
     status: str
@@ -48,6 +48,8 @@ class StageNotReady(RuntimeError):
 
 @dataclass(frozen=True)
 class DailyRun:
+    """One day's run in one folder. A scheduler may call :meth:`run`, or :meth:`run_stage` once per stage."""
+
     spark: SparkSession
     inputs: Tables
     registry: DataFrame

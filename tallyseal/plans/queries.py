@@ -1,7 +1,6 @@
 """The end-to-end jobs over a folder of input tables, each working in a new folder on shared storage."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyseal.certification.certificates import GATE_NAMES, with_verdicts
 from tallyseal.certification.gates import with_source

@@ -1,6 +1,10 @@
 WITH
     keys (table_name, column_name, repeated, nulls) AS (
-        SELECT table_name, column_name, count(value) FILTER (copies > 1), coalesce(sum(copies) FILTER (value IS NULL), 0)
+        SELECT
+            table_name,
+            column_name,
+            count(value) FILTER (copies > 1),
+            coalesce(sum(copies) FILTER (value IS NULL), 0)
         FROM (
             VALUES ('users', 'user_id'), ('usage_events', 'event_id'), ('subscriptions', 'subscription_id'),
                 ('refunds', 'refund_id'), ('dim_date', 'date_day'), ('dim_user', 'user_id'), ('dim_plan', 'plan_id'),

@@ -11,7 +11,8 @@ FROM (
     SELECT
         * RENAME (status AS reconciled),
         if(
-            (SELECT list(metric ORDER BY metric) FROM metric_registry) = (SELECT list(metric ORDER BY metric) FROM governed_side),
+            (SELECT list(metric ORDER BY metric) FROM metric_registry)
+                = (SELECT list(metric ORDER BY metric) FROM governed_side),
             'PASS',
             'FAIL'
         ) AS governed,

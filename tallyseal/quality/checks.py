@@ -4,7 +4,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyseal.operators.combine import stack
@@ -82,7 +82,7 @@ def orphan_values(tables: Tables, checks: Sequence[Relationship]) -> DataFrame:
         keys.where("NOT in_parent").selectExpr("check_no", "CAST(value AS STRING) AS missing_value", "row_count")
         for keys in _key_tallies(tables, dict(enumerate(checks)))
     )
-    named = orphans.join(F.broadcast(_declared(orphans, checks)), "check_no")
+    named = orphans.join(F.broadcast(_declared(orphans.sparkSession, checks)), "check_no")
     return named.select("table_name", "column_name", "missing_value", "row_count")
 
 
@@ -96,7 +96,8 @@ def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
             key_checks[number] = check
 
     must_be_unique = F.col("check_no").isin([n for n, check in key_checks.items() if isinstance(check, Unique)])
-    key_failures = F.when(must_be_unique, F.expr("if(row_count > 1, 1L, 0L)")).when(~F.col("in_parent"), F.col("row_count"))
+    repeats, orphans = F.expr("if(row_count > 1, 1, 0)"), F.expr("if(in_parent, 0, row_count)")
+    key_failures = F.when(must_be_unique, repeats).otherwise(orphans)
     findings = [
         violating_rows(tables[table], violations, "_check").selectExpr("int(_check) AS check_no", "1L AS failures")
         for table, violations in row_checks.items()
@@ -104,13 +105,14 @@ def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     findings += [keys.select("check_no", key_failures.alias("failures")) for keys in _key_tallies(tables, key_checks)]
 
     counts = stack(findings).groupBy("check_no").agg(F.sum("failures").alias("failures"))
-    report = _declared(counts, checks).join(F.broadcast(counts), "check_no", "left").drop("check_no").fillna(0)
-    return report.selectExpr("*", "if(failures = 0, 'PASS', 'FAIL') AS status")
+    report = _declared(counts.sparkSession, checks).join(F.broadcast(counts), "check_no", "left")
+    return report.drop("check_no").fillna(0).selectExpr("*", "if(failures = 0, 'PASS', 'FAIL') AS status")
 
 
-def _declared(like: DataFrame, checks: Sequence[Check]) -> DataFrame:
+def _declared(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
+    """One row per check, which is also the bound on whatever is broadcast to join it."""
     names = [(number, check.table, check.column, check.name) for number, check in enumerate(checks)]
-    return literal_table(like.sparkSession, names, "check_no int, table_name string, column_name string, check_name string")
+    return literal_table(spark, names, "check_no int, table_name string, column_name string, check_name string")
 
 
 def _key_tallies(tables: Tables, checks: Mapping[int, KeyCheck]) -> Iterator[DataFrame]:

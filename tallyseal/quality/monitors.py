@@ -73,7 +73,7 @@ def replay_freshness(
         .agg(F.min("loaded_at").alias("loaded_at"))
         .selectExpr(f"'{USAGE_FACT}' AS source_name", "fact_date", "loaded_at")
     )
-    revenue_rows = subscriptions.selectExpr(f"'{REVENUE_FACT}' AS source_name", "period_month AS fact_date", "loaded_at")
+    revenue_rows = subscriptions.selectExpr(f"'{REVENUE_FACT}'", "period_month", "loaded_at")
     first_seen = F.expr(f"greatest(CAST(loaded_at AS DATE), DATE '{period.first_day}')")
     every_day = time_spine(events.sparkSession, period).selectExpr(
         "date_day AS as_of", f"explode(array('{USAGE_FACT}', '{REVENUE_FACT}')) AS source_name"

@@ -4,12 +4,14 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyseal.operators.combine import lookup
 from tallyseal.operators.versions import mark_newest
 from tallyseal.session import run_together
 from tallyseal.settings import ReportingPeriod
 from tallyseal.sources.schemas import FEEDS, ID_COLUMN, SCHEMAS
+from tallyseal.sources.scratch import stored
 from tallyseal.sources.tables import TableFolder, Tables
 from tallyseal.warehouse.dimensions import LIST_PRICES
 
@@ -21,7 +23,7 @@ def _requirements(feed: str, period: ReportingPeriod) -> dict[str, str]:
     plans = ", ".join(f"'{plan}'" for plan in LIST_PRICES)
     of_feed = {
         "usage_events": {
-            "unknown_user": "is_known_user",
+            "unknown_user": "user_id IS NOT NULL AND is_stranger IS NULL",
             "bad_date": f"CAST(event_ts AS DATE) BETWEEN DATE '{period.first_day}' AND DATE '{period.last_day}'",
         },
         "subscriptions": {
@@ -41,11 +43,17 @@ def screen(inputs: Tables, feed: str, period: ReportingPeriod) -> DataFrame:
     delivered = inputs[feed]
     rows = mark_newest(delivered, ID_COLUMN[feed], "is_newest")
     if feed == "usage_events":
-        rows = lookup(rows, inputs["users"].selectExpr("user_id", "true AS is_known_user").distinct(), ["user_id"])
+        rows = lookup(rows, _strangers(delivered, inputs["users"]), ["user_id"])
     cases = (f"WHEN ({met}) IS NOT TRUE THEN '{reason}'" for reason, met in _requirements(feed, period).items())
     return rows.selectExpr(*delivered.columns, f"CASE {' '.join(cases)} ELSE '{KEPT}' END AS reason")
 
 
+def _strangers(events: DataFrame, users: DataFrame) -> DataFrame:
+    """The users that only the events know. Unlike all users, they are usually few enough to spare a shuffle."""
+    sightings = events.selectExpr("user_id", "true AS in_events").union(users.selectExpr("user_id", "false"))
+    return stored(sightings.groupBy("user_id").agg(F.bool_and("in_events").alias("is_stranger")).where("is_stranger"))
+
+
 @dataclass(frozen=True)
 class ScreenedInputs:
     """Screened feeds on storage, in one folder per reason. ``screened[feed]`` gives the rows that were kept."""

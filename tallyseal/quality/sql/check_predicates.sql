@@ -9,6 +9,7 @@ WITH
         SELECT *, 'future_date' AS rule_name FROM inputs WHERE dated > DATE '2026-03-31'
         UNION ALL SELECT *, 'negative_value' FROM inputs WHERE size < 0
         UNION ALL SELECT *, 'too_large' FROM inputs WHERE table_name = 'usage_events' AND size > 1e10
-        UNION ALL SELECT *, 'not_month_start' FROM inputs WHERE table_name IN ('subscriptions', 'refunds') AND day(dated) > 1
+        UNION ALL
+        SELECT *, 'not_month_start' FROM inputs WHERE table_name IN ('subscriptions', 'refunds') AND day(dated) > 1
     )
 SELECT table_name, rule_name, row_id, loaded_at FROM broken

@@ -7,6 +7,7 @@ WITH
         UNION ALL
         SELECT 'fct_usage_daily', 'date_day', date_day::VARCHAR FROM fact ANTI JOIN ${calendar_days} USING (date_day)
         UNION ALL
-        SELECT 'fct_subscription_revenue', 'plan_id', plan_id FROM subscriptions ANTI JOIN ${plans_on_sale} USING (plan_id)
+        SELECT 'fct_subscription_revenue', 'plan_id', plan_id
+        FROM subscriptions ANTI JOIN ${plans_on_sale} USING (plan_id)
     )
 SELECT *, count(*) AS row_count FROM orphans WHERE missing_value IS NOT NULL GROUP BY ALL

@@ -46,7 +46,12 @@ REQUIRED_VALUES = (
 
 def row_rules(as_of: date, max_storage_bytes: int = 10_000_000_000) -> tuple[Predicate, ...]:
     """Rules for values that are present but not believable."""
-    dates = {"users": "signup_date", "usage_events": "event_ts", "subscriptions": "period_month", "refunds": "period_month"}
+    dates = {
+        "users": "signup_date",
+        "usage_events": "event_ts",
+        "subscriptions": "period_month",
+        "refunds": "period_month",
+    }
     sizes = {"usage_events": "storage_bytes", "subscriptions": "mrr_amount", "refunds": "refund_amount"}
     return (
         *(Predicate(feed, day, f"CAST({day} AS DATE) > DATE '{as_of}'", "future_date") for feed, day in dates.items()),

@@ -14,6 +14,8 @@ _SETTINGS = {
     # Joins and partitioned writes leave it to adaptive execution to split an oversized partition.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # One certification generates several hundred classes; the default cache would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -20,7 +20,8 @@ def write_text_file(lines: DataFrame, order: Sequence[str], path: str) -> None:
     """Write the column ``line`` as one file, in place of an earlier one. It always ends with a line feed."""
     storage = Storage(lines.sparkSession)
     with storage.draft_beside(path) as draft:
-        lines.repartition(1).sortWithinPartitions(*order).select("line").write.option("maxRecordsPerFile", 0).text(draft)
+        in_order = lines.repartition(1).sortWithinPartitions(*order).select("line")
+        in_order.write.option("maxRecordsPerFile", 0).text(draft)
         part = _only_part(storage, draft)
         if part.size:
             storage.move(part.path, path)

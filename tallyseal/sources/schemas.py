@@ -43,7 +43,8 @@ SCHEMAS = {
     "feed_lines": "line_id bigint, feed string, file_name string, line_no int, line_text string",
     "metric_registry": "metric string, owner string, grain string, kind string, definition_file string",
     # What other teams hand in for certification, and the archive of past evidence.
-    "cert_runs": f"run_id bigint, team string, as_of date, usage_source {_SOURCE_STATE}, revenue_source {_SOURCE_STATE}",
+    "cert_runs": f"""run_id bigint, team string, as_of date, usage_source {_SOURCE_STATE},
+        revenue_source {_SOURCE_STATE}""",
     "metric_definitions": """run_id bigint, metric string, metric_type string, inputs array<string>,
         definition_file string""",
     "metric_readings": """reading_id bigint, run_id bigint, metric string, owner string, grain string, kind string,

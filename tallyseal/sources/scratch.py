@@ -4,7 +4,6 @@ They live under the shared folder that the cluster names in ``spark.checkpoint.d
 """
 
 import atexit
-import re
 import shutil
 import tempfile
 import threading
@@ -14,7 +13,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-_LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 _choosing_root = threading.Lock()
 
 
@@ -28,7 +26,7 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def _single_machine_root(master: str) -> str:
-    if not _LOCAL_MASTER.fullmatch(master):
+    if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     root = tempfile.mkdtemp(prefix="tallyseal-")
     atexit.register(shutil.rmtree, root, ignore_errors=True)

@@ -92,7 +92,8 @@ class SessionsStream(StreamJob):
         self._sessions = self._table("sessions", schema, "end_date", "user_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        merge_once(self._sessions, batch_id, self._filed(event_spans(batch, self._gap_seconds)), self._merge, self._reach)
+        spans = self._filed(event_spans(batch, self._gap_seconds))
+        merge_once(self._sessions, batch_id, spans, self._merge, self._reach)
 
     def read(self) -> DataFrame:
         return self._sessions.read().drop("end_date")

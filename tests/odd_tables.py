@@ -27,7 +27,7 @@ _TEXTS = [None, "", "a", "A", "a ", 'say "hi", twice', "é", "～", "\U0001f600"
 _USERS = [None, -(2**63), -1, 0, *range(1, 10), 2**63 - 1]
 _LOAD_TIMES = ["2025-12-30", "2026-01-31 23:00", "2026-02-01", "2026-03-01", "2026-03-01 06:00", "2026-03-09 07:00"]
 _EVENT_TIMES = ["2025-12-31 23:30", "2026-01-04 23:30", "2026-02-28 23:00", "2026-03-08 01:45", "2026-03-31 23:30"]
-_BILLED = ["2025-10-01", "2025-12-01", "2026-01-01", "2026-02-01", "2026-02-28", "2026-03-30", "2026-03-31", "2026-04-01"]
+_BILLED = "2025-10-01 2025-12-01 2026-01-01 2026-02-01 2026-02-28 2026-03-30 2026-03-31 2026-04-01".split()
 _TOTALS = [None, 0.0, -0.0, 0.00005, 100.0, 100.005, 110.0, 300.0, -100.0, 1e-320, 1e308, float("nan"), float("inf")]
 
 _CSV_VALUES = {
@@ -91,7 +91,9 @@ def _team_runs(random: Random) -> dict[str, list[tuple]]:
     sources += [{"max_event_date": as_of - timedelta(days=lag), "row_count": 5} for lag in (-1, 2, 3, 31, 32)]
     grains, kinds = [None, "day", "Day", "month"], [None, "count", "Count", "revenue"]
 
-    definitions = [(random.randrange(7), pick(_TEXTS), None, random.choices(_TEXTS, k=pick([0, 1, 2])), "") for _ in range(50)]
+    definitions = [
+        (random.randrange(7), pick(_TEXTS), None, random.choices(_TEXTS, k=pick([0, 1, 2])), "") for _ in range(50)
+    ]
     readings = [
         (random.randrange(7), pick(_TEXTS), pick(_TEXTS), pick(grains), pick(kinds), pick(_TEXTS))
         + (pick(_TOTALS), pick(_TOTALS), pick([10.0, 200.0, *_TOTALS]))
@@ -109,7 +111,7 @@ def _team_runs(random: Random) -> dict[str, list[tuple]]:
 
 def _feed_lines(random: Random) -> list[tuple]:
     def line(kinds):
-        return ",".join(random.choice((_BAD_CSV_VALUES if random.random() < 0.1 else _CSV_VALUES)[kind]) for kind in kinds)
+        return ",".join(random.choice((_BAD_CSV_VALUES if random.random() < 0.1 else _CSV_VALUES)[k]) for k in kinds)
 
     files = {("invoices", "x.csv"): ["id", "1", ""], ("users", "only a header.csv"): ["user_id"]}
     for feed, fields in FEED_FIELDS.items():

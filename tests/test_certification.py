@@ -104,7 +104,7 @@ def test_gaps_are_classified_by_their_signature_and_explained_in_figures(spark):
 def test_team_certificates_round_trip_verify_and_can_be_looked_up(spark, odd_dir, tmp_path):
     inputs, store = TableFolder(spark, odd_dir), CertificateStore(spark, str(tmp_path))
     runs, readings, definitions = inputs["cert_runs"], inputs["metric_readings"], inputs["metric_definitions"]
-    store.write(certify_runs(runs, readings, definitions))
+    store.write(certify_runs(runs, readings, definitions), readings.count())
 
     reshuffled = certify_runs(runs, readings.repartition(5), definitions.repartition(3))
     assert sorted(map(repr, store.read().collect())) == sorted(map(repr, reshuffled.collect()))

@@ -13,7 +13,12 @@ from tallyseal.settings import DEFAULT_PERIOD
 from tallyseal.sources.tables import TableFolder
 from tests.support import rows_of
 
-ALL_PASSED = [("build", "success", 18, 0), ("test", "success", 29, 0), ("certify", "success", 8, 0), ("pack", "success", 8, 0)]
+ALL_PASSED = [
+    ("build", "success", 18, 0),
+    ("test", "success", 29, 0),
+    ("certify", "success", 8, 0),
+    ("pack", "success", 8, 0),
+]
 
 
 @pytest.fixture(scope="module")
@@ -44,8 +49,9 @@ def test_a_stopped_run_is_never_packed_and_resumes_to_the_same_evidence(run):
     manifest = Path(run.evidence.path, MANIFEST)
     unbroken, built = manifest.read_text(), set(Path(run.warehouse.folder).rglob("part-*"))
 
+    stop, _ = failing_with(RunStopped())
     with pytest.raises(RunStopped):
-        replace(run, catalog=forgetting_refunds(), on_evidence_stored=failing_with(RunStopped())[0]).run_stage("certify")
+        replace(run, catalog=forgetting_refunds(), on_evidence_stored=stop).run_stage("certify")
     with pytest.raises(StageNotReady):
         run.run_stage("pack")
 

@@ -17,7 +17,9 @@ from tallyseal.sql_specs import load_sql
 from tests.support import rows_of, run_sql, table
 
 EXACT_USERS = """
-    WITH days AS (SELECT DISTINCT user_id, event_ts::DATE AS day FROM usage_events WHERE user_id IS NOT NULL AND day IS NOT NULL)
+    WITH days AS (
+        SELECT DISTINCT user_id, event_ts::DATE AS day FROM usage_events WHERE user_id IS NOT NULL AND day IS NOT NULL
+    )
     SELECT kind, date_trunc(kind, day)::DATE, count(DISTINCT user_id)
     FROM (SELECT *, unnest(['day', 'week', 'month']) AS kind FROM days) GROUP BY ALL
     UNION ALL
@@ -43,7 +45,8 @@ def test_estimated_users_are_within_five_percent(request, spark, tables):
 def test_a_sketch_stays_small_and_accurate_for_millions_of_users(spark):
     sketches = daily_user_sketches(spark.range(3_000_000).selectExpr("id AS user_id", "DATE '2026-01-01' AS event_ts"))
     assert len(sketches.first().sketch) < 40_000
-    assert [row.users_estimate for row in estimate_active_users(sketches).collect()] == pytest.approx([3e6] * 4, rel=0.05)
+    estimates = [row.users_estimate for row in estimate_active_users(sketches).collect()]
+    assert estimates == pytest.approx([3e6] * 4, rel=0.05)
 
 
 @on_all_tables
@@ -55,12 +58,14 @@ def test_quantiles_are_real_values_close_to_their_rank(request, spark, tables):
     weeks = dict(run_sql(data_dir, weekly_values)[1])
     estimates = sorted(approx_storage_quantiles(spark, data_dir).collect())
 
-    assert [row[:3] for row in estimates] == [(week, p, len(weeks[week])) for week in sorted(weeks) for p in (50, 90, 99)]
+    wanted = [(week, percentile, len(weeks[week])) for week in sorted(weeks) for percentile in (50, 90, 99)]
+    assert [row[:3] for row in estimates] == wanted
     assert estimates == sorted(estimates, key=lambda row: (row.week_start, row.bytes_estimate))
     for week, percentile, count, estimate in estimates:
         rank, slack = count * percentile / 100, 0.005 * count + 1
         assert estimate in weeks[week]
-        assert bisect_left(weeks[week], estimate) <= rank + slack and bisect_right(weeks[week], estimate) >= rank - slack
+        assert bisect_left(weeks[week], estimate) <= rank + slack
+        assert bisect_right(weeks[week], estimate) >= rank - slack
 
 
 def test_churn_scores_rank_and_calibrate_on_the_held_out_month(spark, sample_dir):

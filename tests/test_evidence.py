@@ -51,7 +51,8 @@ def test_checksum_verdicts_match_parsing_and_rewriting_each_file(request, spark,
         return "unreadable"
 
     data_dir = request.getfixturevalue(tables)
-    _, files = run_sql(data_dir, "SELECT file_id, bundle_id, content FROM evidence_files WHERE file_name GLOB 'metric_certificate_*.json'")
+    is_certificate = "file_name GLOB 'metric_certificate_*.json'"
+    _, files = run_sql(data_dir, f"SELECT file_id, bundle_id, content FROM evidence_files WHERE {is_certificate}")
     expected = sorted((file_id, bundle_id, verdict(content)) for file_id, bundle_id, content in files)
     assert {row[2] for row in expected} == {"valid", "altered", "unreadable"}
     assert rows_of(verify_certificate_checksums(spark, data_dir)) == expected
@@ -73,9 +74,10 @@ def test_a_folder_manifest_covers_empty_and_underscored_files_and_shows_every_ch
         (tmp_path / name).write_bytes(content)
     evidence = EvidenceFolder(spark, str(tmp_path))
 
+    expected = "".join(f"{sha256(packed[name])}  {name}\n" for name in sorted(packed))
     for _ in range(2):
         evidence.pack()
-        assert (tmp_path / MANIFEST).read_text() == "".join(f"{sha256(packed[name])}  {name}\n" for name in sorted(packed))
+        assert (tmp_path / MANIFEST).read_text() == expected
 
     (tmp_path / "a b+c%.txt").write_bytes(b"One")
     (tmp_path / "empty").rename(tmp_path / "new")

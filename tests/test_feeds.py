@@ -23,7 +23,8 @@ def test_each_kind_of_malformed_line_is_named(spark):
         "1e3,a": "bad_value",
         "9223372036854775808,a": "bad_value",
     }
-    parsed = parse_lines(table(spark, "line_text string", *([line] for line in problems)), {"n": "bigint", "text": "string"})
+    lines = table(spark, "line_text string", *([line] for line in problems))
+    parsed = parse_lines(lines, {"n": "bigint", "text": "string"})
     assert dict(rows_of(parsed, "line_text", "problem")) == problems
     assert rows_of(parsed.where("problem IS NULL"), "n", "text") == [(None, None), (1, 'a,"b"')]
 

@@ -51,12 +51,14 @@ def test_a_missing_or_zero_month_gives_no_ratio(spark):
 
 
 def test_totals_skip_null_periods_and_are_null_without_any(spark):
-    totals = metric_totals(star(spark, net_by_month={1: 100.5, 2: 201.0}), SAAS_CATALOG, ["dau", "net_mrr", "net_revenue_mom"])
+    facts = star(spark, net_by_month={1: 100.5, 2: 201.0})
+    totals = metric_totals(facts, SAAS_CATALOG, ["dau", "net_mrr", "net_revenue_mom"])
     assert rows_of(totals) == [("dau", None, 0), ("net_mrr", 301.5, 2), ("net_revenue_mom", 2.0, 1)]
 
 
 def test_golden_weeks_and_months_end_with_the_calendar_but_days_do_not(spark):
-    assert rows_of(golden_series(star(spark, [(1, "2025-12-31", 0)]), ["dau", "wau", "mau"])) == [("dau", "2025-12-31", 1.0)]
+    facts = star(spark, [(1, "2025-12-31", 0)])
+    assert rows_of(golden_series(facts, ["dau", "wau", "mau"])) == [("dau", "2025-12-31", 1.0)]
 
 
 def test_golden_conversion_is_zero_without_payers_and_null_without_activity(spark):
@@ -82,7 +84,8 @@ def test_a_new_metric_needs_only_a_declaration(spark):
         DerivedMetric("gain", "now - old", (Input("revenue_per_active", "now"), Input("revenue_per_active", "old", 2))),
     )
     facts = star(spark, [(1, "2026-01-05", 0), (1, "2026-03-05", 0), (2, "2026-03-06", 0)], {1: 10.0, 3: 50.0})
-    assert rows_of(metric_series(facts, catalog, "gain")) == [("2026-01-01", 10.0, None, None), ("2026-03-01", 25.0, 10.0, 15.0)]
+    gains = rows_of(metric_series(facts, catalog, "gain"))
+    assert gains == [("2026-01-01", 10.0, None, None), ("2026-03-01", 25.0, 10.0, 15.0)]
 
 
 def test_a_monthly_shift_at_day_grain_takes_the_same_day_of_the_month(spark):
@@ -93,13 +96,18 @@ def test_a_monthly_shift_at_day_grain_takes_the_same_day_of_the_month(spark):
 
 def test_a_plain_sum_does_not_depend_on_the_order_of_rows(spark):
     catalog = SAAS_CATALOG.override("net_revenue", agg="sum")
-    facts = {REVENUE_FACT: table(spark, "month_start date, net_amount double", *(("2026-01-01", x) for x in (1e16, 0.125, -1e16)))}
+    amounts = [("2026-01-01", amount) for amount in (1e16, 0.125, -1e16)]
+    facts = {REVENUE_FACT: table(spark, "month_start date, net_amount double", *amounts)}
     assert rows_of(metric_series(facts, catalog, "net_mrr")) == [("2026-01-01", 0.125)]
 
 
 @pytest.mark.parametrize(
     ("request_", "complaint"),
-    [(("churn", "month"), "unknown metric"), (("dau", "hour"), "unknown grain"), (("paid_conversion", "day"), "kept by month")],
+    [
+        (("churn", "month"), "unknown metric"),
+        (("dau", "hour"), "unknown grain"),
+        (("paid_conversion", "day"), "kept by month"),
+    ],
 )
 def test_impossible_requests_are_refused(request_, complaint):
     with pytest.raises(DefinitionError, match=complaint):
@@ -136,7 +144,8 @@ def test_one_byte_restates_a_day_even_when_a_double_cannot_show_it(spark):
 
 
 def test_a_view_can_be_grouped_by_any_of_its_dimensions(spark):
-    view = MetricView("v", REVENUE_FACT, {"plan": "plan_id", "quarter": "quarter(month_start)"}, {"top": "max(net_amount)"})
+    dimensions = {"plan": "plan_id", "quarter": "quarter(month_start)"}
+    view = MetricView("largest", REVENUE_FACT, dimensions, {"top": "max(net_amount)"})
     facts = star(spark, net_by_month={1: 1.0, 2: 2.0, 4: 4.0})
     assert rows_of(view.query(facts, by=["quarter"])) == [(1, 2.0), (2, 4.0)]
     assert rows_of(view.query(facts, by=[])) == [(4.0,)]

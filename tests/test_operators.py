@@ -48,7 +48,7 @@ def test_one_of_many_identical_copies_is_the_newest(spark):
 
 
 def test_numbering_runs_on_across_the_slices_of_a_large_group(spark):
-    rows = spark.range(0, 9000, numPartitions=5).selectExpr("if(id % 3 = 0, id % 50, -1) AS grp", "hash(id) AS sort", "id")
+    rows = spark.range(9000, numPartitions=5).selectExpr("if(id % 3 = 0, id % 50, -1) AS grp", "hash(id) AS sort", "id")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = number_within(rows, "grp", ["sort", "id"], "position", {"size": "true"})
 
@@ -83,4 +83,5 @@ def test_each_node_finds_its_nearest_then_smallest_sink(spark):
             nearest[graph, node] = min(nearest.get((graph, node), (steps, target)), (steps, target))
 
     found = nearest_sinks(table(spark, "graph int, node int", *nodes), table(spark, EDGES, *edges))
-    assert rows_of(found, "graph", "node", "distance", "sink") == sorted((*node, *best) for node, best in nearest.items())
+    expected = sorted((*node, *best) for node, best in nearest.items())
+    assert rows_of(found, "graph", "node", "distance", "sink") == expected

@@ -23,15 +23,17 @@ AS_IF_LARGE = {
 
 
 def scanned_columns(plan):
-    return [set(columns.split(",")) for columns in re.findall(r"FileScan parquet \[(.*?)\]", re.sub(r"#\d+L?", "", plan))]
+    without_ids = re.sub(r"#\d+L?", "", plan)
+    return [set(columns.split(",")) for columns in re.findall(r"FileScan parquet \[(.*?)\]", without_ids)]
 
 
 @pytest.mark.parametrize(
-    "name", ["metric_query", "governed_totals", "golden_values", "parity_by_period", "parity_three_way", "top_storage_users"]
+    "name",
+    ["metric_query", "governed_totals", "golden_values", "parity_by_period", "parity_three_way", "top_storage_users"],
 )
 def test_events_are_scanned_once_and_only_for_the_needed_columns(spark, sample_dir, name):
-    scans = [columns for columns in scanned_columns(final_plan(QUERIES[name](spark, sample_dir))) if "event_ts" in columns]
-    assert scans == [{"user_id", "event_ts", "storage_bytes"}]
+    scans = scanned_columns(final_plan(QUERIES[name](spark, sample_dir)))
+    assert [columns for columns in scans if "event_ts" in columns] == [{"user_id", "event_ts", "storage_bytes"}]
 
 
 def test_counting_users_does_not_read_storage(spark, sample_dir):
@@ -43,13 +45,15 @@ def test_calendar_bounds_reach_the_scan(spark, sample_dir):
 
 
 def test_ranks_are_cut_before_the_shuffle(spark, sample_dir):
-    for ranked in (current_users(TableFolder(spark, sample_dir)["users"]), QUERIES["top_storage_users"](spark, sample_dir)):
+    users = TableFolder(spark, sample_dir)["users"]
+    for ranked in (current_users(users), QUERIES["top_storage_users"](spark, sample_dir)):
         assert re.search(r"WindowGroupLimit .* Partial", final_plan(ranked))
 
 
 def test_a_charge_that_is_repeated_endlessly_is_split_among_tasks(spark):
     month = "DATE '2026-01-01' + int(subscription_id % 2) AS period_month"
-    charges = spark.range(0, 90_000, numPartitions=9).selectExpr("if(id % 3 = 0, id, 1) AS subscription_id", "id / 100 AS mrr_amount")
+    ids = spark.range(90_000, numPartitions=9)
+    charges = ids.selectExpr("if(id % 3 = 0, id, 1) AS subscription_id", "id / 100 AS mrr_amount")
     refunds = spark.range(1000).selectExpr("id AS refund_id", "id AS subscription_id", "1D AS refund_amount")
     with session_settings(spark, AS_IF_LARGE):
         assert "skew=true" in final_plan(net_of_refunds(charges.selectExpr("*", month), refunds.selectExpr("*", month)))

@@ -30,7 +30,8 @@ def test_a_day_takes_its_greatest_storage_not_the_sum(spark):
 
 def test_refunds_are_netted_only_against_their_own_month(spark):
     charges = table(spark, "subscriptions", *((n, n, "pro", JAN, 24.0) for n in (1, 2, 3, 4)))
-    refunds = table(spark, "refunds", (1, 1, JAN, 10.0), (2, 2, FEB, 5.0), (3, 3, JAN, 0.1), (4, 3, JAN, 0.2), (5, 4, JAN, 30.0))
+    credits = [(1, 1, JAN, 10.0), (2, 2, FEB, 5.0), (3, 3, JAN, 0.1), (4, 3, JAN, 0.2), (5, 4, JAN, 30.0)]
+    refunds = table(spark, "refunds", *credits)
     netted = rows_of(revenue_fact(charges, refunds), "subscription_id", "refund_amount", "net_amount")
     assert netted == [(1, 10.0, 14.0), (2, 0.0, 24.0), (3, 0.3, 23.7), (4, 30.0, -6.0)]
 
@@ -105,7 +106,8 @@ def test_a_user_who_moves_to_another_month_leaves_no_row_behind(spark, tmp_path)
 def test_a_refund_may_precede_its_charge_and_be_moved_to_another(spark, tmp_path):
     fact, no_charges = StoredRevenueFact(spark, str(tmp_path)), table(spark, "subscriptions")
     fact.merge(no_charges, table(spark, "refunds", (1, 1, JAN, 4.0, EARLY)))
-    fact.merge(table(spark, "subscriptions", (1, 1, "pro", JAN, 24.0), (2, 1, "pro", FEB, 24.0)), table(spark, "refunds"))
+    charges = table(spark, "subscriptions", (1, 1, "pro", JAN, 24.0), (2, 1, "pro", FEB, 24.0))
+    fact.merge(charges, table(spark, "refunds"))
     assert rows_of(fact.read(), "subscription_id", "net_amount") == [(1, 20.0), (2, 24.0)]
 
     fact.merge(no_charges, table(spark, "refunds", (1, 2, FEB, 5.0, LATE)))
