@@ -1,9 +1,10 @@
 """Following the inputs of derived and ratio metrics, within each run."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyseal.certification.gates import with_reconciled_gate
-from tallyseal.operators.combine import lookup
+from tallyseal.operators.combine import lookup, stack
 from tallyseal.operators.graph import nearest_sinks, shortest_paths
 from tallyseal.settings import DEFAULT_LIMITS, GateLimits
 from tallyseal.sources.scratch import checkpointed
@@ -17,6 +18,30 @@ def upstream_metrics(definitions: DataFrame) -> DataFrame:
     )
 
 
+def definition_problems(definitions: DataFrame) -> DataFrame:
+    """Each ``problem`` that keeps a run's metric from being evaluated, which comparing names cannot find.
+
+    A metric may be ``defined_twice``, be derived or a ratio with ``no_inputs``, lie ``on_cycle``, or depend at any
+    depth on an ``undefined_input``.
+    """
+    lacks_inputs = "metric_type IN ('derived', 'ratio') AND get(array_compact(inputs), 0) IS NULL"
+    declared = (
+        definitions.where("metric IS NOT NULL")
+        .groupBy("run_id", "metric")
+        .agg(F.expr("count(*) > 1 AS defined_twice"), F.expr(f"bool_or({lacks_inputs}) AS no_inputs"))
+    )
+    reached = (
+        upstream_metrics(definitions)
+        .groupBy("run_id", "metric")
+        .agg(
+            F.expr("bool_or(upstream_metric = metric) AS on_cycle"),
+            F.expr("bool_or(NOT is_defined) AS undefined_input"),
+        )
+    )
+    findings = stack(flags.unpivot(["run_id", "metric"], None, "problem", "found") for flags in (declared, reached))
+    return findings.where("found").drop("found")
+
+
 def root_causes(readings: DataFrame, definitions: DataFrame, limits: GateLimits = DEFAULT_LIMITS) -> DataFrame:
     """For each metric that fails to reconcile, the nearest failing input that has no failing input itself.
 

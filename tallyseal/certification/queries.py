@@ -84,6 +84,11 @@ def metric_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.upstream_metrics(TableFolder(spark, data_dir)["metric_definitions"])
 
 
+def check_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The handed-in definitions that cannot be evaluated: repeated, circular, or with inputs missing."""
+    return lineage.definition_problems(TableFolder(spark, data_dir)["metric_definitions"])
+
+
 def failure_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each metric that fails to reconcile, the failing input to fix first."""
     inputs = TableFolder(spark, data_dir)

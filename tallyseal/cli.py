@@ -19,9 +19,11 @@ from tallyseal.plans.build import build, check_warehouse
 from tallyseal.plans.certify import certify_csv_folder, certify_warehouse, explain_certificates
 from tallyseal.plans.daily import STAGES, DailyRun, StageNotReady
 from tallyseal.quality.screening import ScreenedInputs, screen_inputs
+from tallyseal.quality.tieout import tie_out_facts
 from tallyseal.queries import ready_made_queries
 from tallyseal.session import start_session
 from tallyseal.settings import ReportingPeriod
+from tallyseal.sources.scratch import cached
 from tallyseal.sources.tables import TableFolder, Tables
 from tallyseal.streaming.load_checks import LoadChecksStream
 from tallyseal.streaming.revenue import NetRevenueStream
@@ -119,6 +121,14 @@ def _test(spark: SparkSession, args: Namespace) -> int:
     return _complain(f"{failed} checks failed") if failed else PASSED
 
 
+@_command("tieout", "--inputs", "--screened", "--warehouse")
+def _tieout(spark: SparkSession, args: Namespace) -> int:
+    """List the periods in which the stored facts do not match the inputs."""
+    periods = tie_out_facts(_inputs(spark, args), TableFolder(spark, args.warehouse))
+    broken = periods.where("status = 'FAIL'").orderBy("fact_name", "period_start")
+    return _require_none(broken, f"the facts in {args.warehouse} do not match the inputs")
+
+
 @_command("certify", "--warehouse", "--registry", "--evidence", "--as-of", "--forget-refunds")
 def _certify(spark: SparkSession, args: Namespace) -> int:
     """Put the registered metrics through the gates and write the evidence."""
@@ -155,10 +165,7 @@ def _pack(spark: SparkSession, args: Namespace) -> None:
 def _verify(spark: SparkSession, args: Namespace) -> int:
     """List the files of a sealed folder that were changed, removed or added."""
     problems = EvidenceFolder(spark, args.evidence).audit().where("verdict != 'intact'")
-    if problems.isEmpty():
-        return PASSED
-    _show(problems.orderBy("file_name"))
-    return _complain(f"{args.evidence} no longer matches its manifest")
+    return _require_none(problems.orderBy("file_name"), f"{args.evidence} no longer matches its manifest")
 
 
 @_command("daily", "--inputs", "--screened", "--registry", "--output", *_PERIOD, "--stage")
@@ -242,6 +249,14 @@ def _verdict(certificates: DataFrame) -> int:
     return _complain("\n".join(lines)) if lines else PASSED
 
 
+def _require_none(problems: DataFrame, complaint: str) -> int:
+    with cached(problems):
+        if problems.isEmpty():
+            return PASSED
+        _show(problems)
+    return _complain(complaint)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)
 

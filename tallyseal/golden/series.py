@@ -1,53 +1,77 @@
 """Golden values: each metric per period, written out by hand against the star schema.
 
-A *series* has the columns ``metric``, ``grain_date`` and ``reference_value``. Each fact is read once. Sums use
-plain decimals on purpose, so that not even the arithmetic is shared with the governed side.
+The facts are first tallied into one small table with a row per date, and each metric is read off that table. Sums
+use plain decimals on purpose, so that not even the arithmetic is shared with the governed side.
 """
 
 from collections.abc import Collection
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyseal.operators.combine import stack
+from tallyseal.operators.combine import align
 from tallyseal.sources.schemas import REVENUE_FACT, USAGE_FACT
 from tallyseal.sources.tables import Tables
 
-# The date by which each usage metric is grouped. Weeks and months come from the calendar and are bounded by it.
-_USAGE_DATES = {"dau": "date_day", "wau": "week_start", "mau": "month_start", "storage_gb_active": "date_day"}
-_REVENUE_METRICS = {"net_mrr", "paying_users_monthly"}
-_RATIO_PARTS = {"paid_conversion": {"paying_users_monthly", "mau"}, "net_revenue_mom": {"net_mrr"}}
 
-GOLDEN_METRICS = frozenset({*_USAGE_DATES, *_REVENUE_METRICS, *_RATIO_PARTS})
-
-
-def golden_series(tables: Tables, metrics: Collection[str] = GOLDEN_METRICS) -> DataFrame:
-    """The series of the given metrics, from the two facts and ``dim_date``. A fact that none needs is not read."""
-    if unknown := set(metrics) - GOLDEN_METRICS:
+class Derivation(NamedTuple):
+    """The tallies that a metric ``needs``, its ``value`` in terms of them, and the dates ``where`` it has a row."""
+
+    needs: set[str]
+    value: str
+    where: str
+
+
+DERIVATIONS = {
+    "dau": Derivation({"day"}, "day_users", where="day_rows > 0"),
+    "wau": Derivation({"week"}, "week_users", where="week_rows > 0"),
+    "mau": Derivation({"month"}, "month_users", where="month_rows > 0"),
+    "storage_gb_active": Derivation({"day"}, "day_bytes / 1e9", where="day_rows > 0"),
+    "paying_users_monthly": Derivation({"payers"}, "payers", where="charges > 0"),
+    "net_mrr": Derivation({"net"}, "net", where="charges > 0"),
+    "net_revenue_mom": Derivation({"net"}, "try_divide(net, month_before.net)", where="month_before IS NOT NULL"),
+    "paid_conversion": Derivation(
+        {"payers", "month", "calendar"}, "try_divide(coalesce(payers, 0), month_users)", where="starts_calendar_month"
+    ),
+}
+
+# The date under which usage is tallied. Weeks and months come from the calendar, and so end where it ends.
+_USAGE_DATES = {"day": "date_day", "week": "week_start", "month": "month_start"}
+
+_USAGE_TALLIES = {
+    "rows": "count(*)",
+    "users": "count(DISTINCT user_id)",
+    "bytes": "CAST(sum(CAST(storage_bytes_day AS DECIMAL(20, 0))) AS DOUBLE)",
+}
+_BILLING_TALLIES = {
+    "payers": "count(DISTINCT user_id)",
+    "net": "CAST(sum(CAST(net_amount AS DECIMAL(28, 2))) AS DOUBLE)",
+}
+
+
+def golden_series(tables: Tables, metrics: Collection[str] = tuple(DERIVATIONS)) -> DataFrame:
+    """``metric``, ``grain_date`` and ``reference_value`` of the given metrics. Each fact is read at most once."""
+    if unknown := set(metrics) - set(DERIVATIONS):
         raise ValueError(f"no golden derivation of {', '.join(sorted(unknown))}")
-    needed = set(metrics).union(*(_RATIO_PARTS.get(metric, ()) for metric in metrics))
-
-    parts = []
-    if from_usage := needed & set(_USAGE_DATES):
-        parts.append(_usage_series(tables[USAGE_FACT], tables["dim_date"], from_usage))
-    if from_revenue := needed & _REVENUE_METRICS:
-        parts.append(_revenue_series(tables[REVENUE_FACT], from_revenue))
-    series = stack(parts)
-    if needed & set(_RATIO_PARTS):
-        series = _with_ratios(series, tables["dim_date"])
-    return series.where(F.col("metric").isin(sorted(metrics))).select("metric", "grain_date", "reference_value")
+    wanted = {metric: DERIVATIONS[metric] for metric in metrics}
+    readings = ", ".join(
+        f"struct('{metric}' AS metric, CAST({value} AS DOUBLE) AS reference_value, {where} AS has_row)"
+        for metric, (_, value, where) in wanted.items()
+    )
+    return (
+        _tallies(tables, {need for derivation in wanted.values() for need in derivation.needs})
+        .selectExpr("grain_date", f"inline(array({readings}))")
+        .where("has_row")
+        .select("metric", "grain_date", "reference_value")
+    )
 
 
 def conversion_by_month(tables: Tables) -> DataFrame:
     """Golden paid conversion for every month of the calendar, with the two counts behind it."""
-    counts = golden_series(tables, _RATIO_PARTS["paid_conversion"])
-    conversion = _with_ratios(counts, tables["dim_date"]).where("metric = 'paid_conversion'")
-    return conversion.selectExpr(
-        "grain_date",
-        "CAST(payers AS BIGINT) AS paying_users",
-        "CAST(actives AS BIGINT) AS active_users",
-        "reference_value",
-    )
+    needs, value, where = DERIVATIONS["paid_conversion"]
+    counts = "coalesce(payers, 0) AS paying_users", "coalesce(month_users, 0) AS active_users"
+    return _tallies(tables, needs).where(where).selectExpr("grain_date", *counts, f"{value} AS reference_value")
 
 
 def series_totals(series: DataFrame) -> DataFrame:
@@ -58,75 +82,51 @@ def series_totals(series: DataFrame) -> DataFrame:
     )
 
 
-def _usage_series(usage: DataFrame, dim_date: DataFrame, metrics: Collection[str]) -> DataFrame:
-    date_columns = sorted({_USAGE_DATES[metric] for metric in metrics})
+def _tallies(tables: Tables, needs: set[str]) -> DataFrame:
+    """The needed tallies side by side, by ``grain_date``. Each fact is aggregated before it meets the other."""
+    parts = []
+    if grains := [grain for grain in _USAGE_DATES if grain in needs]:
+        parts.append(_usage_tallies(tables[USAGE_FACT], tables["dim_date"], grains))
+    if figures := [name for name in _BILLING_TALLIES if name in needs]:
+        parts.append(_billing_tallies(tables[REVENUE_FACT], figures))
+    if "calendar" in needs:
+        parts.append(tables["dim_date"].selectExpr("month_start AS grain_date", "true AS starts_calendar_month"))
+    return align(parts, ["grain_date"])
+
+
+def _usage_tallies(usage: DataFrame, dim_date: DataFrame, grains: list[str]) -> DataFrame:
+    """The active ``<grain>_rows``, ``<grain>_users`` and ``<grain>_bytes`` of the period that starts on each date."""
     active = usage.where("is_active = 1")
-    if len(date_columns) > 1:
+    if len(grains) > 1:
         # A user has one row a day, so this spreads evenly, and all the distinct counts share the one shuffle.
         active = active.repartition("user_id")
-    if date_columns != ["date_day"]:
+    if grains != ["day"]:
         # The calendar has one row per day, whatever the size of the fact.
-        active = active.join(F.broadcast(dim_date.select("date_day", "week_start", "month_start")), "date_day", "left")
-
-    groupings = ", ".join(f"struct('{name}' AS grouped_by, {name} AS grain_date)" for name in date_columns)
-    periods = (
-        active.selectExpr("user_id", "storage_bytes_day", f"inline(array({groupings}))")
-        .where("grouped_by = 'date_day' OR grain_date IS NOT NULL")
-        .groupBy("grouped_by", "grain_date")
-        .agg(
-            F.expr("CAST(count(DISTINCT user_id) AS DOUBLE) AS users"),
-            F.expr("CAST(sum(CAST(storage_bytes_day AS DECIMAL(20, 0))) AS DOUBLE) / 1e9 AS gigabytes"),
-        )
-    )
-    values = {metric: "gigabytes" if metric == "storage_gb_active" else "users" for metric in sorted(metrics)}
-    belongs = " OR ".join(f"metric = '{metric}' AND grouped_by = '{_USAGE_DATES[metric]}'" for metric in values)
-    return _one_row_each(periods, values).where(belongs).select("metric", "grain_date", "reference_value")
-
+        active = active.join(F.broadcast(dim_date), "date_day", "left")
 
-def _revenue_series(revenue: DataFrame, metrics: Collection[str]) -> DataFrame:
-    """Revenue is grouped by ``month_start`` as stored, so a date within a month stands out as its own period."""
-    sums = {"net_mrr": "sum(CAST(net_amount AS DECIMAL(28, 2)))", "paying_users_monthly": "count(DISTINCT user_id)"}
-    wanted = sorted(metrics)
-    periods = revenue.groupBy(F.col("month_start").alias("grain_date")).agg(
-        *(F.expr(f"CAST({sums[metric]} AS DOUBLE) AS {metric}") for metric in wanted)
+    periods = ", ".join(f"struct('{grain}' AS grain, {_USAGE_DATES[grain]} AS grain_date)" for grain in grains)
+    by_grain = (f"if(grain = '{grain}', {name}, NULL) AS {grain}_{name}" for grain in grains for name in _USAGE_TALLIES)
+    return (
+        active.selectExpr("user_id", "storage_bytes_day", f"inline(array({periods}))")
+        .where("grain = 'day' OR grain_date IS NOT NULL")
+        .groupBy("grain", "grain_date")
+        .agg(*(F.expr(tally).alias(name) for name, tally in _USAGE_TALLIES.items()))
+        .selectExpr("grain_date", *by_grain)
     )
-    return periods.unpivot("grain_date", wanted, "metric", "reference_value")
-
 
-def _one_row_each(periods: DataFrame, values: dict[str, str]) -> DataFrame:
-    rows = ", ".join(f"struct('{metric}' AS metric, {value} AS reference_value)" for metric, value in values.items())
-    return periods.selectExpr("*", f"inline(array({rows}))")
 
+def _billing_tallies(revenue: DataFrame, figures: list[str]) -> DataFrame:
+    """The ``charges`` and other figures of each billed date. A date within a month stands out as its own period."""
+    billed = revenue.groupBy(F.col("month_start").alias("grain_date")).agg(
+        F.count("*").alias("charges"), *(F.expr(_BILLING_TALLIES[name]).alias(name) for name in figures)
+    )
+    return _with_month_before(billed)
 
-def _with_ratios(series: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Add the two ratio series to the series that they are made of.
-
-    Each ratio starts as a placeholder that names the date of the values it needs, and picks them up from the rows
-    of that date. Joining the series to itself would do the same, but read the facts once per branch.
-    """
-    conversions = dim_date.selectExpr("'paid_conversion' AS metric", "month_start AS grain_date").distinct()
-    and_monthly_changes = "explode(if(metric = 'net_mrr', array('net_mrr', 'net_revenue_mom'), array(metric)))"
-    rows = stack([series.withColumn("metric", F.expr(and_monthly_changes)), conversions])
-    same_date = Window.partitionBy(F.expr("if(metric = 'net_revenue_mom', add_months(grain_date, -1), grain_date)"))
-
-    def value_of(metric: str) -> Column:
-        return F.expr(f"max(if(metric = '{metric}', reference_value, NULL))").over(same_date)
 
-    value = """
-        CASE metric
-            WHEN 'paid_conversion' THEN try_divide(payers, actives)
-            WHEN 'net_revenue_mom' THEN try_divide(reference_value, prior_net)
-            ELSE reference_value
-        END"""
-    return (
-        rows.withColumns(
-            {
-                "payers": F.coalesce(value_of("paying_users_monthly"), F.lit(0.0)),
-                "actives": F.coalesce(value_of("mau"), F.lit(0.0)),
-                "prior_net": value_of("net_mrr"),
-                "has_prior": F.expr("bool_or(metric = 'net_mrr' AND grain_date IS NOT NULL)").over(same_date),
-            }
-        )
-        .where("metric != 'net_revenue_mom' OR has_prior")
-        .withColumn("reference_value", F.expr(value))
-    )
+def _with_month_before(dates: DataFrame) -> DataFrame:
+    """Add the row of exactly one month earlier, if there is one. A self-join would read the fact a second time."""
+    # That date lies 28 to 31 days back, which leaves at most four rows to choose from.
+    about_a_month_back = Window.orderBy(F.unix_date("grain_date")).rangeBetween(-31, -28)
+    month_before = "get(filter(candidates, earlier -> earlier.grain_date = add_months(grain_date, -1)), 0)"
+    with_candidates = dates.withColumn("candidates", F.collect_list(F.struct(*dates.columns)).over(about_a_month_back))
+    return with_candidates.selectExpr(*dates.columns, f"{month_before} AS month_before")

@@ -13,6 +13,7 @@ from tallyseal.plans.certify import certify_csv_folder, certify_warehouse, expla
 from tallyseal.plans.daily import DailyRun
 from tallyseal.plans.drills import refund_bug_drill, restart_drill
 from tallyseal.quality.screening import screen_inputs
+from tallyseal.quality.tieout import tie_out_facts
 from tallyseal.session import run_together
 from tallyseal.settings import DEFAULT_PERIOD, ReportingPeriod
 from tallyseal.sources.scratch import scratch_folder
@@ -52,6 +53,13 @@ def check_suite(spark: SparkSession, data_dir: str, period: ReportingPeriod = DE
     return check_warehouse(spark, inputs, warehouse_dir)
 
 
+def fact_tieout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both facts, and tie each stored period's rows and total back to the raw feeds."""
+    models = models_over(spark, data_dir)
+    store_models(models, FACTS, scratch_folder(spark, "warehouse"))
+    return tie_out_facts(feeds=models.inputs, facts=models)
+
+
 def certify(
     spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD, forget_refunds: bool = False
 ) -> DataFrame:

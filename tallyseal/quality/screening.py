@@ -75,8 +75,7 @@ def screen_inputs(spark: SparkSession, inputs: Tables, output_dir: str, period:
     output = TableFolder(spark, output_dir)
 
     def store(feed: str) -> None:
-        writer = screen(inputs, feed, period).write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("reason").parquet(output.path(feed))
+        output.write(feed, screen(inputs, feed, period), partition_by="reason")
 
     run_together(spark, [partial(store, feed) for feed in FEEDS])
     return ScreenedInputs(output)

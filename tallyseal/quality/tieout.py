@@ -1,10 +1,16 @@
-"""Tying the refunds on the revenue fact back to the refunds feed."""
+"""Tying the facts back to the raw feeds.
 
-from pyspark.sql import DataFrame, Window
+Governed and golden values read the same facts, so a fault in a fact reconciles with itself. These reports close
+that gap.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyseal.functions.exact import from_cents, to_cents
-from tallyseal.operators.combine import stack
+from tallyseal.functions.exact import from_cents, sum_whole, to_cents
+from tallyseal.operators.combine import align, lookup, stack
+from tallyseal.sources.schemas import REVENUE_FACT, USAGE_FACT
+from tallyseal.sources.tables import Tables
 from tallyseal.warehouse.facts import CHARGE_KEY
 
 
@@ -41,3 +47,36 @@ def tie_out_refunds(subscriptions: DataFrame, refunds: DataFrame) -> DataFrame:
             from_cents("sum(cents * matches)").alias("fact_amount"),
         )
     )
+
+
+def tie_out_facts(feeds: Tables, facts: Tables) -> DataFrame:
+    """Per fact and stored date: its rows and total next to what the feeds call for, and whether they are equal.
+
+    Totals are compared to the byte or cent. A ``FAIL`` shows a fact that is out of date, was edited, or was merged or
+    streamed wrongly, and names the period to rebuild.
+    """
+    event_day = F.expr("CAST(event_ts AS DATE) AS day")
+    peaks = feeds["usage_events"].groupBy("user_id", event_day).agg(F.max("storage_bytes").alias("peak"))
+    credits = feeds["refunds"].groupBy(*CHARGE_KEY).agg(F.sum(to_cents("refund_amount")).alias("credit"))
+    charges = lookup(feeds["subscriptions"], credits, CHARGE_KEY)
+
+    def controls(rows: DataFrame, fact: str, side: str, day: str, total: Column) -> DataFrame:
+        periods = rows.groupBy(F.lit(fact).alias("fact_name"), F.col(day).alias("period_start"))
+        return periods.agg(F.count("*").alias(f"{side}_rows"), total.alias(f"{side}_total"))
+
+    sides = [
+        controls(peaks, USAGE_FACT, "feed", "day", sum_whole("peak")),
+        controls(facts[USAGE_FACT], USAGE_FACT, "fact", "date_day", sum_whole("storage_bytes_day")),
+        controls(charges, REVENUE_FACT, "feed", "period_month", F.sum(to_cents("mrr_amount") - F.zeroifnull("credit"))),
+        controls(facts[REVENUE_FACT], REVENUE_FACT, "fact", "month_start", F.sum(to_cents("net_amount"))),
+    ]
+    unit = f"if(fact_name = '{REVENUE_FACT}', 100, 1)"
+    return align(sides, ["fact_name", "period_start"]).selectExpr(
+        "fact_name",
+        "period_start",
+        "coalesce(feed_rows, 0) AS feed_rows",
+        "coalesce(fact_rows, 0) AS fact_rows",
+        f"double(feed_total) / {unit} AS feed_total",
+        f"double(fact_total) / {unit} AS fact_total",
+        "if(feed_rows <=> fact_rows AND feed_total <=> fact_total, 'PASS', 'FAIL') AS status",
+    )

@@ -43,10 +43,6 @@ class PartitionedTable:
         """The partitions that the rows belong to: one name per folder, however many rows there are."""
         return {name for (name,) in rows.select(self.partition_by).distinct().select(self._name()).collect()}
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._writer(self._laid_out(rows), "overwrite").option("partitionOverwriteMode", "static").save()
-
     def add_missing(self, rows: DataFrame) -> set[str]:
         """Append the distinct rows that the table lacks, and return the rows' partitions. Null equals null.
 

@@ -31,9 +31,10 @@ class TableFolder:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    def write(self, name: str, rows: DataFrame) -> None:
-        """Store a table in place of its last version."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Store a table in place of its last version, all partitions included."""
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(self.path(name), partitionBy=partition_by)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

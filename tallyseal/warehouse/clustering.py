@@ -5,17 +5,21 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from tallyseal.session import run_together
-from tallyseal.sources.partitioned import PartitionedTable
-from tallyseal.sources.schemas import REVENUE_FACT, SCHEMAS, USAGE_FACT
+from tallyseal.sources.schemas import REVENUE_FACT, USAGE_FACT
 from tallyseal.sources.tables import TableFolder, Tables
-
-# Per fact: the column that names its folders, and the columns that its files are sorted by.
-_LAYOUT = {USAGE_FACT: ("date_day", ("user_id",)), REVENUE_FACT: ("month_start", ())}
+from tallyseal.warehouse.freshness import FACT_DATES
 
 
 def publish_clustered(spark: SparkSession, facts: Tables, output_dir: str) -> TableFolder:
-    """Write both facts with one folder per period, in place of an earlier copy, and return where they are."""
+    """Write both facts with one folder per period, in place of an earlier copy, and return where they are.
+
+    A large period is written by many tasks. Each file of a day holds its own range of users, in order.
+    """
     output = TableFolder(spark, output_dir)
-    tables = {fact: PartitionedTable(spark, output.path(fact), SCHEMAS[fact], *_LAYOUT[fact]) for fact in _LAYOUT}
-    run_together(spark, [partial(table.overwrite, facts[fact]) for fact, table in tables.items()])
+    day_and_user = "date_day", "user_id"
+    laid_out = {
+        USAGE_FACT: facts[USAGE_FACT].repartitionByRange(*day_and_user).sortWithinPartitions(*day_and_user),
+        REVENUE_FACT: facts[REVENUE_FACT].hint("rebalance", "month_start"),
+    }
+    run_together(spark, [partial(output.write, fact, rows, FACT_DATES[fact]) for fact, rows in laid_out.items()])
     return output

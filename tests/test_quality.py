@@ -5,9 +5,11 @@ import pytest
 from tallyseal.quality.checks import NotNull, Predicate, Relationship, Unique, run_checks
 from tallyseal.quality.monitors import daily_volume, lateness_profile
 from tallyseal.quality.screening import KEPT, screen, screen_inputs
+from tallyseal.quality.tieout import tie_out_facts
 from tallyseal.settings import DEFAULT_PERIOD, ReportingPeriod
-from tallyseal.sources.schemas import FEEDS
+from tallyseal.sources.schemas import FEEDS, REVENUE_FACT, USAGE_FACT
 from tallyseal.sources.tables import TableFolder
+from tallyseal.warehouse.models import models_over
 from tests.support import rows_of, table
 
 
@@ -52,3 +54,15 @@ def test_a_row_loaded_on_the_stroke_of_six_is_not_late(spark):
     arrivals = ["2026-01-02 06:00:00", "2026-01-02 06:00:01", "2026-01-04 06:00:00"]
     events = table(spark, "usage_events", *((1, 1, "2026-01-01 12:00:00", "", 0, loaded) for loaded in arrivals))
     assert rows_of(lateness_profile(events)) == [("2026-01-01", 3, 2, 2, 2)]
+
+
+def test_a_lost_day_and_a_lost_cent_fail_the_tie_out(spark, clean_dir):
+    models = models_over(spark, clean_dir)
+    damaged = {
+        USAGE_FACT: models[USAGE_FACT].where("date_day != '2026-01-06'"),
+        REVENUE_FACT: models[REVENUE_FACT].replace(17.5, 17.49, "net_amount"),
+    }
+    assert rows_of(tie_out_facts(models, damaged).where("status = 'FAIL'").drop("status")) == [
+        (REVENUE_FACT, "2026-01-01", 2, 2, 41.5, 41.49),
+        (USAGE_FACT, "2026-01-06", 3, 0, 6e8, None),
+    ]
