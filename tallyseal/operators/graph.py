@@ -4,17 +4,16 @@
 very large graph is no slower than many small ones. Each step is checkpointed, and there is no limit on depth.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyseal.sources.scratch import checkpointed
 
 
 def _settle(rows: DataFrame, distance: int) -> tuple[DataFrame, bool]:
-    """Checkpoint one step and learn, from the same pass, whether anything lies at ``distance``."""
-    step = Observation()
-    settled = checkpointed(rows.observe(step, F.expr(f"count_if(distance = {distance}) AS frontier")))
-    return settled, step.get["frontier"] > 0
+    """Checkpoint one step, and tell whether anything lies at ``distance``."""
+    settled = checkpointed(rows)
+    return settled, not settled.where(f"distance = {distance}").isEmpty()
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:

@@ -70,6 +70,7 @@ def explain_certificates(warehouse: Tables, evidence: EvidenceFolder, metric: st
     certificates = evidence.certificates()
     if metric is not None:
         certificates = certificates.where(F.col("metric") == metric)
+    # The evidence is a single row, so it enters as a value rather than through a join.
     refunds = refund_evidence(warehouse[REVENUE_FACT]).selectExpr("map(metric, refund_total)").scalar()
     diagnosed = diagnose(certificates.withColumn("refund_total", F.try_element_at(refunds, "metric")))
     totals = ["semantic_value", "reference_value", "refund_total"]

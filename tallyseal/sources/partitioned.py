@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallyseal.sources.scratch import cached
@@ -16,7 +16,7 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table with one folder per value of a date or bucket column, and files sorted by ``sort_by``.
+    """A table with one folder per value of a date column, and files sorted by ``sort_by``.
 
     Partitions are named by their value as text. The work of a change is proportional to the partitions that it
     touches: the others are neither listed, read nor rewritten.
@@ -41,7 +41,8 @@ class PartitionedTable:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the rows belong to: one name per folder, however many rows there are."""
-        return {name for (name,) in rows.select(self.partition_by).distinct().select(self._name()).collect()}
+        names = rows.select(self.partition_by).distinct().selectExpr(f"string({self.partition_by})")
+        return {name or NULL_PARTITION for (name,) in names.collect()}
 
     def add_missing(self, rows: DataFrame) -> set[str]:
         """Append the distinct rows that the table lacks, and return the rows' partitions. Null equals null.
@@ -52,28 +53,24 @@ class PartitionedTable:
             partitions = self.partitions_of(offered)
             same = F.expr(" AND ".join(f"offered.{name} <=> held.{name}" for name in rows.columns))
             missing = offered.alias("offered").join(self.read(partitions).alias("held"), same, "left_anti")
-            self._writer(self._laid_out(missing), "append").save()
+            self._writer(missing, "append").parquet(self.path)
         return partitions
 
     def replace(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
         """Make ``rows`` the whole content of their own and the given partitions. They may be computed from those."""
-        written = Observation()
-        observed = self._laid_out(rows).observe(written, F.collect_set(self._name()).alias("partitions"))
-        self._writer(observed, "overwrite").option("partitionOverwriteMode", "dynamic").save()
-        # A dynamic overwrite passes over a partition that has lost its last row.
-        for name in set(partitions) - set(written.get["partitions"]):
-            no_rows = empty_table(self.spark, self.schema).drop(self.partition_by)
-            no_rows.write.mode("overwrite").parquet(self._folder(name))
-
-    def _name(self) -> Column:
-        return F.expr(f"coalesce(CAST({self.partition_by} AS STRING), '{NULL_PARTITION}')")
+        storage = Storage(self.spark)
+        old_files = {name: next(storage.children(self._folder(name)), None) for name in partitions}
+        self._writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        # A dynamic overwrite passes over a partition that has lost its last row, and leaves its old files in place.
+        for name, old_file in old_files.items():
+            if old_file and storage.exists(old_file.path):
+                no_rows = empty_table(self.spark, self.schema).drop(self.partition_by)
+                no_rows.write.mode("overwrite").parquet(self._folder(name))
 
     def _folder(self, partition: str) -> str:
         return f"{self.path}/{self.partition_by}={partition}"
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Gather small partitions into one file each, and spread large ones over as many tasks as they need."""
-        return rows.hint("rebalance", self.partition_by).sortWithinPartitions(self.partition_by, *self.sort_by)
-
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
-        return rows.write.format("parquet").mode(mode).partitionBy(self.partition_by).option("path", self.path)
+        """Gather small partitions into one file each, and spread large ones over as many tasks as they need."""
+        laid_out = rows.hint("rebalance", self.partition_by).sortWithinPartitions(self.partition_by, *self.sort_by)
+        return laid_out.write.mode(mode).partitionBy(self.partition_by)

@@ -41,14 +41,12 @@ class Storage:
         system, location = self._locate(path)
         return system.exists(location)
 
-    def children(self, folder: str) -> list[Entry]:
+    def children(self, folder: str) -> Iterator[Entry]:
         """What lies directly in a folder; nothing if there is no such folder."""
         system, location = self._locate(folder)
-        entries = []
         for status in system.listStatus(location) if system.exists(location) else ():
             path = status.getPath().toString()
-            entries.append(Entry(path.rpartition("/")[2], path, status.getLen(), status.isDirectory()))
-        return entries
+            yield Entry(path.rpartition("/")[2], path, status.getLen(), status.isDirectory())
 
     def files(self, folder: str) -> Iterator[Entry]:
         """The files at any depth of a folder, but for files and folders whose name starts with a dot."""
@@ -82,7 +80,7 @@ class Storage:
             return bytes(stream.readAllBytes()).decode()
 
     def write_note(self, path: str, text: str) -> None:
-        """Write a small file so that a reader never sees half of it."""
+        """Write a small file under a hidden name, and give it its real one once it is complete."""
         with self.draft_beside(path) as draft:
             system, location = self._locate(draft)
             stream = system.create(location)

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyseal.functions.periods import GRAINS, each_period
+from tallyseal.functions.periods import GRAINS, each_period, period_start
 from tallyseal.operators.sessions import SESSION_GAP_SECONDS, event_spans, merge_spans
 from tallyseal.sources.schemas import SCHEMAS, USAGE_FACT
 from tallyseal.streaming.job import StreamJob, merge_once
@@ -56,29 +56,34 @@ class DistinctEventsStream(StreamJob):
 
 
 class ActiveUsersStream(StreamJob):
-    """Exact daily, weekly and monthly active users, recounted for the periods that each batch touches."""
+    """Exact daily, weekly and monthly active users.
+
+    Each period keeps the set of its users, and the months that a batch touches are recounted from those sets.
+    """
 
     _METRICS = {"day": "dau", "week": "wau", "month": "mau"}
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._members = self._table("members", "grain string, metric_time date, user_id bigint", "metric_time", "grain")
-        self._counts = self._table("active_users", "metric string, metric_time date, active_users bigint", "metric")
+        members = "grain string, metric_time date, user_id bigint"
+        counts = "metric string, metric_time date, active_users bigint, month_start date"
+        self._members = self._table("members", members, "metric_time", "grain")
+        self._counts = self._table("active_users", counts, "month_start")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         seen = batch.dropna(subset=["user_id", "event_ts"]).select(each_period("event_ts", GRAINS), "user_id")
-        periods = sorted(self._members.add_missing(seen))
-        recounted = (
-            self._members.read(periods)
-            .groupBy(F.col("grain").alias("metric"), "metric_time")
+        months = {f"{period[:-2]}01" for period in self._members.add_missing(seen)}
+        self._counts.replace(
+            self._members.read()
+            .withColumn("month_start", period_start("metric_time", "month"))
+            .where(F.col("month_start").cast("string").isin(months))
+            .groupBy(F.col("grain").alias("metric"), "metric_time", "month_start")
             .agg(F.count("*").alias("active_users"))
             .replace(self._METRICS, subset=["metric"])
         )
-        unchanged = self._counts.read().where(~F.col("metric_time").cast("string").isin(periods))
-        self._counts.replace(unchanged.unionByName(recounted))
 
     def read(self) -> DataFrame:
-        return self._counts.read()
+        return self._counts.read().drop("month_start")
 
 
 class SessionsStream(StreamJob):
