@@ -10,15 +10,26 @@ from tallyseal.functions.periods import GRAINS, each_period, period_start
 
 # A sketch of users has 2^15 registers: at most 32 KiB, for a standard error of about 0.6%.
 _LOG_REGISTERS = 15
+_MERGE_LANES = 64
 
 # A quantile sketch of this size takes about 100 KiB, and its ranks are off by less than 0.1%.
 _KLL_SIZE = 4096
 
 
 def daily_user_sketches(events: DataFrame) -> DataFrame:
-    """One HyperLogLog ``sketch`` of the active users per ``date_day``."""
-    days = events.dropna(subset=["user_id", "event_ts"]).groupBy(period_start("event_ts", "day").alias("date_day"))
-    return days.agg(F.hll_sketch_agg("user_id", _LOG_REGISTERS).alias("sketch"))
+    """One HyperLogLog ``sketch`` of the active users per ``date_day``.
+
+    Every task yields a sketch per day. They are merged in lanes first, so that no task receives all of a day's.
+    """
+    lane = (F.spark_partition_id() % _MERGE_LANES).alias("lane")
+    return (
+        events.dropna(subset=["user_id", "event_ts"])
+        .select("user_id", period_start("event_ts", "day").alias("date_day"), lane)
+        .groupBy("date_day", "lane")
+        .agg(F.hll_sketch_agg("user_id", _LOG_REGISTERS).alias("sketch"))
+        .groupBy("date_day")
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
+    )
 
 
 def estimate_active_users(sketches: DataFrame, trailing_days: int = 28) -> DataFrame:

@@ -51,9 +51,9 @@ def root_causes(readings: DataFrame, definitions: DataFrame, limits: GateLimits
     failing = checkpointed(failed.selectExpr("run_id AS graph", "metric AS node").distinct())
     between_failing = checkpointed(
         _input_edges(definitions)
+        .distinct()
         .join(failing, ["graph", "node"], "left_semi")
         .join(failing.withColumnRenamed("node", "target"), ["graph", "target"], "left_semi")
-        .distinct()
     )
     traced = failing.join(nearest_sinks(failing, between_failing), ["graph", "node"], "left")
     return traced.selectExpr("graph AS run_id", "node AS metric", "sink AS root_metric", "distance")

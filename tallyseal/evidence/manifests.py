@@ -90,7 +90,10 @@ class ManifestStore:
         )
 
     def read(self, bundle_id: int | None = None) -> DataFrame:
-        """The ``manifest`` text, ``file_count`` and ``total_bytes`` of every bundle, or of one."""
+        """The ``manifest`` text, ``file_count`` and ``total_bytes`` of every bundle, or of one.
+
+        A text is a single value of about 100 bytes per file. For a bundle of millions, use :meth:`export`.
+        """
         entries = self._tables["manifest_entries"]
         if bundle_id is not None:
             entries = entries.where(F.col("bundle_id") == bundle_id)
@@ -101,6 +104,11 @@ class ManifestStore:
             F.expr(rf"concat(array_join({by_name}.line, '\n'), '\n') AS manifest"),
         )
 
+    def export(self, bundle_id: int, folder: str) -> None:
+        """Write one bundle's manifest into a new folder, as part files that join up in order of their names."""
+        entries = self._tables["manifest_entries"].where(f"bundle_id = {bundle_id:d} AND digest IS NOT NULL")
+        entries.orderBy("file_name").selectExpr(MANIFEST_LINE).write.text(folder)
+
     @property
     def _tables(self) -> TableFolder:
         return TableFolder(self.spark, self.folder)

@@ -124,9 +124,12 @@ def _billing_tallies(revenue: DataFrame, figures: list[str]) -> DataFrame:
 
 
 def _with_month_before(dates: DataFrame) -> DataFrame:
-    """Add the row of exactly one month earlier, if there is one. A self-join would read the fact a second time."""
-    # That date lies 28 to 31 days back, which leaves at most four rows to choose from.
-    about_a_month_back = Window.orderBy(F.unix_date("grain_date")).rangeBetween(-31, -28)
-    month_before = "get(filter(candidates, earlier -> earlier.grain_date = add_months(grain_date, -1)), 0)"
-    with_candidates = dates.withColumn("candidates", F.collect_list(F.struct(*dates.columns)).over(about_a_month_back))
-    return with_candidates.selectExpr(*dates.columns, f"{month_before} AS month_before")
+    """Add the row of exactly one month earlier, if there is one.
+
+    Each row takes a seat at its own date and another at that earlier date, where it meets the row it is looking for.
+    A self-join would do the same, but read the fact a second time.
+    """
+    seats = dates.selectExpr("*", "posexplode(array(grain_date, add_months(grain_date, -1))) AS (months_back, seat)")
+    resident = F.when(F.expr("seat = grain_date"), F.struct(*dates.columns))
+    met = seats.withColumn("month_before", F.max(resident).over(Window.partitionBy("seat")))
+    return met.where("months_back = 1").drop("months_back", "seat")

@@ -14,7 +14,7 @@ from tallyseal.evidence.queries import verify_certificate_checksums
 from tallyseal.functions.canonical_json import canonical_text
 from tallyseal.sources.tables import TableFolder
 from tests.odd_tables import certificate_text
-from tests.support import rows_of, run_sql, table
+from tests.support import rows_of, run_sql, session_settings, table
 
 JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text(),
@@ -99,3 +99,14 @@ def test_a_bundle_is_sealed_once_so_a_later_change_shows(spark, tmp_path):
     assert rows_of(store.read(), "bundle_id", "file_count") == [(1, 1), (2, 1)]
     sealed = table(spark, "evidence_files", edited, (3, 1, "t", MANIFEST, store.read(bundle_id=1).first().manifest))
     assert rows_of(audit_bundles(sealed)) == [(1, "a.txt", "changed")]
+
+
+def test_a_large_bundle_is_exported_by_many_tasks_as_the_same_manifest(spark, tmp_path):
+    store = ManifestStore(spark, str(tmp_path / "store"))
+    store.seal(spark.range(3000).selectExpr("1L AS bundle_id", "string(id) AS file_name", "string(-id) AS content"))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        store.export(1, str(tmp_path / "parts"))
+
+    parts = sorted((tmp_path / "parts").glob("part-*"))
+    assert len(parts) > 1
+    assert "".join(part.read_text() for part in parts) == store.read(1).first().manifest
