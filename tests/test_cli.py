@@ -1,4 +1,5 @@
 import csv
+import shutil
 
 import pytest
 
@@ -66,3 +67,20 @@ def test_a_ready_made_query_is_run_by_name(spark, tallyseal, clean_dir, tmp_path
     assert tallyseal(f"query metric_mau --inputs {clean_dir} --save-to {tmp_path}")[0] == 0
     assert spark.read.parquet(f"{tmp_path}/metric_mau.parquet").count() == 3
     assert tallyseal(f"query nonsense --inputs {clean_dir}")[0] == 2
+
+
+def test_merged_and_published_facts_tie_out_with_their_own_inputs_only(tallyseal, clean_dir, odd_dir, tmp_path):
+    assert tallyseal(f"merge --inputs {clean_dir} --output {tmp_path}/merged")[0] == 0
+    assert tallyseal(f"publish --warehouse {tmp_path}/merged --output {tmp_path}/published")[0] == 0
+    assert tallyseal(f"tieout --inputs {clean_dir} --warehouse {tmp_path}/published")[0] == 0
+    assert tallyseal(f"tieout --inputs {odd_dir} --warehouse {tmp_path}/published")[0] == 1
+
+
+def test_streams_catch_up_with_an_inbox_and_stop(spark, tallyseal, clean_dir, tmp_path):
+    (tmp_path / "inbox" / "usage_events").mkdir(parents=True)
+    shutil.copy(f"{clean_dir}/usage_events.parquet", tmp_path / "inbox" / "usage_events")
+    assert tallyseal(f"stream usage-fact --inbox {tmp_path}/inbox --output {tmp_path}/facts")[0] == 0
+    assert spark.read.parquet(f"{tmp_path}/facts/fct_usage_daily.parquet").count() == 12
+
+    _, report, _ = tallyseal(f"watch --inbox {tmp_path}/inbox --inputs {clean_dir} --output {tmp_path}/checks")
+    assert "2026-04-01|12 " in report and "PASS" in report

@@ -3,6 +3,8 @@
 from collections import Counter
 from random import Random
 
+import pytest
+
 from tallyseal.functions.exact import sum_whole
 from tallyseal.operators.graph import nearest_sinks, shortest_paths
 from tallyseal.operators.ranking import number_within
@@ -37,14 +39,16 @@ def test_whole_sums_are_exact_beyond_64_bits(spark):
     assert rows_of(total) == [(sum(numbers),)]
 
 
-def test_one_of_many_identical_copies_is_the_newest(spark):
-    rows = spark.range(0, 30_000, numPartitions=7).selectExpr(
-        "if(id < 20000, -1, id DIV 2) AS key", "id % 3 AS loaded_at", "nullif(id % 2, 1) AS detail"
-    )
-    marked = mark_newest(rows, "key", "newest")
-    assert rows_of(marked.drop("newest")) == rows_of(rows)
-    assert rows_of(marked.where("newest").drop("newest")) == rows_of(newest_per_key(rows, "key"))
-    assert rows_of(marked.where("newest AND key = -1")) == [(-1, 2, 0, True)]
+@pytest.mark.parametrize("hot_rows", [10**6, 5000, 1], ids=["no hot keys", "two hot keys", "too many to list"])
+def test_one_of_many_identical_copies_is_the_newest(spark, hot_rows):
+    key = "CASE WHEN id < 10000 THEN -1 WHEN id >= 20000 THEN id DIV 50 END AS key"
+    rows = spark.range(75_000, numPartitions=17).selectExpr(key, "id % 3 AS loaded_at", "nullif(id % 2, 1) AS detail")
+    marked = mark_newest(rows, "key", "newest", hot_rows)
+    assert rows_of(marked.groupBy(rows.columns).count()) == rows_of(rows.groupBy(rows.columns).count())
+
+    newest = rows_of(marked.where("newest").drop("newest"))
+    assert newest[:2] == [(None, 2, 0), (-1, 2, 0)]
+    assert newest[1:] == rows_of(newest_per_key(rows, "key"))
 
 
 def test_numbering_runs_on_across_the_slices_of_a_large_group(spark):

@@ -10,7 +10,7 @@ from tallyseal.sources.scratch import scratch_folder
 from tallyseal.sources.tables import TableFolder
 from tallyseal.warehouse.dimensions import current_users
 from tallyseal.warehouse.facts import net_of_refunds
-from tests.support import final_plan, session_settings
+from tests.support import final_plan, rows_of, session_settings
 
 QUERIES = ready_made_queries()
 
@@ -59,6 +59,18 @@ def test_a_charge_that_is_repeated_endlessly_is_split_among_tasks(spark):
         assert "skew=true" in final_plan(net_of_refunds(charges.selectExpr("*", month), refunds.selectExpr("*", month)))
 
 
+@pytest.mark.parametrize("name", ["scorecard", "owner_alerts", "metric_lineage"])
+def test_a_result_outlives_the_executors_that_computed_its_steps(spark, odd_dir, name):
+    result = QUERIES[name](spark, odd_dir)
+    before = rows_of(result)
+
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in list(spark._jsc.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(rdd_id, True)
+    assert rows_of(result) == before
+
+
 def test_scratch_space_is_the_folder_that_the_session_names(spark):
     assert scratch_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
 
