@@ -5,6 +5,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyseal.certification.certificates import GATE_NAMES, with_verdicts
@@ -84,6 +85,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return args.handler(spark or start_session(), args) or PASSED
     except (DefinitionError, StageNotReady, FileNotFoundError) as error:
         return _complain(str(error), MISUSED)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return _complain(error.getMessage(), MISUSED)
 
 
 def _command(name: str, *arguments: str) -> Callable[[Handler], Handler]:
@@ -163,9 +168,11 @@ def _pack(spark: SparkSession, args: Namespace) -> None:
 
 @_command("verify", "--evidence")
 def _verify(spark: SparkSession, args: Namespace) -> int:
-    """List the files of a sealed folder that were changed, removed or added."""
-    problems = EvidenceFolder(spark, args.evidence).audit().where("verdict != 'intact'")
-    return _require_none(problems.orderBy("file_name"), f"{args.evidence} no longer matches its manifest")
+    """List the files of a sealed folder that were changed, removed or added, and any edited certificates."""
+    evidence = EvidenceFolder(spark, args.evidence)
+    verdicts = evidence.audit().unionByName(evidence.verify_certificates())
+    problems = verdicts.where("verdict NOT IN ('intact', 'valid')").orderBy("file_name")
+    return _require_none(problems, f"{args.evidence} is not as it was issued")
 
 
 @_command("daily", "--inputs", "--screened", "--registry", "--output", *_PERIOD, "--stage")

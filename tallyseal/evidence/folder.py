@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyseal.evidence.certificate_files import CERTIFICATE_FILE, verify_checksums
+from tallyseal.evidence.certificate_files import CERTIFICATE_FILE, readable_certificates, verify_checksums
 from tallyseal.evidence.manifests import IS_PACKED, MANIFEST, MANIFEST_LINE, compare_files, manifest_entries
 from tallyseal.evidence.reports import scorecard_lines
 from tallyseal.functions.canonical_json import KEEP_NULLS
@@ -22,7 +22,6 @@ from tallyseal.sources.files import (
     write_file_per_key,
     write_text_file,
 )
-from tallyseal.sources.schemas import CERTIFICATE_SCHEMA
 from tallyseal.sources.storage import Storage
 from tallyseal.sources.tables import empty_table, literal_table
 
@@ -57,14 +56,9 @@ class EvidenceFolder:
         write_text_file(stack(sections), ["section", "metric"], f"{self.path}/{SCORECARD}")
 
     def certificates(self) -> DataFrame:
-        """The stored certificates, each with its ``file_name`` as the manifest lists it."""
-        folder = f"{self.path}/{CERTIFICATES}"
-        if not Storage(self.spark).exists(folder):
-            return empty_table(self.spark, f"{CERTIFICATE_SCHEMA}, file_name string")
-        reader = unverified_reader(self.spark).schema(CERTIFICATE_SCHEMA)
-        stored = reader.json(folder, multiLine=True, recursiveFileLookup=True, mode="FAILFAST")
-        last_three_steps = "substring_index(_metadata.file_path, '/', -3)"
-        return stored.selectExpr("*", f"{percent_decoded(last_three_steps)} AS file_name")
+        """The readable certificates, each with its ``file_name`` as the manifest lists it."""
+        stored = readable_certificates(self._certificate_files())
+        return stored.drop("file_name").withColumnRenamed("listed_as", "file_name")
 
     def pack(self) -> None:
         """Seal the folder: write a manifest of every file in it, whoever put it there."""
@@ -83,10 +77,20 @@ class EvidenceFolder:
 
     def verify_certificates(self) -> DataFrame:
         """Each certificate file against its own checksum."""
-        reader = unverified_reader(self.spark)
-        files = reader.text(f"{self.path}/{CERTIFICATES}", wholetext=True, recursiveFileLookup=True)
-        name = percent_decoded("_metadata.file_name")
-        return verify_checksums(files.selectExpr(f"{name} AS file_name", "value AS content"))
+        return verify_checksums(self._certificate_files()).selectExpr("listed_as AS file_name", "verdict")
+
+    def _certificate_files(self) -> DataFrame:
+        """The files in the shape of an archive's, each with the path that a manifest has it ``listed_as``."""
+        folder = f"{self.path}/{CERTIFICATES}"
+        if not Storage(self.spark).exists(folder):
+            return empty_table(self.spark, "file_name string, listed_as string, content string")
+        path = percent_decoded("_metadata.file_path")
+        files = unverified_reader(self.spark).text(folder, wholetext=True, recursiveFileLookup=True)
+        return files.selectExpr(
+            f"substring_index({path}, '/', -1) AS file_name",
+            f"substring_index({path}, '/', -3) AS listed_as",
+            "value AS content",
+        )
 
     def _packable(self) -> DataFrame:
         return file_digests(self.spark, self.path).where(IS_PACKED)

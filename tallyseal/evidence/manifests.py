@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyseal.operators.combine import lookup
 from tallyseal.sources.storage import Storage
-from tallyseal.sources.tables import TableFolder
+from tallyseal.sources.tables import TableFolder, append_parquet
 
 MANIFEST = "MANIFEST.sha256"
 
@@ -80,14 +80,9 @@ class ManifestStore:
         entry = {"file_name": "file_name", "size": "bigint(octet_length(content))", "digest": "sha2(content, 256)"}
         if_packed = (f"if({IS_PACKED}, {value}, NULL) AS {name}" for name, value in entry.items())
         entries = files.selectExpr("bundle_id", *if_packed)
-        (
-            lookup(entries, sealed.distinct().withColumn("sealed", F.lit(True)), ["bundle_id"])
-            .where("sealed IS NULL")
-            .drop("sealed")
-            .hint("rebalance", "bundle_id")
-            .sortWithinPartitions("bundle_id", "file_name")
-            .write.parquet(self._tables.path("manifest_entries"), mode="append")
-        )
+        marked = lookup(entries, sealed.distinct().withColumn("sealed", F.lit(True)), ["bundle_id"])
+        new = marked.where("sealed IS NULL").drop("sealed").hint("rebalance", "bundle_id")
+        append_parquet(new.sortWithinPartitions("bundle_id", "file_name").write, self._tables.path("manifest_entries"))
 
     def read(self, bundle_id: int | None = None) -> DataFrame:
         """The ``manifest`` text, ``file_count`` and ``total_bytes`` of every bundle, or of one.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyseal.sources.scratch import cached
 from tallyseal.sources.storage import Storage
-from tallyseal.sources.tables import empty_table
+from tallyseal.sources.tables import append_parquet, empty_table
 
 # What Spark calls the folder of a null or empty partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -53,14 +53,14 @@ class PartitionedTable:
             partitions = self.partitions_of(offered)
             same = F.expr(" AND ".join(f"offered.{name} <=> held.{name}" for name in rows.columns))
             missing = offered.alias("offered").join(self.read(partitions).alias("held"), same, "left_anti")
-            self._writer(missing, "append").parquet(self.path)
+            append_parquet(self._writer(missing), self.path)
         return partitions
 
     def replace(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
         """Make ``rows`` the whole content of their own and the given partitions. They may be computed from those."""
         storage = Storage(self.spark)
         old_files = {name: next(storage.children(self._folder(name)), None) for name in partitions}
-        self._writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
         # A dynamic overwrite passes over a partition that has lost its last row, and leaves its old files in place.
         for name, old_file in old_files.items():
             if old_file and storage.exists(old_file.path):
@@ -70,7 +70,7 @@ class PartitionedTable:
     def _folder(self, partition: str) -> str:
         return f"{self.path}/{self.partition_by}={partition}"
 
-    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Gather small partitions into one file each, and spread large ones over as many tasks as they need."""
         laid_out = rows.hint("rebalance", self.partition_by).sortWithinPartitions(self.partition_by, *self.sort_by)
-        return laid_out.write.mode(mode).partitionBy(self.partition_by)
+        return laid_out.write.partitionBy(self.partition_by)

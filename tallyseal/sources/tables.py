@@ -1,11 +1,12 @@
 """Parquet tables addressed by name, and small tables written out in code."""
 
 import json
+import secrets
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,6 +38,15 @@ class TableFolder:
         writer.parquet(self.path(name), partitionBy=partition_by)
 
 
+def append_parquet(writer: DataFrameWriter, path: str) -> None:
+    """Add to a table without publishing what a killed run left uncommitted in it.
+
+    All jobs normally share one work folder per table, and a job's commit takes whatever it finds there.
+    """
+    own_work_folder = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+    writer.options(**own_work_folder).parquet(path, mode="append")
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of rows as a constant of the query plan.
 

@@ -35,6 +35,7 @@ def test_the_refund_bug_passes_every_check_and_is_caught_and_explained(tallyseal
     assert tallyseal(f"explain churn {warehouse} {evidence}")[0] == 1
 
     assert tallyseal(certify)[0] == 0
+    assert tallyseal(f"verify {evidence}")[0] == 2
     assert tallyseal(f"pack {evidence}")[0] == 0
     assert tallyseal(f"verify {evidence}")[0] == 0
     (tmp_path / "evidence" / "scorecard.md").write_text("all is well")

@@ -91,7 +91,7 @@ def test_a_retry_leaves_valid_certificates_and_an_edit_is_noticed(run):
     (path,) = Path(run.evidence.path).rglob("metric_certificate_dau.json")
     path.write_text(json.dumps({**json.loads(path.read_text()), "owner": "someone else"}))
     verdicts = dict(rows_of(run.evidence.verify_certificates()))
-    assert verdicts.pop(path.name) == "altered"
+    assert verdicts.pop(str(path.relative_to(run.evidence.path))) == "altered"
     assert list(verdicts.values()) == ["valid"] * 7
 
 

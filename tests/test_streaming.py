@@ -82,3 +82,12 @@ def test_a_backlog_can_be_cut_into_batches(spark, tmp_path):
     query.awaitTermination()
     assert query.lastProgress.batchId == 2
     assert rows_of(job.read(), "event_rows") == [(3,)]
+
+
+def test_files_that_a_killed_append_left_uncommitted_are_not_published(spark, tmp_path):
+    rows = table(spark, "n int, day date", (1, "2026-01-01"))
+    rows.write.partitionBy("day").parquet(str(tmp_path / "_temporary" / "0" / "task_202601010000_0001_m_000000"))
+
+    stored = PartitionedTable(spark, str(tmp_path), "n int, day date", "day")
+    stored.add_missing(rows)
+    assert rows_of(stored.read()) == [(1, "2026-01-01")]
