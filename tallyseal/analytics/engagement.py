@@ -22,27 +22,26 @@ from tallyseal.warehouse.staging import events_between
 def rolling_actives(events: DataFrame, period: ReportingPeriod, windows: Sequence[int]) -> DataFrame:
     """For each calendar day and window length ``n``, the exact distinct users of the last n days as ``active_<n>d``.
 
-    Each active day answers for its user until their next one, or until it leaves the window. The count is then a
-    running total of these entries and exits, and no row is copied once per day of the window.
+    A user is in a window if their latest active day is, and a day stays the latest until their next one. Users are
+    counted by these two dates first, so only the counts, never the users, are copied to each day of the window.
     """
-    reach = period.first_day - timedelta(days=max(windows) - 1)
+    longest = max(windows)
+    reach = period.first_day - timedelta(days=longest - 1)
     days = events_between(events, reach, period.last_day).select("user_id", "event_date").dropna().distinct()
     next_day = F.lead("event_date").over(Window.partitionBy("user_id").orderBy("event_date"))
-    stretches = days.withColumn("next_day", next_day).groupBy("event_date", "next_day").count()
-
-    changes = stretches.selectExpr("*", f"explode(array({', '.join(map(str, windows))})) AS length").selectExpr(
-        "length",
-        """inline(array(
-            struct(event_date AS date_day, count AS change),
-            struct(least(next_day, date_add(event_date, length)) AS date_day, -count AS change)))""",
+    stretches = (
+        days.withColumn("days_as_latest", F.least(F.datediff(next_day, "event_date"), F.lit(longest)))
+        .groupBy("event_date", "days_as_latest")
+        .agg(F.count("*").alias("users"))
+        .selectExpr("*", "explode(sequence(0, days_as_latest - 1)) AS days_ago")
+        .selectExpr("date_add(event_date, days_ago) AS date_day", "days_ago", "users")
     )
-    daily_changes = (
-        stack([changes, time_spine(events.sparkSession, period)])
+    return (
+        stack([stretches, time_spine(events.sparkSession, period)])
+        .where(F.col("date_day").between(period.first_day, period.last_day))
         .groupBy("date_day")
-        .agg(*(F.expr(f"sum(if(length = {n}, change, 0)) AS change_{n}") for n in windows))
+        .agg(*(F.expr(f"sum(if(days_ago < {n}, users, 0)) AS active_{n}d") for n in windows))
     )
-    totals = (F.sum(f"change_{n}").over(Window.orderBy("date_day")).alias(f"active_{n}d") for n in windows)
-    return daily_changes.select("date_day", *totals).where(F.col("date_day").between(period.first_day, period.last_day))
 
 
 def weekly_cohorts(users: DataFrame, events: DataFrame, period: ReportingPeriod) -> DataFrame:

@@ -1,5 +1,6 @@
 """Build, check and certify SaaS metrics. Exits with 1 when a check, gate or audit fails."""
 
+import inspect
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -23,7 +24,7 @@ from tallyseal.quality.screening import ScreenedInputs, screen_inputs
 from tallyseal.quality.tieout import tie_out_facts
 from tallyseal.queries import ready_made_queries
 from tallyseal.session import start_session
-from tallyseal.settings import ReportingPeriod
+from tallyseal.settings import DEFAULT_LIMITS, GateLimits, ReportingPeriod
 from tallyseal.sources.scratch import cached
 from tallyseal.sources.tables import TableFolder, Tables
 from tallyseal.streaming.load_checks import LoadChecksStream
@@ -62,11 +63,15 @@ _ARGUMENTS = {
     "--first-day": {**_DATE, "help": "first day of the reporting calendar"},
     "--last-day": {**_DATE, "help": "last day of the reporting calendar"},
     "--as-of": {**_DATE, "help": "day from which freshness is measured"},
+    "--period": {"type": date.fromisoformat, "nargs": 3, "metavar": ("FIRST_DAY", "LAST_DAY", "AS_OF")},
+    "--max-lag-days": {"type": int, "default": DEFAULT_LIMITS.daily_lag_days, "help": "allowed lag of daily usage"},
+    "--tolerance": {"type": float, "default": DEFAULT_LIMITS.tolerance, "help": "allowed relative gap between totals"},
     "--forget-refunds": {"action": "store_true", "help": "plant the refund bug, to see reconciliation catch it"},
     "--grain": {"choices": GRAINS, "help": "by default the metric's own"},
     "--stage": {"choices": STAGES, "help": "run only this stage"},
 }
 _PERIOD = ("--first-day", "--last-day", "--as-of")
+_LIMITS = ("--max-lag-days", "--tolerance")
 
 Handler = Callable[[SparkSession, Namespace], int | None]
 _COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
@@ -111,10 +116,11 @@ def _screen(spark: SparkSession, args: Namespace) -> None:
     screen_inputs(spark, TableFolder(spark, args.inputs), args.output, _period(args))
 
 
-@_command("build", "--inputs", "--screened", "--warehouse", *_PERIOD)
+@_command("build", "--inputs", "--screened", "--warehouse", *_PERIOD, "--max-lag-days")
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the star schema, the golden values and the freshness table."""
-    _show(build(spark, _inputs(spark, args), args.warehouse, _period(args))["cert_freshness"])
+    limits = GateLimits(daily_lag_days=args.max_lag_days)
+    _show(build(spark, _inputs(spark, args), args.warehouse, _period(args), limits)["cert_freshness"])
 
 
 @_command("test", "--inputs", "--screened", "--warehouse")
@@ -134,19 +140,19 @@ def _tieout(spark: SparkSession, args: Namespace) -> int:
     return _require_none(broken, f"the facts in {args.warehouse} do not match the inputs")
 
 
-@_command("certify", "--warehouse", "--registry", "--evidence", "--as-of", "--forget-refunds")
+@_command("certify", "--warehouse", "--registry", "--evidence", "--as-of", *_LIMITS, "--forget-refunds")
 def _certify(spark: SparkSession, args: Namespace) -> int:
     """Put the registered metrics through the gates and write the evidence."""
     warehouse, evidence = TableFolder(spark, args.warehouse), EvidenceFolder(spark, args.evidence)
     registry = read_registry(spark, args.registry)
-    return _verdict(certify_warehouse(warehouse, registry, evidence, args.as_of, _catalog(args)))
+    return _verdict(certify_warehouse(warehouse, registry, evidence, args.as_of, _catalog(args), _limits(args)))
 
 
-@_command("certify-csv", "--csv", "--registry", "--output", *_PERIOD, "--forget-refunds")
+@_command("certify-csv", "--csv", "--registry", "--output", *_PERIOD, *_LIMITS, "--forget-refunds")
 def _certify_csv(spark: SparkSession, args: Namespace) -> int:
     """Go from CSV files to evidence in one step."""
-    registry = read_registry(spark, args.registry)
-    return _verdict(certify_csv_folder(spark, args.csv, registry, args.output, _period(args), _catalog(args)))
+    registry, period = read_registry(spark, args.registry), _period(args)
+    return _verdict(certify_csv_folder(spark, args.csv, registry, args.output, period, _catalog(args), _limits(args)))
 
 
 @_command("explain", "metric", "--warehouse", "--evidence")
@@ -175,10 +181,11 @@ def _verify(spark: SparkSession, args: Namespace) -> int:
     return _require_none(problems, f"{args.evidence} is not as it was issued")
 
 
-@_command("daily", "--inputs", "--screened", "--registry", "--output", *_PERIOD, "--stage")
+@_command("daily", "--inputs", "--screened", "--registry", "--output", *_PERIOD, *_LIMITS, "--stage")
 def _daily(spark: SparkSession, args: Namespace) -> int:
     """Build, test, certify and pack. A run that was cut off goes on where it stopped."""
-    run = DailyRun(spark, _inputs(spark, args), read_registry(spark, args.registry), args.output, _period(args))
+    registry = read_registry(spark, args.registry)
+    run = DailyRun(spark, _inputs(spark, args), registry, args.output, _period(args), limits=_limits(args))
     results = [run.run_stage(args.stage)] if args.stage else run.run()
     for stage, status, items, failures in results:
         print(f"{stage}: {status}" + ("" if items is None else f" ({items} items, {failures} failed)"))
@@ -221,13 +228,16 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
     _show(job.read().orderBy("load_date", ascending=False))
 
 
-@_command("query", "name", "--inputs", "--save-to")
+@_command("query", "name", "--inputs", "--period", "--save-to")
 def _query(spark: SparkSession, args: Namespace) -> int:
     """Run one of the ready-made queries."""
     queries = ready_made_queries()
     if args.name not in queries:
         return _complain(f"unknown query {args.name}; choose from {', '.join(sorted(queries))}", MISUSED)
-    result = queries[args.name](spark, args.inputs)
+    query = queries[args.name]
+    if args.period and "period" not in inspect.signature(query).parameters:
+        return _complain(f"{args.name} takes no period", MISUSED)
+    result = query(spark, args.inputs, **({"period": ReportingPeriod(*args.period)} if args.period else {}))
     if args.save_to:
         TableFolder(spark, args.save_to).write(args.name, result)
     else:
@@ -239,6 +249,10 @@ def _period(args: Namespace) -> ReportingPeriod:
     return ReportingPeriod(args.first_day, args.last_day, args.as_of)
 
 
+def _limits(args: Namespace) -> GateLimits:
+    return GateLimits(tolerance=args.tolerance, daily_lag_days=args.max_lag_days)
+
+
 def _catalog(args: Namespace) -> Catalog:
     return forgetting_refunds() if args.forget_refunds else SAAS_CATALOG
 

@@ -1,6 +1,6 @@
 """Day-by-day monitors of how much data came, how late it came, and how fresh it left the facts.
 
-Each reduces the rows to one per day first. The windows that follow run over the calendar, not over the data.
+Each reduces the rows to one per day first. What follows grows with the calendar, not with the data.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -18,12 +18,22 @@ def daily_volume(events: DataFrame, period: ReportingPeriod, baseline_days: int
 
     A day is ``LOW`` or ``HIGH`` if it is off by more than ``factor``, and ``SKIP`` until a full baseline exists.
     """
-    arrivals = events_between(events, period.first_day, period.last_day).selectExpr("event_date AS date_day", "1L AS n")
-    every_day = time_spine(events.sparkSession, period).selectExpr("date_day", "0L AS n")
-    days = arrivals.union(every_day).groupBy("date_day").agg(F.sum("n").alias("row_count"))
-
-    before = Window.orderBy("date_day").rowsBetween(-baseline_days, -1)
-    earlier_rows = F.when(F.count("*").over(before) == baseline_days, F.sum("row_count").over(before))
+    # Each day's count goes to that day and into the baseline of the days after it.
+    counts = (
+        events_between(events, period.first_day, period.last_day)
+        .groupBy("event_date")
+        .agg(F.count("*").alias("n"))
+        .selectExpr("n", f"posexplode(sequence(event_date, event_date + {baseline_days})) AS (days_ago, date_day)")
+    )
+    has_baseline = f"datediff(date_day, DATE '{period.first_day}') >= {baseline_days}"
+    days = (
+        stack([counts.where(F.col("date_day") <= period.last_day), time_spine(events.sparkSession, period)])
+        .groupBy("date_day")
+        .agg(
+            F.expr("sum(if(days_ago = 0, n, 0)) AS row_count"),
+            F.expr(f"if({has_baseline}, sum(if(days_ago > 0, n, 0)), NULL) AS earlier_rows"),
+        )
+    )
     # The bounds are compared in whole numbers, so that a day exactly on one of them passes.
     status = f"""
         CASE
@@ -32,7 +42,7 @@ def daily_volume(events: DataFrame, period: ReportingPeriod, baseline_days: int
             WHEN row_count * {baseline_days} > earlier_rows * {factor} THEN 'HIGH'
             ELSE 'PASS'
         END"""
-    return days.withColumn("earlier_rows", earlier_rows).selectExpr(
+    return days.selectExpr(
         "date_day", "row_count", f"earlier_rows / {baseline_days} AS baseline", f"{status} AS status"
     )
 

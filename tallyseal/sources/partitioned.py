@@ -57,7 +57,10 @@ class PartitionedTable:
         return partitions
 
     def replace(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
-        """Make ``rows`` the whole content of their own and the given partitions. They may be computed from those."""
+        """Make ``rows`` the whole content of their own and the given partitions.
+
+        The rows may be computed from those partitions: Spark swaps the folders only once every task has succeeded.
+        """
         storage = Storage(self.spark)
         old_files = {name: next(storage.children(self._folder(name)), None) for name in partitions}
         self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")

@@ -34,6 +34,9 @@ def test_the_refund_bug_passes_every_check_and_is_caught_and_explained(tallyseal
     assert "refunds_not_subtracted" in tallyseal(f"explain net_mrr {warehouse} {evidence}")[1]
     assert tallyseal(f"explain churn {warehouse} {evidence}")[0] == 1
 
+    stale = tallyseal(f"{certify} --forget-refunds --tolerance 0.9 --max-lag-days 0")[2]
+    assert stale == "dau (product) did not pass: fresh\nstorage_gb_active (platform) did not pass: fresh\n"
+
     assert tallyseal(certify)[0] == 0
     assert tallyseal(f"verify {evidence}")[0] == 2
     assert tallyseal(f"pack {evidence}")[0] == 0
@@ -67,6 +70,10 @@ def test_csv_files_are_certified_in_one_step(tallyseal, clean_dir, tmp_path):
 def test_a_ready_made_query_is_run_by_name(spark, tallyseal, clean_dir, tmp_path):
     assert tallyseal(f"query metric_mau --inputs {clean_dir} --save-to {tmp_path}")[0] == 0
     assert spark.read.parquet(f"{tmp_path}/metric_mau.parquet").count() == 3
+
+    one_day = "--period 2026-01-05 2026-01-05 2026-01-05"
+    assert "|mau   |2026-01-01|3.0" in tallyseal(f"query golden_mau --inputs {clean_dir} {one_day}")[1].splitlines()[-3]
+    assert tallyseal(f"query metric_mau --inputs {clean_dir} {one_day}")[0] == 2
     assert tallyseal(f"query nonsense --inputs {clean_dir}")[0] == 2
 
 
