@@ -5,7 +5,7 @@ WITH
         WHERE user_id IS NOT NULL AND event_ts IS NOT NULL
     ),
     numbered AS (
-        SELECT *, 1 + count(*) FILTER (epoch(gap) > 1800) OVER (PARTITION BY user_id ORDER BY event_ts) AS session_no
+        SELECT *, sum(if(epoch(gap) <= 1800, 0, 1)) OVER (PARTITION BY user_id ORDER BY event_ts)::BIGINT AS session_no
         FROM gaps
     )
 SELECT
