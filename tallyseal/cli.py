@@ -78,6 +78,7 @@ _COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return its exit code. Without ``spark`` a session is started."""
     parser = ArgumentParser(prog="tallyseal", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (handler, arguments) in _COMMANDS.items():

@@ -64,6 +64,7 @@ class ScreenedInputs:
         return self._read(feed).where(f"reason = '{KEPT}'").drop("reason")
 
     def quarantined(self, feed: str) -> DataFrame:
+        """The other rows of a feed, whole, each with its ``reason``."""
         return self._read(feed).where(f"reason != '{KEPT}'")
 
     def _read(self, feed: str) -> DataFrame:

@@ -25,6 +25,7 @@ _PACKAGES = (
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function of those modules. A new query needs no registering."""
     modules = (import_module(f"tallyseal.{package}.queries") for package in _PACKAGES)
     return {
         name: function

@@ -25,6 +25,7 @@ def current_users(users: DataFrame) -> DataFrame:
 
 
 def plan_dimension(spark: SparkSession) -> DataFrame:
+    """One row per plan on sale."""
     plans = [(plan, plan.capitalize(), price, price > 0) for plan, price in LIST_PRICES.items()]
     return literal_table(spark, plans, SCHEMAS["dim_plan"])
 

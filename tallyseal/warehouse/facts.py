@@ -40,6 +40,7 @@ def net_of_refunds(charges: DataFrame, refunds: DataFrame) -> DataFrame:
 
 
 def subscription_months(subscriptions: DataFrame, refunds: DataFrame) -> DataFrame:
+    """The staged charges net of refunds. Each copy of a repeated charge is credited in full; a net may be negative."""
     return net_of_refunds(stage_subscriptions(subscriptions), refunds)
 
 

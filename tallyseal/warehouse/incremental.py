@@ -65,6 +65,7 @@ class StoredUserDimension:
         self._table = PartitionedTable(spark, path, schema, "signup_month", ("user_id",))
 
     def merge(self, users: DataFrame) -> None:
+        """Take in a load of users. The whole newest row wins, and rows without an id are ignored."""
         load = _deliveries(users, "users", "signup_date", "signup_month")
         months = self._table.partitions_of(_affected(self._table, load, "user_id"))
         self._table.replace(newest_per_key(self._table.read(months).unionByName(load), "user_id"), months)
@@ -88,6 +89,7 @@ class StoredRevenueFact:
         self._refunds = PartitionedTable(spark, path("current_refunds"), refund_schema, "billing_month", ("refund_id",))
 
     def merge(self, subscriptions: DataFrame, refunds: DataFrame) -> None:
+        """Take in a load of charges and refunds, and restate every month that it bears on, however old."""
         new_charges = _deliveries(subscriptions, "subscriptions", "period_month", "billing_month")
         new_refunds = _deliveries(refunds, "refunds", "period_month", "billing_month")
         by_charges = _affected(self._fact, new_charges, "subscription_id")

@@ -12,6 +12,7 @@ def _typed(rows: DataFrame, feed: str) -> DataFrame:
 
 
 def stage_users(users: DataFrame) -> DataFrame:
+    """Typed users. Text keeps its case and padding."""
     return _typed(users, "users")
 
 
@@ -28,6 +29,7 @@ def stage_subscriptions(subscriptions: DataFrame) -> DataFrame:
 
 
 def stage_refunds(refunds: DataFrame) -> DataFrame:
+    """Typed refunds, negative ones and those of unknown charges included."""
     return _typed(refunds, "refunds")
 
 
