@@ -7,13 +7,11 @@ very large graph is no slower than many small ones. Each step is checkpointed, a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyseal.operators.combine import lookup
 from tallyseal.sources.scratch import checkpointed
 
-
-def _settle(rows: DataFrame, distance: int) -> tuple[DataFrame, bool]:
-    """Checkpoint one step, and tell whether anything lies at ``distance``."""
-    settled = checkpointed(rows)
-    return settled, not settled.where(f"distance = {distance}").isEmpty()
+# Most searches end within this many steps, which is too soon for shortcuts to pay.
+_STEPS_WITHOUT_SHORTCUTS = 6
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -23,14 +21,13 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     the present reach is one of exactly that reach, followed by one that is already known.
     """
     reach = 1
-    paths, may_go_on = _settle(edges.distinct().withColumn("distance", F.lit(1)), reach)
-    while may_go_on:
-        first_legs = paths.where(f"distance = {reach}").selectExpr("graph", "node", "target AS via")
+    paths = checkpointed(edges.distinct().withColumn("distance", F.lit(1)))
+    while not (longest := paths.where(f"distance = {reach}")).isEmpty():
+        first_legs = longest.selectExpr("graph", "node", "target AS via")
         second_legs = paths.selectExpr("graph", "node AS via", "target", f"distance + {reach} AS distance")
-        longer = first_legs.join(second_legs, ["graph", "via"]).drop("via")
-        shortest = paths.unionByName(longer).groupBy("graph", "node", "target").agg(F.min("distance").alias("distance"))
+        known = paths.unionByName(first_legs.join(second_legs, ["graph", "via"]).drop("via"))
+        paths = checkpointed(known.groupBy("graph", "node", "target").agg(F.min("distance").alias("distance")))
         reach *= 2
-        paths, may_go_on = _settle(shortest, reach)
     return paths
 
 
@@ -41,18 +38,37 @@ def nearest_sinks(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     row per node, never one per pair. Both inputs are read more than once and should be checkpointed.
     """
     sinks = nodes.join(edges.select("graph", "node").distinct(), ["graph", "node"], "left_anti")
-    depth = 0
-    found, may_go_on = _settle(sinks.selectExpr("graph", "node", "0 AS distance", "node AS sink"), depth)
-    while may_go_on:
-        frontier = found.where(f"distance = {depth}").selectExpr(
-            "graph", "node AS target", "distance + 1 AS distance", "sink"
-        )
-        best = (
-            found.unionByName(edges.join(frontier, ["graph", "target"]).drop("target"))
-            .groupBy("graph", "node")
-            .agg(F.expr("min(struct(distance, sink)) AS best"))
-            .select("graph", "node", "best.*")
-        )
-        depth += 1
-        found, may_go_on = _settle(best, depth)
-    return found
+    found = checkpointed(sinks.selectExpr("graph", "node", "0 AS distance", "node AS sink", "true AS improved"))
+    links, steps = edges.withColumn("length", F.lit(1)), 0
+    while not found.where("improved").isEmpty():
+        if steps >= _STEPS_WITHOUT_SHORTCUTS:
+            links = checkpointed(_with_shortcuts(links))
+        found = checkpointed(_passed_back(found, links))
+        steps += 1
+    return found.drop("improved")
+
+
+def _passed_back(found: DataFrame, links: DataFrame) -> DataFrame:
+    """Offer each node the sinks of its targets. It has ``improved`` if one is strictly better than its own."""
+    offers = links.join(found.withColumnRenamed("node", "target"), ["graph", "target"])
+    return (
+        found.withColumn("improved", F.lit(False))
+        .union(offers.selectExpr("graph", "node", "distance + length", "sink", "true"))
+        .groupBy("graph", "node")
+        .agg(F.expr("min(struct(distance, sink, improved)) AS best"))
+        .select("graph", "node", "best.*")
+    )
+
+
+def _with_shortcuts(links: DataFrame) -> DataFrame:
+    """Lead each link past a target that has only one way on. No link is added, and a plain chain halves in depth."""
+    only_ways = (
+        links.groupBy("graph", "node")
+        .agg(F.count("*").alias("ways"), F.first("target").alias("beyond"), F.first("length").alias("further"))
+        .where("ways = 1")
+        .withColumnRenamed("node", "target")
+    )
+    # Only on a cycle without an exit can a length overflow, and there it is never used.
+    return lookup(links, only_ways, ["graph", "target"]).selectExpr(
+        "graph", "node", "coalesce(beyond, target) AS target", "try_add(length, coalesce(further, 0)) AS length"
+    )

@@ -77,9 +77,17 @@ def test_shortest_paths_cover_cycles_and_long_chains(spark):
     assert found == sorted((*pair, steps) for pair, steps in distances(edges).items())
 
 
-def test_each_node_finds_its_nearest_then_smallest_sink(spark):
-    edges = random_edges(55)
-    nodes = [(graph, node) for graph in (0, 1) for node in range(25)]
+def long_chains_with_detours():
+    """Chains that run from the middle to a sink at either end, with a few random edges, and a cycle with no exit."""
+    random = Random(11)
+    chains = {(graph, n, n - 1 if n < 35 else n + 1) for graph in range(6) for n in range(1, 70)}
+    detours = {(graph, random.randrange(1, 70), random.randrange(10, 60)) for graph in range(6) for _ in range(graph)}
+    return sorted(chains | detours | {(6, n, (n + 1) % 5) for n in range(8)})
+
+
+@pytest.mark.parametrize("edges", [random_edges(55), long_chains_with_detours()], ids=["shallow", "deep"])
+def test_each_node_finds_its_nearest_then_smallest_sink(spark, edges):
+    nodes = sorted({(graph, node) for graph, *ends in edges for node in (*ends, *range(25))})
     sinks = set(nodes) - {edge[:2] for edge in edges}
     nearest = {sink: (0, sink[1]) for sink in sinks}
     for (graph, node, target), steps in distances(edges).items():
