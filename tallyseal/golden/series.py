@@ -104,10 +104,12 @@ def _usage_tallies(usage: DataFrame, dim_date: DataFrame, grains: list[str]) ->
         # The calendar has one row per day, whatever the size of the fact.
         active = active.join(F.broadcast(dim_date), "date_day", "left")
 
-    periods = ", ".join(f"struct('{grain}' AS grain, {_USAGE_DATES[grain]} AS grain_date)" for grain in grains)
+    periods = [F.expr(f"struct('{grain}' AS grain, {_USAGE_DATES[grain]} AS grain_date)") for grain in grains]
+    period = F.explode(F.array(*periods)) if len(periods) > 1 else periods[0]
     by_grain = (f"if(grain = '{grain}', {name}, NULL) AS {grain}_{name}" for grain in grains for name in _USAGE_TALLIES)
     return (
-        active.selectExpr("user_id", "storage_bytes_day", f"inline(array({periods}))")
+        active.withColumn("period", period)
+        .select("user_id", "storage_bytes_day", "period.*")
         .where("grain = 'day' OR grain_date IS NOT NULL")
         .groupBy("grain", "grain_date")
         .agg(*(F.expr(tally).alias(name) for name, tally in _USAGE_TALLIES.items()))

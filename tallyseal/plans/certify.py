@@ -35,6 +35,7 @@ def certify_warehouse(
 
     Only the governed side sees the ``catalog``. ``on_stored`` hears of each part of the evidence once it is written.
     """
+    # Each side reads the facts and yields a few rows, so they run as separate jobs, side by side.
     sides = [
         lambda: checkpointed(metric_totals(warehouse, catalog)),
         lambda: checkpointed(series_totals(warehouse["ref_metric_values"])),

@@ -2,6 +2,9 @@
 
 Each merge keeps a maximum or a newest row, so loads may come in any order and any number of times, and a merge
 that failed is repaired by running it again. Only the days or months that a load touches are rewritten.
+
+The exception is the application dying at the moment when Spark swaps a partition's folder. That period is then
+incomplete, and is restored by merging its earlier loads again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
