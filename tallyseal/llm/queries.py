@@ -13,12 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyseal.llm.byte_bpe import ByteBpe, encode_documents
+from tallyseal.llm.columns import held_out
 from tallyseal.llm.decontamination import find_contamination
+from tallyseal.llm.language_model import score_texts, train_language_model
 from tallyseal.llm.license_templates import TEMPLATE_SCHEMA, TEMPLATES
 from tallyseal.llm.licenses import scan_licenses
+from tallyseal.llm.near_duplicates import near_duplicate_classes
+from tallyseal.llm.quality_classifier import co_train, extract_views, score_quality
 from tallyseal.llm.quality_rules import fit_references, judge_quality
 from tallyseal.llm.tasks import map_batches
 from tallyseal.llm.token_files import read_token_files, write_token_files
+from tallyseal.llm.toxicity import fit_toxicity, score_toxicity
 from tallyseal.llm.url_filter import RULE_SCHEMA, judge_urls
 from tallyseal.sources.scratch import scratch_folder
 from tallyseal.sources.tables import literal_table
@@ -31,12 +36,21 @@ URL_RULES = (
     ("com", "/de/", "block"),
 )
 
+# One document in so many is kept out of training, so that a model can be judged on it.
+_LABEL_FOLDS = 5
+_TEXT_FOLDS = 10
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with all the columns that it was written with."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The column ``name`` of the labels as (doc_id, label), without the documents that are held out."""
+    return read_table(spark, data_dir, "labels").where(~held_out(_LABEL_FOLDS)).selectExpr("doc_id", f"{name} AS label")
+
+
 def byte_bpe_vocabulary(tokenizer_dir: str | None = None) -> ByteBpe:
     return ByteBpe.from_rank_file(_tokenizer_file(tokenizer_dir, "byte_bpe_50k.tiktoken"))
 
@@ -81,11 +95,31 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of exact and near copies, and whether it is the one that is kept."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names or quotes."""
     return scan_licenses(read_table(spark, data_dir, "documents"), literal_table(spark, TEMPLATES, TEMPLATE_SCHEMA))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a lexicon learned from the labels of those that are not ``held_out``."""
+    documents = read_table(spark, data_dir, "documents")
+    scored = score_toxicity(documents, fit_toxicity(documents, training_labels(spark, data_dir, "toxic")))
+    return scored.select("doc_id", held_out(_LABEL_FOLDS).alias("held_out"), "score", "predicted")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality by co-training. A page belongs to the document whose id ends its URL's path."""
+    doc_id = F.regexp_extract("url", r"^[^?#]*/(\d+)(?:\.\w+|/)?(?:[?#]|$)", 1).try_cast("long").alias("doc_id")
+    pages = read_table(spark, data_dir, "pages").select(doc_id, "url", "html")
+    views = extract_views(read_table(spark, data_dir, "documents"), pages)
+    return score_quality(views, co_train(views, training_labels(spark, data_dir, "quality")))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of tokens, and the SHA-256 of its ids in decimal and of the bytes they decode to."""
     vocabulary = byte_bpe_vocabulary(tokenizer_dir)
@@ -97,5 +131,13 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under unigrams and trigrams learned from those that are not ``held_out``."""
+    documents, folder = read_table(spark, data_dir, "documents"), scratch_folder(spark, "language-model")
+    train_language_model(documents.where(~held_out(_TEXT_FOLDS)), folder)
+    measures = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return score_texts(documents, folder).select("doc_id", held_out(_TEXT_FOLDS).alias("held_out"), *measures)
+
+
 def _tokenizer_file(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
