@@ -149,10 +149,7 @@ class _Encoder:
             return ids, offsets_of([len(encoding) for encoding in encodings])
 
         words = split_for_bpe(texts)
-        # Looking the many remembered words up among the few at hand is cheaper than the other way round.
-        found = pc.index_in(self._words, words.vocabulary).fill_null(-1).to_numpy()
-        places = np.full(len(words.vocabulary), -1)
-        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        places = words.places_in(self._words)
         new_words = words.vocabulary.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new_words))
         known_ids = pa.concat_arrays([self._ids, self._encode_words(new_words)])

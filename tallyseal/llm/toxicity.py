@@ -38,8 +38,8 @@ _PER_EDIT, _QUOTED, _REPORTED, _ADDRESSED = 0.6, 0.15, 0.4, 1.5
 _CUE_WINDOW, _QUOTE_WINDOW, _BURST_WINDOW = 4, 20, 100
 
 # How often a true term is taken to stand in a toxic document, and the odds against a given word being a term.
-_TERM_PRECISION, _ODDS_AGAINST_TERM = 0.98, 300
-_INDEPENDENT_LEADERS = 3
+_TERM_PRECISION, _ODDS_AGAINST_TERM = 0.9, 300
+_LONGEST_TERM = 64
 
 # Over log(1 + x) of all evidence, of the evidence in the worst window, and of the words: one plain hit is borderline.
 _UNTRAINED = Logistic((1.5, 1.5, 0.0), -2.0)
@@ -98,7 +98,7 @@ def fit_toxicity(
     examples = stored(chosen.dropDuplicates(["doc_id"]).select("text", "label"))
 
     usage = stored(_usage(examples))
-    terms = _independent_terms(examples, _suspects(usage, examples, max_words)) | dict.fromkeys(known_terms, 1.0)
+    terms = _learned_terms(examples, usage, max_words) | dict.fromkeys(known_terms, 1.0)
     model = ToxicityModel(dict(sorted(terms.items(), key=lambda item: (-item[1], item[0]))))
     model = replace(model, ordinary=_ordinary_lookalikes(usage, model.lexicon, max_words))
     return replace(model, calibration=_calibration(examples, model))
@@ -176,36 +176,38 @@ def _usage(examples: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
 
 
-def _suspects(usage: DataFrame, examples: DataFrame, limit: int) -> dict[str, float]:
-    """Words that go with toxic labels, the most telling first, each with the probability that this is no accident."""
-    (base_rate,) = examples.selectExpr("(count_if(label = 1) + 1) / (count(*) + 2)").first()
-    for_term = F.col("toxic") * math.log(_TERM_PRECISION / base_rate)
-    against_term = F.col("clean") * math.log((1 - base_rate) / (1 - _TERM_PRECISION))
-    rated = usage.withColumn("log_odds", for_term - against_term - math.log(_ODDS_AGAINST_TERM))
-    telling = rated.where((F.col("toxic") >= 2) & (against_term < for_term / 10) & (F.length("word") <= 64))
-    return {row.word: float(sigmoid(row.log_odds)) for row in telling.orderBy(F.desc("log_odds"), "word").take(limit)}
-
-
-def _independent_terms(examples: DataFrame, suspects: dict[str, float]) -> dict[str, float]:
-    """Weed out words that are suspect only because a toxic text was copied with small changes.
+def _learned_terms(examples: DataFrame, usage: DataFrame, limit: int) -> dict[str, float]:
+    """The words that go with toxic labels, each weighted by how surely and how exclusively it does.
 
-    The most telling suspect of a toxic example is its leader. A bystander always appears under the same one or two
-    leaders, whereas a real term either leads somewhere or appears under many.
+    A word may do so only because a toxic text was copied with small changes. Such a bystander keeps appearing under
+    the same leader, the most telling word of that text. So its appearances under its commonest leader count as one.
     """
-    ranked = pa.array(list(suspects), pa.large_string())
+    (base_rate,) = examples.selectExpr("(count_if(label = 1) + 1) / (count(*) + 2)").first()
+    suspects = _telling(usage, base_rate).orderBy(F.desc("log_odds"), "word").limit(limit)
+    ranked = suspects.select("word").toArrow()["word"].combine_chunks().cast(pa.large_string())
 
     def under_leaders(part: pa.RecordBatch) -> Iterator[dict]:
         words = _spelled_words(part["text"])
         word, text, _ = words.per_text()
-        ranks = pc.index_in(words.vocabulary, ranked).fill_null(len(ranked)).to_numpy()[word]
-        leaders = np.full(len(part), len(ranked), np.int32)
+        ranks = words.places_in(ranked)[word]
+        text, ranks = text[ranks >= 0], ranks[ranks >= 0]
+        leaders = np.full(len(part), len(ranked))
         np.minimum.at(leaders, text, ranks)
-        yield {"rank": ranks[ranks < len(ranked)], "leader": leaders[text[ranks < len(ranked)]]}
+        yield {"word": ranked.take(ranks), "leader": ranked.take(leaders[text])}
+
+    company = map_slices(examples.where("label = 1"), under_leaders, "word string, leader string")
+    echoes = F.expr("max(if(word = leader, 0, count - 1)) AS echoes")
+    discounted = company.groupBy("word", "leader").count().groupBy("word").agg(echoes).join(suspects, "word")
+    terms = _telling(discounted.withColumn("toxic", F.expr("toxic - echoes")), base_rate)
+    return dict(terms.selectExpr("word", "pow(toxic / (toxic + clean), 2) / (1 + exp(-log_odds))").collect())
+
 
-    company = map_slices(examples.where("label = 1"), under_leaders, "rank int, leader int").distinct()
-    verdicts = company.groupBy("rank").agg(F.expr(f"any(rank = leader) OR count(*) >= {_INDEPENDENT_LEADERS} AS real"))
-    terms = (ranked[row.rank].as_py() for row in verdicts.where("real").collect())
-    return {term: suspects[term] for term in terms}
+def _telling(usage: DataFrame, base_rate: float) -> DataFrame:
+    """The words that stand mostly in toxic examples, with the ``log_odds`` that this is no accident."""
+    for_term = F.col("toxic") * math.log(_TERM_PRECISION / base_rate)
+    against_term = F.col("clean") * math.log((1 - base_rate) / (1 - _TERM_PRECISION))
+    mostly_toxic = usage.where(f"toxic >= greatest(2, 2 * clean) AND length(word) <= {_LONGEST_TERM}")
+    return mostly_toxic.withColumn("log_odds", for_term - against_term - math.log(_ODDS_AGAINST_TERM))
 
 
 def _ordinary_lookalikes(usage: DataFrame, lexicon: FuzzyLexicon, limit: int) -> tuple[str, ...]:

@@ -62,6 +62,14 @@ class Words:
         cleaned = pc.replace_substring_regex(lower.filter(impure), r"[^\pL\pM\pN]+", "") if impure.true_count else None
         return self.respelled(lower if cleaned is None else pc.replace_with_mask(lower, impure, cleaned))
 
+    def places_in(self, known: pa.Array) -> np.ndarray:
+        """The place of each vocabulary entry among many distinct ``known`` words, or -1."""
+        # Looking the many up among the few is cheaper than the other way round.
+        found = pc.index_in(known, self.vocabulary).fill_null(-1).to_numpy()
+        places = np.full(len(self.vocabulary), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        return places
+
     def per_text(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each distinct word of each text: the word's id, the text and the number of occurrences, by id and text."""
         pairs, occurrences = np.unique(self.ids * len(self.counts) + self.owners, return_counts=True)
