@@ -6,7 +6,7 @@ characters between ASCII white space.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,7 +35,10 @@ _MEASURES = """n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines
 
 @dataclass(frozen=True)
 class LanguageReference:
-    """``word_shares`` has one entry for each of the ``common_words`` and a last one for all other words."""
+    """``word_shares`` has the ``common_words`` in bins of ranks 1, 2-3, 4-7 and so on, and last all other words.
+
+    By Zipf's law those bins are about equally full, so that even a short text gives a steady histogram.
+    """
 
     lang: str
     char_shares: tuple[float, ...]
@@ -50,29 +53,29 @@ class QualityLimits:
     min_words: int = 50
     max_repeat_percent: int = 50
     max_char_distance: float = 0.33
-    max_word_distance: float = 0.30
+    max_word_distance: float = 0.22
 
 
-def fit_references(documents: DataFrame, common_words: int = 16, min_documents: int = 10) -> list[LanguageReference]:
-    """A reference for each ``lang`` with at least ``min_documents`` texts that have words, from all of those texts.
+def fit_references(
+    documents: DataFrame, common_words: int = 31, min_documents: int = 10, min_words: int = QualityLimits.min_words
+) -> list[LanguageReference]:
+    """A reference for each ``lang`` with ``min_documents`` texts of ``min_words`` words, from all such texts.
 
-    A null language is called ``und``. Character shares are medians over documents, so a minority of junk or of
-    copies does not move them and the corpus may serve as its own reference. Equally common words go alphabetically.
+    A null language is called ``und``. The common words are those in the most documents, the first in the alphabet on
+    a tie, and all shares are medians over documents. So neither long texts nor a minority of junk or of copies can
+    move a reference far, and a corpus may serve as its own.
     """
-    texts = documents.select(_language().alias("lang"), "text").where(F.col("text").rlike(r"\S"))
-    characters = _median_character_shares(texts).where(F.col("documents") >= min_documents)
-    rows = characters.join(_commonest_words(texts, common_words), "lang").orderBy("lang").take(_MAX_LANGUAGES + 1)
-    if len(rows) > _MAX_LANGUAGES:
+    texts = documents.select(_language().alias("lang"), "text")
+    languages = _commonest_words(texts, common_words, min_words).where(F.col("documents") >= min_documents)
+    common = dict(languages.select("lang", "words").take(_MAX_LANGUAGES + 1))
+    if len(common) > _MAX_LANGUAGES:
         raise ValueError(f"lang has more than {_MAX_LANGUAGES} common values, so it cannot be a language code")
-    return [
-        LanguageReference(
-            lang=row.lang,
-            char_shares=tuple(shares(np.array(row.medians)).tolist()),
-            common_words=tuple(row.words),
-            word_shares=tuple(shares(np.array([*row.uses, row.all_uses - sum(row.uses)])).tolist()),
-        )
-        for row in rows
-    ]
+
+    references = []
+    for lang, medians in sorted(_median_shares(texts, common, min_words).collect()):
+        of_chars, of_words = (tuple(shares(part).tolist()) for part in np.split(medians, [len(CHARACTER_CLASSES)]))
+        references.append(LanguageReference(lang, of_chars, tuple(common[lang]), of_words))
+    return references
 
 
 def judge_quality(
@@ -110,43 +113,57 @@ def _is_kept(measures: Column, references: Sequence[LanguageReference]) -> Colum
     return ~measures["base_failed"] & ~(measures["diverges"] & can_be_judged)
 
 
-def _median_character_shares(texts: DataFrame) -> DataFrame:
-    """Shares are rounded to thousandths, so an exact median needs only a counter for each of those."""
-
-    def thousandths(part: pa.RecordBatch) -> Iterator[dict]:
-        rounded = np.rint(1000 * shares(character_histograms(part["text"]))).astype(np.int32)
-        yield {"lang": part["lang"], **dict(zip(CHARACTER_CLASSES, rounded.T, strict=True))}
+def _by_language(part: pa.RecordBatch) -> Iterator[tuple[str, pa.Array, Words]]:
+    for lang in part["lang"].unique().to_pylist():
+        texts = part["text"].filter(pc.equal(part["lang"], lang))
+        yield lang, texts, _lower_case(split_words(texts))
 
-    schema = ", ".join(["lang string", *(f"{name} int" for name in CHARACTER_CLASSES)])
-    medians = F.array(*(F.median(name) for name in CHARACTER_CLASSES)).alias("medians")
-    return map_slices(texts, thousandths, schema).groupBy("lang").agg(F.count("*").alias("documents"), medians)
 
+def _commonest_words(texts: DataFrame, count: int, min_words: int) -> DataFrame:
+    """Per language: its commonest ``words``, and its ``documents``, which are counted as having the empty word."""
 
-def _commonest_words(texts: DataFrame, count: int) -> DataFrame:
-    """Per language: its commonest ``words``, their ``uses`` and ``all_uses``, which is counted as the empty word."""
-
-    def count_words(part: pa.RecordBatch) -> Iterator[dict]:
-        for lang in part["lang"].unique():
-            words = _lower_case(split_words(part["text"].filter(pc.equal(part["lang"], lang))))
-            yield {"lang": pa.repeat(lang, len(words.vocabulary)), "word": words.vocabulary, "uses": np.bincount(words.ids)}
-            yield {"lang": [lang.as_py()], "word": [""], "uses": [len(words.ids)]}
+    def count_documents(part: pa.RecordBatch) -> Iterator[dict]:
+        for lang, _, words in _by_language(part):
+            word, text, _ = words.per_text()
+            found_in = np.bincount(word[words.counts[text] >= min_words], minlength=len(words.vocabulary))
+            yield {"lang": pa.repeat(lang, len(found_in)), "word": words.vocabulary, "documents": found_in}
+            yield {"lang": [lang], "word": [""], "documents": [np.sum(words.counts >= min_words)]}
 
     # Spark applies the limit on the rank before the shuffle too, so a language's words never meet in one task.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("documents"), "word"))
     return (
-        map_slices(texts, count_words, "lang string, word string, uses bigint")
+        map_slices(texts, count_documents, "lang string, word string, documents bigint")
         .groupBy("lang", "word")
-        .agg(F.sum("uses").alias("uses"))
+        .agg(F.sum("documents").alias("documents"))
         .withColumn("rank", rank)
         .where(F.col("rank") <= count + 1)
         .groupBy("lang")
-        .agg(F.expr("sort_array(collect_list(struct(rank, word, uses))) AS top"))
-        .selectExpr(
-            "lang",
-            "top[0].uses AS all_uses",
-            f"slice(top.word, 2, {count}) AS words",
-            f"slice(top.uses, 2, {count}) AS uses",
-        )
+        .agg(F.expr("sort_array(collect_list(struct(rank, word, documents))) AS top"))
+        .selectExpr("lang", "top[0].documents AS documents", f"slice(top.word, 2, {count}) AS words")
+    )
+
+
+def _median_shares(texts: DataFrame, common: Mapping[str, Sequence[str]], min_words: int) -> DataFrame:
+    """Per language: the median share of each character class, then of each word bin.
+
+    Shares are rounded to thousandths, so an exact median needs only a counter for each of those.
+    """
+
+    def count_shares(part: pa.RecordBatch) -> Iterator[dict]:
+        for lang, in_language, words in _by_language(part):
+            histograms = character_histograms(in_language), _common_word_histograms(words, common[lang])
+            rounded = np.rint(1000 * np.hstack(list(map(shares, histograms)))[words.counts >= min_words]).astype(int)
+            cells, documents = np.unique(rounded * rounded.shape[1] + np.arange(rounded.shape[1]), return_counts=True)
+            share, place = np.divmod(cells, rounded.shape[1])
+            yield {"lang": pa.repeat(lang, len(cells)), "bin": place, "share": share, "documents": documents}
+
+    schema = "lang string, bin int, share int, documents bigint"
+    return (
+        map_slices(texts.where(F.col("lang").isin(list(common))), count_shares, schema)
+        .groupBy("lang", "bin")
+        .agg(F.expr("percentile(share, 0.5, documents) AS median"))
+        .groupBy("lang")
+        .agg(F.expr("sort_array(collect_list(struct(bin, median))).median"))
     )
 
 
@@ -178,7 +195,7 @@ def _measures(references: Sequence[LanguageReference], limits: QualityLimits) ->
 def _closest_references(
     texts: pa.Array, words: Words, references: Sequence[LanguageReference], limits: QualityLimits
 ) -> np.ndarray:
-    """Four rows: the worse of the two distances over its limit, the reference that makes it least, and the distances."""
+    """Four rows: the worse distance over its limit, the reference that makes it least, and the distances."""
     characters, words = character_histograms(texts), _lower_case(words)
     best = np.zeros((4, len(texts)))
     best[0] = np.inf
@@ -195,12 +212,16 @@ def _closest_references(
 
 
 def _common_word_histograms(words: Words, common_words: Sequence[str]) -> np.ndarray:
-    bins = len(common_words) + 1
-    bin_of = pc.index_in(words.vocabulary, pa.array(common_words, pa.large_string())).fill_null(bins - 1).to_numpy()
+    bins = len(common_words).bit_length() + 1
+    by_rank = np.array([*(rank.bit_length() - 1 for rank in range(1, len(common_words) + 1)), bins - 1])
+    bin_of = by_rank[pc.index_in(words.vocabulary, pa.array(common_words, pa.large_string())).fill_null(-1).to_numpy()]
     return np.bincount(words.owners * bins + bin_of[words.ids], minlength=len(words.counts) * bins).reshape(-1, bins)
 
 
 def _widened(limit: float, histograms: np.ndarray) -> np.ndarray:
-    """A sample of n draws diverges from its own distribution over k bins by about (k - 1) / (8 n ln 2) bits."""
+    """A sample of n draws diverges from its own distribution over k bins by about (k - 1) / (8 n ln 2) bits.
+
+    It is seldom three times as much.
+    """
     by_chance = (histograms.shape[1] - 1) / (8 * math.log(2) * np.maximum(histograms.sum(axis=1), 1))
-    return np.sqrt(limit**2 + by_chance)
+    return np.sqrt(limit**2 + 3 * by_chance)
