@@ -216,7 +216,8 @@ def _gaps(ascending: np.ndarray) -> np.ndarray:
 
 def _questions(part: pa.RecordBatch, vocabulary: _Vocabulary) -> Iterator[tuple[int, int, list[bytes]]]:
     """A block's roster of texts, and what it has to ask of each shard. Texts go by their place in the roster."""
-    words, ids = _tokens(part["text"]), part["doc_id"]
+    # In the order of their hashes, a text's words add up alike whatever other texts are in the block.
+    words, ids = _tokens(part["text"]).in_hash_order(), part["doc_id"]
     roster = pack(ids.fill_null(0).to_numpy(), ids.is_null().cast(pa.int64()).to_numpy(), words.counts + 1)
     yield _ROSTER, TaskContext.get().partitionId(), roster
 

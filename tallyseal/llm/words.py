@@ -62,6 +62,11 @@ class Words:
         cleaned = pc.replace_substring_regex(lower.filter(impure), r"[^\pL\pM\pN]+", "") if impure.true_count else None
         return self.respelled(lower if cleaned is None else pc.replace_with_mask(lower, impure, cleaned))
 
+    def in_hash_order(self) -> "Words":
+        """With the vocabulary sorted by hash instead of by first appearance."""
+        order = np.argsort(self.hashes)
+        return Words(self.vocabulary.take(order), np.argsort(order)[self.ids], self.offsets)
+
     def places_in(self, known: pa.Array) -> np.ndarray:
         """The place of each vocabulary entry among many distinct ``known`` words, or -1."""
         # Looking the many up among the few is cheaper than the other way round.
