@@ -60,5 +60,9 @@ def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def matrix_rows(matrix: np.ndarray) -> pa.ListArray:
+    return list_array(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
+
+
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))

@@ -23,7 +23,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _downwards(links: DataFrame) -> DataFrame:
-    return links.where("node <> root").selectExpr("greatest(node, root) AS node", "least(node, root) AS root").distinct()
+    ordered = links.selectExpr("greatest(node, root) AS node", "least(node, root) AS root")
+    return ordered.where("node <> root").distinct()
 
 
 def _is_stars(links: DataFrame) -> bool:

@@ -132,7 +132,9 @@ class _SizePartition:
     At similarities this low, bands of a single hash need the fewest hashes, so one equal minimum makes a candidate.
     """
 
-    def __init__(self, upper: int, items: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, search: Containment) -> None:
+    def __init__(
+        self, upper: int, items: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, search: Containment
+    ) -> None:
         smallest, window = upper // 2 + 1, 2 * upper
         shared = search.threshold * smallest
         least_jaccard = shared / (window + smallest - shared)

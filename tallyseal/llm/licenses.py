@@ -86,7 +86,8 @@ def _grams(rows: DataFrame, width: int) -> DataFrame:
 
 
 def _template_index(templates: DataFrame, voting: Voting) -> DataFrame:
-    wordings = templates.dropna(subset="label").groupBy("label", _words()).agg(F.expr("any(is_base <=> true) AS is_base"))
+    is_base = F.expr("any(is_base <=> true) AS is_base")
+    wordings = templates.dropna(subset="label").groupBy("label", _words()).agg(is_base)
     index = stored(
         _grams(wordings.withColumn("template", F.xxhash64("label", "words")), voting.gram_words)
         .dropna(subset="gram")

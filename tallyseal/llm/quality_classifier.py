@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyseal.llm.arrays import list_array, run_sums
+from tallyseal.llm.arrays import matrix_rows, run_sums
 from tallyseal.llm.labels import label_sample
 from tallyseal.llm.logistic import Logistic
 from tallyseal.llm.tasks import per_text
@@ -164,7 +164,7 @@ def _text_features(texts: pa.Array) -> pa.ListArray:
         run_sums((word_lengths == 2) | (word_lengths == 3), words.offsets) / n_words,
     ]
     table = np.column_stack([*(4 * np.sqrt(rates)), np.log10(n_words), np.log1p(counts["word_chars"] / n_words)])
-    return list_array(np.arange(0, table.size + 1, table.shape[1]), table.astype(np.float32).ravel())
+    return matrix_rows(table.astype(np.float32))
 
 
 def _page_features() -> Column:

@@ -1,24 +1,11 @@
 """Files on shared storage that Python code writes and reads itself: named arrays, ready to be memory-mapped."""
 
-import os
-import re
-import uuid
 from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 
-
-def write_file(path: str, content: bytes | pa.Buffer) -> None:
-    """Write under another name and rename, so that a task that dies or runs twice leaves no partial file."""
-    system, location = _locate(path)
-    folder = location.rpartition("/")[0]
-    system.create_dir(folder)
-    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-    with system.open_output_stream(draft) as stream:
-        stream.write(content)
-    system.move(draft, location)
+from tallyseal.sources.task_files import locate, write_file
 
 
 def write_arrays(path: str, arrays: Mapping[str, np.ndarray]) -> None:
@@ -32,13 +19,7 @@ def write_arrays(path: str, arrays: Mapping[str, np.ndarray]) -> None:
 
 def map_arrays(path: str) -> dict[str, np.ndarray]:
     """Read-only views of a file's arrays. A mounted file is memory-mapped; one in a remote store is fetched."""
-    system, location = _locate(path)
+    system, location = locate(path, use_mmap=True)
     with system.open_input_file(location) as source:
         batch = pa.ipc.open_file(source).get_batch(0)
     return {name: batch[name].values.to_numpy() for name in batch.schema.names}
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    if path.startswith("file:") or "://" not in path:
-        return fs.LocalFileSystem(use_mmap=True), os.path.abspath(re.sub("^file:/*", "/", path))
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))

@@ -1,10 +1,6 @@
 """Running vectorized Python over texts in Spark tasks, a bounded number of bytes at a time."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
-from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -16,16 +12,12 @@ from pyspark.sql.types import DataType
 
 from tallyseal.llm.arrays import runs_of
 from tallyseal.llm.columns import whole_text
-from tallyseal.llm.shared_files import write_file
-from tallyseal.sources.scratch import scratch_folder
+from tallyseal.sources.task_files import ship_library
 
 # Working on a slice takes about twenty times its size in memory. A longer text is a slice of its own.
 SLICE_BYTES = 2 << 20
 _ROW_OVERHEAD_BYTES = 128
 
-_ARCHIVE = "tallyseal-tasks.zip"
-_shipping = Lock()
-
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges that cover the texts, each of at most ``slice_bytes`` besides its first text."""
@@ -86,23 +78,6 @@ def map_groups(rows: DataFrame, keys: list[str], compute: Callable[..., Iterable
     return rows.groupBy(*keys).applyInArrow(over_group, schema)
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this library to the executors, once per application, so that it need not be installed there."""
-    with _shipping:
-        if any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
-            return
-        package = Path(__file__).parents[1]
-        # A library that was itself loaded from an archive has been shipped by whoever submitted that.
-        if package.is_dir():
-            content = io.BytesIO()
-            with zipfile.ZipFile(content, "w") as archive:
-                for module in package.rglob("*.py"):
-                    archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-            path = f"{scratch_folder(spark, 'library')}/{_ARCHIVE}"
-            write_file(path, content.getvalue())
-            spark.sparkContext.addPyFile(path)
-
-
 def _prepared(rows: DataFrame, schema: str) -> pa.Schema:
     ship_library(rows.sparkSession)
     return to_arrow_schema(DataType.fromDDL(schema))

@@ -180,4 +180,5 @@ def _is_plain_byte_level(definition: dict) -> bool:
     changes = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
     changes += [definition.get("normalizer"), splitter.get("add_prefix_space")]
     has_every_byte = all(byte in model["vocab"] for byte in ByteLevel.alphabet())
-    return splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and has_every_byte and not any(changes)
+    splits_as_usual = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    return splits_as_usual and has_every_byte and not any(changes)

@@ -33,7 +33,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         rules.selectExpr("host_key AS key", "host_key AS entry").distinct(),
     )
     # A URL under no ruled host goes on with an empty host key, which no rule has.
-    probes = under_hosts.select("point.*", "position", F.explode_outer("entries").alias("host_key")).fillna("", "host_key")
+    probes = under_hosts.selectExpr("point.*", "position", "explode_outer(entries) AS host_key").fillna("", "host_key")
     under_paths = enclosing_prefixes(
         probes.select(_path_key().alias("key"), F.struct("position", *urls.columns).alias("point")),
         rules.select(_path_key().alias("key"), "entry"),
