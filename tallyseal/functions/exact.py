@@ -2,12 +2,16 @@
 
 A distributed sum of doubles changes in its last digits from run to run, and totals end up under a checksum.
 Money is therefore added up in whole cents and bytes as whole numbers.
+
+One absurd amount must not stop a certification. Huge numbers are summed apart, as wide decimals, and one that is too
+large even for those makes the sum NaN, which fails every comparison.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _LIMB_BITS = 21
+_HUGE, _TOO_HUGE = "1e15", "1e25"
 
 
 def to_cents(amount: str) -> Column:
@@ -20,9 +24,14 @@ def from_cents(cents: Column | str) -> Column:
     return (F.expr(cents) if isinstance(cents, str) else cents) / 100.0
 
 
+def money_difference(amount: str, deduction: str) -> Column:
+    """One amount less another, to the cent. It stays in doubles, which hold whole cents exactly and never overflow."""
+    return from_cents(f"rint(({amount}) * 100) - rint(({deduction}) * 100)")
+
+
 def sum_money(amount: str) -> Column:
     """Aggregate: the sum of an amount, exact to the cent; null if every amount is null."""
-    return from_cents(F.sum(to_cents(amount)))
+    return from_cents(sum_whole(f"rint({_ordinary(amount)} * 100)").cast("double")) + _sum_of_huge(amount)
 
 
 def sum_whole(number: str) -> Column:
@@ -41,4 +50,13 @@ def sum_whole(number: str) -> Column:
 
 def sum_decimals(number: str, places: int) -> Column:
     """Aggregate: the sum of doubles, each taken to ``places`` decimals, as a double."""
-    return F.expr(f"CAST(sum(CAST({number} AS DECIMAL(38, {places}))) AS DOUBLE)")
+    return F.expr(f"double(try_sum(CAST({_ordinary(number)} AS DECIMAL(38, {places}))))") + _sum_of_huge(number)
+
+
+def _ordinary(number: str) -> str:
+    return f"if(abs({number}) >= {_HUGE}, 0, {number})"
+
+
+def _sum_of_huge(number: str) -> Column:
+    huge = f"if(abs({number}) >= {_HUGE} AND abs({number}) < {_TOO_HUGE}, CAST({number} AS DECIMAL(28, 0)), NULL)"
+    return F.expr(f"if(any(abs({number}) >= {_TOO_HUGE}), double('NaN'), coalesce(double(sum({huge})), 0))")

@@ -36,5 +36,15 @@ def salted_lookup(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def replicated_lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str], copies: int = 16) -> DataFrame:
+    """A left join to a summary that is so much smaller than the rows that copying it beats reading them twice.
+
+    Rows are salted by the task that read them, so even identical rows are spread.
+    """
+    salted = rows.withColumn("_salt", F.spark_partition_id() % copies)
+    each_salt = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
+    return salted.join(summary.withColumn("_salt", each_salt), [*on, "_salt"], "left").drop("_salt")
+
+
 def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS)).cast("int"))
