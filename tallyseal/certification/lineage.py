@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyseal.certification.gates import with_reconciled_gate
 from tallyseal.operators.combine import lookup, stack
-from tallyseal.operators.graph import nearest_sinks, shortest_paths
+from tallyseal.operators.graph import nearest_sinks, nodes_on_cycles, shortest_paths
 from tallyseal.settings import DEFAULT_LIMITS, GateLimits
 from tallyseal.sources.scratch import checkpointed
 
@@ -30,16 +30,15 @@ def definition_problems(definitions: DataFrame) -> DataFrame:
         .groupBy("run_id", "metric")
         .agg(F.expr("count(*) > 1 AS defined_twice"), F.expr(f"bool_or({lacks_inputs}) AS no_inputs"))
     )
-    reached = (
-        upstream_metrics(definitions)
-        .groupBy("run_id", "metric")
-        .agg(
-            F.expr("bool_or(upstream_metric = metric) AS on_cycle"),
-            F.expr("bool_or(NOT is_defined) AS undefined_input"),
-        )
-    )
-    findings = stack(flags.unpivot(["run_id", "metric"], None, "problem", "found") for flags in (declared, reached))
-    return findings.where("found").drop("found")
+    edges = checkpointed(_input_edges(definitions).distinct())
+    defined = declared.selectExpr("run_id AS graph", "metric AS node")
+    undefined = edges.selectExpr("graph", "target AS node").distinct().join(defined, ["graph", "node"], "left_anti")
+    findings = [
+        declared.unpivot(["run_id", "metric"], None, "problem", "found").where("found").drop("found"),
+        nodes_on_cycles(edges).selectExpr("graph", "node", "'on_cycle'"),
+        nearest_sinks(undefined, edges).where("distance > 0").selectExpr("graph", "node", "'undefined_input'"),
+    ]
+    return stack(finding.toDF("run_id", "metric", "problem") for finding in findings)
 
 
 def root_causes(readings: DataFrame, definitions: DataFrame, limits: GateLimits = DEFAULT_LIMITS) -> DataFrame:

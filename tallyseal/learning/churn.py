@@ -65,14 +65,20 @@ def payer_months(subscriptions: DataFrame, events: DataFrame, through_month: dat
     )
 
 
-def fit_churn_model(history: DataFrame, model_dir: str) -> None:
-    """Fit a logistic regression on the known outcomes of :func:`payer_months` and store it in a new folder."""
+def fit_churn_model(
+    history: DataFrame, model_dir: str, skip_billing_gaps: bool = True, prior_examples: int = 1
+) -> None:
+    """Fit a logistic regression on the known outcomes of :func:`payer_months` and store it in a new folder.
+
+    With ``skip_billing_gaps``, a month that nobody outlasted is taken for a gap in billing and its outcomes are not
+    used. ``prior_examples`` blank examples of each outcome, as in Laplace's rule, keep the fit defined for any history.
+    """
     known = history.where("churned IS NOT NULL")
-    # A month that nobody outlasted is a gap in billing, not churn. There is one row per month to broadcast.
-    ordinary_months = known.where("NOT churned").select("month_start").distinct()
-    outcomes = known.join(F.broadcast(ordinary_months), "month_start").select("features", "churned")
-    # One blank example of each outcome, as in Laplace's rule, keeps the fit defined for any history.
-    blanks = [([0] * len(_FEATURES), churned) for churned in (False, True)]
+    if skip_billing_gaps:
+        # There is one row per month to broadcast.
+        known = known.join(F.broadcast(known.where("NOT churned").select("month_start").distinct()), "month_start")
+    outcomes = known.select("features", "churned")
+    blanks = [([0] * len(_FEATURES), churned) for churned in (False, True)] * prior_examples
     examples = outcomes.union(literal_table(history.sparkSession, blanks, "features array<double>, churned boolean"))
 
     training = examples.select(array_to_vector(F.col("features")).alias("features"), F.expr("double(churned) AS label"))

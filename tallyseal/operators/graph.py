@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from tallyseal.operators.combine import lookup
 from tallyseal.sources.scratch import checkpointed
 
-# Most searches end within this many steps, which is too soon for shortcuts to pay.
-_STEPS_WITHOUT_SHORTCUTS = 6
+_WAYS_THROUGH_HUB = 64
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -25,29 +24,53 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     while not (longest := paths.where(f"distance = {reach}")).isEmpty():
         first_legs = longest.selectExpr("graph", "node", "target AS via")
         second_legs = paths.selectExpr("graph", "node AS via", "target", f"distance + {reach} AS distance")
-        known = paths.unionByName(first_legs.join(second_legs, ["graph", "via"]).drop("via"))
+        known = paths.unionByName(_joined_legs(first_legs, second_legs))
         paths = checkpointed(known.groupBy("graph", "node", "target").agg(F.min("distance").alias("distance")))
         reach *= 2
     return paths
 
 
+def _joined_legs(first_legs: DataFrame, second_legs: DataFrame) -> DataFrame:
+    """The paths through a hub are its ways in times its ways out, so the ways in are dealt to several tasks."""
+    dealt = first_legs.withColumn("way", F.pmod(F.xxhash64("node"), F.lit(_WAYS_THROUGH_HUB)))
+    onward = second_legs.join(dealt.select("graph", "via", "way").distinct(), ["graph", "via"])
+    return dealt.join(onward, ["graph", "via", "way"]).drop("via", "way")
+
+
 def nearest_sinks(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """For each ``(graph, node)`` that reaches a node without outgoing edges: that ``sink`` and its ``distance``.
+    """For each node that reaches one of ``nodes`` without outgoing edges: that ``sink`` and its ``distance``.
 
     The nearest sink wins, then the smallest. The search spreads backwards from all sinks together and keeps one
     row per node, never one per pair. Both inputs are read more than once and should be checkpointed.
     """
     sinks = nodes.join(edges.select("graph", "node").distinct(), ["graph", "node"], "left_anti")
     found = checkpointed(sinks.selectExpr("graph", "node", "0 AS distance", "node AS sink", "true AS improved"))
-    links, steps = edges.withColumn("length", F.lit(1)), 0
+    links = edges.withColumn("length", F.lit(1))
     while not found.where("improved").isEmpty():
-        if steps >= _STEPS_WITHOUT_SHORTCUTS:
-            links = checkpointed(_with_shortcuts(links))
+        links = checkpointed(_with_shortcuts(links))
         found = checkpointed(_passed_back(found, links))
-        steps += 1
     return found.drop("improved")
 
 
+def nodes_on_cycles(edges: DataFrame) -> DataFrame:
+    """Each ``(graph, node)`` that reaches itself. ``edges`` is read more than once and should be checkpointed.
+
+    Whatever leads to no cycle or follows from none is peeled off first, so pairs are formed only among the rest.
+    """
+    before_cycles = _towards_cycles(edges).selectExpr("graph", "target AS node", "node AS target")
+    between_cycles = _towards_cycles(checkpointed(before_cycles))
+    return shortest_paths(between_cycles).where("node = target").select("graph", "node")
+
+
+def _towards_cycles(edges: DataFrame) -> DataFrame:
+    """The edges whose target reaches a cycle. Links to dead ends are dropped until none is left to drop."""
+    links, before, after = edges.withColumn("length", F.lit(1)), None, edges.count()
+    while after not in (0, before):
+        links = checkpointed(_with_shortcuts(links, keep_dead_ends=False))
+        before, after = after, links.count()
+    return lookup(edges, links.selectExpr("graph", "node AS target").distinct(), ["graph", "target"], "inner")
+
+
 def _passed_back(found: DataFrame, links: DataFrame) -> DataFrame:
     """Offer each node the sinks of its targets. It has ``improved`` if one is strictly better than its own."""
     offers = links.join(found.withColumnRenamed("node", "target"), ["graph", "target"])
@@ -60,15 +83,14 @@ def _passed_back(found: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _with_shortcuts(links: DataFrame) -> DataFrame:
+def _with_shortcuts(links: DataFrame, keep_dead_ends: bool = True) -> DataFrame:
     """Lead each link past a target that has only one way on. No link is added, and a plain chain halves in depth."""
-    only_ways = (
-        links.groupBy("graph", "node")
-        .agg(F.count("*").alias("ways"), F.first("target").alias("beyond"), F.first("length").alias("further"))
-        .where("ways = 1")
-        .withColumnRenamed("node", "target")
-    )
+    only_way = F.expr("if(min(target) = max(target), struct(min(target) AS beyond, min(length) AS further), NULL)")
+    ways_on = links.groupBy("graph", "node").agg(only_way.alias("way")).withColumnRenamed("node", "target")
     # Only on a cycle without an exit can a length overflow, and there it is never used.
-    return lookup(links, only_ways, ["graph", "target"]).selectExpr(
-        "graph", "node", "coalesce(beyond, target) AS target", "try_add(length, coalesce(further, 0)) AS length"
+    return lookup(links, ways_on, ["graph", "target"], "left" if keep_dead_ends else "inner").selectExpr(
+        "graph",
+        "node",
+        "coalesce(way.beyond, target) AS target",
+        "try_add(length, coalesce(way.further, 0)) AS length",
     )

@@ -7,9 +7,6 @@ order, null lowest, so the choice depends only on the rows and never on the orde
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_HITS_WHEN_HOT = 50
-_MAX_LISTED_KEYS = 1000
-
 
 def _is_newest(rows: DataFrame, key: str, *within: Column | str) -> Column:
     precedence = ["loaded_at", *(name for name in rows.columns if name not in (key, "loaded_at"))]
@@ -25,32 +22,11 @@ def newest_per_key(rows: DataFrame, key: str) -> DataFrame:
     return rows.dropna(subset=[key]).withColumn("_newest", _is_newest(rows, key)).where("_newest").drop("_newest")
 
 
-def mark_newest(rows: DataFrame, key: str, flag: str, hot_rows: int = 100_000) -> DataFrame:
+def mark_newest(rows: DataFrame, key: str, flag: str) -> DataFrame:
     """Every row, with a ``flag`` that is true for exactly one row per key: the newest.
 
-    An ordinary key is settled in one task. Keys with about ``hot_rows`` rows or more go through a knockout instead,
-    which takes one more shuffle. Both ways give the same answer.
-    """
-    is_hot = _is_hot(rows, key, hot_rows)
-    ordinary = rows.where(~is_hot).withColumn(flag, _is_newest(rows, key))
-    return ordinary.union(_knockout(rows.where(is_hot), key, flag))
-
-
-def _is_hot(rows: DataFrame, key: str, hot_rows: int) -> Column:
-    """A test for the keys that a sample shows to be hot. If they are too many to list, all are taken to be."""
-    sample = rows.select(key).sample(min(1.0, _HITS_WHEN_HOT / hot_rows), seed=0)
-    frequent = sample.groupBy(key).count().where(f"count >= {_HITS_WHEN_HOT}")
-    keys = [row[key] for row in frequent.take(_MAX_LISTED_KEYS + 1)]
-    if len(keys) > _MAX_LISTED_KEYS:
-        return F.lit(True)
-    listed = F.col(key).isin([value for value in keys if value is not None])
-    return F.nvl2(F.col(key), listed, F.lit(None in keys)) if keys else F.lit(False)
-
-
-def _knockout(rows: DataFrame, key: str, flag: str) -> DataFrame:
-    """Rows first meet only those of their own input partition, and then only the winners meet each other.
-
-    So no task gets more of a key than one partition holds, or than one row per partition.
+    It is a knockout. Rows first meet only those of their own input partition, and then only the winners meet each
+    other. So no task gets more of a key than one partition holds, or than one row per partition.
     """
     heats = rows.withColumn("_heat", F.spark_partition_id()).withColumn("_won", _is_newest(rows, key, "_heat"))
     final = heats.withColumn("_heat", F.expr("if(_won, -1, _heat)"))

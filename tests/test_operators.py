@@ -4,11 +4,13 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyseal.functions.exact import sum_whole
-from tallyseal.operators.graph import nearest_sinks, shortest_paths
+from tallyseal.functions.exact import sum_decimals, sum_money, sum_whole
+from tallyseal.operators.graph import nearest_sinks, nodes_on_cycles, shortest_paths
 from tallyseal.operators.ranking import number_within
 from tallyseal.operators.sessions import event_spans, merge_spans
+from tallyseal.operators.skew import salted_lookup, with_group_totals
 from tallyseal.operators.versions import mark_newest, newest_per_key
 from tests.support import rows_of, session_settings, table
 
@@ -39,11 +41,24 @@ def test_whole_sums_are_exact_beyond_64_bits(spark):
     assert rows_of(total) == [(sum(numbers),)]
 
 
-@pytest.mark.parametrize("hot_rows", [10**6, 5000, 1], ids=["no hot keys", "two hot keys", "too many to list"])
-def test_one_of_many_identical_copies_is_the_newest(spark, hot_rows):
+@pytest.mark.parametrize(("largest", "total"), [(0.7, "1.0"), (1e20, "1e+20"), (1e30, "nan"), (float("inf"), "nan")])
+def test_no_amount_is_too_large_to_be_summed(spark, largest, total):
+    amounts = table(spark, "amount double", [0.1], [largest], [0.2], [None])
+    assert [str(value) for value in amounts.agg(sum_money("amount"), sum_decimals("amount", 18)).first()] == [total] * 2
+
+
+def test_salted_joins_equal_plain_ones(spark):
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, nullif(id % 50, 0), -1) AS key")
+    sizes = rows.groupBy("key").agg(F.count("*").alias("size"))
+    expected = rows_of(rows.join(sizes, "key"), "id", "size")
+    assert rows_of(with_group_totals(rows, "key", "id", {"size": F.count("*")}), "id", "size") == expected
+    assert rows_of(salted_lookup(rows, sizes, ["key"], ["id"], "inner"), "id", "size") == expected
+
+
+def test_one_of_many_identical_copies_is_the_newest(spark):
     key = "CASE WHEN id < 10000 THEN -1 WHEN id >= 20000 THEN id DIV 50 END AS key"
     rows = spark.range(75_000, numPartitions=17).selectExpr(key, "id % 3 AS loaded_at", "nullif(id % 2, 1) AS detail")
-    marked = mark_newest(rows, "key", "newest", hot_rows)
+    marked = mark_newest(rows, "key", "newest")
     assert rows_of(marked.groupBy(rows.columns).count()) == rows_of(rows.groupBy(rows.columns).count())
 
     newest = rows_of(marked.where("newest").drop("newest"))
@@ -77,6 +92,12 @@ def test_shortest_paths_cover_cycles_and_long_chains(spark):
     assert found == sorted((*pair, steps) for pair, steps in distances(edges).items())
 
 
+def test_only_the_nodes_of_cycles_are_on_one(spark):
+    edges = random_edges(60) + [(2, 0, 0), (2, 0, 1), (2, 1, 2), (2, 2, 3), (2, 3, 2), (2, 3, 4), (2, 5, 0)]
+    on_cycles = sorted((graph, node) for graph, node, target in distances(edges) if node == target)
+    assert rows_of(nodes_on_cycles(table(spark, EDGES, *edges))) == on_cycles
+
+
 def long_chains_with_detours():
     """Chains that run from the middle to a sink at either end, with a few random edges, and a cycle with no exit."""
     random = Random(11)
