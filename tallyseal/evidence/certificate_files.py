@@ -1,35 +1,50 @@
 """Certificates as stored files: rows with a ``file_name`` and the file's whole ``content``."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyseal.functions.canonical_json import recomputed_checksum
+from tallyseal.functions.canonical_json import Member, carries_own_checksum, parse_verbatim
 from tallyseal.operators.projection import with_costly_column
 from tallyseal.sources.schemas import CERTIFICATE_SCHEMA
 from tallyseal.sources.scratch import cached
 from tallyseal.sources.tables import TableFolder
+from tallyseal.sources.task_files import ship_library
 
 CERTIFICATE_FILE = "metric_certificate_{}.json"
 _PREFIX, _SUFFIX = CERTIFICATE_FILE.split("{}")
 
+# Members are first read as JSON text, so that a value of the wrong type is null and not an error of the whole file.
+_NUMBERS = ("semantic_value", "reference_value", "variance_pct")
+_UNTYPED = """struct<metric variant, owner string, definition_source string, gates array<string>, semantic_value string,
+    reference_value string, variance_pct string, as_of string, checksum string>"""
+_GATE = "name string, status string, detail string"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+
 
 def parse_certificates(files: DataFrame) -> DataFrame:
     """The certificate files among ``files``, each with the struct ``certificate``, which is null if unreadable.
 
-    A file is readable if it is one complete JSON object, without repeated members, whose ``metric`` is a string and
-    whose ``gates`` is a list.
+    A file is readable if it is one complete JSON object whose ``metric`` is a string and whose ``gates`` is a list.
+    Of a member that is repeated, the last value counts.
     """
     # Spark's parser ignores whatever follows a complete value. In a list that has to end with the file's own hash,
     # nothing can follow unnoticed.
-    listed = F.expr("try_parse_json(concat('[', content, ',', xxhash64(content), ']'))")
-    typed = F.expr(f"""
-        CASE WHEN try_variant_get(_json, '$[1]', 'bigint') = xxhash64(content)
-            AND schema_of_variant(variant_get(_json, '$[0].metric')) = 'STRING'
-        THEN try_variant_get(_json, '$[0]', 'struct<{CERTIFICATE_SCHEMA}>') END""")
-
-    candidates = files.where(f"startswith(file_name, '{_PREFIX}') AND endswith(file_name, '{_SUFFIX}')")
-    parsed = with_costly_column(with_costly_column(candidates, "_json", listed), "_typed", typed)
-    return parsed.selectExpr(*files.columns, "nvl2(_typed.gates, _typed, NULL) AS certificate")
+    listed = F.expr("""concat('{"items": [', content, ', {"checksum": ', xxhash64(content), '}]}')""")
+    parsed = F.from_json(listed, f"items array<{_UNTYPED}>, broken string", _STRICT_JSON)
+    is_readable = F.expr("""
+        _json.broken IS NULL AND get(_json.items, 1).checksum = string(xxhash64(content))
+        AND schema_of_variant(get(_json.items, 0).metric) = 'STRING' AND get(_json.items, 0).gates IS NOT NULL""")
+
+    untyped = F.col("_json.items")[0]
+    members = {name: untyped[name] for name in StructType.fromDDL(CERTIFICATE_SCHEMA).names}
+    members["metric"] = untyped["metric"].cast("string")
+    members["gates"] = F.transform(untyped["gates"], lambda gate: F.from_json(gate, _GATE))
+    members |= {name: untyped[name].try_cast("double") for name in _NUMBERS}
+    certificate = F.when(is_readable, F.struct(*(value.alias(name) for name, value in members.items())))
+    with_json = with_costly_column(_candidates(files), "_json", parsed)
+    return with_costly_column(with_json, "certificate", certificate).drop("_json")
 
 
 def readable_certificates(files: DataFrame) -> DataFrame:
@@ -54,15 +69,29 @@ def gate_results(certificates: DataFrame) -> DataFrame:
 
 def verify_checksums(files: DataFrame) -> DataFrame:
     """Each certificate file with a ``verdict``: ``valid``, ``altered`` or ``unreadable``. Layout does not matter."""
-    recomputed = recomputed_checksum(F.expr("nvl2(certificate, content, NULL)"))
-    verdict = F.expr("""
-        CASE
-            WHEN certificate IS NULL THEN 'unreadable'
-            WHEN recomputed = certificate.checksum THEN 'valid'
-            ELSE 'altered'
-        END""")
-    checked = parse_certificates(files).withColumn("recomputed", recomputed).withColumn("verdict", verdict)
-    return checked.drop("content", "certificate", "recomputed")
+    ship_library(files.sparkSession)
+
+    # Python reads the files here, and only once each, since Spark's JSON parsers respell numbers and escapes.
+    @F.arrow_udf("string")
+    def verdicts(contents: pa.Array) -> pa.Array:
+        return pa.array(map(_checksum_verdict, contents.to_pylist()), pa.string())
+
+    return _candidates(files).withColumn("verdict", verdicts("content")).drop("content")
+
+
+def _checksum_verdict(content: str) -> str:
+    try:
+        record = parse_verbatim(content)
+    except (ValueError, RecursionError):
+        return "unreadable"
+    match record:
+        case {"metric": Member(value=str()), "gates": Member(value=list())}:
+            return "valid" if carries_own_checksum(record) else "altered"
+    return "unreadable"
+
+
+def _candidates(files: DataFrame) -> DataFrame:
+    return files.where(f"startswith(file_name, '{_PREFIX}') AND endswith(file_name, '{_SUFFIX}')")
 
 
 def _members(parsed: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The evidence folder of one certification run::
 
     certificates/metric=<metric>/metric_certificate_<metric>.json
+    periods.parquet     only if certified period by period
     scorecard.md
     MANIFEST.sha256
 """
@@ -15,17 +16,14 @@ from tallyseal.evidence.manifests import IS_PACKED, MANIFEST, MANIFEST_LINE, com
 from tallyseal.evidence.reports import scorecard_lines
 from tallyseal.functions.canonical_json import KEEP_NULLS
 from tallyseal.operators.combine import stack
-from tallyseal.sources.files import (
-    file_digests,
-    percent_decoded,
-    unverified_reader,
-    write_file_per_key,
-    write_text_file,
-)
+from tallyseal.sources.files import percent_decoded, unverified_reader, write_file_per_key, write_text_file
+from tallyseal.sources.listing import file_digests
+from tallyseal.sources.scratch import stored
 from tallyseal.sources.storage import Storage
 from tallyseal.sources.tables import empty_table, literal_table
 
 CERTIFICATES = "certificates"
+PERIODS = "periods"
 SCORECARD = "scorecard.md"
 
 _SCORECARD_HEAD = "# Metric scorecard\n\n| Metric | Owner | Status | Variance | Checksum |\n|---|---|---|--:|---|"
@@ -53,17 +51,24 @@ class EvidenceFolder:
             lines.selectExpr("1 AS section", "metric", f"concat('| ', concat_ws(' | ', {cells}), ' |') AS line"),
             lines.selectExpr("2 AS section", f"{tally} AS line"),
         ]
-        write_text_file(stack(sections), ["section", "metric"], f"{self.path}/{SCORECARD}")
+        # One task sorts it, since it has a line per metric of a registry that is kept by hand.
+        in_order = stack(sections).repartition(1).sortWithinPartitions("section", "metric")
+        write_text_file(in_order, f"{self.path}/{SCORECARD}")
 
     def certificates(self) -> DataFrame:
         """The readable certificates, each with its ``file_name`` as the manifest lists it."""
-        stored = readable_certificates(self._certificate_files())
-        return stored.drop("file_name").withColumnRenamed("listed_as", "file_name")
+        readable = readable_certificates(self._certificate_files())
+        return readable.drop("file_name").withColumnRenamed("listed_as", "file_name")
 
     def pack(self) -> None:
         """Seal the folder: write a manifest of every file in it, whoever put it there."""
-        manifest = f"{self.path}/{MANIFEST}"
-        write_text_file(self._packable().withColumn("line", F.expr(MANIFEST_LINE)), ["file_name"], manifest)
+        # Sorting reads its input twice, and no file should be hashed twice.
+        in_order = stored(self._packable()).orderBy("file_name")
+        write_text_file(in_order.selectExpr(f"{MANIFEST_LINE} AS line"), f"{self.path}/{MANIFEST}")
+
+    def has(self, part: str) -> bool:
+        """Whether the scorecard, the manifest or another part is there."""
+        return Storage(self.spark).exists(f"{self.path}/{part}")
 
     def manifest(self) -> DataFrame:
         """The ``digest`` and ``file_name`` of each file that the manifest lists."""

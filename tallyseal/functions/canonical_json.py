@@ -8,20 +8,23 @@ its SHA-256. It shows that a record was edited, but having no key it is not a si
 import hashlib
 import json
 import re
-import sys
+from typing import NamedTuple
 
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-# Tasks get this module's code with the job, so the package need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_TOKEN = re.compile(_STRING + r'|[{}\[\]]|[^\s"{}\[\],:]++')
+_ESCAPE = re.compile(r'\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})')
+
+
+class Member(NamedTuple):
+    """A member of a parsed object: its name as the file spells it, and its value."""
+
+    spelling: str
+    value: object
 
 
 def with_checksum(records: DataFrame) -> DataFrame:
@@ -32,39 +35,50 @@ def with_checksum(records: DataFrame) -> DataFrame:
     return content.withColumn("checksum", F.sha2(spaced, 256))
 
 
-def recomputed_checksum(json_object: Column) -> Column:
-    """The checksum that the text of a valid JSON object ought to carry; null for null.
+def parse_verbatim(text: str) -> object:
+    """Parse JSON and keep all spellings: strings with their escapes, numbers as bytes, members by their real name.
 
-    This is the library's one Python function on the executors: Spark's JSON parsers respell numbers and escapes.
+    Each escape is first escaped itself, so that the standard parser gives it back as it was written.
     """
 
-    def digest(text: str | None) -> str | None:
-        return None if text is None else hashlib.sha256(canonical_text(text).encode()).hexdigest()
-
-    return F.udf(digest, "string", useArrow=True)(json_object)
-
-
-def canonical_text(json_object: str) -> str:
-    """The canonical text of a valid JSON object, without its top-level ``checksum``."""
-    enclosing, items = [], []
-    for token in _TOKEN.findall(json_object):
-        if token in ("{", "["):
-            enclosing.append(items)
-            items = []
-            continue
-        if token == "]":
-            token, items = f"[{', '.join(items)}]", enclosing.pop()
-        elif token == "}":
-            members = {_name(key): f"{key}: {value}" for key, value in zip(items[::2], items[1::2], strict=True)}
-            if len(enclosing) == 1:
-                members.pop("checksum", None)
-            token, items = f"{{{', '.join(members[name] for name in sorted(members))}}}", enclosing.pop()
-        items.append(token)
-    return items[0]
-
-
-def _name(key: str) -> str:
-    return json.loads(key) if "\\" in key else key[1:-1]
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    return json.loads(
+        _ESCAPE.sub(lambda escape: json.dumps(escape[0])[1:-1], text),
+        object_pairs_hook=lambda pairs: {_unescaped(name): Member(name, value) for name, value in pairs},
+        parse_int=str.encode,
+        parse_float=str.encode,
+        parse_constant=refuse,
+    )
+
+
+def canonical_text(record: dict[str, Member]) -> str:
+    """The canonical text of an object from :func:`parse_verbatim`, without its top-level ``checksum``."""
+    return _written({name: member for name, member in record.items() if name != "checksum"})
+
+
+def carries_own_checksum(record: dict[str, Member]) -> bool:
+    stated = record["checksum"].value if "checksum" in record else None
+    return isinstance(stated, str) and _unescaped(stated) == hashlib.sha256(canonical_text(record).encode()).hexdigest()
+
+
+def _written(value: object) -> str:
+    match value:
+        case str():
+            return f'"{value}"'
+        case bytes():
+            return value.decode()
+        case list():
+            return f"[{', '.join(map(_written, value))}]"
+        case dict():
+            members = (f'"{member.spelling}": {_written(member.value)}' for _, member in sorted(value.items()))
+            return f"{{{', '.join(members)}}}"
+    return json.dumps(value)
+
+
+def _unescaped(spelling: str) -> str:
+    return json.loads(f'"{spelling}"') if "\\" in spelling else spelling
 
 
 def _sorted_members(prefix: str, struct: StructType) -> str:

@@ -1,30 +1,22 @@
-"""Plain files with chosen names, written and hashed by Spark tasks."""
-
-import re
-from collections.abc import Sequence
+"""Plain files with chosen names, written by Spark tasks."""
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 
 from tallyseal.sources.storage import Entry, Storage
-from tallyseal.sources.tables import literal_table
-
-# Spark's binary source passes over empty files and these names, and cannot hold a file above this size.
-_PASSED_OVER = r"(^|/)_|\._COPYING_($|/)"
-_LARGEST_SCANNED_FILE = 2**31 - 1024
 
 _NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
-def write_text_file(lines: DataFrame, order: Sequence[str], path: str) -> None:
-    """Write the column ``line`` as one file, in place of an earlier one. It always ends with a line feed."""
+def write_text_file(lines: DataFrame, path: str) -> None:
+    """Write the column ``line`` of sorted rows as one file, in place of an earlier one. It ends with a line feed.
+
+    Tasks write the parts, which are then joined as they are.
+    """
     storage = Storage(lines.sparkSession)
     with storage.draft_beside(path) as draft:
-        in_order = lines.repartition(1).sortWithinPartitions(*order).select("line")
-        in_order.write.option("maxRecordsPerFile", 0).text(draft)
-        part = _only_part(storage, draft)
-        if part.size:
-            storage.move(part.path, path)
+        lines.select("line").write.option("maxRecordsPerFile", 0).text(draft)
+        if parts := [part.path for part in _parts(storage, draft) if part.size]:
+            storage.concatenate(parts, path)
         else:
             storage.write_note(path, "\n")
 
@@ -39,32 +31,8 @@ def write_file_per_key(files: DataFrame, key: str, folder: str, name_pattern: st
     storage = Storage(files.sparkSession)
     for entry in storage.children(folder):
         name = name_pattern.format(entry.name.removeprefix(f"{key}="))
-        storage.move(_only_part(storage, entry.path).path, f"{entry.path}/{name}")
-
-
-def file_digests(spark: SparkSession, folder: str) -> DataFrame:
-    """The relative ``file_name``, ``size`` and SHA-256 ``digest`` of each file below a folder, but for dot files.
-
-    Executors hash the files. The few that Spark's file sources refuse, such as ``_SUCCESS``, are streamed here.
-    """
-    storage = Storage(spark)
-    refused = [
-        (entry.name, entry.size, storage.sha256(entry.path))
-        for entry in storage.files(folder)
-        if re.search(_PASSED_OVER, entry.name) or not 0 < entry.size <= _LARGEST_SCANNED_FILE
-    ]
-    scanned = (
-        unverified_reader(spark)
-        .load(folder, format="binaryFile", recursiveFileLookup=True)
-        .where(f"length BETWEEN 1 AND {_LARGEST_SCANNED_FILE}")
-        .selectExpr(
-            f"substr(path, {len(storage.qualified(folder)) + 2}) AS file_name",
-            "length AS size",
-            "sha2(content, 256) AS digest",
-        )
-        .where(~F.col("file_name").rlike(_PASSED_OVER))
-    )
-    return scanned.union(literal_table(spark, refused, "file_name string, size bigint, digest string"))
+        (part,) = _parts(storage, entry.path)
+        storage.move(part.path, f"{entry.path}/{name}")
 
 
 def unverified_reader(spark: SparkSession) -> DataFrameReader:
@@ -78,6 +46,7 @@ def percent_decoded(text: str) -> str:
     return f"url_decode(replace({text}, '+', '%2B'))"
 
 
-def _only_part(storage: Storage, written: str) -> Entry:
-    (part,) = (entry for entry in storage.children(written) if entry.name.startswith("part-"))
-    return part
+def _parts(storage: Storage, written: str) -> list[Entry]:
+    """The files that a job wrote, in the order of its partitions."""
+    parts = (entry for entry in storage.children(written) if entry.name.startswith("part-"))
+    return sorted(parts, key=lambda part: int(part.name.split("-")[1]))

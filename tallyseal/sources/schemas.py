@@ -65,6 +65,10 @@ SCHEMAS = {
     "rejected_lines": "feed string, file_name string, line_text string, reason string",
     "load_report": """feed string, file_name string, loaded_rows bigint, rejected_rows bigint, empty_lines bigint,
         null_fields bigint""",
+    "skipped_files": "file_name string, size bigint",
+    "header_mismatches": "feed string, file_name string, header string, declared_header string",
+    "periods": "metric string, period_start date, semantic_value double, reference_value double, status string",
+    "stray_names": "run_id bigint, metric string, undefined boolean, unregistered boolean",
     "check_report": "table_name string, column_name string, check_name string, failures bigint, status string",
     "archived_certificates": f"file_id bigint, bundle_id bigint, team string, file_name string, {CERTIFICATE_SCHEMA}",
     "unreadable_certificates": "file_id bigint, bundle_id bigint, team string, file_name string, content string",

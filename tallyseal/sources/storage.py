@@ -1,10 +1,10 @@
 """Listing and naming files through Hadoop's file system layer, with the session's own credentials.
 
-Only names and small status notes pass through here. Table data is read and written by Spark tasks.
+Only names, status notes and finished reports pass through here. Table data is read and written by Spark tasks.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -48,16 +48,6 @@ class Storage:
             path = status.getPath().toString()
             yield Entry(path.rpartition("/")[2], path, status.getLen(), status.isDirectory())
 
-    def files(self, folder: str) -> Iterator[Entry]:
-        """The files at any depth of a folder, but for files and folders whose name starts with a dot."""
-        for entry in self.children(folder):
-            if entry.name.startswith("."):
-                continue
-            if entry.is_folder:
-                yield from (inner._replace(name=f"{entry.name}/{inner.name}") for inner in self.files(entry.path))
-            else:
-                yield entry
-
     @contextmanager
     def _opened(self, path: str):
         """A Java input stream over a file."""
@@ -68,10 +58,6 @@ class Storage:
         finally:
             stream.close()
 
-    def sha256(self, path: str) -> str:
-        with self._opened(path) as stream:
-            return getattr(self._jvm, "org.apache.commons.codec.digest.DigestUtils").sha256Hex(stream)
-
     def read_note(self, path: str) -> str | None:
         """The text of a small file, or None if there is none."""
         if not self.exists(path):
@@ -80,16 +66,36 @@ class Storage:
             return bytes(stream.readAllBytes()).decode()
 
     def write_note(self, path: str, text: str) -> None:
-        """Write a small file under a hidden name, and give it its real one once it is complete."""
+        """Write a small file."""
+        with self._created(path) as stream:
+            stream.write(text.encode())
+
+    def concatenate(self, parts: Iterable[str], path: str) -> None:
+        """Write one file that holds the given ones in order."""
+        with self._created(path) as stream:
+            for part in parts:
+                with self._opened(part) as content:
+                    content.transferTo(stream)
+
+    @contextmanager
+    def _created(self, path: str):
+        """A Java output stream to a hidden file, which gets its real name once it is complete."""
         with self.draft_beside(path) as draft:
             system, location = self._locate(draft)
             stream = system.create(location)
             try:
-                stream.write(text.encode())
+                yield stream
             finally:
                 stream.close()
             self.move(draft, path)
 
+    def move_into(self, source: str, folder: str) -> None:
+        """Move a file or folder, under its own name, into a folder that has nothing of that name."""
+        system, origin = self._locate(source)
+        system.mkdirs(parent := self._path_class(folder))
+        if not system.rename(origin, self._path_class(parent, origin.getName())):
+            raise OSError(f"could not move {source} into {folder}")
+
     @contextmanager
     def draft_beside(self, path: str) -> Iterator[str]:
         """A new hidden path next to ``path``. Whatever the block leaves there is removed."""

@@ -7,11 +7,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyseal.evidence.certificate_files import import_certificates
+from tallyseal.evidence.certificate_files import import_certificates, readable_certificates, verify_checksums
 from tallyseal.evidence.folder import EvidenceFolder
 from tallyseal.evidence.manifests import MANIFEST, ManifestStore, audit_bundles
 from tallyseal.evidence.queries import verify_certificate_checksums
-from tallyseal.functions.canonical_json import canonical_text
+from tallyseal.functions.canonical_json import canonical_text, parse_verbatim
 from tallyseal.sources.tables import TableFolder
 from tests.odd_tables import certificate_text
 from tests.support import rows_of, run_sql, session_settings, table
@@ -30,11 +30,13 @@ def sha256(content: bytes) -> str:
 @given(JSON_VALUES, st.sampled_from([None, 2]), st.booleans())
 def test_canonical_text_equals_the_standard_librarys_sorted_form(value, indent, escaped):
     stored = json.dumps({"z": value, "checksum": "x", "a": [value]}, indent=indent, ensure_ascii=escaped)
-    assert canonical_text(stored) == json.dumps({"z": value, "a": [value]}, sort_keys=True, ensure_ascii=escaped)
+    expected = json.dumps({"z": value, "a": [value]}, sort_keys=True, ensure_ascii=escaped)
+    assert canonical_text(parse_verbatim(stored)) == expected
 
 
 def test_canonical_text_keeps_the_spelling_of_numbers_and_escapes():
-    assert canonical_text('{"b":1.50E+2,"\\u0061":"\\u00E9\\/"}') == '{"\\u0061": "\\u00E9\\/", "b": 1.50E+2}'
+    record = parse_verbatim('{"b":1.50E+2,"\\u0061":"\\u00E9\\/"}')
+    assert canonical_text(record) == '{"\\u0061": "\\u00E9\\/", "b": 1.50E+2}'
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
@@ -58,6 +60,19 @@ def test_checksum_verdicts_match_parsing_and_rewriting_each_file(request, spark,
     assert rows_of(verify_certificate_checksums(spark, data_dir)) == expected
 
 
+def test_both_readers_take_the_last_of_a_repeated_member_and_refuse_the_same_files(spark):
+    whole = certificate_text({"metric": "dau", "owner": "last", "gates": [{"name": "fresh", "status": "FAIL"}]})
+    repeated = whole.replace('{"metric"', '{"owner": "first", "metric"').replace('{"name"', '{"status": "PASS", "name"')
+    broken = [f"{whole} x", f"{whole}, {whole}", f"[{whole}]", whole.replace("last", "\\q"), whole.replace('"', "'")]
+    broken += ['{"metric": 1, "gates": []}', '{"metric": "m", "gates": "[]"}', '{"metric": "m", "gates": [], "x": NaN}']
+    rows = ((number, 1, "t", "metric_certificate_a.json", text) for number, text in enumerate([repeated, *broken]))
+    files = table(spark, "evidence_files", *rows)
+
+    assert rows_of(readable_certificates(files), "file_id", "owner", "gates[0].status") == [(0, "last", "FAIL")]
+    verdicts = [verdict for _, verdict in rows_of(verify_checksums(files), "file_id", "verdict")]
+    assert verdicts == ["valid"] + ["unreadable"] * len(broken)
+
+
 def test_unreadable_certificates_are_quarantined_whole(spark, tmp_path):
     whole = certificate_text({"metric": "dau", "gates": []})
     files = [(1, 1, "t", "metric_certificate_a.json", whole), (2, 1, "t", "metric_certificate_b.json", whole[:-1])]
