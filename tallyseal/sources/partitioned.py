@@ -1,7 +1,9 @@
 """A Parquet table that is kept current one partition at a time."""
 
+import json
 from collections.abc import Collection
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,14 @@ from tallyseal.sources.tables import append_parquet, empty_table
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class Rewrite(NamedTuple):
+    """The record of a table's last change: the caller's ``label``, its ``partitions`` and whether they are in place."""
+
+    label: int | None
+    partitions: list[str]
+    copied: bool = False
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A table with one folder per value of a date column, and files sorted by ``sort_by``.
@@ -56,10 +66,28 @@ class PartitionedTable:
             append_parquet(self._writer(missing), self.path)
         return partitions
 
+    def rewrite(self, rows: DataFrame, partitions: Collection[str], label: int | None = None) -> None:
+        """Replace partitions with rows that were computed from them, so that a stop at any point loses nothing.
+
+        The rows are first put aside, and only then copied in. Call :meth:`recover` before reading for the next change.
+        """
+        rows.write.mode("overwrite").parquet(self._pending)
+        self._record(Rewrite(label, sorted(partitions)))
+        self.recover()
+
+    def recover(self) -> Rewrite | None:
+        """Finish the last :meth:`rewrite` if it was cut off, and return its record; None if there never was one."""
+        note = Storage(self.spark).read_note(f"{self._pending}.json")
+        last = Rewrite(**json.loads(note)) if note else None
+        if last and not last.copied:
+            self.replace(self.spark.read.schema(self.schema).parquet(self._pending), last.partitions)
+            self._record(last := last._replace(copied=True))
+        return last
+
     def replace(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
         """Make ``rows`` the whole content of their own and the given partitions.
 
-        The rows may be computed from those partitions: Spark swaps the folders only once every task has succeeded.
+        A stop while Spark swaps the folders leaves some incomplete, so the rows must be at hand for another attempt.
         """
         storage = Storage(self.spark)
         old_files = {name: next(storage.children(self._folder(name)), None) for name in partitions}
@@ -70,6 +98,13 @@ class PartitionedTable:
                 no_rows = empty_table(self.spark, self.schema).drop(self.partition_by)
                 no_rows.write.mode("overwrite").parquet(self._folder(name))
 
+    @property
+    def _pending(self) -> str:
+        return f"{self.path}.pending"
+
+    def _record(self, rewrite: Rewrite) -> None:
+        Storage(self.spark).write_note(f"{self._pending}.json", json.dumps(rewrite._asdict()))
+
     def _folder(self, partition: str) -> str:
         return f"{self.path}/{self.partition_by}={partition}"
 

@@ -1,6 +1,5 @@
 """What all streaming jobs share: a file source, saved progress, and batches that count exactly once."""
 
-import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
@@ -11,7 +10,6 @@ from tallyseal.operators.combine import stack
 from tallyseal.sources.partitioned import PartitionedTable
 from tallyseal.sources.schemas import SCHEMAS
 from tallyseal.sources.scratch import cached
-from tallyseal.sources.storage import Storage
 
 
 class StreamJob(ABC):
@@ -66,13 +64,9 @@ def merge_once(
     Adding a batch twice would double its counts. The new rows are therefore first put aside under the batch's id
     and only then copied into the table. If the batch comes again, after a stop at any point, only the copy is redone.
     """
-    storage, pending = Storage(table.spark), f"{table.path}.pending"
-    note = json.loads(storage.read_note(f"{pending}/_batch") or "{}")
-    if note.get("batch_id") != batch_id:
-        with cached(changes):
-            partitions = sorted((reach or table.partitions_of)(changes))
-            combine(table.read(partitions).unionByName(changes)).write.mode("overwrite").parquet(pending)
-        note = {"batch_id": batch_id, "partitions": partitions}
-        storage.write_note(f"{pending}/_batch", json.dumps(note))
-    table.replace(table.spark.read.schema(table.schema).parquet(pending), note["partitions"])
-    return note["partitions"]
+    if (last := table.recover()) and last.label == batch_id:
+        return last.partitions
+    with cached(changes):
+        partitions = sorted((reach or table.partitions_of)(changes))
+        table.rewrite(combine(table.read(partitions).unionByName(changes)), partitions, batch_id)
+    return partitions

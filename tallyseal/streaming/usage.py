@@ -1,11 +1,13 @@
 """Streaming jobs over usage events."""
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyseal.functions.periods import GRAINS, each_period, period_start
+from tallyseal.operators.combine import lookup
 from tallyseal.operators.sessions import SESSION_GAP_SECONDS, event_spans, merge_spans
 from tallyseal.sources.schemas import SCHEMAS, USAGE_FACT
 from tallyseal.streaming.job import StreamJob, merge_once
@@ -58,7 +60,7 @@ class DistinctEventsStream(StreamJob):
 class ActiveUsersStream(StreamJob):
     """Exact daily, weekly and monthly active users.
 
-    Each period keeps the set of its users, and the months that a batch touches are recounted from those sets.
+    Each period keeps the set of its users, and only the periods that a batch touches are recounted from those sets.
     """
 
     _METRICS = {"day": "dau", "week": "wau", "month": "mau"}
@@ -72,19 +74,23 @@ class ActiveUsersStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         seen = batch.dropna(subset=["user_id", "event_ts"]).select(each_period("event_ts", GRAINS), "user_id")
-        months = {f"{period[:-2]}01" for period in self._members.add_missing(seen)}
-        self._counts.replace(
-            self._members.read()
-            .withColumn("month_start", period_start("metric_time", "month"))
-            .where(F.col("month_start").cast("string").isin(months))
-            .groupBy(F.col("grain").alias("metric"), "metric_time", "month_start")
+        recounted = (
+            self._members.read(self._members.add_missing(seen))
+            .groupBy(F.col("grain").alias("metric"), "metric_time")
             .agg(F.count("*").alias("active_users"))
+            .withColumn("month_start", period_start("metric_time", "month"))
             .replace(self._METRICS, subset=["metric"])
         )
+        merge_once(self._counts, batch_id, recounted, self._latest)
 
     def read(self) -> DataFrame:
         return self._counts.read().drop("month_start")
 
+    @staticmethod
+    def _latest(counts: DataFrame) -> DataFrame:
+        """A set only grows, so its latest count is its greatest."""
+        return counts.groupBy("metric", "metric_time", "month_start").agg(F.max("active_users").alias("active_users"))
+
 
 class SessionsStream(StreamJob):
     """Usage sessions, filed by the day on which they end. A late event may extend a session or join two."""
@@ -98,13 +104,16 @@ class SessionsStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spans = self._filed(event_spans(batch, self._gap_seconds))
-        merge_once(self._sessions, batch_id, spans, self._merge, self._reach)
+        merge_once(self._sessions, batch_id, spans, partial(self._merge, spans), self._reach)
 
     def read(self) -> DataFrame:
         return self._sessions.read().drop("end_date")
 
-    def _merge(self, spans: DataFrame) -> DataFrame:
-        return self._filed(merge_spans(spans, self._gap_seconds).drop("session_no"))
+    def _merge(self, new_spans: DataFrame, spans: DataFrame) -> DataFrame:
+        """Only the users of the batch are sorted and merged. The others' sessions pass through as they are."""
+        marked = lookup(spans, new_spans.selectExpr("user_id", "true AS in_batch").distinct(), ["user_id"])
+        merged = self._filed(merge_spans(marked.where("in_batch"), self._gap_seconds).drop("session_no"))
+        return merged.unionByName(marked.where("in_batch IS NULL").drop("in_batch"))
 
     def _reach(self, spans: DataFrame) -> set[str]:
         """The days of the new spans, and of the stored sessions that lie close enough to join them."""
@@ -112,13 +121,18 @@ class SessionsStream(StreamJob):
         if not days:
             return days
         gap = f"INTERVAL {self._gap_seconds} SECONDS"
-        extents = spans.groupBy("user_id").agg(
+        extents = spans.groupBy("user_id", F.col("end_date").alias("day")).agg(
             F.expr(f"min(session_start) - {gap} AS earliest"), F.expr(f"max(session_end) + {gap} AS latest")
         )
-        # A new span is at most one gap long, so a session that it joins ends at most two gaps before it does.
-        look_back = math.ceil(2 * self._gap_seconds / _SECONDS_PER_DAY)
-        recent = self._sessions.read().where(f"end_date >= date_sub(DATE '{min(days)}', {look_back})")
-        nearby = recent.join(extents, "user_id").where("session_end >= earliest AND session_start <= latest")
+        # A new span is at most one gap long, so a session that it joins comes within two gaps of its day. The scan
+        # skips earlier days by their folder, and later ones by the least start that their files record.
+        margin = math.ceil(2 * self._gap_seconds / _SECONDS_PER_DAY)
+        around_days = " OR ".join(
+            f"end_date >= DATE '{day}' - {margin} AND session_start < to_timestamp_ntz(DATE '{day}' + {margin + 1})"
+            for day in sorted(days)
+        )
+        around = self._sessions.read().where(around_days)
+        nearby = around.join(extents, "user_id").where("session_end >= earliest AND session_start <= latest")
         return days | self._sessions.partitions_of(nearby)
 
     @staticmethod

@@ -1,10 +1,7 @@
 """Stored tables that take one load at a time instead of being rebuilt.
 
 Each merge keeps a maximum or a newest row, so loads may come in any order and any number of times, and a merge
-that failed is repaired by running it again. Only the days or months that a load touches are rewritten.
-
-The exception is the application dying at the moment when Spark swaps a partition's folder. That period is then
-incomplete, and is restored by merging its earlier loads again.
+that was cut off at any point is repaired by running it again. Only the periods that a load touches are rewritten.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,9 +48,11 @@ class StoredUsageFact:
             "storage_bytes AS storage_bytes_day",
             "loaded_at AS updated_at",
         )
+        self._table.recover()
         days = self._table.partitions_of(load)
         greatest = [F.max(name).alias(name) for name in ("is_active", "storage_bytes_day", "updated_at")]
-        self._table.replace(self._table.read(days).unionByName(load).groupBy("user_id", "date_day").agg(*greatest))
+        merged = self._table.read(days).unionByName(load).groupBy("user_id", "date_day").agg(*greatest)
+        self._table.rewrite(merged, days)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -70,8 +69,9 @@ class StoredUserDimension:
     def merge(self, users: DataFrame) -> None:
         """Take in a load of users. The whole newest row wins, and rows without an id are ignored."""
         load = _deliveries(users, "users", "signup_date", "signup_month")
+        self._table.recover()
         months = self._table.partitions_of(_affected(self._table, load, "user_id"))
-        self._table.replace(newest_per_key(self._table.read(months).unionByName(load), "user_id"), months)
+        self._table.rewrite(newest_per_key(self._table.read(months).unionByName(load), "user_id"), months)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("signup_month")
@@ -95,6 +95,8 @@ class StoredRevenueFact:
         """Take in a load of charges and refunds, and restate every month that it bears on, however old."""
         new_charges = _deliveries(subscriptions, "subscriptions", "period_month", "billing_month")
         new_refunds = _deliveries(refunds, "refunds", "period_month", "billing_month")
+        self._fact.recover()
+        self._refunds.recover()
         by_charges = _affected(self._fact, new_charges, "subscription_id")
         months = self._fact.partitions_of(by_charges.union(_affected(self._refunds, new_refunds, "refund_id")))
 
@@ -104,8 +106,8 @@ class StoredRevenueFact:
 
         # The fact goes first: until the refunds are replaced, a retry still finds the months that they left.
         restated = net_of_refunds(charges, current_refunds).withColumnRenamed("period_month", "month_start")
-        self._fact.replace(restated, months)
-        self._refunds.replace(current_refunds, months)
+        self._fact.rewrite(restated, months)
+        self._refunds.rewrite(current_refunds, months)
 
     def read(self) -> DataFrame:
         return self._fact.read().drop("loaded_at", "billing_month")
