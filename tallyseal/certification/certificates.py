@@ -18,8 +18,8 @@ IS_CERTIFIED = "forall(gates, gate -> gate.status <=> 'PASS')"
 FAILED_GATES = "array_join(filter(gates, gate -> NOT gate.status <=> 'PASS').name, ',')"
 
 
-def issue(judged: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Turn registry rows that carry their totals and three gates into certificates, led by any ``keys``."""
+def issue(judged: DataFrame, keys: Sequence[str] = (), extras: Sequence[str] = ()) -> DataFrame:
+    """Turn registry rows that carry their totals and three gates into certificates, with ``keys`` and ``extras``."""
     return with_checksum(
         judged.selectExpr(
             *keys,
@@ -31,6 +31,7 @@ def issue(judged: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
             "reference_value",
             "variance_pct",
             "CAST(as_of AS STRING) AS as_of",
+            *extras,
         )
     )
 
@@ -51,15 +52,22 @@ def certify_registry(
     limits: GateLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """One certificate per registered metric. A metric without a definition or golden total is skipped, not lost."""
-    definitions = literal_table(registry.sparkSession, [[name] for name in defined], "metric string")
-    governed = gates.name_differences(registry, definitions).select(gates.governed_gate(name_all=True)).scalar()
-    sources = freshness.selectExpr("source_name", "struct(max_event_date) AS source")
-    # The broadcast sides have one row per defined metric or per fact.
+    # The broadcast sides have one row per defined metric.
     metrics = (
-        gates.with_source(registry)
+        with_governed_and_fresh(registry, defined, freshness, as_of, limits)
         .join(F.broadcast(governed_totals.select("metric", "semantic_value")), "metric", "left")
         .join(F.broadcast(golden_totals.select("metric", "reference_value")), "metric", "left")
-        .join(F.broadcast(sources), "source_name", "left")
-        .withColumns({"as_of": F.lit(as_of), "governed": governed})
     )
-    return issue(gates.with_reconciled_gate(gates.with_fresh_gate(metrics, limits), limits))
+    return issue(gates.with_reconciled_gate(metrics, limits))
+
+
+def with_governed_and_fresh(
+    registry: DataFrame, defined: Iterable[str], freshness: DataFrame, as_of: date, limits: GateLimits
+) -> DataFrame:
+    """The registry with the two gates that need no metric to be evaluated. ``freshness`` has one row per fact."""
+    definitions = literal_table(registry.sparkSession, [[name] for name in defined], "metric string")
+    differences = gates.name_differences(gates.stray_names(registry, definitions))
+    governed = differences.select(gates.governed_gate(name_all=True)).scalar()
+    sources = F.broadcast(freshness.selectExpr("source_name", "struct(max_event_date) AS source"))
+    metrics = gates.with_source(registry).join(sources, "source_name", "left")
+    return gates.with_fresh_gate(metrics.withColumns({"as_of": F.lit(as_of), "governed": governed}), limits)

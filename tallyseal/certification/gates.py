@@ -13,14 +13,9 @@ from tallyseal.settings import GateLimits
 from tallyseal.sources.schemas import REVENUE_FACT, USAGE_FACT
 
 
-def name_differences(registered: DataFrame, defined: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Compare the ``metric`` names of a registry and a set of definitions, as a whole or per ``by`` key.
-
-    Both the ``undefined`` and the ``unregistered`` names come as ``<side>_count``, as the smallest one in
-    ``<side>_first``, and as a sorted, comma-separated list in ``<side>_metrics``. Keys whose names all match give no
-    row. Matching names are never gathered, and the others only if a list is selected.
-    """
-    strays = (
+def stray_names(registered: DataFrame, defined: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each ``metric`` name that is ``undefined`` or ``unregistered``, as a whole or per ``by`` key."""
+    return (
         registered.selectExpr(*by, "metric", "true AS in_registry")
         .union(defined.selectExpr(*by, "metric", "false"))
         .where("metric IS NOT NULL")
@@ -28,12 +23,21 @@ def name_differences(registered: DataFrame, defined: DataFrame, by: Sequence[str
         .agg(F.expr("bool_and(in_registry) AS undefined"), F.expr("NOT bool_or(in_registry) AS unregistered"))
         .where("undefined OR unregistered")
     )
+
+
+def name_differences(strays: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The :func:`stray_names` of each key that has any, summed up for both sides.
+
+    ``<side>_count`` is their number, ``<side>_first`` the smallest, ``<side>_digest`` a digest of the whole set, and
+    ``<side>_metrics`` a sorted, comma-separated list. Names are gathered only if a list is selected.
+    """
     summaries = [
         F.expr(summary)
         for side in ("undefined", "unregistered")
         for summary in (
             f"count_if({side}) AS {side}_count",
             f"min(if({side}, metric, NULL)) AS {side}_first",
+            f"hex(bit_xor(if({side}, xxhash64(metric), NULL))) AS {side}_digest",
             f"array_join(sort_array(collect_list(if({side}, metric, NULL))), ',') AS {side}_metrics",
         )
     ]
@@ -43,11 +47,13 @@ def name_differences(registered: DataFrame, defined: DataFrame, by: Sequence[str
 def governed_gate(name_all: bool) -> Column:
     """The gate over the columns of :func:`name_differences`: one stray name fails every metric.
 
-    The detail is copied into each certificate, so where a run may be of any size it gives only the first name.
+    The detail is copied into each certificate. So where a run may be of any size, it has the digest of the names
+    in place of their list, and the names are stored once beside the certificates.
     """
 
     def complaint(side: str, wording: str) -> str:
-        names = f"{side}_metrics" if name_all else f"concat({side}_first, if({side}_count > 1, ' and others', ''))"
+        others = f"if({side}_count > 1, concat(' and others (set ', {side}_digest, ')'), '')"
+        names = f"{side}_metrics" if name_all else f"concat({side}_first, {others})"
         return f"if({side}_count > 0, concat({side}_count, ' {wording}: ', {names}), NULL)"
 
     complaints = f"{complaint('undefined', 'not defined')}, {complaint('unregistered', 'not registered')}"
@@ -95,5 +101,18 @@ def with_reconciled_gate(metrics: DataFrame, limits: GateLimits) -> DataFrame:
     return compared.withColumn("reconciled", _gate("reconciled", status, detail))
 
 
+def with_period_gate(metrics: DataFrame) -> DataFrame:
+    """Add the gate ``reconciled`` from ``periods_passed``, ``periods_failed`` and ``periods_skipped``.
+
+    It passes only if there are periods and every one of them does.
+    """
+    status = """
+        CASE WHEN periods_failed > 0 THEN 'FAIL' WHEN periods_skipped > 0 OR periods_passed = 0 THEN 'SKIP'
+        ELSE 'PASS' END"""
+    counts = ("periods_passed", "periods_failed", "periods_skipped")
+    detail = F.format_string("%d periods agree, %d differ and %d have only one value", *counts)
+    return metrics.withColumn("reconciled", _gate("reconciled", F.expr(status), detail))
+
+
 def _gate(name: str, status: Column, detail: Column) -> Column:
     return F.struct(F.lit(name).alias("name"), status.alias("status"), detail.alias("detail"))

@@ -29,14 +29,19 @@ _IN_USAGE_VIEW = {
 
 def period_parity(tables: Tables, catalog: Catalog, limits: GateLimits = DEFAULT_LIMITS) -> DataFrame:
     """Governed against golden values for each period that either side has, so that errors cannot cancel out."""
+    status = _agreement("semantic_value", "reference_value", catalog, limits)
+    return period_pairs(tables, catalog).withColumn("status", status)
+
+
+def period_pairs(tables: Tables, catalog: Catalog) -> DataFrame:
+    """Both values of each ``metric`` and ``period_start``. The two sides' null periods pair with each other."""
     requests = [(metric.name, _GOLDEN_GRAINS.get(metric.name, metric.grain)) for metric in catalog.metrics]
     governed = query_metrics(tables, catalog, requests)
     sides = [
         governed.selectExpr("metric", "metric_time AS period_start", "metric_value AS semantic_value"),
         tables["ref_metric_values"].withColumnRenamed("grain_date", "period_start"),
     ]
-    status = _agreement("semantic_value", "reference_value", catalog, limits)
-    return align(sides, ["metric", "period_start"]).withColumn("status", status)
+    return align(sides, ["metric", "period_start"])
 
 
 def three_way_parity(tables: Tables, catalog: Catalog, limits: GateLimits = DEFAULT_LIMITS) -> DataFrame:

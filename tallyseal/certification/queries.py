@@ -16,7 +16,8 @@ from tallyseal.warehouse.models import models_over
 
 def gate_governed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: whether its registered and defined names are the same set, and both differences."""
-    judged = team_runs.judge_governance(*_handed_in(spark, data_dir))
+    runs, readings, definitions = _handed_in(spark, data_dir)
+    judged = team_runs.judge_governance(runs, team_runs.stray_names_by_run(readings, definitions))
     return judged.select("run_id", "governed.status", "undefined_metrics", "unregistered_metrics")
 
 
@@ -36,8 +37,7 @@ def gate_reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
 def issue_certificates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Certify every team's runs, store the certificates as JSON, and return their verdicts as read back."""
     store = team_runs.CertificateStore(spark, scratch_folder(spark, "team-certificates"))
-    runs, readings, definitions = _handed_in(spark, data_dir)
-    store.write(team_runs.certify_runs(runs, readings, definitions), expected_count=readings.count())
+    store.issue(*_handed_in(spark, data_dir))
     identity = ["reading_id", "run_id", "metric", "owner", "definition_source", "as_of"]
     return with_verdicts(store.read()).select(*identity, "governed", "fresh", "reconciled", "certified", "checksum")
 

@@ -1,6 +1,7 @@
 """Certification as a service: other teams hand in runs, with the definitions and totals of their own metrics."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,17 +10,24 @@ from tallyseal.certification import gates
 from tallyseal.certification.certificates import issue
 from tallyseal.functions.canonical_json import KEEP_NULLS
 from tallyseal.operators.combine import lookup
+from tallyseal.session import run_together
 from tallyseal.settings import DEFAULT_LIMITS, GateLimits
 from tallyseal.sources.schemas import CERTIFICATE_SCHEMA, USAGE_FACT
 from tallyseal.sources.storage import Storage
+from tallyseal.sources.tables import TableFolder
 
 _MIN_BUCKETS = 8
-_CERTIFICATES_PER_BUCKET = 2_000_000
+_CERTIFICATES_PER_BUCKET = 100_000
 
 
-def judge_governance(runs: DataFrame, readings: DataFrame, definitions: DataFrame) -> DataFrame:
+def stray_names_by_run(readings: DataFrame, definitions: DataFrame) -> DataFrame:
+    """Each name that a run registers without defining it, or defines without registering it."""
+    return gates.stray_names(readings, definitions, by=["run_id"])
+
+
+def judge_governance(runs: DataFrame, strays: DataFrame) -> DataFrame:
     """Every run with the gate ``governed`` and both lists of stray names."""
-    compared = runs.join(gates.name_differences(readings, definitions, by=["run_id"]), "run_id", "left")
+    compared = runs.join(gates.name_differences(strays, by=["run_id"]), "run_id", "left")
     listed = compared.fillna("", ["undefined_metrics", "unregistered_metrics"])
     return listed.withColumn("governed", gates.governed_gate(name_all=False))
 
@@ -32,10 +40,10 @@ def judge_freshness(readings: DataFrame, runs: DataFrame, limits: GateLimits = D
 
 
 def certify_runs(
-    runs: DataFrame, readings: DataFrame, definitions: DataFrame, limits: GateLimits = DEFAULT_LIMITS
+    runs: DataFrame, readings: DataFrame, strays: DataFrame, limits: GateLimits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """One certificate for each reading of a known run."""
-    judged = judge_freshness(readings, judge_governance(runs, readings, definitions), limits).where("as_of IS NOT NULL")
+    """One certificate for each reading of a known run, given the runs' stray names."""
+    judged = judge_freshness(readings, judge_governance(runs, strays), limits).where("as_of IS NOT NULL")
     return issue(gates.with_reconciled_gate(judged, limits), keys=["reading_id", "run_id"])
 
 
@@ -44,17 +52,23 @@ class CertificateStore:
     """The certificates of many runs as JSON lines, addressable by run and metric.
 
     A folder per run would mean millions of tiny files. Runs are hashed into buckets instead, whose number grows with
-    the store, and a lookup reads one bucket.
+    the store, and a lookup reads one bucket. Every stray name behind a failed gate is kept beside them.
     """
 
     spark: SparkSession
     folder: str
 
-    def write(self, certificates: DataFrame, expected_count: int) -> None:
-        """Store the certificates in place of those that were there. The count only sizes the buckets."""
-        buckets = max(_MIN_BUCKETS, expected_count // _CERTIFICATES_PER_BUCKET)
+    def issue(
+        self, runs: DataFrame, readings: DataFrame, definitions: DataFrame, limits: GateLimits = DEFAULT_LIMITS
+    ) -> None:
+        """Certify the runs, and store their certificates and stray names in place of those that were there."""
+        beside = TableFolder(self.spark, self.folder)
+        store_strays = partial(beside.write, "stray_names", stray_names_by_run(readings, definitions))
+        count, _ = run_together(self.spark, [readings.count, store_strays])
+        buckets = max(_MIN_BUCKETS, count // _CERTIFICATES_PER_BUCKET)
         (
-            certificates.withColumn("run_bucket", F.expr(f"pmod(xxhash64(run_id), {buckets})"))
+            certify_runs(runs, readings, beside["stray_names"], limits)
+            .withColumn("run_bucket", F.expr(f"pmod(xxhash64(run_id), {buckets})"))
             .hint("rebalance", "run_bucket")
             .write.mode("overwrite")
             .options(partitionOverwriteMode="static", **KEEP_NULLS)
@@ -74,6 +88,10 @@ class CertificateStore:
             found = found.where(F.col("metric") == metric)
         return found.drop("run_bucket")
 
+    def stray_names(self, run_id: int) -> DataFrame:
+        """All names for which a run failed the gate ``governed``."""
+        return TableFolder(self.spark, self.folder)["stray_names"].where(F.col("run_id") == run_id)
+
     @property
     def _path(self) -> str:
         return f"{self.folder}/certificates.json"

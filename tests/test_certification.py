@@ -7,8 +7,8 @@ import pytest
 from tallyseal.certification.certificates import certify_registry, with_verdicts
 from tallyseal.certification.diagnosis import diagnose
 from tallyseal.certification.gates import with_reconciled_gate
-from tallyseal.certification.team_runs import CertificateStore, certify_runs
-from tallyseal.functions.canonical_json import canonical_text, with_checksum
+from tallyseal.certification.team_runs import CertificateStore, certify_runs, stray_names_by_run
+from tallyseal.functions.canonical_json import canonical_text, parse_verbatim, with_checksum
 from tallyseal.settings import DEFAULT_LIMITS
 from tallyseal.sources.schemas import REVENUE_FACT, USAGE_FACT
 from tallyseal.sources.tables import TableFolder
@@ -104,13 +104,27 @@ def test_gaps_are_classified_by_their_signature_and_explained_in_figures(spark):
 def test_team_certificates_round_trip_verify_and_can_be_looked_up(spark, odd_dir, tmp_path):
     inputs, store = TableFolder(spark, odd_dir), CertificateStore(spark, str(tmp_path))
     runs, readings, definitions = inputs["cert_runs"], inputs["metric_readings"], inputs["metric_definitions"]
-    store.write(certify_runs(runs, readings, definitions), readings.count())
+    store.issue(runs, readings, definitions)
 
-    reshuffled = certify_runs(runs, readings.repartition(5), definitions.repartition(3))
+    reshuffled = certify_runs(runs, readings.repartition(5), stray_names_by_run(readings, definitions.repartition(3)))
     assert sorted(map(repr, store.read().collect())) == sorted(map(repr, reshuffled.collect()))
     assert rows_of(store.read(run_id=8, metric="m3"), "run_id", "metric") == [(8, "m3")]
 
     lines = [line for path in tmp_path.rglob("part-*.json") for line in path.read_text("utf-8").splitlines()]
     assert len(lines) == reshuffled.count()
     for line in lines:
-        assert hashlib.sha256(canonical_text(line).encode()).hexdigest() == json.loads(line)["checksum"]
+        assert hashlib.sha256(canonical_text(parse_verbatim(line)).encode()).hexdigest() == json.loads(line)["checksum"]
+
+
+def test_every_stray_name_is_stored_and_bears_on_the_checksum(spark, tmp_path):
+    names = {1: ("m", "a", "y"), 2: ("m", "a", "z"), 3: ("y", "a", "m")}
+    store = CertificateStore(spark, str(tmp_path))
+    store.issue(
+        table(spark, "cert_runs", *((run, "team", "2026-03-31") for run in names)),
+        table(spark, "metric_readings", *((run, run, "m") for run in names)),
+        table(spark, "metric_definitions", *((run, name) for run, defined in names.items() for name in defined)),
+    )
+    checksums = dict(rows_of(store.read(), "run_id", "checksum"))
+    details = dict(rows_of(store.read(), "run_id", "gates[0].detail"))
+    assert details[1] == details[3] != details[2] and checksums[1] != checksums[2]
+    assert rows_of(store.stray_names(2)) == [(2, "a", False, True), (2, "z", False, True)]
