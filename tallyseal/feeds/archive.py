@@ -16,15 +16,15 @@ def archived_rows(feed_lines: DataFrame, feed: str) -> DataFrame:
 def restore_files(feed_lines: DataFrame, csv_dir: str, lines_per_part: int = 1_000_000) -> None:
     """Write the archived lines back out as CSV files, into a new folder that the loader can read.
 
-    A long file comes back in parts, each under its feed's header, so that no task writes all of it.
+    A long file comes back in parts, each under the file's own header, so that no task writes all of it.
     """
     part_key = ["feed", "file_name", "part"]
     lines = feed_lines.selectExpr("feed", "file_name", f"line_no DIV {lines_per_part} AS part", "line_no", "line_text")
-    field_names = " ".join(f"WHEN '{feed}' THEN '{','.join(fields)}'" for feed, fields in FEED_FIELDS.items())
-    headers = lines.select(*part_key).distinct().selectExpr("*", "NULL", f"CASE feed {field_names} ELSE '' END")
+    first_lines = lines.where("line_no = 1").groupBy("feed", "file_name").agg(F.min("line_text").alias("header"))
+    parts = lines.select(*part_key).distinct().join(first_lines, ["feed", "file_name"], "left")
     (
         lines.where("line_no != 1")
-        .union(headers)
+        .union(parts.selectExpr(*part_key, "NULL", "coalesce(header, '')"))
         .repartition(*part_key)
         .sortWithinPartitions(*part_key, F.asc_nulls_first("line_no"))
         .drop("line_no")

@@ -11,63 +11,92 @@ In the last form, which is how Spark names partitions, all files below ``file_na
 
 from collections import defaultdict
 from collections.abc import Sequence
-from contextlib import ExitStack
 from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyseal.feeds.parsing import parse_lines
+from tallyseal.feeds.columns import check_columns
+from tallyseal.feeds.parsing import parse_lines, split_fields
 from tallyseal.operators.combine import lookup, stack
 from tallyseal.session import run_together
 from tallyseal.sources.files import percent_decoded
+from tallyseal.sources.listing import list_files
 from tallyseal.sources.partitioned import NULL_PARTITION
 from tallyseal.sources.schemas import FEED_FIELDS, SCHEMAS
-from tallyseal.sources.scratch import cached, stored
+from tallyseal.sources.scratch import stored
 from tallyseal.sources.storage import Storage
 from tallyseal.sources.tables import TableFolder, empty_table
 
+# The paths that Spark's readers pass over, and those among them that are known to hold no data.
+_HIDDEN = r"(^|/)(\.|_[^/=]*(/|$))|\._COPYING_$"
+_MARKER = r"(^|/)(_SUCCESS|\.[^/]*\.crc)$"
+
 
 def load_feeds(spark: SparkSession, csv_dir: str, output_dir: str) -> TableFolder:
     """Load every file, replacing the tables of the last load, and return where they are.
 
     Besides one table per feed, the load leaves ``rejected_lines`` and a ``load_report`` with one row per file.
+    Fields are taken by position, so ``header_mismatches`` lists the files whose header says otherwise, and
+    ``skipped_files`` those that were not read because a name in their path starts with ``_`` or a dot.
     The files are read and parsed once, and a large file is split among tasks.
     """
     output = TableFolder(spark, output_dir)
     paths = _paths_by_feed(spark, csv_dir)
 
-    with ExitStack() as caches:
-
-        def load(feed: str) -> DataFrame:
-            lines = caches.enter_context(cached(_parsed(_read_lines(spark, paths[feed]), feed)))
-            labelled = _with_file_and_header(lines, paths[feed]).withColumn("feed", F.lit(feed))
-            if feed in FEED_FIELDS:
-                output.write(feed, labelled.where("problem IS NULL").select(*FEED_FIELDS[feed]))
-            return labelled.select("feed", "file_name", "line_text", "problem", "null_fields")
-
-        outcomes = stack(run_together(spark, [partial(load, feed) for feed in paths]))
-        is_rejected = "problem NOT IN ('header', 'empty_line')"
-        reports = {
-            "rejected_lines": outcomes.where(is_rejected).drop("null_fields").withColumnRenamed("problem", "reason"),
-            "load_report": outcomes.groupBy("feed", "file_name").agg(
-                F.expr("count_if(problem IS NULL) AS loaded_rows"),
-                F.expr(f"count_if({is_rejected}) AS rejected_rows"),
-                F.expr("count_if(problem = 'empty_line') AS empty_lines"),
-                F.expr("sum(if(problem IS NULL, null_fields, 0)) AS null_fields"),
-            ),
-        }
-        run_together(spark, [partial(output.write, name, rows) for name, rows in reports.items()])
+    def load(feed: str) -> DataFrame:
+        lines = stored(_parsed(_read_lines(spark, paths[feed]), feed))
+        labelled = _with_file_and_header(lines, paths[feed]).withColumn("feed", F.lit(feed))
+        if feed in FEED_FIELDS:
+            output.write(feed, labelled.where("problem IS NULL AND NOT is_header").select(*FEED_FIELDS[feed]))
+        problem = "if(is_header, 'header', problem) AS problem"
+        return labelled.selectExpr("feed", "file_name", "line_text", problem, "null_fields")
+
+    def note_skipped() -> None:
+        hidden = list_files(spark, csv_dir).where(F.col("file_name").rlike(_HIDDEN))
+        output.write("skipped_files", hidden.where(~F.col("file_name").rlike(_MARKER)))
+
+    _, *loaded = run_together(spark, [note_skipped, *(partial(load, feed) for feed in paths)])
+    outcomes, is_rejected = stack(loaded), "problem NOT IN ('header', 'empty_line')"
+    reports = {
+        "rejected_lines": outcomes.where(is_rejected).drop("null_fields").withColumnRenamed("problem", "reason"),
+        "header_mismatches": _mismatches(outcomes.where("problem = 'header'")),
+        "load_report": outcomes.groupBy("feed", "file_name").agg(
+            F.expr("count_if(problem IS NULL) AS loaded_rows"),
+            F.expr(f"count_if({is_rejected}) AS rejected_rows"),
+            F.expr("count_if(problem = 'empty_line') AS empty_lines"),
+            F.expr("sum(if(problem IS NULL, null_fields, 0)) AS null_fields"),
+        ),
+    }
+    run_together(spark, [partial(output.write, name, rows) for name, rows in reports.items()])
     return output
 
 
+def check_csv_folder(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """:func:`check_columns` for each ``path`` of the four feeds in a folder, by its own header line."""
+    paths = _paths_by_feed(spark, csv_dir)
+    lines = stack(_read_lines(spark, paths[feed]).withColumn("feed", F.lit(feed)) for feed in FEED_FIELDS)
+    return check_columns(_with_file_and_header(stored(lines), []), ["feed", "path"])
+
+
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
-    """The hand-kept metric registry, from Parquet or a headed CSV file. A wrong header or line is an error."""
-    reader = spark.read.schema(SCHEMAS["metric_registry"])
-    if path.endswith(".csv"):
-        return reader.csv(path, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
-    return reader.parquet(path)
+    """The hand-kept metric registry, from Parquet or a headed CSV file. A wrong header or line is an error.
+
+    It may have a last column ``source_name``, for the fact on whose freshness a metric depends.
+    """
+    strict_csv = {"format": "csv", "header": True, "enforceSchema": False, "escape": '"', "mode": "FAILFAST"}
+    read = partial(spark.read.load, path, **(strict_csv if path.endswith(".csv") else {"format": "parquet"}))
+    optional = ", source_name string" if "source_name" in read().columns else ""
+    return read(schema=SCHEMAS["metric_registry"] + optional)
+
+
+def _mismatches(headers: DataFrame) -> DataFrame:
+    declared = F.create_map(*(F.lit(each) for feed, fields in FEED_FIELDS.items() for each in (feed, list(fields))))
+    names = F.try_element_at(declared, "feed")
+    differing = headers.where(names.isNotNull() & ~split_fields(F.col("line_text")).eqNullSafe(names))
+    both = F.col("line_text").alias("header"), F.array_join(names, ",").alias("declared_header")
+    return differing.select("feed", "file_name", *both).distinct()
 
 
 def _paths_by_feed(spark: SparkSession, csv_dir: str) -> dict[str, list[str]]:
@@ -95,17 +124,15 @@ def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def _parsed(lines: DataFrame, feed: str) -> DataFrame:
-    """Typed lines. Only those with a problem keep their text."""
+    """Typed lines, each with its ``problem`` and its number of ``null_fields``."""
     if feed not in FEED_FIELDS:
         return lines.selectExpr("*", "if(line_text = '', 'empty_line', 'unknown_feed') AS problem", "0 AS null_fields")
     nulls = " + ".join(f"int({name} IS NULL)" for name in FEED_FIELDS[feed])
-    return parse_lines(lines, FEED_FIELDS[feed]).withColumns(
-        {"line_text": F.expr("nvl2(problem, line_text, NULL)"), "null_fields": F.expr(nulls)}
-    )
+    return parse_lines(lines, FEED_FIELDS[feed]).withColumn("null_fields", F.expr(nulls))
 
 
 def _with_file_and_header(lines: DataFrame, paths: Sequence[str]) -> DataFrame:
-    """Name each line's file, and give line 1 the problem ``header``, whatever it says."""
+    """Name each line's file, and mark line 1 with ``is_header``, whatever it says."""
     depth = max((len([step for step in path.split("/") if step]) for path in paths), default=1)
     files = (
         lines.groupBy("path")
@@ -117,4 +144,4 @@ def _with_file_and_header(lines: DataFrame, paths: Sequence[str]) -> DataFrame:
     name = F.expr(f"if(startswith(step, 'file_name='), {partition_value}, step)")
     # Once the list of files is stored, Spark knows its size and need not shuffle the lines to join it.
     named = lookup(lines, stored(files.select("path", "header_place", name.alias("file_name"))), ["path"], "inner")
-    return named.withColumn("problem", F.expr("if(place = header_place, 'header', problem)"))
+    return named.withColumn("is_header", F.expr("(place = header_place) IS TRUE"))

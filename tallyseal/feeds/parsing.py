@@ -14,6 +14,7 @@ from tallyseal.operators.projection import with_costly_column
 # Any field: in quotes, where a doubled quote stands for one, or bare. The repetitions never give back what they
 # took, which keeps matching linear and the stack flat for fields of any length.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_WELL_QUOTED = f"{_FIELD}(?:,{_FIELD})*+"
 
 # How the values of each type are spelt.
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -46,13 +47,28 @@ def parse_lines(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     problem = (
         F.when(F.expr(" AND ".join(exists)), None)
         .when(line == "", "empty_line")
-        .when(~_is(line, f"{_FIELD}(?:,{_FIELD})*+"), "broken_quoting")
+        .when(~_is(line, _WELL_QUOTED), "broken_quoting")
         .when(~_is(line, ",".join([_FIELD] * len(fields))), "wrong_field_count")
         .otherwise("bad_value")
     )
     return typed.select(*lines.columns, "_row.*", problem.alias("problem"))
 
 
+def split_fields(line: Column) -> Column:
+    """A line's fields without their quotes, an empty one as the empty string; null if its quoting is broken."""
+    tokens = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    unquoted = F.transform(tokens, lambda token: F.regexp_replace(F.regexp_replace(token, r'\A"|"\z', ""), '""', '"'))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(_is(line, _WELL_QUOTED), unquoted)
+
+
+def breaks_format(field: Column, kind: Column) -> Column:
+    """Whether an unquoted field is neither empty nor a value of the type that ``kind`` names."""
+    broken = F.lit(False)
+    for name, spelling in _SPELLINGS.items():
+        broken = F.when(kind == name, ~_is(field, spelling) | field.try_cast(name).isNull()).otherwise(broken)
+    return (field != "") & broken
+
+
 def _is(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
 
