@@ -11,16 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyseal.certification.certificates import GATE_NAMES, with_verdicts
 from tallyseal.evidence.folder import EvidenceFolder
+from tallyseal.evidence.manifests import MANIFEST
 from tallyseal.evidence.reports import alerts
-from tallyseal.feeds.loader import load_feeds, read_registry
+from tallyseal.feeds.loader import check_csv_folder, load_feeds, read_registry
 from tallyseal.functions.periods import GRAINS
+from tallyseal.golden.series import golden_series
 from tallyseal.metrics.definitions import Catalog, DefinitionError
 from tallyseal.metrics.evaluate import metric_series
+from tallyseal.metrics.project import MetricProject
 from tallyseal.metrics.saas import SAAS_CATALOG, forgetting_refunds
 from tallyseal.plans.build import build, check_warehouse
+from tallyseal.plans.by_period import certify_periods
 from tallyseal.plans.certify import certify_csv_folder, certify_warehouse, explain_certificates
 from tallyseal.plans.daily import STAGES, DailyRun, StageNotReady
+from tallyseal.quality.checks import Check
 from tallyseal.quality.screening import ScreenedInputs, screen_inputs
+from tallyseal.quality.suite import WAREHOUSE_CHECKS
 from tallyseal.quality.tieout import tie_out_facts
 from tallyseal.queries import ready_made_queries
 from tallyseal.session import start_session
@@ -32,11 +38,10 @@ from tallyseal.streaming.revenue import NetRevenueStream
 from tallyseal.streaming.usage import ActiveUsersStream, DistinctEventsStream, SessionsStream, UsageFactStream
 from tallyseal.warehouse.clustering import publish_clustered
 from tallyseal.warehouse.incremental import StoredRevenueFact, StoredUsageFact, StoredUserDimension
+from tallyseal.warehouse.models import GoldenValues
 
 PASSED, FAILED, MISUSED = 0, 1, 2
 
-_SHOWN_ROWS = 200
-
 _STREAMS = {
     "usage-fact": UsageFactStream,
     "active-users": ActiveUsersStream,
@@ -54,7 +59,9 @@ _ARGUMENTS = {
     "--inputs": {"required": True, "help": "folder of input tables, each named <table>.parquet"},
     "--screened": {"action": "store_true", "help": "the inputs are the output of 'screen'; use the rows that it kept"},
     "--warehouse": {"required": True, "help": "folder of the warehouse tables"},
-    "--registry": {"required": True, "help": "the metric registry, as a CSV or Parquet file"},
+    "--project": {"help": "folder that declares metrics, golden queries, a registry and checks of your own"},
+    "--registry": {"help": "the metric registry, as a CSV or Parquet file; by default the project's"},
+    "--by-period": {"action": "store_true", "help": "reconcile every period instead of the totals"},
     "--evidence": {"required": True, "help": "folder of the certificates, scorecard and manifest"},
     "--output": {"required": True, "help": "folder to write to"},
     "--save-to": {"help": "folder in which to store the result instead of showing it"},
@@ -71,6 +78,7 @@ _ARGUMENTS = {
     "--stage": {"choices": STAGES, "help": "run only this stage"},
 }
 _PERIOD = ("--first-day", "--last-day", "--as-of")
+_METRICS = ("--project", "--registry")
 _LIMITS = ("--max-lag-days", "--tolerance")
 
 Handler = Callable[[SparkSession, Namespace], int | None]
@@ -106,9 +114,18 @@ def _command(name: str, *arguments: str) -> Callable[[Handler], Handler]:
 
 
 @_command("load", "--csv", "--output")
-def _load(spark: SparkSession, args: Namespace) -> None:
+def _load(spark: SparkSession, args: Namespace) -> int:
     """Load CSV files into input tables, setting malformed lines aside."""
-    _show(load_feeds(spark, args.csv, args.output)["load_report"].orderBy("feed", "file_name"))
+    loaded = load_feeds(spark, args.csv, args.output)
+    _show(loaded["load_report"].orderBy("feed", "file_name"))
+    return _doubts_about_files(loaded)
+
+
+@_command("check-csv", "--csv", "--save-to")
+def _check_csv(spark: SparkSession, args: Namespace) -> int:
+    """List the columns of CSV files that are missing, unexpected, repeated, moved or ill-formed."""
+    faulty = check_csv_folder(spark, args.csv).where("status != 'ok' OR bad_values > 0").orderBy("path", "column_name")
+    return _require_none(faulty, f"{args.csv} does not have the declared columns", _output(args, "csv_columns"))
 
 
 @_command("screen", "--inputs", "--output", *_PERIOD)
@@ -117,43 +134,44 @@ def _screen(spark: SparkSession, args: Namespace) -> None:
     screen_inputs(spark, TableFolder(spark, args.inputs), args.output, _period(args))
 
 
-@_command("build", "--inputs", "--screened", "--warehouse", *_PERIOD, "--max-lag-days")
+@_command("build", "--inputs", "--screened", "--warehouse", "--project", *_PERIOD, "--max-lag-days")
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the star schema, the golden values and the freshness table."""
     limits = GateLimits(daily_lag_days=args.max_lag_days)
-    _show(build(spark, _inputs(spark, args), args.warehouse, _period(args), limits)["cert_freshness"])
+    _show(build(spark, _inputs(spark, args), args.warehouse, _period(args), limits, _golden(args))["cert_freshness"])
 
 
-@_command("test", "--inputs", "--screened", "--warehouse")
+@_command("test", "--inputs", "--screened", "--warehouse", "--project")
 def _test(spark: SparkSession, args: Namespace) -> int:
     """Run the data checks on the inputs and the warehouse."""
-    report = check_warehouse(spark, _inputs(spark, args), args.warehouse)
+    report = check_warehouse(spark, _inputs(spark, args), args.warehouse, _checks(args))
     _show(report)
     failed = report.where("status = 'FAIL'").count()
     return _complain(f"{failed} checks failed") if failed else PASSED
 
 
-@_command("tieout", "--inputs", "--screened", "--warehouse")
+@_command("tieout", "--inputs", "--screened", "--warehouse", "--save-to")
 def _tieout(spark: SparkSession, args: Namespace) -> int:
     """List the periods in which the stored facts do not match the inputs."""
     periods = tie_out_facts(_inputs(spark, args), TableFolder(spark, args.warehouse))
     broken = periods.where("status = 'FAIL'").orderBy("fact_name", "period_start")
-    return _require_none(broken, f"the facts in {args.warehouse} do not match the inputs")
+    return _require_none(broken, f"the facts in {args.warehouse} do not match the inputs", _output(args, "tieout"))
 
 
-@_command("certify", "--warehouse", "--registry", "--evidence", "--as-of", *_LIMITS, "--forget-refunds")
+@_command("certify", "--warehouse", *_METRICS, "--evidence", "--as-of", *_LIMITS, "--by-period", "--forget-refunds")
 def _certify(spark: SparkSession, args: Namespace) -> int:
     """Put the registered metrics through the gates and write the evidence."""
     warehouse, evidence = TableFolder(spark, args.warehouse), EvidenceFolder(spark, args.evidence)
-    registry = read_registry(spark, args.registry)
-    return _verdict(certify_warehouse(warehouse, registry, evidence, args.as_of, _catalog(args), _limits(args)))
+    certify = certify_periods if args.by_period else certify_warehouse
+    return _verdict(certify(warehouse, _registry(spark, args), evidence, args.as_of, _catalog(args), _limits(args)))
 
 
-@_command("certify-csv", "--csv", "--registry", "--output", *_PERIOD, *_LIMITS, "--forget-refunds")
+@_command("certify-csv", "--csv", *_METRICS, "--output", *_PERIOD, *_LIMITS, "--forget-refunds")
 def _certify_csv(spark: SparkSession, args: Namespace) -> int:
     """Go from CSV files to evidence in one step."""
-    registry, period = read_registry(spark, args.registry), _period(args)
-    return _verdict(certify_csv_folder(spark, args.csv, registry, args.output, period, _catalog(args), _limits(args)))
+    terms = _period(args), _catalog(args), _limits(args), _golden(args)
+    certificates = certify_csv_folder(spark, args.csv, _registry(spark, args), args.output, *terms)
+    return max(_doubts_about_files(TableFolder(spark, f"{args.output}/inputs")), _verdict(certificates))
 
 
 @_command("explain", "metric", "--warehouse", "--evidence")
@@ -173,31 +191,33 @@ def _pack(spark: SparkSession, args: Namespace) -> None:
     EvidenceFolder(spark, args.evidence).pack()
 
 
-@_command("verify", "--evidence")
+@_command("verify", "--evidence", "--save-to")
 def _verify(spark: SparkSession, args: Namespace) -> int:
     """List the files of a sealed folder that were changed, removed or added, and any edited certificates."""
     evidence = EvidenceFolder(spark, args.evidence)
+    if not evidence.has(MANIFEST):
+        return _complain(f"{args.evidence} is not sealed")
     verdicts = evidence.audit().unionByName(evidence.verify_certificates())
     problems = verdicts.where("verdict NOT IN ('intact', 'valid')").orderBy("file_name")
-    return _require_none(problems, f"{args.evidence} is not as it was issued")
+    return _require_none(problems, f"{args.evidence} is not as it was issued", _output(args, "audit"))
 
 
-@_command("daily", "--inputs", "--screened", "--registry", "--output", *_PERIOD, *_LIMITS, "--stage")
+@_command("daily", "--inputs", "--screened", *_METRICS, "--output", *_PERIOD, *_LIMITS, "--stage")
 def _daily(spark: SparkSession, args: Namespace) -> int:
     """Build, test, certify and pack. A run that was cut off goes on where it stopped."""
-    registry = read_registry(spark, args.registry)
-    run = DailyRun(spark, _inputs(spark, args), registry, args.output, _period(args), limits=_limits(args))
+    terms = _period(args), _catalog(args), _limits(args), _golden(args), _checks(args)
+    run = DailyRun(spark, _inputs(spark, args), _registry(spark, args), args.output, *terms)
     results = [run.run_stage(args.stage)] if args.stage else run.run()
     for stage, status, items, failures in results:
         print(f"{stage}: {status}" + ("" if items is None else f" ({items} items, {failures} failed)"))
     return PASSED if all(result.status == "success" for result in results) else FAILED
 
 
-@_command("metric", "metric", "--warehouse", "--grain")
+@_command("metric", "metric", "--warehouse", "--project", "--grain", "--save-to")
 def _metric(spark: SparkSession, args: Namespace) -> None:
     """Show a governed metric over time."""
-    series = metric_series(TableFolder(spark, args.warehouse), SAAS_CATALOG, args.metric, args.grain)
-    _show(series.orderBy("metric_time"))
+    series = metric_series(TableFolder(spark, args.warehouse), _catalog(args), args.metric, args.grain)
+    _output(args, args.metric)(series.orderBy("metric_time"))
 
 
 @_command("publish", "--warehouse", "--output")
@@ -239,10 +259,7 @@ def _query(spark: SparkSession, args: Namespace) -> int:
     if args.period and "period" not in inspect.signature(query).parameters:
         return _complain(f"{args.name} takes no period", MISUSED)
     result = query(spark, args.inputs, **({"period": ReportingPeriod(*args.period)} if args.period else {}))
-    if args.save_to:
-        TableFolder(spark, args.save_to).write(args.name, result)
-    else:
-        _show(result)
+    _output(args, args.name)(result)
     return PASSED
 
 
@@ -255,7 +272,22 @@ def _limits(args: Namespace) -> GateLimits:
 
 
 def _catalog(args: Namespace) -> Catalog:
-    return forgetting_refunds() if args.forget_refunds else SAAS_CATALOG
+    catalog = MetricProject.load(args.project).catalog if args.project else SAAS_CATALOG
+    return forgetting_refunds(catalog) if getattr(args, "forget_refunds", False) else catalog
+
+
+def _golden(args: Namespace) -> GoldenValues:
+    return MetricProject.load(args.project).golden if args.project else golden_series
+
+
+def _checks(args: Namespace) -> Sequence[Check]:
+    return WAREHOUSE_CHECKS + (MetricProject.load(args.project).checks if args.project else ())
+
+
+def _registry(spark: SparkSession, args: Namespace) -> DataFrame:
+    if not (args.registry or args.project):
+        raise DefinitionError("name the metrics to certify with --registry or --project")
+    return read_registry(spark, args.registry) if args.registry else MetricProject.load(args.project).registry(spark)
 
 
 def _inputs(spark: SparkSession, args: Namespace) -> Tables:
@@ -271,16 +303,28 @@ def _verdict(certificates: DataFrame) -> int:
     return _complain("\n".join(lines)) if lines else PASSED
 
 
-def _require_none(problems: DataFrame, complaint: str) -> int:
+def _doubts_about_files(loaded: TableFolder) -> int:
+    mismatched = _require_none(loaded["header_mismatches"], "some files were loaded against their own header", _show)
+    return max(mismatched, _require_none(loaded["skipped_files"], "some files were skipped for their names", _show))
+
+
+def _require_none(problems: DataFrame, complaint: str, report: Callable[[DataFrame], None]) -> int:
     with cached(problems):
         if problems.isEmpty():
             return PASSED
-        _show(problems)
+        report(problems)
     return _complain(complaint)
 
 
+def _output(args: Namespace, name: str) -> Callable[[DataFrame], None]:
+    """Where a result goes: into a table under ``--save-to``, or to the screen."""
+    return (lambda rows: TableFolder(rows.sparkSession, args.save_to).write(name, rows)) if args.save_to else _show
+
+
 def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=False)
+    """Print every row."""
+    with cached(rows):
+        rows.show(rows.count(), truncate=False)
 
 
 def _complain(message: str, exit_code: int = FAILED) -> int:

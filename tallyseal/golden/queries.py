@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyseal.golden.series import conversion_by_month, golden_series, series_totals
 from tallyseal.settings import DEFAULT_PERIOD, ReportingPeriod
-from tallyseal.warehouse.models import counting_facts, models_over
+from tallyseal.warehouse.models import Models, counting_facts, models_over
+from tallyseal.warehouse.staging import events_between
 
 
 def golden_values(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
@@ -24,12 +25,12 @@ def golden_dau(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def golden_wau(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Active users per Monday week, counting only days of the calendar."""
-    return golden_series(models_over(spark, data_dir, period), ["wau"])
+    return golden_series(_within_calendar(spark, data_dir, period), ["wau"])
 
 
 def golden_mau(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Active users per month, counting only days of the calendar."""
-    return golden_series(models_over(spark, data_dir, period), ["mau"])
+    return golden_series(_within_calendar(spark, data_dir, period), ["mau"])
 
 
 def golden_storage_gb_active(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,4 +55,11 @@ def golden_net_revenue_mom(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def golden_paid_conversion(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Payers over active users for every month of the calendar, empty months included."""
-    return conversion_by_month(counting_facts(spark, data_dir, period))
+    return conversion_by_month(_within_calendar(spark, data_dir, period))
+
+
+def _within_calendar(spark: SparkSession, data_dir: str, period: ReportingPeriod) -> Models:
+    """The facts for series that end where the calendar ends, so that no other events need be read."""
+    models = counting_facts(spark, data_dir, period)
+    models["usage_events"] = events_between(models["usage_events"], period.first_day, period.last_day)
+    return models

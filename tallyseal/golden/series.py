@@ -1,7 +1,7 @@
 """Golden values: each metric per period, written out by hand against the star schema.
 
-The facts are first tallied into one small table with a row per date, and each metric is read off that table. Sums
-use plain decimals on purpose, so that not even the arithmetic is shared with the governed side.
+The facts are first tallied into one small table with a row per date, and each metric is read off that table. Those
+sums use plain decimals on purpose, so that not even the arithmetic is shared with the governed side.
 """
 
 from collections.abc import Collection
@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyseal.functions.exact import sum_decimals
 from tallyseal.operators.combine import align
 from tallyseal.sources.schemas import REVENUE_FACT, USAGE_FACT
 from tallyseal.sources.tables import Tables
@@ -46,7 +47,7 @@ _USAGE_TALLIES = {
 }
 _BILLING_TALLIES = {
     "payers": "count(DISTINCT user_id)",
-    "net": "CAST(sum(CAST(net_amount AS DECIMAL(28, 2))) AS DOUBLE)",
+    "net": "if(max(abs(net_amount)) >= 1e25, double('NaN'), double(sum(try_cast(net_amount AS DECIMAL(28, 2)))))",
 }
 
 
@@ -77,7 +78,7 @@ def conversion_by_month(tables: Tables) -> DataFrame:
 def series_totals(series: DataFrame) -> DataFrame:
     """Each metric's sum over its periods. Adding decimals keeps the last digits the same from run to run."""
     return series.groupBy("metric").agg(
-        F.expr("CAST(sum(CAST(reference_value AS DECIMAL(38, 18))) AS DOUBLE) AS reference_value"),
+        sum_decimals("reference_value", places=18).alias("reference_value"),
         F.expr("count(reference_value) AS period_count"),
     )
 
@@ -91,7 +92,8 @@ def _tallies(tables: Tables, needs: set[str]) -> DataFrame:
         parts.append(_billing_tallies(tables[REVENUE_FACT], figures))
     if "calendar" in needs:
         parts.append(tables["dim_date"].selectExpr("month_start AS grain_date", "true AS starts_calendar_month"))
-    return align(parts, ["grain_date"])
+    # One fact at one grain has one row per date already.
+    return parts[0] if len(parts) == 1 and len(grains) <= 1 else align(parts, ["grain_date"])
 
 
 def _usage_tallies(usage: DataFrame, dim_date: DataFrame, grains: list[str]) -> DataFrame:

@@ -63,6 +63,7 @@ class FactModel:
     """A fact table with its date, the finest grain that the date supports, and what can be measured on it.
 
     ``one_row_per`` names a column of which each value has at most one row per period, if there is one.
+    Only the rows that meet ``where`` are measured.
     """
 
     table: str
@@ -71,6 +72,7 @@ class FactModel:
     measures: tuple[Measure, ...]
     entities: tuple[Entity, ...] = ()
     one_row_per: str | None = None
+    where: str = "true"
 
 
 @dataclass(frozen=True)

@@ -106,7 +106,7 @@ def _periods(facts: Tables, catalog: Catalog, requests: Sequence[Request]) -> Da
         if isinstance(metric, SimpleMetric):
             model, measure = catalog.measure(metric.measure)
             wanted[model].append((metric, measure, grain))
-    periods = stack(_aggregate(facts[model.table], model, uses) for model, uses in wanted.items())
+    periods = stack(_aggregate(facts[model.table].where(model.where), model, uses) for model, uses in wanted.items())
 
     computed = [metric for metric in dict(involved) if not isinstance(metric, SimpleMetric)]
     if computed and len(wanted) > 1:

@@ -5,13 +5,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyseal.golden.series import golden_series
 from tallyseal.quality.checks import Check, run_checks
 from tallyseal.quality.suite import WAREHOUSE_CHECKS
 from tallyseal.session import run_together
 from tallyseal.settings import DEFAULT_LIMITS, GateLimits, ReportingPeriod
 from tallyseal.sources.schemas import FEEDS, REVENUE_FACT, USAGE_FACT
 from tallyseal.sources.tables import TableFolder, Tables
-from tallyseal.warehouse.models import TABLES, Models
+from tallyseal.warehouse.clustering import clustered
+from tallyseal.warehouse.models import TABLES, GoldenValues, Models
 
 FACTS = (USAGE_FACT, REVENUE_FACT)
 FROM_FACTS = ("ref_metric_values", "cert_freshness")
@@ -23,12 +25,15 @@ def build(
     warehouse_dir: str,
     period: ReportingPeriod,
     limits: GateLimits = DEFAULT_LIMITS,
+    golden: GoldenValues = golden_series,
 ) -> Models:
     """Write all eight tables, each in place of its last version. Inputs are taken as they are, faults included.
 
-    The raw feeds are read once: golden values and freshness come from the stored facts.
+    The raw feeds are read once: golden values and freshness come from the stored facts, which are clustered by period.
     """
-    models = Models(spark, inputs, period, limits)
+    models = Models(spark, inputs, period, limits, golden)
+    for fact in FACTS:
+        models[fact] = clustered(fact, models[fact])
     store_models(models, (name for name in TABLES if name not in FROM_FACTS), warehouse_dir)
     store_models(models, FROM_FACTS, warehouse_dir)
     return models

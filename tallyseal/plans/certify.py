@@ -10,7 +10,7 @@ from tallyseal.certification.certificates import certify_registry
 from tallyseal.certification.diagnosis import diagnose, refund_evidence
 from tallyseal.evidence.folder import CERTIFICATES, SCORECARD, EvidenceFolder
 from tallyseal.feeds.loader import load_feeds
-from tallyseal.golden.series import series_totals
+from tallyseal.golden.series import golden_series, series_totals
 from tallyseal.metrics.definitions import Catalog
 from tallyseal.metrics.evaluate import metric_totals
 from tallyseal.metrics.saas import SAAS_CATALOG
@@ -20,6 +20,7 @@ from tallyseal.settings import DEFAULT_LIMITS, GateLimits, ReportingPeriod
 from tallyseal.sources.schemas import REVENUE_FACT
 from tallyseal.sources.scratch import checkpointed
 from tallyseal.sources.tables import Tables
+from tallyseal.warehouse.models import GoldenValues
 
 
 def certify_warehouse(
@@ -58,10 +59,25 @@ def certify_csv_folder(
     period: ReportingPeriod,
     catalog: Catalog = SAAS_CATALOG,
     limits: GateLimits = DEFAULT_LIMITS,
+    golden: GoldenValues = golden_series,
 ) -> DataFrame:
     """Load, build and certify into ``inputs``, ``warehouse`` and ``evidence`` under ``output_dir``, without checks."""
     inputs = load_feeds(spark, csv_dir, f"{output_dir}/inputs")
-    warehouse = build(spark, inputs, f"{output_dir}/warehouse", period, limits)
+    return build_and_certify(spark, inputs, registry, output_dir, period, catalog, limits, golden)
+
+
+def build_and_certify(
+    spark: SparkSession,
+    inputs: Tables,
+    registry: DataFrame,
+    output_dir: str,
+    period: ReportingPeriod,
+    catalog: Catalog = SAAS_CATALOG,
+    limits: GateLimits = DEFAULT_LIMITS,
+    golden: GoldenValues = golden_series,
+) -> DataFrame:
+    """Build and certify into ``warehouse`` and ``evidence`` under ``output_dir``, without checks."""
+    warehouse = build(spark, inputs, f"{output_dir}/warehouse", period, limits, golden)
     evidence = EvidenceFolder(spark, f"{output_dir}/evidence")
     return certify_warehouse(warehouse, registry, evidence, period.as_of, catalog, limits)
 

@@ -6,30 +6,45 @@ Everything lives in one run folder, and each stage reads only what the earlier o
     evidence/        certificates, scorecard and manifest
     alerts.parquet   the metrics that were not certified, with their owners
     stages.json      the stages that have finished
+    withdrawn/       the reports and evidence of earlier attempts, which no longer hold
 """
 
 import json
 import logging
 import time
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyseal.certification.certificates import IS_CERTIFIED
-from tallyseal.evidence.folder import CERTIFICATES, EvidenceFolder
+from tallyseal.evidence.folder import CERTIFICATES, SCORECARD, EvidenceFolder
+from tallyseal.evidence.manifests import MANIFEST
 from tallyseal.evidence.reports import alerts
+from tallyseal.golden.series import golden_series
 from tallyseal.metrics.definitions import Catalog
 from tallyseal.metrics.saas import SAAS_CATALOG
 from tallyseal.plans.build import build, check_warehouse
 from tallyseal.plans.certify import certify_warehouse
+from tallyseal.quality.checks import Check
+from tallyseal.quality.suite import WAREHOUSE_CHECKS
 from tallyseal.settings import DEFAULT_LIMITS, GateLimits, ReportingPeriod
 from tallyseal.sources.storage import Storage
 from tallyseal.sources.tables import TableFolder, Tables
+from tallyseal.warehouse.models import GoldenValues
 
 STAGES = ("build", "test", "certify", "pack")
 
+# What each stage states about the warehouse, and would leave standing wrongly if the warehouse changed.
+_FINDINGS = {
+    "build": (),
+    "test": ("warehouse/check_report.parquet",),
+    "certify": (f"evidence/{SCORECARD}", f"evidence/{CERTIFICATES}", "alerts.parquet"),
+    "pack": (f"evidence/{MANIFEST}",),
+}
+
 _log = logging.getLogger(__name__)
 
 
@@ -57,6 +72,8 @@ class DailyRun:
     period: ReportingPeriod
     catalog: Catalog = SAAS_CATALOG
     limits: GateLimits = DEFAULT_LIMITS
+    golden: GoldenValues = golden_series
+    checks: Sequence[Check] = WAREHOUSE_CHECKS
     retries: int = 2
     retry_delay_seconds: float = 5
     on_evidence_stored: Callable[[str], None] = lambda part: None
@@ -83,13 +100,14 @@ class DailyRun:
         return results
 
     def run_stage(self, stage: str) -> StageResult:
-        """Run one stage on what the earlier ones stored. It and all later ones count as unfinished until it ends."""
+        """Run one stage on what the earlier ones stored, after withdrawing what it and the later ones had found."""
         position = STAGES.index(stage)
         earlier = self.finished_stages()[:position]
         if len(earlier) < position or not _all_succeeded(earlier):
             raise StageNotReady(f"{stage} can only run after {STAGES[position - 1]} has succeeded in {self.folder}")
 
         self._record(earlier)
+        self._withdraw(STAGES[position:])
         work = {"build": self._build, "test": self._test, "certify": self._certify, "pack": self._pack}[stage]
         items, failures = self._with_retries(stage, work)
         result = StageResult(stage, "failed" if failures else "success", items, failures)
@@ -101,6 +119,13 @@ class DailyRun:
         record = json.loads(Storage(self.spark).read_note(f"{self.folder}/stages.json") or "{}")
         return [StageResult(**stage) for stage in record["stages"]] if record.get("period") == self._dates() else []
 
+    def _withdraw(self, stages: Sequence[str]) -> None:
+        """File the stages' findings away for the record. The manifest goes first, so no stale seal outlasts a stop."""
+        storage, archive = Storage(self.spark), f"{self.folder}/withdrawn/before-{self.period.as_of}-{uuid.uuid4().hex}"
+        for path in (f"{self.folder}/{finding}" for stage in reversed(stages) for finding in _FINDINGS[stage]):
+            if storage.exists(path):
+                storage.move_into(path, archive)
+
     def _record(self, results: list[StageResult]) -> None:
         record = {"period": self._dates(), "stages": [result._asdict() for result in results]}
         Storage(self.spark).write_note(f"{self.folder}/stages.json", json.dumps(record, indent=2))
@@ -119,11 +144,11 @@ class DailyRun:
         return work()
 
     def _build(self) -> tuple[int, int]:
-        built = build(self.spark, self.inputs, self.warehouse.folder, self.period, self.limits)
+        built = build(self.spark, self.inputs, self.warehouse.folder, self.period, self.limits, self.golden)
         return built["cert_freshness"].selectExpr("sum(row_count)").first()[0], 0
 
     def _test(self) -> tuple[int, int]:
-        return _tally(check_warehouse(self.spark, self.inputs, self.warehouse.folder), "status != 'PASS'")
+        return _tally(check_warehouse(self.spark, self.inputs, self.warehouse.folder, self.checks), "status != 'PASS'")
 
     def _certify(self) -> tuple[int, int]:
         certificates = certify_warehouse(

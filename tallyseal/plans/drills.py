@@ -1,19 +1,24 @@
-"""Rehearsals that prove the controls work: a planted definition bug, and a run that is cut off."""
+"""Rehearsals that prove the controls work: a planted definition bug, a run that is cut off, and a past morning."""
 
 from contextlib import suppress
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyseal.certification.certificates import with_verdicts
-from tallyseal.evidence.folder import CERTIFICATES, EvidenceFolder
+from tallyseal.evidence.folder import CERTIFICATES, SCORECARD, EvidenceFolder
+from tallyseal.evidence.manifests import MANIFEST
 from tallyseal.metrics.saas import SAAS_CATALOG, forgetting_refunds
 from tallyseal.operators.combine import stack
 from tallyseal.plans.certify import certify_warehouse
 from tallyseal.plans.daily import DailyRun
-from tallyseal.sources.tables import Tables
+from tallyseal.settings import DAILY_RUN_HOUR
+from tallyseal.sources.schemas import FEEDS, SCHEMAS
+from tallyseal.sources.scratch import checkpointed
+from tallyseal.sources.storage import Storage
+from tallyseal.sources.tables import TableFolder, Tables, empty_table
 
 
 class RunStopped(BaseException):
@@ -54,3 +59,33 @@ def restart_drill(run: DailyRun) -> DataFrame:
         F.count("*").alias("copies"),
         F.expr("bool_and(verdict <=> 'intact') AS packed"),
     )
+
+
+def loaded_by_morning(inputs: Tables, as_of: date) -> Tables:
+    """The feeds as the daily job found them on the morning after ``as_of``."""
+    read_at = f"TIMESTAMP_NTZ '{as_of + timedelta(days=1)} {DAILY_RUN_HOUR}:00:00'"
+    return {feed: inputs[feed].where(f"loaded_at <= {read_at}") for feed in FEEDS}
+
+
+def standing_evidence(run: DailyRun) -> DataFrame:
+    """What a run's folder says of each registered metric right now; later runs do not change the result."""
+    folder = TableFolder(run.spark, run.folder)
+    has_alerts = Storage(run.spark).exists(folder.path("alerts"))
+    alerted = folder["alerts"] if has_alerts else empty_table(run.spark, SCHEMAS["alerts"])
+    failed_stage = next((result.stage for result in run.finished_stages() if result.status == "failed"), None)
+    return checkpointed(
+        run.registry.select("metric")
+        .join(with_verdicts(run.evidence.certificates()), "metric", "left")
+        .join(alerted.selectExpr("metric", "true AS alerted"), "metric", "left")
+        .select(
+            F.lit(run.period.as_of).alias("as_of"),
+            "metric",
+            F.lit(failed_stage).cast("string").alias("failed_stage"),
+            "semantic_value",
+            "reference_value",
+            "certified",
+            F.lit(run.evidence.has(SCORECARD)).alias("has_scorecard"),
+            F.lit(run.evidence.has(MANIFEST)).alias("has_manifest"),
+            F.col("alerted").isNotNull().alias("has_alert"),
+        )
+    )

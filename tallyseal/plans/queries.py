@@ -1,17 +1,24 @@
 """The end-to-end jobs over a folder of input tables, each working in a new folder on shared storage."""
 
+from dataclasses import replace
+from datetime import date
+from functools import partial
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyseal.certification.certificates import GATE_NAMES, with_verdicts
 from tallyseal.certification.gates import with_source
 from tallyseal.evidence.folder import EvidenceFolder
 from tallyseal.feeds.archive import restore_files
+from tallyseal.metrics.project import MetricProject
 from tallyseal.metrics.saas import SAAS_CATALOG, forgetting_refunds
 from tallyseal.operators.combine import stack
 from tallyseal.plans.build import FACTS, FROM_FACTS, build, check_warehouse, store_models
-from tallyseal.plans.certify import certify_csv_folder, certify_warehouse, explain_certificates
+from tallyseal.plans.by_period import PERIOD_COUNTS, certify_periods
+from tallyseal.plans.certify import build_and_certify, certify_csv_folder, certify_warehouse, explain_certificates
 from tallyseal.plans.daily import DailyRun
-from tallyseal.plans.drills import refund_bug_drill, restart_drill
+from tallyseal.plans.drills import loaded_by_morning, refund_bug_drill, restart_drill, standing_evidence
 from tallyseal.quality.screening import screen_inputs
 from tallyseal.quality.tieout import tie_out_facts
 from tallyseal.session import run_together
@@ -33,6 +40,11 @@ _MAIN_DATES = {
 }
 _TOTALS = ("semantic_value", "reference_value")
 
+_EXAMPLE_PROJECT = Path(__file__).parents[2] / "examples" / "own_metrics"
+
+# Days before, in and after a stall of the loads in February, and the end of the quarter.
+_REPLAYED_DAYS = (date(2026, 2, 5), date(2026, 2, 9), date(2026, 2, 10), date(2026, 3, 31))
+
 
 def build_warehouse(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Build and store the warehouse, register its views, and report the size and dates of each stored table."""
@@ -79,10 +91,27 @@ def certify_from_csv(spark: SparkSession, data_dir: str, period: ReportingPeriod
     registry = inputs["metric_registry"]
     restore_files(inputs["feed_lines"], f"{work}/csv")
     certificates = certify_csv_folder(spark, f"{work}/csv", registry, work, period)
-    freshness = TableFolder(spark, f"{work}/warehouse")["cert_freshness"]
-    lags = with_source(registry).join(freshness, "source_name").select("metric", "lag_days")
-    verdicts = with_verdicts(certificates).join(lags, "metric", "left")
-    return verdicts.select("metric", *GATE_NAMES, "lag_days", *_TOTALS, "certified")
+    return _verdicts_with_lags(certificates, registry, work)
+
+
+def certify_own_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    period: ReportingPeriod = DEFAULT_PERIOD,
+    project_dir: str | Path = _EXAMPLE_PROJECT,
+) -> DataFrame:
+    """Build and certify the metrics that a project folder declares, by default those of ``examples/own_metrics``."""
+    project, work = MetricProject.load(project_dir), scratch_folder(spark, "own-metrics")
+    inputs, registry = TableFolder(spark, data_dir), project.registry(spark)
+    certificates = build_and_certify(spark, inputs, registry, work, period, project.catalog, golden=project.golden)
+    return _verdicts_with_lags(certificates, registry, work)
+
+
+def certify_by_period(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """Certify on the parity of every period, store the evidence, and return the verdicts with the failing periods."""
+    models, evidence = _ready_to_certify(spark, data_dir, period)
+    verdicts = with_verdicts(certify_periods(models, models["metric_registry"], evidence, period.as_of))
+    return verdicts.select("metric", "owner", *GATE_NAMES, *PERIOD_COUNTS, "failed_periods", "certified", "checksum")
 
 
 def definition_bug_proof(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
@@ -118,6 +147,33 @@ def daily_run_restart(spark: SparkSession, data_dir: str, period: ReportingPerio
     return restart_drill(_screened_run(spark, data_dir, period))
 
 
+def daily_run_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the screened daily job for four mornings in one folder, and report the evidence that each leaves.
+
+    The last run forgets refunds. No run that fails may leave the evidence of an earlier one standing.
+    """
+    inputs, work = TableFolder(spark, data_dir), scratch_folder(spark, "daily-series")
+
+    def prepared(day: date) -> DailyRun:
+        period = replace(DEFAULT_PERIOD, last_day=day, as_of=day)
+        screened = screen_inputs(spark, loaded_by_morning(inputs, day), f"{work}/screened/{day}", period)
+        catalog = forgetting_refunds() if day == _REPLAYED_DAYS[-1] else SAAS_CATALOG
+        return DailyRun(spark, screened, inputs["metric_registry"], work, period, catalog)
+
+    reports = []
+    for run in run_together(spark, [partial(prepared, day) for day in _REPLAYED_DAYS]):
+        run.run()
+        reports.append(standing_evidence(run))
+    return stack(reports)
+
+
+def _verdicts_with_lags(certificates: DataFrame, registry: DataFrame, work: str) -> DataFrame:
+    freshness = TableFolder(registry.sparkSession, f"{work}/warehouse")["cert_freshness"]
+    lags = with_source(registry).join(freshness, "source_name").select("metric", "lag_days")
+    verdicts = with_verdicts(certificates).join(lags, "metric", "left")
+    return verdicts.select("metric", *GATE_NAMES, "lag_days", *_TOTALS, "certified")
+
+
 def _ready_to_certify(spark: SparkSession, data_dir: str, period: ReportingPeriod) -> tuple[Models, EvidenceFolder]:
     """Certification reads each fact three times, so the facts are stored first."""
     models, work = models_over(spark, data_dir, period), scratch_folder(spark, "certification")

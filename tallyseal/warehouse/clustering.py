@@ -2,24 +2,27 @@
 
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyseal.session import run_together
-from tallyseal.sources.schemas import REVENUE_FACT, USAGE_FACT
+from tallyseal.sources.schemas import USAGE_FACT
 from tallyseal.sources.tables import TableFolder, Tables
 from tallyseal.warehouse.freshness import FACT_DATES
 
 
-def publish_clustered(spark: SparkSession, facts: Tables, output_dir: str) -> TableFolder:
-    """Write both facts with one folder per period, in place of an earlier copy, and return where they are.
+def clustered(fact: str, rows: DataFrame) -> DataFrame:
+    """A fact's rows in the order in which to store them, so that Parquet's statistics tell periods and users apart.
 
-    A large period is written by many tasks. Each file of a day holds its own range of users, in order.
+    A large period is spread over many tasks. Each file of usage holds its own range of days and users.
     """
+    if fact == USAGE_FACT:
+        return rows.repartitionByRange("date_day", "user_id").sortWithinPartitions("date_day", "user_id")
+    return rows.hint("rebalance", "month_start").sortWithinPartitions("month_start")
+
+
+def publish_clustered(spark: SparkSession, facts: Tables, output_dir: str) -> TableFolder:
+    """Write both facts with one folder per period, in place of an earlier copy, and return where they are."""
     output = TableFolder(spark, output_dir)
-    day_and_user = "date_day", "user_id"
-    laid_out = {
-        USAGE_FACT: facts[USAGE_FACT].repartitionByRange(*day_and_user).sortWithinPartitions(*day_and_user),
-        REVENUE_FACT: facts[REVENUE_FACT].hint("rebalance", "month_start"),
-    }
-    run_together(spark, [partial(output.write, fact, rows, FACT_DATES[fact]) for fact, rows in laid_out.items()])
+    writes = [partial(output.write, fact, clustered(fact, facts[fact]), day) for fact, day in FACT_DATES.items()]
+    run_together(spark, writes)
     return output

@@ -12,6 +12,9 @@ from tallyseal.sources.tables import TableFolder, Tables
 from tallyseal.warehouse import dimensions, facts, staging
 from tallyseal.warehouse.freshness import fact_freshness
 
+# A derivation of ``metric``, ``grain_date`` and ``reference_value`` from the inputs and the other models.
+GoldenValues = Callable[[Tables], DataFrame]
+
 
 @dataclass
 class Models:
@@ -21,6 +24,7 @@ class Models:
     inputs: Tables
     period: ReportingPeriod
     limits: GateLimits = DEFAULT_LIMITS
+    golden: GoldenValues = golden_series
     _known: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -49,7 +53,7 @@ def models_over(spark: SparkSession, input_dir: str, period: ReportingPeriod = D
     return Models(spark, TableFolder(spark, input_dir), period)
 
 
-def counting_facts(spark: SparkSession, input_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> Tables:
+def counting_facts(spark: SparkSession, input_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> Models:
     """The facts and calendar for jobs that count rows and users, and so have no need of the refunds table."""
     models = models_over(spark, input_dir, period)
     models[REVENUE_FACT] = facts.billed_months(models["subscriptions"])
@@ -74,6 +78,6 @@ TABLES: dict[str, Callable[[Models], DataFrame]] = {
     "dim_plan": lambda m: dimensions.plan_dimension(m.spark),
     "dim_date": lambda m: dimensions.date_dimension(m.spark, m.period),
     "time_spine": lambda m: dimensions.time_spine(m.spark, m.period),
-    "ref_metric_values": golden_series,
+    "ref_metric_values": lambda m: m.golden(m),
     "cert_freshness": lambda m: fact_freshness(m, m.period.as_of, m.limits.daily_lag_days),
 }

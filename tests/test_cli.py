@@ -1,11 +1,14 @@
 import csv
 import shutil
+from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
 from tallyseal.cli import main
-from tallyseal.sources.schemas import FEED_FIELDS
+from tallyseal.sources.schemas import FEED_FIELDS, USAGE_FACT
 from tests.clean_tables import CLEAN_TABLES
+from tests.support import write_tables
 
 PERIOD = "--first-day 2026-01-01 --last-day 2026-03-31 --as-of 2026-03-31"
 
@@ -38,7 +41,7 @@ def test_the_refund_bug_passes_every_check_and_is_caught_and_explained(tallyseal
     assert stale == "dau (product) did not pass: fresh\nstorage_gb_active (platform) did not pass: fresh\n"
 
     assert tallyseal(certify)[0] == 0
-    assert tallyseal(f"verify {evidence}")[0] == 2
+    assert tallyseal(f"verify {evidence}")[0] == 1
     assert tallyseal(f"pack {evidence}")[0] == 0
     assert tallyseal(f"verify {evidence}")[0] == 0
     (tmp_path / "evidence" / "scorecard.md").write_text("all is well")
@@ -57,6 +60,62 @@ def test_the_daily_job_stops_at_failed_checks_unless_the_inputs_are_screened(tal
     assert tallyseal(f"{daily} --inputs {tmp_path}/screened --screened")[0] == 0
 
 
+def test_a_failed_daily_run_withdraws_the_evidence_of_the_one_before(tallyseal, clean_dir, odd_dir, tmp_path):
+    daily = f"daily --registry {clean_dir}/metric_registry.parquet --output {tmp_path} {PERIOD}"
+    assert tallyseal(f"{daily} --inputs {clean_dir}")[0] == 0
+    assert tallyseal(f"verify --evidence {tmp_path}/evidence")[0] == 0
+
+    assert tallyseal(f"{daily} --inputs {odd_dir}")[0] == 1
+    assert not any((tmp_path / "evidence").iterdir()) and not (tmp_path / "alerts.parquet").exists()
+    assert tallyseal(f"verify --evidence {tmp_path}/evidence")[0] == 1
+    assert len(list((tmp_path / "withdrawn").rglob("metric_certificate_*.json"))) == 8
+
+
+def test_a_further_metric_is_certified_from_a_project_folder_alone(tallyseal, tmp_path):
+    charges = [*CLEAN_TABLES["subscriptions"], (1, 1, "pro", date(2025, 1, 1), 24.0, datetime(2025, 1, 1))]
+    inputs = write_tables(tmp_path / "inputs", CLEAN_TABLES | {"subscriptions": charges})
+    project = shutil.copytree(Path(__file__).parents[1] / "examples" / "own_metrics", tmp_path / "project")
+
+    def append(name, text):
+        with open(project / name, "a") as file:
+            file.write(text)
+
+    append("metrics.toml", '[[metric]]\nname = "cover"\ntype = "ratio"\nnumerator = "gross_mrr"\n')
+    daily = f"daily --project {project} --inputs {inputs} --output {tmp_path}/run {PERIOD}"
+    assert tallyseal(daily)[0] == 2
+
+    append("metrics.toml", 'denominator = "refunded_mrr"\n')
+    append("registry.csv", "cover,billing,month,ratio,metrics.toml,\n")
+    cover = "SELECT month_start, try_divide(sum(mrr_amount), sum(refund_amount)) FROM {fct_subscription_revenue}"
+    append("golden/cover.sql", f"{cover} GROUP BY month_start HAVING sum(refund_amount) != 0")
+    exit_code, stages, _ = tallyseal(daily)
+    assert exit_code == 0 and "test: success (30 items" in stages and "certify: success (6 items" in stages
+
+
+def test_a_long_series_comes_out_whole(spark, tallyseal, tmp_path):
+    year = [(1, date(2025, 1, 1) + timedelta(days), 1, 0) for days in range(365)]
+    command = f"metric dau --warehouse {write_tables(tmp_path, {USAGE_FACT: year})}"
+    assert tallyseal(command)[1].count("|2025-") == 365
+    assert tallyseal(f"{command} --save-to {tmp_path}")[0] == 0
+    assert spark.read.parquet(f"{tmp_path}/dau.parquet").count() == 365
+
+
+def test_swapped_columns_and_skipped_files_are_reported(tallyseal, tmp_path):
+    # Files made up for the test.
+    (folder := tmp_path / "csv" / "users").mkdir(parents=True)
+    (folder / "right.csv").write_text('user_id,"signup_date",country,acquisition_channel\n1,2026-01-01,NZ,ads\n')
+    (folder / "_SUCCESS").touch()
+    load, check = f"load --csv {tmp_path}/csv --output {tmp_path}/tables", f"check-csv --csv {tmp_path}/csv"
+    assert tallyseal(load)[0] == tallyseal(check)[0] == 0
+
+    (folder / "swapped.csv").write_text("user_id,signup_date,acquisition_channel,country\n2,2026-01-01,ads,NZ\n")
+    (folder / "_late.csv").write_text("user_id,signup_date,country,acquisition_channel\n3,2026-01-01,NZ,ads\n")
+    exit_code, report, complaints = tallyseal(load)
+    assert exit_code == 1 and "users/_late.csv" in report and "against their own header" in complaints
+    exit_code, report, _ = tallyseal(check)
+    assert exit_code == 1 and report.count("swapped.csv") == report.count("moved") == 2
+
+
 def test_csv_files_are_certified_in_one_step(tallyseal, clean_dir, tmp_path):
     (tmp_path / "csv").mkdir()
     for feed, fields in FEED_FIELDS.items():

@@ -4,9 +4,12 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyseal.certification.lineage import definition_problems
+from tallyseal.operators import graph
 from tallyseal.queries import ready_made_queries
-from tallyseal.sources.scratch import scratch_folder
+from tallyseal.sources.scratch import checkpointed, scratch_folder
 from tallyseal.sources.tables import TableFolder
 from tallyseal.warehouse.dimensions import current_users
 from tallyseal.warehouse.facts import net_of_refunds
@@ -14,12 +17,7 @@ from tests.support import final_plan, rows_of, session_settings
 
 QUERIES = ready_made_queries()
 
-# Settings under which a few megabytes count as too large to broadcast and as a skewed partition.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-}
+NO_HELP_WITH_SKEW = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
 
 def scanned_columns(plan):
@@ -44,6 +42,13 @@ def test_calendar_bounds_reach_the_scan(spark, sample_dir):
     assert "GreaterThanOrEqual(event_ts,2025-12-05" in final_plan(QUERIES["rolling_active_users"](spark, sample_dir))
 
 
+@pytest.mark.parametrize("name", ["golden_wau", "golden_mau", "golden_paid_conversion"])
+def test_golden_series_read_only_the_events_of_their_calendar(spark, sample_dir, name):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(QUERIES[name](spark, sample_dir))
+    assert "GreaterThanOrEqual(event_ts,2026-01-01" in plan and "LessThan(event_ts,2026-04-01" in plan
+
+
 def test_ranks_are_cut_before_the_shuffle(spark, sample_dir):
     users = TableFolder(spark, sample_dir)["users"]
     for ranked in (current_users(users), QUERIES["top_storage_users"](spark, sample_dir)):
@@ -55,8 +60,25 @@ def test_a_charge_that_is_repeated_endlessly_is_split_among_tasks(spark):
     ids = spark.range(90_000, numPartitions=9)
     charges = ids.selectExpr("if(id % 3 = 0, id, 1) AS subscription_id", "id / 100 AS mrr_amount")
     refunds = spark.range(1000).selectExpr("id AS refund_id", "id AS subscription_id", "1D AS refund_amount")
-    with session_settings(spark, AS_IF_LARGE):
-        assert "skew=true" in final_plan(net_of_refunds(charges.selectExpr("*", month), refunds.selectExpr("*", month)))
+    netted = net_of_refunds(charges.selectExpr("*", month), refunds.selectExpr("*", month))
+    with session_settings(spark, NO_HELP_WITH_SKEW):
+        tasks = rows_of(netted.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("refund_amount")))
+    assert max(rows for _, rows, _ in tasks) < 30_000
+    assert sum(refunded for _, _, refunded in tasks) == 60_334
+
+
+def test_a_long_chain_of_definitions_is_checked_without_forming_pairs(spark, monkeypatch):
+    sizes = []
+
+    def counted(rows):
+        sizes.append((kept := checkpointed(rows)).count())
+        return kept
+
+    monkeypatch.setattr(graph, "checkpointed", counted)
+    metrics = spark.range(20_000).selectExpr("1L AS run_id", "string(id) AS metric", "array(string(id + 1)) AS inputs")
+    problems = definition_problems(metrics.selectExpr("*", "'derived' AS metric_type"))
+    assert rows_of(problems.groupBy("problem").count()) == [("undefined_input", 20_000)]
+    assert max(sizes) <= 20_001 and len(sizes) < 60
 
 
 @pytest.mark.parametrize("name", ["scorecard", "owner_alerts", "metric_lineage"])

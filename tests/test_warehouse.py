@@ -1,17 +1,21 @@
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
+from tallyseal.plans.build import build
 from tallyseal.settings import DEFAULT_PERIOD, ReportingPeriod
 from tallyseal.sources.loads import monthly_loads
+from tallyseal.sources.partitioned import PartitionedTable
 from tallyseal.sources.schemas import REVENUE_FACT, USAGE_FACT
+from tallyseal.sources.tables import TableFolder
 from tallyseal.warehouse.clustering import publish_clustered
 from tallyseal.warehouse.dimensions import date_dimension, plan_dimension
 from tallyseal.warehouse.facts import revenue_fact, usage_fact
 from tallyseal.warehouse.freshness import fact_freshness
 from tallyseal.warehouse.incremental import StoredRevenueFact, StoredUsageFact, StoredUserDimension
 from tallyseal.warehouse.models import models_over
-from tests.support import final_plan, rows_of, table
+from tests.support import final_plan, rows_of, session_settings, table
 
 JAN, FEB = "2026-01-01", "2026-02-01"
 EARLY, LATE = "2026-01-02 00:00:00", "2026-03-02 00:00:00"
@@ -112,3 +116,43 @@ def test_a_refund_may_precede_its_charge_and_be_moved_to_another(spark, tmp_path
 
     fact.merge(no_charges, table(spark, "refunds", (1, 2, FEB, 5.0, LATE)))
     assert rows_of(fact.read(), "subscription_id", "net_amount") == [(1, 24.0), (2, 19.0)]
+
+
+def test_the_files_of_a_built_usage_fact_hold_separate_ranges_of_days(spark, sample_dir, tmp_path):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        built = build(spark, TableFolder(spark, sample_dir), str(tmp_path), DEFAULT_PERIOD)
+
+    files = sorted((tmp_path / f"{USAGE_FACT}.parquet").glob("part-*"))
+    days = [pq.read_metadata(file).row_group(0).column(1).statistics for file in files]
+    assert len(days) == 8 and sum(extent.min <= date(2026, 2, 17) <= extent.max for extent in days) <= 2
+    assert "EqualTo(date_day,2026-02-17)" in final_plan(built[USAGE_FACT].where("date_day = '2026-02-17'"))
+
+
+MERGES = {
+    StoredUsageFact: lambda n: {"usage_events": (n, n, "2026-01-05 10:00:00", "sync", 5)},
+    StoredUserDimension: lambda n: {"users": (n, JAN, "NZ", "ads")},
+    StoredRevenueFact: lambda n: {"subscriptions": (n, n, "pro", JAN, 24.0), "refunds": (n, n, JAN, 4.0)},
+}
+
+
+@pytest.mark.parametrize(("kind", "fatal_swap"), [*((kind, 1) for kind in MERGES), (StoredRevenueFact, 2)])
+def test_a_retry_repairs_a_merge_that_died_while_swapping(spark, tmp_path, monkeypatch, kind, fatal_swap):
+    stored, replace, swaps = kind(spark, str(tmp_path)), PartitionedTable.replace, []
+
+    def merge(number):
+        stored.merge(*(table(spark, feed, row) for feed, row in MERGES[kind](number).items()))
+
+    def lose_the_rows_and_fail(target, rows, partitions):
+        swaps.append(target)
+        replace(target, rows.limit(0) if len(swaps) == fatal_swap else rows, partitions)
+        if len(swaps) == fatal_swap:
+            raise OSError("power cut")
+
+    merge(1)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(PartitionedTable, "replace", lose_the_rows_and_fail)
+        merge(2)
+    merge(2)
+
+    assert rows_of(stored.read(), "user_id") == [(1,), (2,)]
+    assert kind is not StoredRevenueFact or rows_of(stored.read(), "net_amount") == [(20.0,)] * 2
