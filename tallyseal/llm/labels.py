@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyseal.sources.scratch import stored
 
+_SPARE_DRAWS = 100
+
 
 def label_sample(labels: DataFrame, max_examples: int) -> DataFrame:
     """At most ``max_examples`` rows (doc_id, label), chosen by a hash of the id and marked for broadcast.
@@ -17,4 +19,13 @@ def label_sample(labels: DataFrame, max_examples: int) -> DataFrame:
         .agg(F.min("label").cast("int").alias("label"), F.max("label").alias("greatest"))
         .where("label = greatest")
     )
-    return F.broadcast(stored(agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples).drop("greatest")))
+    return F.broadcast(stored(bounded_sample(agreed, ["doc_id"], agreed.count(), max_examples).drop("greatest")))
+
+
+def bounded_sample(rows: DataFrame, keys: list[str], total: int, limit: int) -> DataFrame:
+    """The ``limit`` rows, of ``total``, whose keys hash lowest.
+
+    Nearly all others are ruled out where they are read, so the last task sees about twice the limit.
+    """
+    draw = F.xxhash64(*keys) / 2.0**64 + 0.5
+    return rows.where(draw * total <= 2 * limit + _SPARE_DRAWS).orderBy(draw, *keys).limit(limit)

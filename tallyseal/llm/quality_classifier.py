@@ -1,7 +1,7 @@
 """A quality classifier by co-training (Blum and Mitchell, 1998).
 
 Two logistic models see a document from different sides: one its text, the other its page and metadata. In each round
-both score every unlabelled document, and each hands its most confident verdicts to the other as further labels. In the
+both score every unlabelled document, and each hands its confident verdicts to the other as further labels. In the
 end both are calibrated on labels that neither has seen, and combined.
 
 Features are extracted once and stored. All scoring runs in Spark; only the fits are local, on a bounded number of rows.
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyseal.llm.arrays import matrix_rows, run_sums
-from tallyseal.llm.labels import label_sample
+from tallyseal.llm.labels import bounded_sample, label_sample
 from tallyseal.llm.logistic import Logistic
 from tallyseal.llm.tasks import per_text
 from tallyseal.llm.text_statistics import CHARACTER_CLASSES, basic_counts, character_histograms, shares
@@ -94,7 +94,7 @@ def co_train(views: DataFrame, labels: DataFrame, settings: CoTraining = CoTrain
     for round_number in range(1, settings.rounds + 1):
         quota = round_number * settings.labels_per_round
         quotas = {1: round(quota * good_share), 0: round(quota * (1 - good_share))}
-        verdicts = _most_confident(marked.where("label IS NULL"), models, quotas, settings.min_confidence)
+        verdicts = _confident_verdicts(marked.where("label IS NULL"), models, quotas, settings.min_confidence)
         received = {view: verdicts.filter(pc.field("teacher") != view) for view in _VIEWS}
         models = {view: fitted(view, taught, received[view]) for view in _VIEWS}
 
@@ -128,18 +128,22 @@ def score_quality(views: DataFrame, model: QualityModel) -> DataFrame:
     return scored.selectExpr("doc_id", "score", "score >= 0.5 AS kept", "text_score", "page_score")
 
 
-def _most_confident(
+def _confident_verdicts(
     unlabelled: DataFrame, models: Mapping[str, Logistic], quotas: Mapping[int, int], min_confidence: float
 ) -> pa.Table:
-    """For each ``teacher`` and ``label``, the documents that it is surest of; a hash of the features breaks ties."""
+    """For each ``teacher`` and ``label``, a sample of the documents that it is sure of, as large as the quota."""
+    is_sure = {
+        (view, label): model.logit_column(view) * (2 * label - 1) >= _log_odds(min_confidence)
+        for view, model in models.items()
+        for label in quotas
+    }
+    totals = unlabelled.agg(*map(F.count_if, is_sure.values())).first()
 
-    def surest(view: str, label: int) -> DataFrame:
-        margins = unlabelled.withColumn("margin", models[view].logit_column(view) * (2 * label - 1))
-        ranked = margins.orderBy(F.desc("margin"), F.xxhash64(*_VIEWS)).limit(quotas[label])
-        confident = ranked.where(F.col("margin") >= _log_odds(min_confidence))
-        return confident.select(*_VIEWS, F.lit(view).alias("teacher"), F.lit(label).alias("label"))
+    def sample(view: str, label: int, total: int) -> DataFrame:
+        chosen = bounded_sample(unlabelled.where(is_sure[view, label]), ["doc_id", *_VIEWS], total, quotas[label])
+        return chosen.select(*_VIEWS, F.lit(view).alias("teacher"), F.lit(label).alias("label"))
 
-    return stack(surest(view, label) for view in _VIEWS for label in quotas).toArrow()
+    return stack(sample(*verdict, total) for verdict, total in zip(is_sure, totals, strict=True)).toArrow()
 
 
 def _log_odds(chance: float) -> float:
