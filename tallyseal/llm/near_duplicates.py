@@ -147,9 +147,9 @@ def _group_members(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _own_tiles(members: DataFrame) -> DataFrame:
     """Seat each member in one tile of its group, and the pivot in all."""
-    tiles = "if(node = pivot, sequence(0, tiles - 1), array(pmod(xxhash64(pivot, node), tiles)))"
-    seats = members.selectExpr("pivot", "node", "node AS root", f"explode({tiles}) AS tile")
-    return seats.withColumn("other_tile", F.col("tile"))
+    seats = members.where("node != pivot").selectExpr("pivot", "node", "pmod(xxhash64(pivot, node), tiles) AS tile")
+    with_pivots = seats.union(seats.withColumn("node", F.col("pivot")).distinct())
+    return with_pivots.withColumns({"root": F.col("node"), "other_tile": F.col("tile")})
 
 
 def _remaining_meetings(
