@@ -29,6 +29,7 @@ from tallyseal.llm.trigram_trie import ID_BITS, build_trie, log_gains, trigram_k
 from tallyseal.llm.words import Words, split_words
 from tallyseal.operators.combine import stack
 from tallyseal.sources.scratch import stored
+from tallyseal.sources.storage import Storage
 
 _START, _END, _FIRST_WORD_ID = 1, 2, 3
 _CLASSES = (1 << ID_BITS) - _FIRST_WORD_ID
@@ -98,7 +99,7 @@ def train_language_model(documents: DataFrame, folder: str, training: Training =
 
     A null or empty text is one end token. A model trained on an empty table gives every token the probability 1.
     """
-    texts = documents.select("text")
+    texts, folder = documents.select("text"), Storage(documents.sparkSession).qualified(folder)
     word_counts = stored(_word_counts(texts))
     vocabulary = _fit_vocabulary(word_counts, texts.count(), training)
     vocabulary.save(folder)
@@ -114,6 +115,7 @@ def score_texts(documents: DataFrame, folder: str) -> DataFrame:
     token alone. Repeated rows each get their score, and other columns are not read.
     """
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    folder = Storage(documents.sparkSession).qualified(folder)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         vocabulary = _Vocabulary.load(folder)

@@ -1,20 +1,26 @@
 """Files on shared storage that Python code writes and reads itself: named arrays, ready to be memory-mapped."""
 
+import uuid
 from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
 
-from tallyseal.sources.task_files import locate, write_file
+from tallyseal.sources.task_files import locate
 
 
 def write_arrays(path: str, arrays: Mapping[str, np.ndarray]) -> None:
-    """Store one-dimensional arrays as an uncompressed Arrow file."""
+    """Store one-dimensional arrays as an uncompressed Arrow file.
+
+    It gets its name only once it is complete, so a task that dies or runs twice does no harm.
+    """
     table = pa.table({name: pa.LargeListArray.from_arrays([0, len(values)], values) for name, values in arrays.items()})
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_file(sink, table.schema) as writer:
+    system, location = locate(path)
+    system.create_dir(folder := location.rpartition("/")[0])
+    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+    with system.open_output_stream(draft) as stream, pa.ipc.new_file(stream, table.schema) as writer:
         writer.write_table(table)
-    write_file(path, sink.getvalue())
+    system.move(draft, location)
 
 
 def map_arrays(path: str) -> dict[str, np.ndarray]:
