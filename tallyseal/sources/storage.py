@@ -66,9 +66,12 @@ class Storage:
             return bytes(stream.readAllBytes()).decode()
 
     def write_note(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Write a small file."""
         with self._created(path) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def concatenate(self, parts: Iterable[str], path: str) -> None:
         """Write one file that holds the given ones in order."""

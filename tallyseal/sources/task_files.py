@@ -3,16 +3,15 @@
 import io
 import os
 import re
-import uuid
 import zipfile
 from pathlib import Path
 from threading import Lock
 
-import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
 from tallyseal.sources.scratch import scratch_folder
+from tallyseal.sources.storage import Storage
 
 _ARCHIVE = "tallyseal-tasks.zip"
 _shipping = Lock()
@@ -25,17 +24,6 @@ def locate(path: str, use_mmap: bool = False) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
 
 
-def write_file(path: str, content: bytes | pa.Buffer) -> None:
-    """Write under another name and rename, so that a task that dies or runs twice leaves no partial file."""
-    system, location = locate(path)
-    folder = location.rpartition("/")[0]
-    system.create_dir(folder)
-    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-    with system.open_output_stream(draft) as stream:
-        stream.write(content)
-    system.move(draft, location)
-
-
 def ship_library(spark: SparkSession) -> None:
     """Send this library to the executors, once per application, so that it need not be installed there."""
     package = Path(__file__).parents[1]
@@ -44,9 +32,10 @@ def ship_library(spark: SparkSession) -> None:
         if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
             return
         content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = f"{scratch_folder(spark, 'library')}/{_ARCHIVE}"
-        write_file(path, content.getvalue())
+        storage = Storage(spark)
+        path = storage.qualified(f"{scratch_folder(spark, 'library')}/{_ARCHIVE}")
+        storage.write_bytes(path, content.getvalue())
         spark.sparkContext.addPyFile(path)
