@@ -10,7 +10,8 @@ from tallyseal.functions.periods import month_number, period_start
 from tallyseal.golden.series import golden_series, series_totals
 from tallyseal.metrics.definitions import Catalog
 from tallyseal.metrics.evaluate import metric_totals
-from tallyseal.operators.combine import lookup, stack
+from tallyseal.operators.combine import stack
+from tallyseal.operators.skew import salted_lookup
 from tallyseal.settings import DEFAULT_LIMITS
 from tallyseal.sources.schemas import USAGE_FACT
 from tallyseal.sources.tables import Tables
@@ -42,7 +43,7 @@ def revenue_by_refund_arrival(subscriptions: DataFrame, refunds: DataFrame) -> D
     billed = charges.select(F.col("period_month").alias("day"), charged.alias("governed"), charged.alias("golden"))
 
     copies = charges.groupBy(*CHARGE_KEY).agg(F.count("*").alias("copies"))
-    matched = lookup(refunds.dropna(subset=["refund_amount"]), copies, CHARGE_KEY, "inner")
+    matched = salted_lookup(refunds.dropna(subset=["refund_amount"]), copies, CHARGE_KEY, ["refund_id"], "inner")
     refunded = matched.withColumn("cents", -to_cents("refund_amount") * F.col("copies")).selectExpr("""
         inline(array(
             struct(CAST(loaded_at AS DATE) AS day, cents AS governed, 0L AS golden),

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyseal.certification.gates import with_reconciled_gate
-from tallyseal.operators.combine import lookup, stack
+from tallyseal.operators.combine import stack
 from tallyseal.operators.graph import nearest_sinks, nodes_on_cycles, shortest_paths
+from tallyseal.operators.skew import salted_lookup
 from tallyseal.settings import DEFAULT_LIMITS, GateLimits
 from tallyseal.sources.scratch import checkpointed
 
@@ -13,7 +14,7 @@ from tallyseal.sources.scratch import checkpointed
 def upstream_metrics(definitions: DataFrame) -> DataFrame:
     """Everything that each metric is computed from, at any depth, and whether the run defines it."""
     defined = definitions.selectExpr("run_id AS graph", "metric AS target", "true AS defined").distinct()
-    return lookup(shortest_paths(_input_edges(definitions)), defined, ["graph", "target"]).selectExpr(
+    return salted_lookup(shortest_paths(_input_edges(definitions)), defined, ["graph", "target"], ["node"]).selectExpr(
         "graph AS run_id", "node AS metric", "target AS upstream_metric", "distance", "defined IS TRUE AS is_defined"
     )
 

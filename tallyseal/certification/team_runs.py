@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyseal.certification import gates
 from tallyseal.certification.certificates import issue
 from tallyseal.functions.canonical_json import KEEP_NULLS
-from tallyseal.operators.combine import lookup
+from tallyseal.operators.skew import replicated_lookup
 from tallyseal.session import run_together
 from tallyseal.settings import DEFAULT_LIMITS, GateLimits
 from tallyseal.sources.schemas import CERTIFICATE_SCHEMA, USAGE_FACT
@@ -35,7 +35,7 @@ def judge_governance(runs: DataFrame, strays: DataFrame) -> DataFrame:
 def judge_freshness(readings: DataFrame, runs: DataFrame, limits: GateLimits = DEFAULT_LIMITS) -> DataFrame:
     """Every reading with its run's columns and the gate ``fresh``. A reading of an unknown run is skipped."""
     source = F.expr(f"if(source_name = '{USAGE_FACT}', usage_source, revenue_source)")
-    in_run = lookup(gates.with_source(readings), runs, ["run_id"])
+    in_run = replicated_lookup(gates.with_source(readings), runs, ["run_id"])
     return gates.with_fresh_gate(in_run.withColumn("source", source), limits)
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyseal.certification.certificates import FAILED_GATES, IS_CERTIFIED
 from tallyseal.functions.comparison import variance_text
-from tallyseal.operators.combine import lookup
 from tallyseal.operators.ranking import number_within
+from tallyseal.operators.skew import salted_lookup
 from tallyseal.sources.scratch import checkpointed
 
 _CHECKSUM_PREFIX_LENGTH = 12
@@ -56,7 +56,7 @@ def standing_alerts(certificates: DataFrame) -> DataFrame:
         .select("team", "metric", "outcome.*")
     )
     last_passes = history.where("passed").groupBy("team", "metric").agg(F.max("place").alias("last_pass"))
-    failing_since = lookup(history.where("NOT passed"), last_passes, ["team", "metric"])
+    failing_since = salted_lookup(history.where("NOT passed"), last_passes, ["team", "metric"], ["place"])
     return (
         failing_since.where("last_pass IS NULL OR place > last_pass")
         .groupBy("team", "metric")

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyseal.operators.combine import lookup
+from tallyseal.operators.skew import salted_lookup
 from tallyseal.sources.scratch import checkpointed
 
-_WAYS_THROUGH_HUB = 64
-
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """Every ``(graph, node, target)`` joined by one or more edges, with the least number as ``distance``.
@@ -24,19 +23,14 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     while not (longest := paths.where(f"distance = {reach}")).isEmpty():
         first_legs = longest.selectExpr("graph", "node", "target AS via")
         second_legs = paths.selectExpr("graph", "node AS via", "target", f"distance + {reach} AS distance")
-        known = paths.unionByName(_joined_legs(first_legs, second_legs))
+        # The paths through a hub are its ways in times its ways out, so the ways in are dealt to many tasks.
+        joined = salted_lookup(first_legs, second_legs, ["graph", "via"], ["node"], "inner")
+        known = paths.unionByName(joined.drop("via"))
         paths = checkpointed(known.groupBy("graph", "node", "target").agg(F.min("distance").alias("distance")))
         reach *= 2
     return paths
 
 
-def _joined_legs(first_legs: DataFrame, second_legs: DataFrame) -> DataFrame:
-    """The paths through a hub are its ways in times its ways out, so the ways in are dealt to several tasks."""
-    dealt = first_legs.withColumn("way", F.pmod(F.xxhash64("node"), F.lit(_WAYS_THROUGH_HUB)))
-    onward = second_legs.join(dealt.select("graph", "via", "way").distinct(), ["graph", "via"])
-    return dealt.join(onward, ["graph", "via", "way"]).drop("via", "way")
-
-
 def nearest_sinks(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """For each node that reaches one of ``nodes`` without outgoing edges: that ``sink`` and its ``distance``.
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SALTS = 64
+_COPIES = 16
 
 
 def with_group_totals(
@@ -30,20 +31,20 @@ def with_group_totals(
 def salted_lookup(
     rows: DataFrame, summary: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join rows to a summary that has one row per key. The keys and ``spread_by`` are read a second time."""
+    """Join rows to a summary of their keys. The keys and ``spread_by`` are read a second time."""
     salted = _salted(rows, spread_by)
     copies = salted.select(*on, "_salt").distinct().join(summary, list(on))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def replicated_lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str], copies: int = 16) -> DataFrame:
-    """A left join to a summary that is so much smaller than the rows that copying it beats reading them twice.
+def replicated_lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """A join to a summary that is so much smaller than the rows that 16 copies of it beat reading them twice.
 
     Rows are salted by the task that read them, so even identical rows are spread.
     """
-    salted = rows.withColumn("_salt", F.spark_partition_id() % copies)
-    each_salt = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
-    return salted.join(summary.withColumn("_salt", each_salt), [*on, "_salt"], "left").drop("_salt")
+    salted = rows.withColumn("_salt", F.spark_partition_id() % _COPIES)
+    each_salt = F.explode(F.sequence(F.lit(0), F.lit(_COPIES - 1)))
+    return salted.join(summary.withColumn("_salt", each_salt), [*on, "_salt"], how).drop("_salt")
 
 
 def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyseal.operators.combine import lookup
+from tallyseal.operators.skew import replicated_lookup
 from tallyseal.operators.versions import mark_newest
 from tallyseal.session import run_together
 from tallyseal.settings import ReportingPeriod
@@ -43,7 +43,7 @@ def screen(inputs: Tables, feed: str, period: ReportingPeriod) -> DataFrame:
     delivered = inputs[feed]
     rows = mark_newest(delivered, ID_COLUMN[feed], "is_newest")
     if feed == "usage_events":
-        rows = lookup(rows, _strangers(delivered, inputs["users"]), ["user_id"])
+        rows = replicated_lookup(rows, _strangers(delivered, inputs["users"]), ["user_id"])
     cases = (f"WHEN ({met}) IS NOT TRUE THEN '{reason}'" for reason, met in _requirements(feed, period).items())
     return rows.selectExpr(*delivered.columns, f"CASE {' '.join(cases)} ELSE '{KEPT}' END AS reason")
 
