@@ -19,7 +19,7 @@ NO_TERM = -1
 
 _BAND = np.arange(-MAX_EDITS, MAX_EDITS + 1)
 _TOO_FAR = MAX_EDITS + 1
-_WORDS_AT_ONCE = 1 << 14
+_WORDS_AT_ONCE = 1 << 12
 
 
 def allowed_edits(term: str) -> int:
@@ -38,11 +38,14 @@ class FuzzyLexicon:
         self._first_child = 1 + offsets_of(np.bincount(parents, minlength=len(nodes)))
         self._term = np.full(len(nodes), NO_TERM)
         self._term_edits = np.full(len(nodes), -1, np.int8)
-        self._edits_below = np.zeros(len(nodes), np.int8)
+        # By node and length of word: the most edits that any term below allows such a word, or -1 if none can match.
+        self._slack = np.full((len(nodes), max(map(len, terms), default=0) + _TOO_FAR + 1), -1, np.int8)
         for number, term in enumerate(terms):
-            self._term[nodes[term]], self._term_edits[nodes[term]] = number, allowed_edits(term)
+            edits = allowed_edits(term)
+            self._term[nodes[term]], self._term_edits[nodes[term]] = number, edits
             path = [nodes[term[: end + 1]] for end in range(len(term))]
-            self._edits_below[path] = np.maximum(self._edits_below[path], allowed_edits(term))
+            lengths = slice(len(term) - edits, len(term) + edits + 1)
+            self._slack[path, lengths] = np.maximum(self._slack[path, lengths], edits)
 
     def match(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each word: the number of the nearest term (the first on a tie) or ``NO_TERM``, and the edits to it."""
@@ -72,13 +75,16 @@ class FuzzyLexicon:
             accepted.append(found[:, distance <= self._term_edits[node[ends]]])
 
             branches = self._first_child[node + 1] - self._first_child[node]
-            word, state = np.repeat(word, branches), np.repeat(state, branches, axis=1)
-            node = ranges(self._first_child[node], branches)
+            parent, node = np.repeat(np.arange(len(word)), branches), ranges(self._first_child[node], branches)
+            slack = self._slack[node, np.minimum(lengths[word], self._slack.shape[1] - 1)[parent]]
+            viable = np.flatnonzero(slack >= state.min(axis=0)[parent])
+            word, state = word[parent[viable]], state.take(parent[viable], axis=1)
+            node, slack = node[viable], slack[viable]
             # Distances to prefixes beyond a word's end are meaningless, but never feed those within it.
             ahead = letters.take(starts[word] + depth + _BAND[:, None], mode="clip")
             state = _step(state, ahead != self._letters[node])
-            alive = np.flatnonzero(state.min(axis=0) <= self._edits_below[node])
-            word, node, state, depth = word[alive], node[alive], state[:, alive], depth + 1
+            alive = np.flatnonzero(state.min(axis=0) <= slack)
+            word, node, state, depth = word[alive], node[alive], state.take(alive, axis=1), depth + 1
         return np.concatenate(accepted, axis=1)
 
 

@@ -16,13 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyseal.llm.arrays import list_array
-from tallyseal.llm.columns import whole_text
+from tallyseal.llm.arrays import matrix_rows, scrambled
 from tallyseal.llm.fuzzy_lexicon import NO_TERM, FuzzyLexicon
 from tallyseal.llm.labels import label_sample
 from tallyseal.llm.logistic import Logistic, sigmoid
 from tallyseal.llm.tasks import map_slices, per_text
-from tallyseal.llm.words import PUNCTUATION, WHITESPACE, Words, split_words
+from tallyseal.llm.words import PUNCTUATION, WHITESPACE, Words, shingles, split_words
 from tallyseal.sources.scratch import stored
 
 # Characters that stand in for letters, quotation marks, and the words that tell how a nearby insult is meant.
@@ -37,9 +36,10 @@ _SEPARATORS = WHITESPACE + PUNCTUATION.translate(None, b"\"'@$")
 _PER_EDIT, _QUOTED, _REPORTED, _ADDRESSED = 0.6, 0.15, 0.4, 1.5
 _CUE_WINDOW, _QUOTE_WINDOW, _BURST_WINDOW = 4, 20, 100
 
-# How often a true term is taken to stand in a toxic document, and the odds against a given word being a term.
-_TERM_PRECISION, _ODDS_AGAINST_TERM = 0.9, 300
-_LONGEST_TERM = 64
+# How often a true term is taken to stand in a toxic document, and about how many terms a corpus has.
+_TERM_PRECISION, _EXPECTED_TERMS = 0.9, 40
+_LONGEST_TERM, _LEAST_WEIGHT = 64, 0.1
+_COPY_SHINGLE_WORDS, _COPY_HASHES = 4, 4
 
 # Over log(1 + x) of all evidence, of the evidence in the worst window, and of the words: one plain hit is borderline.
 _UNTRAINED = Logistic((1.5, 1.5, 0.0), -2.0)
@@ -88,15 +88,11 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_examples`` of the ``labels`` (doc_id, label), in which 1 is toxic.
 
-    Equal texts count once. The lexicon has the ``known_terms`` and at most ``max_words`` learned ones, and as many
-    ordinary look-alikes. Without usable labels the model has only the known terms.
+    Copies and near copies count once. The lexicon has the ``known_terms`` and at most ``max_words`` learned ones, and
+    as many ordinary look-alikes. Without usable labels the model has only the known terms.
     """
-    labelled = documents.select("doc_id", whole_text().alias("text")).join(label_sample(labels, max_examples), "doc_id")
-    one_per_id = labelled.groupBy("doc_id", "label").agg(F.min(F.xxhash64("text")).alias("digest"))
-    one_per_text = stored(one_per_id.groupBy("digest", "label").agg(F.min("doc_id").alias("doc_id")))
-    chosen = labelled.withColumn("digest", F.xxhash64("text")).join(F.broadcast(one_per_text), one_per_text.columns)
-    examples = stored(chosen.dropDuplicates(["doc_id"]).select("text", "label"))
-
+    labelled = documents.select("doc_id", "text").join(label_sample(labels, max_examples), "doc_id")
+    examples = stored(_without_copies(labelled))
     usage = stored(_usage(examples))
     terms = _learned_terms(examples, usage, max_words) | dict.fromkeys(known_terms, 1.0)
     model = ToxicityModel(dict(sorted(terms.items(), key=lambda item: (-item[1], item[0]))))
@@ -163,6 +159,36 @@ def _spelled_words(texts: pa.Array) -> Words:
     return raw.respelled(_spellings(raw.vocabulary))
 
 
+def _without_copies(labelled: DataFrame) -> DataFrame:
+    """The ``text`` and ``label`` of the rows that share no MinHash value with an earlier one; at most one per id.
+
+    Otherwise every rare word of a toxic text that was often copied would pass for a term.
+    """
+
+    def minima(texts: pa.Array) -> pa.ListArray:
+        hashes, offsets = shingles(split_words(pc.ascii_lower(texts)), _COPY_SHINGLE_WORDS)
+        least, has_words = np.zeros((len(texts), _COPY_HASHES), np.uint64), np.diff(offsets) > 0
+        for number in range(_COPY_HASHES):
+            least[has_words, number] = np.minimum.reduceat(hashes := scrambled(hashes), offsets[:-1][has_words])
+        return matrix_rows(least.view(np.int64))
+
+    keyed = labelled.withColumn("digest", F.xxhash64("text"))
+    originals = (
+        keyed.select("doc_id", "digest", "label", per_text(minima, "array<bigint>").alias("minima"))
+        .select("*", F.posexplode("minima").alias("number", "least"))
+        .groupBy("label", "number", "least")
+        .agg(F.expr("min(struct(doc_id, digest)) AS row"))
+        .groupBy("row")
+        .count()
+        .where(F.col("count") == _COPY_HASHES)
+        .groupBy(F.col("row.doc_id").alias("doc_id"))
+        .agg(F.min("row.digest").alias("digest"))
+    )
+    # There are no more of these than labels in the sample.
+    chosen = keyed.join(F.broadcast(stored(originals)), ["doc_id", "digest"])
+    return chosen.dropDuplicates(["doc_id"]).select("text", "label")
+
+
 def _usage(examples: DataFrame) -> DataFrame:
     """For each ``word``, the numbers of ``toxic`` and ``clean`` examples that have it."""
 
@@ -177,37 +203,14 @@ def _usage(examples: DataFrame) -> DataFrame:
 
 
 def _learned_terms(examples: DataFrame, usage: DataFrame, limit: int) -> dict[str, float]:
-    """The words that go with toxic labels, each weighted by how surely and how exclusively it does.
-
-    A word may do so only because a toxic text was copied with small changes. Such a bystander keeps appearing under
-    the same leader, the most telling word of that text. So its appearances under its commonest leader count as one.
-    """
+    """The words that go with toxic labels, each weighted by how surely and how exclusively it does."""
     (base_rate,) = examples.selectExpr("(count_if(label = 1) + 1) / (count(*) + 2)").first()
-    suspects = _telling(usage, base_rate).orderBy(F.desc("log_odds"), "word").limit(limit)
-    ranked = suspects.select("word").toArrow()["word"].combine_chunks().cast(pa.large_string())
-
-    def under_leaders(part: pa.RecordBatch) -> Iterator[dict]:
-        words = _spelled_words(part["text"])
-        word, text, _ = words.per_text()
-        ranks = words.places_in(ranked)[word]
-        text, ranks = text[ranks >= 0], ranks[ranks >= 0]
-        leaders = np.full(len(part), len(ranked))
-        np.minimum.at(leaders, text, ranks)
-        yield {"word": ranked.take(ranks), "leader": ranked.take(leaders[text])}
-
-    company = map_slices(examples.where("label = 1"), under_leaders, "word string, leader string")
-    echoes = F.expr("max(if(word = leader, 0, count - 1)) AS echoes")
-    discounted = company.groupBy("word", "leader").count().groupBy("word").agg(echoes).join(suspects, "word")
-    terms = _telling(discounted.withColumn("toxic", F.expr("toxic - echoes")), base_rate)
-    return dict(terms.selectExpr("word", "pow(toxic / (toxic + clean), 2) / (1 + exp(-log_odds))").collect())
-
-
-def _telling(usage: DataFrame, base_rate: float) -> DataFrame:
-    """The words that stand mostly in toxic examples, with the ``log_odds`` that this is no accident."""
-    for_term = F.col("toxic") * math.log(_TERM_PRECISION / base_rate)
+    prior_odds = _EXPECTED_TERMS / (_EXPECTED_TERMS + usage.where("toxic + clean >= 2").count())
+    for_term = F.col("toxic") * math.log(_TERM_PRECISION / base_rate) + math.log(prior_odds)
     against_term = F.col("clean") * math.log((1 - base_rate) / (1 - _TERM_PRECISION))
-    mostly_toxic = usage.where(f"toxic >= greatest(2, 2 * clean) AND length(word) <= {_LONGEST_TERM}")
-    return mostly_toxic.withColumn("log_odds", for_term - against_term - math.log(_ODDS_AGAINST_TERM))
+    weight = F.expr("pow(toxic / (toxic + clean), 2)") / (1 + F.exp(against_term - for_term))
+    rated = usage.where(f"toxic >= 2 AND length(word) <= {_LONGEST_TERM}").select("word", weight.alias("weight"))
+    return dict(rated.where(F.col("weight") >= _LEAST_WEIGHT).orderBy(F.desc("weight"), "word").take(limit))
 
 
 def _ordinary_lookalikes(usage: DataFrame, lexicon: FuzzyLexicon, limit: int) -> tuple[str, ...]:
@@ -218,9 +221,6 @@ def _ordinary_lookalikes(usage: DataFrame, lexicon: FuzzyLexicon, limit: int) ->
 
 
 def _calibration(examples: DataFrame, model: ToxicityModel) -> Logistic:
-    def features(texts: pa.Array) -> pa.ListArray:
-        table = model.features(texts)
-        return list_array(np.arange(0, table.size + 1, table.shape[1]), table.ravel())
-
-    rows = examples.select(per_text(features, "array<double>").alias("features"), "label").toArrow()
+    features = per_text(lambda texts: matrix_rows(model.features(texts)), "array<double>")
+    rows = examples.select(features.alias("features"), "label").toArrow()
     return _UNTRAINED.refitted(pc.list_flatten(rows["features"]).to_numpy(), rows["label"].to_numpy())
