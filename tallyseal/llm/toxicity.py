@@ -6,9 +6,10 @@ same documents, turns the evidence into a probability.
 """
 
 import math
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from tallyseal.llm.labels import label_sample
 from tallyseal.llm.logistic import Logistic, sigmoid
 from tallyseal.llm.tasks import map_slices, per_text
 from tallyseal.llm.words import PUNCTUATION, WHITESPACE, Words, shingles, split_words
+from tallyseal.operators.combine import stack
+from tallyseal.session import run_together
 from tallyseal.sources.scratch import stored
 
 # Characters that stand in for letters, quotation marks, and the words that tell how a nearby insult is meant.
@@ -94,10 +97,19 @@ def fit_toxicity(
     labelled = documents.select("doc_id", "text").join(label_sample(labels, max_examples), "doc_id")
     examples = stored(_without_copies(labelled))
     usage = stored(_usage(examples))
-    terms = _learned_terms(examples, usage, max_words) | dict.fromkeys(known_terms, 1.0)
-    model = ToxicityModel(dict(sorted(terms.items(), key=lambda item: (-item[1], item[0]))))
-    model = replace(model, ordinary=_ordinary_lookalikes(usage, model.lexicon, max_words))
-    return replace(model, calibration=_calibration(examples, model))
+    weight = _term_weight(examples, usage).alias("weight")
+
+    def learned_from(counts: DataFrame) -> ToxicityModel:
+        telling = counts.select("word", weight).where(F.col("weight") >= _LEAST_WEIGHT)
+        terms = dict(telling.orderBy(F.desc("weight"), "word").take(max_words)) | dict.fromkeys(known_terms, 1.0)
+        terms = dict(sorted(terms.items(), key=lambda item: (-item[1], item[0])))
+        return ToxicityModel(terms, _ordinary_lookalikes(counts, FuzzyLexicon(list(terms)), max_words))
+
+    # Each example is calibrated on the lexicon as it would be without that example, which is what a new text meets.
+    one_left_out = [usage.where(F.col(side) > 0).withColumn(side, F.col(side) - 1) for side in ("clean", "toxic")]
+    lessons = [partial(learned_from, counts) for counts in (usage, *one_left_out)]
+    model, *by_label = run_together(documents.sparkSession, lessons)
+    return replace(model, calibration=_calibration(examples, by_label))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -202,15 +214,14 @@ def _usage(examples: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
 
 
-def _learned_terms(examples: DataFrame, usage: DataFrame, limit: int) -> dict[str, float]:
-    """The words that go with toxic labels, each weighted by how surely and how exclusively it does."""
+def _term_weight(examples: DataFrame, usage: DataFrame) -> Column:
+    """How surely and how exclusively a word goes with toxic labels, from 0 to 1."""
     (base_rate,) = examples.selectExpr("(count_if(label = 1) + 1) / (count(*) + 2)").first()
     prior_odds = _EXPECTED_TERMS / (_EXPECTED_TERMS + usage.where("toxic + clean >= 2").count())
     for_term = F.col("toxic") * math.log(_TERM_PRECISION / base_rate) + math.log(prior_odds)
     against_term = F.col("clean") * math.log((1 - base_rate) / (1 - _TERM_PRECISION))
     weight = F.expr("pow(toxic / (toxic + clean), 2)") / (1 + F.exp(against_term - for_term))
-    rated = usage.where(f"toxic >= 2 AND length(word) <= {_LONGEST_TERM}").select("word", weight.alias("weight"))
-    return dict(rated.where(F.col("weight") >= _LEAST_WEIGHT).orderBy(F.desc("weight"), "word").take(limit))
+    return F.when(F.expr(f"toxic >= 2 AND length(word) <= {_LONGEST_TERM}"), weight).otherwise(0.0)
 
 
 def _ordinary_lookalikes(usage: DataFrame, lexicon: FuzzyLexicon, limit: int) -> tuple[str, ...]:
@@ -220,7 +231,10 @@ def _ordinary_lookalikes(usage: DataFrame, lexicon: FuzzyLexicon, limit: int) ->
     return tuple(row.text for row in near.orderBy(F.desc("clean"), "text").take(limit))
 
 
-def _calibration(examples: DataFrame, model: ToxicityModel) -> Logistic:
-    features = per_text(lambda texts: matrix_rows(model.features(texts)), "array<double>")
-    rows = examples.select(features.alias("features"), "label").toArrow()
+def _calibration(examples: DataFrame, model_by_label: Sequence[ToxicityModel]) -> Logistic:
+    def measured(label: int, model: ToxicityModel) -> DataFrame:
+        features = per_text(lambda texts: matrix_rows(model.features(texts)), "array<double>")
+        return examples.where(F.col("label") == label).select(features.alias("features"), "label")
+
+    rows = stack(starmap(measured, enumerate(model_by_label))).toArrow()
     return _UNTRAINED.refitted(pc.list_flatten(rows["features"]).to_numpy(), rows["label"].to_numpy())
