@@ -14,7 +14,7 @@ from tallyseal.llm.arrays import runs_of
 from tallyseal.llm.columns import whole_text
 from tallyseal.sources.task_files import ship_library
 
-# Working on a slice takes about twenty times its size in memory. A longer text is a slice of its own.
+# Working on a slice takes about twenty times its size in memory. A longer text is still taken whole.
 SLICE_BYTES = 2 << 20
 _ROW_OVERHEAD_BYTES = 128
 

@@ -18,7 +18,9 @@ def junk(seed):
 
 @pytest.fixture(scope="module")
 def references(spark):
-    return fit_references(documents(spark, [*map(prose, range(30)), *map(junk, range(6)), None, ""]))
+    """From a corpus in which a third of the rows, and nearly all words, are junk."""
+    flood = ["buy now " * 5000] * 9
+    return fit_references(documents(spark, [*map(prose, range(30)), *map(junk, range(6)), *flood, None, ""]))
 
 
 def test_the_distance_runs_from_equal_to_disjoint():

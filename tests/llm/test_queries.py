@@ -1,18 +1,19 @@
 """Every corpus query and the pipeline on sample, odd and empty tables."""
 
 import hashlib
+import re
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 import corpus_pipeline
-from tallyseal.llm import queries
+from tallyseal.llm import licenses, prefix_sweep, queries
 from tallyseal.llm.columns import held_out
 from tallyseal.sources.scratch import stored
 from tallyseal.sql_specs import load_sql
 from tests.llm.corpus import CLEAN_IDS, odd_documents
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, final_plan, run_sql
 
 PER_DOCUMENT = [
     "token_file_digests",
@@ -68,6 +69,20 @@ def test_query_matches_its_sql(request, result, tables, name):
     assert_same_rows([tuple(row[column] for column in columns) for row in result(name, folder)], expected)
 
 
+@pytest.mark.parametrize("name", ["url_verdicts", "license_findings"])
+def test_native_operators_run_no_python_in_any_of_their_steps(spark, odd_corpus_dir, monkeypatch, name):
+    plans = []
+
+    def recorded(rows):
+        plans.append(final_plan(rows))
+        return stored(rows)
+
+    for module in (licenses, prefix_sweep):
+        monkeypatch.setattr(module, "stored", recorded)
+    recorded(getattr(queries, name)(spark, odd_corpus_dir))
+    assert len(plans) == 3 and not re.search("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", "".join(plans))
+
+
 def test_odd_texts_decode_to_themselves(result, odd_corpus_dir):
     expected = [(doc_id, hashlib.sha256((text or "").encode()).hexdigest()) for doc_id, text in odd_documents()]
     decoded = [(row.doc_id, row.decoded_sha256) for row in result("bpe_round_trip", odd_corpus_dir)]

@@ -19,7 +19,7 @@ def edit_distance(first, second):
     return row[-1]
 
 
-@settings(deadline=None, max_examples=300)
+@settings(database=None, deadline=None, derandomize=True, max_examples=300)
 @given(st.lists(st.text("aé", min_size=1, max_size=12), unique=True), st.lists(st.text("aéb", max_size=13), min_size=1))
 def test_the_automata_find_the_nearest_term(terms, words):
     found, edits = FuzzyLexicon(terms).match(pa.array(words))
