@@ -10,15 +10,16 @@ The texts themselves are never shuffled.
 
 import base64
 import json
+import math
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +31,12 @@ from tallyseal.sources.scratch import stored
 # The usual split pattern of byte-level vocabularies. The flag gives Java's \s its Unicode meaning.
 SPLIT_PATTERN = r"""(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_PIECES_PER_BUCKET = 4
+# A token is written as the character this far above its rank, where every character has four bytes in UTF-8.
+_FIRST_SYMBOL = 0x10000
+_SYMBOL_BYTES = 4
+
+_STRETCHES = "array<struct<ids: array<int>, word: string>>"
+_MERGES_PER_BUCKET = 3
 _LONGEST_MEMO_WORD = 48
 _SLICE_BYTES = 4 << 20
 
@@ -53,51 +59,71 @@ class ByteBpe:
 
     def encode(self, text: Column) -> Column:
         """The ids of a string: each match of the split pattern on its own, without special tokens."""
-        return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(SPLIT_PATTERN), 0), lambda word: self._fold(word)))
+        words = F.regexp_extract_all(text, F.lit(SPLIT_PATTERN), 0)
+        return F.flatten(F.transform(words, lambda word: self._fold(word.cast("binary"))))
 
     def decode(self, ids: Column) -> Column:
         """The bytes that the ids stand for. An id that is null or not in the vocabulary becomes U+FFFD."""
         pieces = [None] * (max(self.ranks.values()) + 1)
         for piece, rank in self.ranks.items():
             pieces[rank] = base64.b64encode(piece).decode()
-        # Only strings can be joined in one step. The casts leave the bytes as they are, even parts of a character.
-        table = _literal(pieces, "array<binary>").cast("array<string>")
-        return F.array_join(F.transform(ids, lambda token: F.get(table, token)), "", "�").cast("binary")
-
-    @cached_property
-    def _buckets(self) -> list[dict[str, int]]:
-        """Spark searches a map entry by entry, so the ranks are dealt into many small maps by a checksum."""
-        buckets = [{} for _ in range(len(self.ranks) // _PIECES_PER_BUCKET)]
-        for piece, rank in self.ranks.items():
-            digits = piece.hex().upper()
-            buckets[zlib.crc32(digits.encode()) % len(buckets)][digits] = rank
-        return buckets
-
-    def _ranks_of(self, pieces: Column) -> Column:
-        """The rank of each piece, which is given as hexadecimal digits; null where it has none."""
-        maps = _literal(self._buckets, "array<map<string, int>>")
-        return F.transform(pieces, lambda piece: F.get(maps, (F.crc32(piece) % len(self._buckets)).cast("int"))[piece])
+        table = _literal(pieces, "array<binary>")
+        return _concatenated(F.transform(ids, lambda token: F.get(table, token)))
 
     def _fold(self, word: Column) -> Column:
-        def state(pieces: Column, settled: bool) -> Column:
-            return F.struct(pieces.alias("pieces"), F.lit(settled).alias("settled"))
-
-        def merge_best(pieces: Column) -> Column:
-            pairs = F.zip_with(pieces, F.slice(pieces, 2, F.size(pieces)), lambda left, right: F.concat(left, right))
-            best = _let(self._ranks_of(pairs), lambda ranks: F.array_position(ranks, F.array_min(ranks)).cast("int"))
-            return _let(
-                best, lambda at: F.when(at.isNull(), state(pieces, True)).otherwise(state(_merged(pieces, at), False))
-            )
-
-        return F.aggregate(
-            F.sequence(F.lit(1), F.octet_length(word)),
-            state(F.regexp_extract_all(F.hex(word), F.lit(".."), 0), False),
-            lambda so_far, _: F.when(so_far["settled"], so_far).otherwise(merge_best(so_far["pieces"])),
-            lambda final: self._ranks_of(final["pieces"]),
+        """The ids of one word. Its state is a byte array with a fixed-width symbol for each token so far."""
+        singles = _literal([_symbol(self.ranks[bytes([value])]) for value in range(256)], "array<string>")
+        each_byte = _windows(word, width=1, step=1)
+        symbols = F.transform(each_byte, lambda byte: F.get(singles, F.ascii(F.decode(byte, "ISO-8859-1"))))
+
+        def state(tokens: Column, settled: Column) -> Column:
+            return F.struct(tokens.alias("tokens"), settled.alias("settled"))
+
+        def merge_best(tokens: Column) -> Column:
+            def apply(merges: Column) -> Column:
+                best = F.array_min(merges)
+                start = (F.array_position(merges, best).cast("int") - 1) * _SYMBOL_BYTES + 1
+                # Like BPE itself, this takes the occurrences of the pair from left to right.
+                merged = F.replace(tokens, F.substring(tokens, start, 2 * _SYMBOL_BYTES), best).cast("binary")
+                return state(F.coalesce(merged, tokens), best.isNull() | (F.size(merges) == 1))
+
+            return _let(F.transform(_windows(tokens, 2 * _SYMBOL_BYTES, _SYMBOL_BYTES), self._merge_of), apply)
+
+        folded = F.aggregate(
+            F.array_repeat(F.lit(0), F.length(word) - 1),
+            state(_concatenated(symbols), F.lit(False)),
+            lambda so_far, _: F.when(so_far["settled"], so_far).otherwise(merge_best(so_far["tokens"])),
+            lambda final: _windows(final["tokens"], _SYMBOL_BYTES, _SYMBOL_BYTES),
         )
+        return F.transform(folded, lambda symbol: F.ascii(symbol) - _FIRST_SYMBOL)
 
-
-def encode_documents(documents: DataFrame, vocabulary: ByteBpe, memo_words: int = 1_000_000) -> DataFrame:
+    @cached_property
+    def _merge_of(self) -> Callable[[Column], Column]:
+        """From the symbols of a pair to that of the token which they make, or null. Symbols sort as ranks do.
+
+        Spark searches a map entry by entry, so the literal is dealt into many small maps by a checksum of the pair.
+        """
+        buckets = [{} for _ in range(len(self.ranks) // _MERGES_PER_BUCKET)]
+        for token, rank in self.ranks.items():
+            if len(halves := self._last_merge(token)) == 2:
+                pair = "".join(_symbol(self.ranks[half]) for half in halves)
+                buckets[zlib.crc32(pair.encode()) % len(buckets)][pair] = _symbol(rank)
+        maps = _literal(buckets, "array<map<string, string>>").cast("array<map<binary, binary>>")
+        return lambda pair: F.get(maps, (F.crc32(pair) % len(buckets)).cast("int"))[pair]
+
+    def _last_merge(self, token: bytes) -> list[bytes]:
+        """The two pieces that a token is made from: in any word, the same as when its bytes are merged alone."""
+        pieces = [bytes([value]) for value in token]
+        while len(pieces) > 2:
+            ranks = [self.ranks.get(left + right, math.inf) for left, right in pairwise(pieces)]
+            if min(ranks) == math.inf:
+                break
+            at = ranks.index(min(ranks))
+            pieces[at : at + 2] = [pieces[at] + pieces[at + 1]]
+        return pieces
+
+
+def encode_documents(documents: DataFrame, vocabulary: ByteBpe, memo_words: int = 500_000) -> DataFrame:
     """Each row's ``doc_id`` and the ``ids`` of its whole ``text``, as :meth:`ByteBpe.encode` gives them.
 
     A null or empty text has no ids, repeated rows each get theirs, and other columns are not read. Where a pair
@@ -108,10 +134,8 @@ def encode_documents(documents: DataFrame, vocabulary: ByteBpe, memo_words: int
     folded = frequent.select("word", vocabulary.encode(F.col("word")).alias("ids")).toArrow()
     memo = documents.sparkSession.sparkContext.broadcast([column.combine_chunks() for column in folded.columns])
 
-    stretches = per_text(
-        lambda texts: _recall(texts, *memo.value), "array<struct<ids: array<int>, word: string>>", _SLICE_BYTES
-    )
-    ids = F.flatten(F.transform("stretches", lambda each: F.concat(each["ids"], vocabulary.encode(each["word"]))))
+    stretches = per_text(lambda texts: _recall(texts, *memo.value), _STRETCHES, _SLICE_BYTES)
+    ids = F.flatten(F.transform("stretches", lambda each: F.coalesce(each["ids"], vocabulary.encode(each["word"]))))
     return documents.select("doc_id", stretches.alias("stretches")).select("doc_id", ids.alias("ids"))
 
 
@@ -132,31 +156,35 @@ def _most_frequent_words(documents: DataFrame, limit: int) -> DataFrame:
 
 
 def _recall(texts: pa.Array, known_words: pa.Array, known_ids: pa.ListArray) -> pa.ListArray:
-    """Each text as stretches: the ``ids`` of words in the memo, then one ``word`` that is not, or none at the end."""
+    """Each text as stretches: either the ``ids`` of a run of words in the memo, or one ``word`` that is not."""
     words = split_for_bpe(texts)
-    found = pc.index_in(known_words, words.vocabulary).fill_null(-1).to_numpy()
-    places = np.full(len(words.vocabulary), -1)
-    places[found[found >= 0]] = np.flatnonzero(found >= 0)
+    places = words.places_in(known_words)
     recalled = known_ids.take(pa.array(places, mask=places < 0)).take(words.ids)
 
     unknown = np.flatnonzero(places[words.ids] < 0)
-    unknown_before = np.searchsorted(unknown, words.offsets)
-    ends = np.insert(unknown, unknown_before[1:], words.offsets[1:])
-    last_words = np.insert(words.ids[unknown], unknown_before[1:], -1)
+    cuts = np.unique(np.concatenate([words.offsets, unknown, unknown + 1]))
+    first_words = words.ids[cuts[:-1]]
+    is_unknown = places[first_words] < 0
     stretches = struct_array(
-        ids=list_array(recalled.offsets.to_numpy()[np.append(0, ends)], recalled.values),
-        word=words.vocabulary.take(pa.array(last_words, mask=last_words < 0)).fill_null(""),
+        ids=pa.ListArray.from_arrays(recalled.offsets.take(cuts), recalled.values, mask=pa.array(is_unknown)),
+        word=words.vocabulary.take(pa.array(first_words, mask=~is_unknown)),
     )
-    return list_array(unknown_before + np.arange(len(words.offsets)), stretches)
+    return list_array(np.searchsorted(cuts, words.offsets), stretches)
+
+
+def _symbol(rank: int) -> str:
+    return chr(_FIRST_SYMBOL + rank)
+
+
+def _windows(data: Column, width: int, step: int) -> Column:
+    """Every ``step``-th run of ``width`` bytes of a byte array that has at least one."""
+    starts = F.sequence(F.lit(1), F.length(data) - (width - 1), F.lit(step))
+    return F.transform(starts, lambda start: F.substring(data, start, width))
 
 
-def _merged(pieces: Column, at: Column) -> Column:
-    """Join the pair that starts at a position from 1, and every later occurrence of it, from left to right."""
-    left, right, space = F.element_at(pieces, at), F.get(pieces, at), F.lit(" ")
-    # Each piece has a space of its own on either side, so that neighbouring occurrences do not overlap.
-    spaced = F.concat(space, F.array_join(pieces, "  "), space)
-    joined = F.replace(spaced, F.concat(space, left, F.lit("  "), right, space), F.concat(space, left, right, space))
-    return F.split(F.trim(joined), "  ")
+def _concatenated(pieces: Column) -> Column:
+    """Only strings can be joined in one step. The casts leave the bytes as they are, even parts of a character."""
+    return F.array_join(pieces.cast("array<string>"), "", "\N{REPLACEMENT CHARACTER}").cast("binary")
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
