@@ -15,7 +15,6 @@ from tallyseal.metrics.definitions import Catalog
 from tallyseal.metrics.evaluate import metric_totals
 from tallyseal.metrics.saas import SAAS_CATALOG
 from tallyseal.plans.build import build
-from tallyseal.session import run_together
 from tallyseal.settings import DEFAULT_LIMITS, GateLimits, ReportingPeriod
 from tallyseal.sources.schemas import REVENUE_FACT
 from tallyseal.sources.scratch import checkpointed
@@ -36,13 +35,8 @@ def certify_warehouse(
 
     Only the governed side sees the ``catalog``. ``on_stored`` hears of each part of the evidence once it is written.
     """
-    # Each side reads the facts and yields a few rows, so they run as separate jobs, side by side.
-    sides = [
-        lambda: checkpointed(metric_totals(warehouse, catalog)),
-        lambda: checkpointed(series_totals(warehouse["ref_metric_values"])),
-        lambda: checkpointed(warehouse["cert_freshness"]),
-    ]
-    governed, golden, freshness = run_together(evidence.spark, sides)
+    governed, golden = metric_totals(warehouse, catalog), series_totals(warehouse["ref_metric_values"])
+    freshness = warehouse["cert_freshness"]
     certificates = checkpointed(certify_registry(registry, catalog.names, governed, golden, freshness, as_of, limits))
     evidence.write_certificates(certificates)
     on_stored(CERTIFICATES)

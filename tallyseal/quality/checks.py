@@ -119,20 +119,19 @@ def _key_tallies(tables: Tables, checks: Mapping[int, KeyCheck]) -> Iterator[Dat
     """Per ``check_no`` and non-null ``value``: its ``row_count`` and whether it is ``in_parent``.
 
     Children and parents are counted together instead of being joined, so a hot value shrinks to one row per task
-    before the shuffle. Checks on columns of one type share that shuffle; each type gives one DataFrame.
+    before the shuffle. Checks on columns of one type share that shuffle, one scan per table and one DataFrame.
     """
-    by_type = defaultdict(list)
+    by_type = defaultdict(lambda: defaultdict(list))
     for number, check in checks.items():
         sides = [(check.table, check.column, False)]
         if isinstance(check, Relationship):
             sides.append((check.parent, check.parent_column or check.column, True))
-        by_type[tables[check.table].schema[check.column].dataType] += [
-            tables[table].selectExpr(f"{number} AS check_no", f"{column} AS value", f"{is_parent} AS in_parent")
-            for table, column, is_parent in sides
-        ]
-    for values in by_type.values():
+        for table, column, is_parent in sides:
+            key = f"struct({number} AS check_no, {column} AS value, {is_parent} AS in_parent)"
+            by_type[tables[check.table].schema[check.column].dataType][table].append(key)
+    for by_table in by_type.values():
         yield (
-            stack(values)
+            stack(tables[table].selectExpr(f"inline(array({', '.join(keys)}))") for table, keys in by_table.items())
             .where("value IS NOT NULL")
             .groupBy("check_no", "value")
             .agg(F.expr("count_if(NOT in_parent) AS row_count"), F.expr("bool_or(in_parent) AS in_parent"))

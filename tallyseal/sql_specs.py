@@ -1,7 +1,7 @@
 """Plain SQL statements of what the ready-made queries return.
 
 Each package keeps them in its ``sql`` folder, in DuckDB's dialect, over the input tables by name. They are
-written to be obviously right rather than fast, and the tests hold the Spark jobs to them.
+written to be obviously right rather than fast, and the tests hold the Spark jobs to them. They are not installed.
 """
 
 import re
