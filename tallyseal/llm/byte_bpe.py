@@ -3,8 +3,8 @@
 A word starts as an array of its bytes. A higher-order fold then merges the neighbouring pair of lowest rank, again and
 again, looking ranks up in a literal of the query plan. Decoding concatenates the bytes that the ids stand for.
 
-A corpus repeats its words, so :func:`encode_documents` folds each distinct word once and hands the results to the
-tasks as a memo of bounded size. The rarest words, if the memo has no room for them, are folded where they stand.
+A corpus repeats its words, so :func:`encode_documents` folds each distinct word once and stores the results for
+the tasks as a memo of bounded size. The rarest words, if the memo has no room for them, are folded where they stand.
 The texts themselves are never shuffled.
 """
 
@@ -14,26 +14,29 @@ import math
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyseal.llm.arrays import list_array, struct_array
 from tallyseal.llm.tasks import map_slices, per_text
 from tallyseal.llm.words import split_for_bpe
-from tallyseal.sources.scratch import stored
+from tallyseal.sources.scratch import scratch_folder, stored
+from tallyseal.sources.storage import Storage
+from tallyseal.sources.task_files import locate
 
 # The usual split pattern of byte-level vocabularies. The flag gives Java's \s its Unicode meaning.
 SPLIT_PATTERN = r"""(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A token is written as the character this far above its rank, where every character has four bytes in UTF-8.
 _FIRST_SYMBOL = 0x10000
-_SYMBOL_BYTES = 4
+_SYMBOL_BYTES, _PAIR_BYTES = 4, 8
 
 _STRETCHES = "array<struct<ids: array<int>, word: string>>"
 _MERGES_PER_BUCKET = 3
@@ -73,33 +76,31 @@ class ByteBpe:
     def _fold(self, word: Column) -> Column:
         """The ids of one word. Its state is a byte array with a fixed-width symbol for each token so far."""
         singles = _literal([_symbol(self.ranks[bytes([value])]) for value in range(256)], "array<string>")
-        each_byte = _windows(word, width=1, step=1)
-        symbols = F.transform(each_byte, lambda byte: F.get(singles, F.ascii(F.decode(byte, "ISO-8859-1"))))
+        symbols = F.transform(F.split(F.decode(word, "ISO-8859-1"), ""), lambda byte: F.get(singles, F.ascii(byte)))
 
         def state(tokens: Column, settled: Column) -> Column:
             return F.struct(tokens.alias("tokens"), settled.alias("settled"))
 
         def merge_best(tokens: Column) -> Column:
-            def apply(merges: Column) -> Column:
-                best = F.array_min(merges)
-                start = (F.array_position(merges, best).cast("int") - 1) * _SYMBOL_BYTES + 1
+            def apply(best: Column) -> Column:
+                token, pair = F.substring(best, 1, _SYMBOL_BYTES), F.substring(best, _SYMBOL_BYTES + 1, _PAIR_BYTES)
                 # Like BPE itself, this takes the occurrences of the pair from left to right.
-                merged = F.replace(tokens, F.substring(tokens, start, 2 * _SYMBOL_BYTES), best).cast("binary")
-                return state(F.coalesce(merged, tokens), best.isNull() | (F.size(merges) == 1))
+                merged = F.replace(tokens, pair, token).cast("binary")
+                return state(F.coalesce(merged, tokens), best.isNull() | (F.length(tokens) == _PAIR_BYTES))
 
-            return _let(F.transform(_windows(tokens, 2 * _SYMBOL_BYTES, _SYMBOL_BYTES), self._merge_of), apply)
+            return _let(F.array_min(F.transform(_windows(tokens, _PAIR_BYTES), self._merge_of)), apply)
 
         folded = F.aggregate(
             F.array_repeat(F.lit(0), F.length(word) - 1),
             state(_concatenated(symbols), F.lit(False)),
             lambda so_far, _: F.when(so_far["settled"], so_far).otherwise(merge_best(so_far["tokens"])),
-            lambda final: _windows(final["tokens"], _SYMBOL_BYTES, _SYMBOL_BYTES),
+            lambda final: _windows(final["tokens"], _SYMBOL_BYTES),
         )
         return F.transform(folded, lambda symbol: F.ascii(symbol) - _FIRST_SYMBOL)
 
     @cached_property
     def _merge_of(self) -> Callable[[Column], Column]:
-        """From the symbols of a pair to that of the token which they make, or null. Symbols sort as ranks do.
+        """From a pair to its merge, or null. A merge is the new token followed by the pair, so merges sort by rank.
 
         Spark searches a map entry by entry, so the literal is dealt into many small maps by a checksum of the pair.
         """
@@ -107,7 +108,7 @@ class ByteBpe:
         for token, rank in self.ranks.items():
             if len(halves := self._last_merge(token)) == 2:
                 pair = "".join(_symbol(self.ranks[half]) for half in halves)
-                buckets[zlib.crc32(pair.encode()) % len(buckets)][pair] = _symbol(rank)
+                buckets[zlib.crc32(pair.encode()) % len(buckets)][pair] = _symbol(rank) + pair
         maps = _literal(buckets, "array<map<string, string>>").cast("array<map<binary, binary>>")
         return lambda pair: F.get(maps, (F.crc32(pair) % len(buckets)).cast("int"))[pair]
 
@@ -123,18 +124,18 @@ class ByteBpe:
         return pieces
 
 
-def encode_documents(documents: DataFrame, vocabulary: ByteBpe, memo_words: int = 500_000) -> DataFrame:
+def encode_documents(documents: DataFrame, vocabulary: ByteBpe, memo_words: int = 2_000_000) -> DataFrame:
     """Each row's ``doc_id`` and the ``ids`` of its whole ``text``, as :meth:`ByteBpe.encode` gives them.
 
     A null or empty text has no ids, repeated rows each get theirs, and other columns are not read. Where a pair
     occurs several times, the leftmost merges first. The memo holds at most ``memo_words`` words of at most 48 bytes;
     its size changes the speed and never the result.
     """
-    frequent = _most_frequent_words(documents, memo_words)
-    folded = frequent.select("word", vocabulary.encode(F.col("word")).alias("ids")).toArrow()
-    memo = documents.sparkSession.sparkContext.broadcast([column.combine_chunks() for column in folded.columns])
+    spark = documents.sparkSession
+    memo = Storage(spark).qualified(scratch_folder(spark, "bpe-memo"))
+    _most_frequent_words(documents, memo_words).withColumn("ids", vocabulary.encode(F.col("word"))).write.parquet(memo)
 
-    stretches = per_text(lambda texts: _recall(texts, *memo.value), _STRETCHES, _SLICE_BYTES)
+    stretches = per_text(lambda texts: _recall(texts, *_read_memo(memo)), _STRETCHES, _SLICE_BYTES)
     ids = F.flatten(F.transform("stretches", lambda each: F.coalesce(each["ids"], vocabulary.encode(each["word"]))))
     return documents.select("doc_id", stretches.alias("stretches")).select("doc_id", ids.alias("ids"))
 
@@ -155,6 +156,13 @@ def _most_frequent_words(documents: DataFrame, limit: int) -> DataFrame:
     return words.where(F.col("uses") >= F.lit(least)).select("word")
 
 
+@lru_cache(maxsize=1)
+def _read_memo(folder: str) -> tuple[pa.Array, pa.ListArray]:
+    system, location = locate(folder)
+    memo = pq.read_table(location, filesystem=system, use_threads=False)
+    return memo["word"].combine_chunks().cast(pa.large_string()), memo["ids"].combine_chunks()
+
+
 def _recall(texts: pa.Array, known_words: pa.Array, known_ids: pa.ListArray) -> pa.ListArray:
     """Each text as stretches: either the ``ids`` of a run of words in the memo, or one ``word`` that is not."""
     words = split_for_bpe(texts)
@@ -176,10 +184,10 @@ def _symbol(rank: int) -> str:
     return chr(_FIRST_SYMBOL + rank)
 
 
-def _windows(data: Column, width: int, step: int) -> Column:
-    """Every ``step``-th run of ``width`` bytes of a byte array that has at least one."""
-    starts = F.sequence(F.lit(1), F.length(data) - (width - 1), F.lit(step))
-    return F.transform(starts, lambda start: F.substring(data, start, width))
+def _windows(symbols: Column, width: int) -> Column:
+    """The run of ``width`` bytes that starts at each symbol, of an array that has at least one such run."""
+    starts = F.sequence(F.lit(1), F.length(symbols) - (width - 1), F.lit(_SYMBOL_BYTES))
+    return F.transform(starts, lambda start: F.substring(symbols, start, width))
 
 
 def _concatenated(pieces: Column) -> Column:
