@@ -20,13 +20,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyseal.llm.arrays import list_array, struct_array
-from tallyseal.llm.tasks import map_slices, per_text
-from tallyseal.llm.words import split_for_bpe
+from tallyseal.llm.tasks import map_slices, per_text, slices
+from tallyseal.llm.words import Words, hashes_of, split_for_bpe
 from tallyseal.sources.scratch import scratch_folder, stored
 from tallyseal.sources.storage import Storage
 from tallyseal.sources.task_files import locate
@@ -135,7 +136,7 @@ def encode_documents(documents: DataFrame, vocabulary: ByteBpe, memo_words: int
     memo = Storage(spark).qualified(scratch_folder(spark, "bpe-memo"))
     _most_frequent_words(documents, memo_words).withColumn("ids", vocabulary.encode(F.col("word"))).write.parquet(memo)
 
-    stretches = per_text(lambda texts: _recall(texts, *_read_memo(memo)), _STRETCHES, _SLICE_BYTES)
+    stretches = per_text(lambda texts: _recall(texts, _read_memo(memo)), _STRETCHES, _SLICE_BYTES)
     ids = F.flatten(F.transform("stretches", lambda each: F.coalesce(each["ids"], vocabulary.encode(each["word"]))))
     return documents.select("doc_id", stretches.alias("stretches")).select("doc_id", ids.alias("ids"))
 
@@ -156,18 +157,34 @@ def _most_frequent_words(documents: DataFrame, limit: int) -> DataFrame:
     return words.where(F.col("uses") >= F.lit(least)).select("word")
 
 
+class _Memo:
+    """Stored words and their ``ids``, searched by hash and confirmed by spelling."""
+
+    def __init__(self, folder: str) -> None:
+        system, location = locate(folder)
+        table = pq.read_table(location, filesystem=system, use_threads=False)
+        self._words, self.ids = table["word"].combine_chunks(), table["ids"].combine_chunks()
+        hashes = [hashes_of(self._words[part]) for part in slices(self._words)]
+        self._hashes, self._order = np.unique(np.concatenate([np.empty(0, np.uint64), *hashes]), return_index=True)
+
+    def places(self, words: Words) -> np.ndarray:
+        """The place of each vocabulary entry in the memo, or -1."""
+        if not len(self._order):
+            return np.full(len(words.vocabulary), -1)
+        nearest = self._order.take(np.searchsorted(self._hashes, words.hashes), mode="clip")
+        return np.where(pc.equal(self._words.take(nearest), words.vocabulary), nearest, -1)
+
+
 @lru_cache(maxsize=1)
-def _read_memo(folder: str) -> tuple[pa.Array, pa.ListArray]:
-    system, location = locate(folder)
-    memo = pq.read_table(location, filesystem=system, use_threads=False)
-    return memo["word"].combine_chunks().cast(pa.large_string()), memo["ids"].combine_chunks()
+def _read_memo(folder: str) -> _Memo:
+    return _Memo(folder)
 
 
-def _recall(texts: pa.Array, known_words: pa.Array, known_ids: pa.ListArray) -> pa.ListArray:
+def _recall(texts: pa.Array, memo: _Memo) -> pa.ListArray:
     """Each text as stretches: either the ``ids`` of a run of words in the memo, or one ``word`` that is not."""
     words = split_for_bpe(texts)
-    places = words.places_in(known_words)
-    recalled = known_ids.take(pa.array(places, mask=places < 0)).take(words.ids)
+    places = memo.places(words)
+    recalled = memo.ids.take(pa.array(places, mask=places < 0)).take(words.ids)
 
     unknown = np.flatnonzero(places[words.ids] < 0)
     cuts = np.unique(np.concatenate([words.offsets, unknown, unknown + 1]))

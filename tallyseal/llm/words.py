@@ -44,9 +44,7 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each vocabulary entry, which is the same in every batch and process."""
-        spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+        return hashes_of(self.vocabulary)
 
     def respelled(self, spellings: pa.Array) -> "Words":
         """With each vocabulary entry replaced. Equal spellings become one word, and empty ones are left out."""
@@ -131,6 +129,12 @@ def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return scrambled(rolling[ranges(starts, counts)]), offsets_of(counts)
 
 
+def hashes_of(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word, which is the same in every batch and process."""
+    spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """The bytes of non-null texts one after another, and the offset of each text."""
     texts = texts.cast(pa.large_string())
