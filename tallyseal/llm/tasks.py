@@ -24,6 +24,8 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_OVERHEAD_BYTES)
     for start, length in zip(*runs_of(ends // slice_bytes), strict=True):
         yield slice(start, start + length)
+    # A worker lives on through later stages, and Arrow would keep what it once needed.
+    pa.default_memory_pool().release_unused()
 
 
 def per_text(compute: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES) -> Column:
@@ -32,8 +34,8 @@ def per_text(compute: Callable[[pa.Array], pa.Array], returns: str, slice_bytes:
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
-    def over_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]).cast(arrow_type) for part in slices(texts, slice_bytes)])
+    def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (compute(texts[part]).cast(arrow_type) for texts in batches for part in slices(texts, slice_bytes))
 
     # The mark keeps the optimizer from computing the column once more for a filter or generator above it.
     return F.arrow_udf(over_texts, spark_type).asNondeterministic()(whole_text())
