@@ -12,7 +12,7 @@ import base64
 import json
 import math
 import zlib
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from itertools import pairwise
@@ -38,6 +38,7 @@ SPLIT_PATTERN = r"""(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # A token is written as the character this far above its rank, where every character has four bytes in UTF-8.
 _FIRST_SYMBOL = 0x10000
 _SYMBOL_BYTES, _PAIR_BYTES = 4, 8
+_NO_TOKEN = chr(0x10FFFF).encode()
 
 _STRETCHES = "array<struct<ids: array<int>, word: string>>"
 _MERGES_PER_BUCKET = 3
@@ -68,15 +69,13 @@ class ByteBpe:
 
     def decode(self, ids: Column) -> Column:
         """The bytes that the ids stand for. An id that is null or not in the vocabulary becomes U+FFFD."""
-        pieces = [None] * (max(self.ranks.values()) + 1)
-        for piece, rank in self.ranks.items():
-            pieces[rank] = base64.b64encode(piece).decode()
-        table = _literal(pieces, "array<binary>")
+        pieces = {rank: piece for piece, rank in self.ranks.items()}
+        table = _literal(map(pieces.get, range(max(pieces) + 1)))
         return _concatenated(F.transform(ids, lambda token: F.get(table, token)))
 
     def _fold(self, word: Column) -> Column:
         """The ids of one word. Its state is a byte array with a fixed-width symbol for each token so far."""
-        singles = _literal([_symbol(self.ranks[bytes([value])]) for value in range(256)], "array<string>")
+        singles = _literal(_symbol(self.ranks[bytes([value])]) for value in range(256))
         symbols = F.transform(F.split(F.decode(word, "ISO-8859-1"), ""), lambda byte: F.get(singles, F.ascii(byte)))
 
         def state(tokens: Column, settled: Column) -> Column:
@@ -87,7 +86,8 @@ class ByteBpe:
                 token, pair = F.substring(best, 1, _SYMBOL_BYTES), F.substring(best, _SYMBOL_BYTES + 1, _PAIR_BYTES)
                 # Like BPE itself, this takes the occurrences of the pair from left to right.
                 merged = F.replace(tokens, pair, token).cast("binary")
-                return state(F.coalesce(merged, tokens), best.isNull() | (F.length(tokens) == _PAIR_BYTES))
+                moved_on = state(merged, F.length(tokens) == _PAIR_BYTES)
+                return F.when(token == F.lit(_NO_TOKEN), state(tokens, F.lit(True))).otherwise(moved_on)
 
             return _let(F.array_min(F.transform(_windows(tokens, _PAIR_BYTES), self._merge_of)), apply)
 
@@ -101,17 +101,24 @@ class ByteBpe:
 
     @cached_property
     def _merge_of(self) -> Callable[[Column], Column]:
-        """From a pair to its merge, or null. A merge is the new token followed by the pair, so merges sort by rank.
+        """From a pair to its merge: the new token, or ``_NO_TOKEN``, followed by the pair. Merges sort by rank.
 
-        Spark searches a map entry by entry, so the literal is dealt into many small maps by a checksum of the pair.
+        Spark searches a map value entry by entry, and spells all of it out whenever it describes a plan. The rank map
+        is therefore a hash table of binary buckets, each a run of ``token=pair;`` that ends with the answer for a miss.
         """
-        buckets = [{} for _ in range(len(self.ranks) // _MERGES_PER_BUCKET)]
+        buckets = [b""] * (len(self.ranks) // _MERGES_PER_BUCKET)
         for token, rank in self.ranks.items():
             if len(halves := self._last_merge(token)) == 2:
-                pair = "".join(_symbol(self.ranks[half]) for half in halves)
-                buckets[zlib.crc32(pair.encode()) % len(buckets)][pair] = _symbol(rank) + pair
-        maps = _literal(buckets, "array<map<string, string>>").cast("array<map<binary, binary>>")
-        return lambda pair: F.get(maps, (F.crc32(pair) % len(buckets)).cast("int"))[pair]
+                pair = b"".join(_symbol(self.ranks[half]) for half in halves)
+                buckets[zlib.crc32(pair) % len(buckets)] += _symbol(rank) + b"=" + pair + b";"
+        rank_map = _literal(entries + _NO_TOKEN + b"=" for entries in buckets)
+
+        def merge_of(pair: Column) -> Column:
+            bucket = F.get(rank_map, (F.crc32(pair) % len(buckets)).cast("int"))
+            before_pair = F.call_function("substring_index", bucket, pair, F.lit(1)).cast("binary")
+            return F.concat(F.substring(before_pair, -_SYMBOL_BYTES - 1, _SYMBOL_BYTES), pair)
+
+        return merge_of
 
     def _last_merge(self, token: bytes) -> list[bytes]:
         """The two pieces that a token is made from: in any word, the same as when its bytes are merged alone."""
@@ -197,8 +204,8 @@ def _recall(texts: pa.Array, memo: _Memo) -> pa.ListArray:
     return list_array(np.searchsorted(cuts, words.offsets), stretches)
 
 
-def _symbol(rank: int) -> str:
-    return chr(_FIRST_SYMBOL + rank)
+def _symbol(rank: int) -> bytes:
+    return chr(_FIRST_SYMBOL + rank).encode()
 
 
 def _windows(symbols: Column, width: int) -> Column:
@@ -217,6 +224,7 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _literal(value: object, ddl_type: str) -> Column:
-    """A large constant, sent as one JSON string that the optimizer folds into a literal."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), ddl_type)
+def _literal(values: Iterable[bytes | None]) -> Column:
+    """A large array of binary values, sent as one JSON string that the optimizer folds into a literal."""
+    spelled = [None if value is None else base64.b64encode(value).decode() for value in values]
+    return F.from_json(F.lit(json.dumps(spelled, separators=(",", ":"))), "array<binary>")
