@@ -178,7 +178,9 @@ class _Memo:
         """The place of each vocabulary entry in the memo, or -1."""
         if not len(self._order):
             return np.full(len(words.vocabulary), -1)
-        nearest = self._order.take(np.searchsorted(self._hashes, words.hashes), mode="clip")
+        # Searches in ascending order follow nearly the same path, which stays in the processor's cache.
+        ascending, nearest = np.argsort(words.hashes), np.empty(len(words.hashes), np.int64)
+        nearest[ascending] = self._order.take(np.searchsorted(self._hashes, words.hashes[ascending]), mode="clip")
         return np.where(pc.equal(self._words.take(nearest), words.vocabulary), nearest, -1)
 
 
