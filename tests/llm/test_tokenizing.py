@@ -38,6 +38,12 @@ def test_decoding_keeps_partial_characters_and_marks_unknown_ids(spark):
     assert bytes(decoded) == b"\xc3A" + 2 * "\ufffd".encode()
 
 
+def test_the_rank_map_does_not_swell_the_description_of_a_plan(spark, tokenizer_dir):
+    vocabulary = ByteBpe.from_rank_file(f"{tokenizer_dir}/byte_bpe_50k.tiktoken")
+    plan = final_plan(spark.range(1).select(vocabulary.encode(F.col("id").cast("string")).alias("ids")))
+    assert len(plan.encode()) < 250_000
+
+
 def test_a_vocabulary_must_cover_every_byte():
     with pytest.raises(ValueError, match="256 bytes"):
         ByteBpe({b"a": 0})
