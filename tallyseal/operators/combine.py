@@ -16,15 +16,3 @@ def align(tables: Iterable[DataFrame], on: Sequence[str]) -> DataFrame:
     """A full outer join of tables that have one row per key, in which null keys pair with each other."""
     rows = stack(tables)
     return rows.groupBy(*on).agg(*(F.expr(f"max({name}) AS {name}") for name in rows.columns if name not in on))
-
-
-def lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows, among which one key may be very common, to a summary that has one row per key.
-
-    Adaptive execution splits the partition of a hot key only if both sides come straight from a shuffle. A
-    summary that was just grouped by the key does not, so a plain join would leave the hot key in one task.
-    Joining on one bit of the key's hash as well changes no match, and gives the summary the shuffle that it needs.
-    """
-    route = F.xxhash64(*on) > 0
-    joined = rows.withColumn("_route", route).join(summary.withColumn("_route", route), [*on, "_route"], how)
-    return joined.drop("_route")

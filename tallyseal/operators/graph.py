@@ -7,7 +7,6 @@ very large graph is no slower than many small ones. Each step is checkpointed, a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyseal.operators.combine import lookup
 from tallyseal.operators.skew import salted_lookup
 from tallyseal.sources.scratch import checkpointed
 
@@ -62,12 +61,17 @@ def _towards_cycles(edges: DataFrame) -> DataFrame:
     while after not in (0, before):
         links = checkpointed(_with_shortcuts(links, keep_dead_ends=False))
         before, after = after, links.count()
-    return lookup(edges, links.selectExpr("graph", "node AS target").distinct(), ["graph", "target"], "inner")
+    return _with_targets(edges, links.select("graph", "node").distinct())
+
+
+def _with_targets(links: DataFrame, nodes: DataFrame, how: str = "inner") -> DataFrame:
+    """Join each link to the row of its target among ``nodes``. The links into a hub are dealt to many tasks."""
+    return salted_lookup(links, nodes.withColumnRenamed("node", "target"), ["graph", "target"], ["node"], how)
 
 
 def _passed_back(found: DataFrame, links: DataFrame) -> DataFrame:
     """Offer each node the sinks of its targets. It has ``improved`` if one is strictly better than its own."""
-    offers = links.join(found.withColumnRenamed("node", "target"), ["graph", "target"])
+    offers = _with_targets(links, found)
     return (
         found.withColumn("improved", F.lit(False))
         .union(offers.selectExpr("graph", "node", "distance + length", "sink", "true"))
@@ -80,9 +84,9 @@ def _passed_back(found: DataFrame, links: DataFrame) -> DataFrame:
 def _with_shortcuts(links: DataFrame, keep_dead_ends: bool = True) -> DataFrame:
     """Lead each link past a target that has only one way on. No link is added, and a plain chain halves in depth."""
     only_way = F.expr("if(min(target) = max(target), struct(min(target) AS beyond, min(length) AS further), NULL)")
-    ways_on = links.groupBy("graph", "node").agg(only_way.alias("way")).withColumnRenamed("node", "target")
+    ways_on = links.groupBy("graph", "node").agg(only_way.alias("way"))
     # Only on a cycle without an exit can a length overflow, and there it is never used.
-    return lookup(links, ways_on, ["graph", "target"], "left" if keep_dead_ends else "inner").selectExpr(
+    return _with_targets(links, ways_on, "left" if keep_dead_ends else "inner").selectExpr(
         "graph",
         "node",
         "coalesce(way.beyond, target) AS target",

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyseal.functions.periods import GRAINS, each_period, period_start
-from tallyseal.operators.combine import lookup
 from tallyseal.operators.sessions import SESSION_GAP_SECONDS, event_spans, merge_spans
+from tallyseal.operators.skew import salted_lookup
 from tallyseal.sources.schemas import SCHEMAS, USAGE_FACT
 from tallyseal.streaming.job import StreamJob, merge_once
 from tallyseal.warehouse.staging import stage_usage_events
@@ -111,7 +111,8 @@ class SessionsStream(StreamJob):
 
     def _merge(self, new_spans: DataFrame, spans: DataFrame) -> DataFrame:
         """Only the users of the batch are sorted and merged. The others' sessions pass through as they are."""
-        marked = lookup(spans, new_spans.selectExpr("user_id", "true AS in_batch").distinct(), ["user_id"])
+        users = new_spans.selectExpr("user_id", "true AS in_batch").distinct()
+        marked = salted_lookup(spans, users, ["user_id"], ["session_start"])
         merged = self._filed(merge_spans(marked.where("in_batch"), self._gap_seconds).drop("session_no"))
         return merged.unionByName(marked.where("in_batch IS NULL").drop("in_batch"))
 
