@@ -9,9 +9,9 @@ from tallyseal.certification.gates import with_reconciled_gate
 from tallyseal.metrics.saas import SAAS_CATALOG
 from tallyseal.settings import DEFAULT_LIMITS, DEFAULT_PERIOD, ReportingPeriod
 from tallyseal.sources.schemas import REVENUE_FACT
-from tallyseal.sources.scratch import scratch_folder
+from tallyseal.sources.scratch import scratch_folder, stored
 from tallyseal.sources.tables import TableFolder
-from tallyseal.warehouse.models import models_over
+from tallyseal.warehouse.models import Models, models_over
 
 
 def gate_governed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,12 +55,12 @@ def refund_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parity_by_period(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Governed against golden values, period by period."""
-    return parity.period_parity(models_over(spark, data_dir, period), SAAS_CATALOG)
+    return parity.period_parity(_with_stored_revenue(spark, data_dir, period), SAAS_CATALOG)
 
 
 def parity_three_way(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """The metric views as a third party to reconciliation."""
-    return parity.three_way_parity(models_over(spark, data_dir, period), SAAS_CATALOG)
+    return parity.three_way_parity(_with_stored_revenue(spark, data_dir, period), SAAS_CATALOG)
 
 
 def missing_distinct_proof(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
@@ -95,6 +95,13 @@ def failure_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.root_causes(inputs["metric_readings"], inputs["metric_definitions"])
 
 
+def _with_stored_revenue(spark: SparkSession, data_dir: str, period: ReportingPeriod) -> Models:
+    """Refunds are netted off once for all sides of a comparison. The sides share the usage rollup's shuffle anyway."""
+    models = models_over(spark, data_dir, period)
+    models[REVENUE_FACT] = stored(models[REVENUE_FACT])
+    return models
+
+
 def _handed_in(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     inputs = TableFolder(spark, data_dir)
     return inputs["cert_runs"], inputs["metric_readings"], inputs["metric_definitions"]

@@ -34,6 +34,21 @@ def test_events_are_scanned_once_and_only_for_the_needed_columns(spark, sample_d
     assert [columns for columns in scans if "event_ts" in columns] == [{"user_id", "event_ts", "storage_bytes"}]
 
 
+@pytest.mark.parametrize("name", ["parity_by_period", "parity_three_way"])
+def test_the_sides_of_a_comparison_do_not_each_net_off_the_refunds(spark, sample_dir, name):
+    scans = scanned_columns(final_plan(QUERIES[name](spark, sample_dir)))
+    assert not [columns for columns in scans if "subscription_id" in columns]
+
+
+def test_the_links_into_a_hub_are_spread_without_adaptive_execution(spark):
+    links = spark.range(1, 6001).selectExpr("id % 1 AS graph", "id AS node", "id % 1 AS target", "1 AS length")
+    with session_settings(spark, NO_HELP_WITH_SKEW):
+        shortened = graph._with_shortcuts(checkpointed(links))
+        loads = [row["count"] for row in shortened.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 6000
+    assert max(loads) < 2000
+
+
 def test_counting_users_does_not_read_storage(spark, sample_dir):
     assert scanned_columns(final_plan(QUERIES["metric_mau"](spark, sample_dir))) == [{"user_id", "event_ts"}]
 
