@@ -1,15 +1,14 @@
 """Training a trigram language model on a corpus, and scoring texts with it.
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end token per text. Every word has its
-exact count. For the n-gram levels a word is also hashed to one of a million ids, so tasks need no dictionary of the
-corpus; words that share an id divide its probability by their counts, as in any class-based model.
+exact count and its own id; words are told apart by a 64-bit hash. Smoothing is interpolated Kneser-Ney over the counts
+of the whole corpus, however many shards there are.
 
-A model is a folder of shards that grows with its corpus, and is never broadcast or gathered. Scoring sends the words
-and trigrams of each slice of texts to the shards that know them. Tasks memory-map just those, and send back one sum per
-text and shard.
+A model is a folder of shards that grows with its corpus, and is never broadcast or gathered. A task looks the words of
+a slice of texts up in the word shards, which it memory-maps one at a time. Scoring then sends the slice's trigrams to
+the shards that know them. Tasks memory-map just those, and send back one sum per text and shard.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -17,29 +16,34 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyseal.llm.arrays import places_by_key, runs_of, scrambled, sum_by_key
+from tallyseal.llm.arrays import places_by_key, runs_of, scrambled
 from tallyseal.llm.columns import whole_text
 from tallyseal.llm.packets import PACKET_TYPE, pack, unpack
 from tallyseal.llm.shared_files import map_arrays, write_arrays
 from tallyseal.llm.tasks import map_batches, map_groups, map_slices, sliced
-from tallyseal.llm.trigram_trie import ID_BITS, build_trie, log_gains, trigram_keys
+from tallyseal.llm.trigram_trie import (
+    STEP,
+    backoff_weights,
+    build_trie,
+    log_gains,
+    ngram_order,
+    ngram_runs,
+    sum_by_ngram,
+)
 from tallyseal.llm.words import Words, split_words
 from tallyseal.operators.combine import stack
-from tallyseal.sources.scratch import stored
+from tallyseal.sources.scratch import scratch_folder, stored
 from tallyseal.sources.storage import Storage
 
-_START, _END, _FIRST_WORD_ID = 1, 2, 3
-_CLASSES = (1 << ID_BITS) - _FIRST_WORD_ID
+_UNSEEN, _START, _END, _FIRST_WORD_PLACE = range(4)
 _ADDED_COUNT = 0.1
 _SLICE_BYTES = 6 << 20
 
-# A text's sum from one shard of trigrams is rounded to this fraction, far below the error of the quantised values.
-_SUM_UNIT = 2.0**-10
-
-_ROSTER, _WORDS, _TRIGRAMS = range(3)
+_ROSTER, _TRIGRAMS = range(2)
+_PARCEL = f"shard int, packet {PACKET_TYPE}"
 _MESSAGE = f"block bigint, kind int, shard int, packet {PACKET_TYPE}"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
@@ -49,8 +53,7 @@ class Training:
     """``discount`` is taken off each count, and n-grams seen less than ``min_count`` times yield to the lower order.
 
     That keeps a training text from scoring well merely for having been seen. A shard learns from about
-    ``shard_tokens`` tokens. The contexts of a word too frequent for one shard are dealt to several by the word before
-    it, and each of those estimates that word's bigrams from its own part.
+    ``shard_tokens`` tokens, or lists about as many words. That sets the size of the files, not the probabilities.
     """
 
     discount: float = 0.75
@@ -60,38 +63,47 @@ class Training:
 
 @dataclass(frozen=True)
 class _Vocabulary:
-    """What every task needs of a model. The size is fixed by the number of ids, at 16 MB."""
+    """The sizes of a model, and the way to its words.
+
+    An id is a word's place in its shard times the number of shards, plus the shard. Frequent words get the first
+    places and so the small ids, which keeps both the packets and the tries small.
+    """
 
-    id_of_class: np.ndarray
-    unigram_logs: np.ndarray
-    spread: np.ndarray
+    folder: str
     train_texts: int
     train_tokens: int
     distinct_tokens: int
     word_shards: int
     trigram_shards: int
 
-    def save(self, folder: str) -> None:
-        write_arrays(f"{folder}/vocabulary.arrow", {name: np.atleast_1d(value) for name, value in vars(self).items()})
+    def save(self) -> None:
+        sizes = {name: np.atleast_1d(value) for name, value in vars(self).items() if name != "folder"}
+        write_arrays(f"{self.folder}/vocabulary.arrow", sizes)
 
     @classmethod
     def load(cls, folder: str) -> "_Vocabulary":
-        arrays = map_arrays(f"{folder}/vocabulary.arrow")
-        return cls(**{name: values.item() if len(values) == 1 else values for name, values in arrays.items()})
+        return cls(folder, **{name: size.item() for name, size in map_arrays(f"{folder}/vocabulary.arrow").items()})
 
     def base_logs(self, counts: np.ndarray) -> np.ndarray:
         return np.log10((counts + _ADDED_COUNT) / (self.train_tokens + _ADDED_COUNT * (self.distinct_tokens + 1)))
 
-    def trigrams(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each token: the trigram that ends with it, that trigram's shard, and the text."""
-        ids = self.id_of_class[words.hashes.view(np.int64) % _CLASSES].astype(np.int64)
-        owners = np.repeat(np.arange(len(words.counts), dtype=np.int32), words.counts + 1)
-        word = np.insert(ids[words.ids], words.offsets[1:], _END)
-        previous = np.roll(word, 1)
-        previous[previous == _END] = _START
-        older = np.where(previous == _START, _START, np.roll(previous, 1))
-        home = scrambled((previous << ID_BITS | older % self.spread[previous]).view(np.uint64))
-        return trigram_keys(older, previous, word), home % self.trigram_shards, owners
+    def ids(self, words: Words) -> np.ndarray:
+        """The id of each distinct word. All words that were not seen in training have one, which is in no n-gram."""
+        hashes = words.hashes.view(np.int64)
+        ids = np.full(len(hashes), _UNSEEN)
+        for shard, places in places_by_key(hashes % self.word_shards):
+            table, asked = map_arrays(f"{self.folder}/words-{shard}.arrow"), places[np.argsort(hashes[places])]
+            first, end = (np.searchsorted(table["word"], hashes[asked], side) for side in ("left", "right"))
+            ids[asked[first < end]] = table["id"][first[first < end]]
+        return ids
+
+    def look_up(self, table: str, ids: np.ndarray, *columns: str) -> np.ndarray:
+        """For each column of the ``words`` or ``contexts`` shards, a row with the values of the ids."""
+        found = np.zeros((len(columns), len(ids)))
+        for shard, places in places_by_key(ids % self.word_shards):
+            arrays = map_arrays(f"{self.folder}/{table}-{shard}.arrow")
+            found[:, places] = [arrays[name][ids[places] // self.word_shards] for name in columns]
+        return found
 
 
 def train_language_model(documents: DataFrame, folder: str, training: Training = Training()) -> None:
@@ -101,10 +113,12 @@ def train_language_model(documents: DataFrame, folder: str, training: Training =
     """
     texts, folder = documents.select("text"), Storage(documents.sparkSession).qualified(folder)
     word_counts = stored(_word_counts(texts))
-    vocabulary = _fit_vocabulary(word_counts, texts.count(), training)
-    vocabulary.save(folder)
-    _write_word_shards(word_counts, folder, vocabulary.word_shards)
-    _write_trigram_shards(texts, folder, vocabulary.trigram_shards, training)
+    vocabulary = _fit_vocabulary(word_counts, texts.count(), folder, training)
+    vocabulary.save()
+    _write_word_shards(word_counts, vocabulary)
+    scratch = Storage(texts.sparkSession).qualified(scratch_folder(texts.sparkSession, "ngram-counts"))
+    _write_context_shards(_count_ngrams(texts, scratch, vocabulary, training), vocabulary, training)
+    _write_trigram_shards(texts.sparkSession, scratch, vocabulary, training)
 
 
 def score_texts(documents: DataFrame, folder: str) -> DataFrame:
@@ -124,16 +138,15 @@ def score_texts(documents: DataFrame, folder: str) -> DataFrame:
             yield {"block": [block] * len(kinds), "kind": kinds, "shard": shards, "packet": packets}
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        vocabulary = _Vocabulary.load(folder)
         for batch in batches:
             kinds, shards = batch["kind"].to_numpy(), batch["shard"].to_numpy()
-            for _, rows in places_by_key(shards.astype(np.int64) * 3 + kinds):
+            for _, rows in places_by_key(shards.astype(np.int64) * 2 + kinds):
                 asked = batch.take(rows)
-                packets = _answers(asked["packet"], kinds[rows[0]], shards[rows[0]], folder, vocabulary)
+                packets = _answers(asked["packet"], kinds[rows[0]], shards[rows[0]], folder)
                 yield {"block": asked["block"], "kind": asked["kind"], "shard": asked["shard"], "packet": packets}
 
     def add_up(_block: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        yield _totals(pa.Table.from_batches(batches).sort_by("shard"), _Vocabulary.load(folder))
+        yield _totals(pa.Table.from_batches(batches).sort_by("shard"))
 
     # Sorted input is cut into the same blocks when a lost task is run again.
     questions = map_batches(texts.sortWithinPartitions("doc_id", "text"), ask, _MESSAGE)
@@ -156,123 +169,217 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("uses").alias("uses"))
 
 
-def _fit_vocabulary(word_counts: DataFrame, n_texts: int, training: Training) -> _Vocabulary:
-    """Frequent classes get the small ids, which keeps both the packets and the trie small."""
-    classes = word_counts.groupBy(F.pmod("word", F.lit(_CLASSES))).agg(F.sum("uses"), F.count("*")).toArrow()
-    used, class_uses, class_words = (column.to_numpy() for column in classes.columns)
-    id_of_class = np.empty(_CLASSES, np.int32)
-    by_use = np.argsort(-np.bincount(used, class_uses, _CLASSES), kind="stable")
-    id_of_class[by_use] = np.arange(_FIRST_WORD_ID, 1 << ID_BITS)
+def _fit_vocabulary(word_counts: DataFrame, n_texts: int, folder: str, training: Training) -> _Vocabulary:
+    uses, words = word_counts.selectExpr("coalesce(sum(uses), 0)", "count(*)").first()
+    tokens, distinct, size = uses + n_texts, words + (n_texts > 0), training.shard_tokens
+    return _Vocabulary(folder, n_texts, tokens, distinct, 1 + distinct // size, 1 + tokens // size)
 
-    uses, members = np.zeros(1 << ID_BITS, np.int64), np.zeros(1 << ID_BITS, np.int64)
-    uses[id_of_class[used]], members[id_of_class[used]] = class_uses, class_words
-    uses[_END], members[_END] = n_texts, n_texts > 0
-    tokens, distinct = int(uses.sum()), int(members.sum())
-    unigrams = (uses + _ADDED_COUNT * np.maximum(members, 1)) / (tokens + _ADDED_COUNT * (distinct + 1))
-    spread = (1 + 4 * uses // training.shard_tokens).astype(np.int32)
-    trigram_shards = 1 + tokens // training.shard_tokens
-    word_shards = math.ceil(trigram_shards / 8)
-    return _Vocabulary(id_of_class, np.log10(unigrams), spread, n_texts, tokens, distinct, word_shards, trigram_shards)
 
+def _pairs(words: Words, ids: np.ndarray) -> np.ndarray:
+    """Each token of each text under the token before it. A text begins with a pair of two start tokens."""
+    word = np.full(len(words.ids) + 2 * len(words.counts), _END)
+    word[np.arange(len(words.ids)) + 2 * words.owners + 1] = ids[words.ids]
+    word[words.offsets[:-1] + 2 * np.arange(len(words.counts))] = _START
+    return np.array([np.where(word == _START, _START, np.roll(word, 1)), word])
 
-def _write_shards(rows: DataFrame, count: int, write: Callable[[int, Iterator[pa.RecordBatch]], None]) -> None:
-    """Call ``write`` with the rows of each ``shard`` from 0 to ``count``, also of one that has none."""
 
-    def write_shard(shard: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        write(shard, (batch.drop_null() for batch in batches))
-        yield {"shard": [shard]}
+def _by_shard(ngrams: np.ndarray, count: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard with the places of the n-grams whose first two words it holds, in the order of the trie."""
+    first, second = ngrams[:2].astype(np.uint64)
+    for shard, places in places_by_key(scrambled(scrambled(first) + second) % count):
+        yield shard, places[ngram_order(ngrams.take(places, axis=1))]
+
+
+def _map_shards(rows: DataFrame, count: int, compute: Callable[..., Iterator[dict]]) -> DataFrame:
+    """The parcels that ``compute`` yields for the rows of each ``shard`` from 0 to ``count``, also if it has none."""
+
+    def over_shard(shard: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        return compute(shard, (batch.drop_null() for batch in batches))
 
     every_shard = rows.sparkSession.range(count, numPartitions=1).selectExpr("int(id) AS shard")
-    map_groups(stack([rows, every_shard]), ["shard"], write_shard, "shard int").write.save(format="noop", mode="append")
+    return map_groups(stack([rows, every_shard]), ["shard"], over_shard, _PARCEL)
 
 
-def _write_word_shards(word_counts: DataFrame, folder: str, count: int) -> None:
+def _write_shards(rows: DataFrame, count: int, write: Callable[[int, Iterator[pa.RecordBatch]], None]) -> None:
+    def write_shard(shard: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        write(shard, batches)
+        yield _parcels({shard: []})
+
+    _map_shards(rows, count, write_shard).write.save(format="noop", mode="append")
+
+
+def _write_word_shards(word_counts: DataFrame, vocabulary: _Vocabulary) -> None:
+    count = vocabulary.word_shards
+
     def write(shard: int, batches: Iterator[pa.RecordBatch]) -> None:
         table = pa.Table.from_batches(batches).sort_by("word")
-        write_arrays(f"{folder}/words-{shard}.arrow", {name: table[name].to_numpy() for name in ("word", "uses")})
+        hashes, uses = (table[name].to_numpy() for name in ("word", "uses"))
+        by_use = np.argsort(-uses, kind="stable")
+        ids = (_FIRST_WORD_PLACE + np.argsort(by_use)) * count + shard
+        reserved = vocabulary.train_texts * (np.arange(_FIRST_WORD_PLACE) * count + shard == _END)
+        arrays = {"word": hashes, "id": ids, "uses": np.append(reserved, uses[by_use])}
+        write_arrays(f"{vocabulary.folder}/words-{shard}.arrow", arrays)
 
     _write_shards(word_counts.withColumn("shard", F.pmod("word", F.lit(count)).cast("int")), count, write)
 
 
-def _write_trigram_shards(texts: DataFrame, folder: str, count: int, training: Training) -> None:
+def _count_ngrams(texts: DataFrame, scratch: str, vocabulary: _Vocabulary, training: Training) -> DataFrame:
+    """Store the counts of the n-grams that reach ``min_count``, and give each word shard its parts of their totals.
+
+    Trigrams meet by their last two words. So one shard sees all uses of a bigram, and all its continuations: the
+    different words that it follows. The totals, by a bigram's first word, include the bigrams that are not stored.
+    """
+
     def count_trigrams(part: pa.RecordBatch) -> Iterator[dict]:
-        trigrams, homes, _ = _Vocabulary.load(folder).trigrams(_tokens(part["text"]))
-        counted = {shard: np.unique(trigrams[places], return_counts=True) for shard, places in places_by_key(homes)}
-        yield {"shard": list(counted), "packet": [pack(_gaps(keys), seen) for keys, seen in counted.values()]}
+        words = _tokens(part["text"])
+        pairs = _pairs(words, vocabulary.ids(words))
+        trigrams, packets = np.vstack([pairs, np.where(pairs[0] == _START, _START, np.roll(pairs[0], 1))]), {}
+        for shard, places in _by_shard(trigrams, vocabulary.trigram_shards):
+            starts, seen = ngram_runs(ascending := trigrams.take(places, axis=1))
+            packets[shard] = pack(*_gaps(ascending.take(starts, axis=1)), seen)
+        yield _parcels(packets)
+
+    def add_up(shard: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        trigrams, counts = np.empty((3, 0), np.int64), np.empty(0, np.int64)
+        for batch in batches:
+            arrived = [(trigrams, counts), *((_from_gaps(gaps), seen) for *gaps, seen in unpack(batch["packet"]))]
+            trigrams, counts = sum_by_ngram(*map(np.hstack, zip(*arrived, strict=True)))
+        starts, sizes = ngram_runs(trigrams[:2])
+        (previous, word), uses = trigrams[:2, starts], np.add.reduceat(counts, starts)
+        # The two start tokens are a context only; they are never predicted.
+        continuations, is_stored = sizes * (word != _START), uses >= training.min_count
+        is_kept = (counts >= training.min_count) & (trigrams[1] != _START)
+        of_pairs = {"previous": previous, "word": word, "uses": uses, "continuations": continuations}
+        of_trigrams = {"older": trigrams[2], "pair": np.repeat(np.cumsum(is_stored) - 1, sizes), "count": counts}
+        arrays = {name: _narrowed(values[is_stored]) for name, values in of_pairs.items()}
+        arrays |= {name: _narrowed(values[is_kept]) for name, values in of_trigrams.items()}
+        write_arrays(f"{scratch}/{shard}.arrow", arrays)
+
+        (firsts, _), counted = runs_of(previous), (continuations >= training.min_count).astype(np.int64)
+        sums = np.add.reduceat([continuations, continuations * counted, counted], firsts, axis=1)
+        places, homes = np.divmod(previous[firsts], vocabulary.word_shards)
+        yield _parcels({home: pack(np.diff(places[at], prepend=0), *sums[:, at]) for home, at in places_by_key(homes)})
+
+    return _map_shards(map_slices(texts, count_trigrams, _PARCEL, _SLICE_BYTES), vocabulary.trigram_shards, add_up)
+
+
+def _write_context_shards(parts: DataFrame, vocabulary: _Vocabulary, training: Training) -> None:
+    """For each word, the total continuations of the bigrams that begin with it, and its back-off weight."""
 
     def write(shard: int, batches: Iterator[pa.RecordBatch]) -> None:
-        trigrams = counts = np.empty(0, np.int64)
+        sums = np.zeros((3, len(map_arrays(f"{vocabulary.folder}/words-{shard}.arrow")["uses"])), np.int64)
         for batch in batches:
-            arrived = [(trigrams, counts), *((np.cumsum(gaps), seen) for gaps, seen in unpack(batch["packet"]))]
-            trigrams, counts = sum_by_key(*map(np.concatenate, zip(*arrived, strict=True)))
-        unigram_logs = _Vocabulary.load(folder).unigram_logs
-        trie = build_trie(trigrams, counts, unigram_logs, training.discount, training.min_count)
-        write_arrays(f"{folder}/trigrams-{shard}.arrow", trie)
+            for gaps, *part in unpack(batch["packet"]):
+                sums[:, np.cumsum(gaps)] += part
+        total, counted, bigrams = sums
+        backoff = backoff_weights(counted - training.discount * bigrams, total)
+        write_arrays(f"{vocabulary.folder}/contexts-{shard}.arrow", {"total": _narrowed(total), "backoff": backoff})
+
+    _write_shards(parts, vocabulary.word_shards, write)
+
+
+def _write_trigram_shards(spark: SparkSession, scratch: str, vocabulary: _Vocabulary, training: Training) -> None:
+    """Send each stored trigram, with its bigram's probability, to the shard of its context, and build the tries."""
+    count = vocabulary.trigram_shards
+
+    def bigrams(counts: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A shard's pairs, their probabilities, and the log10 of those over what backing off alone would give."""
+        pairs, seen = np.array([counts["previous"], counts["word"]], np.int64), counts["continuations"].astype(float)
+        total, backoff = vocabulary.look_up("contexts", pairs[0], "total", "backoff")
+        backed_off = backoff * 10 ** vocabulary.base_logs(*vocabulary.look_up("words", pairs[1], "uses"))
+        chances = np.where(seen >= max(training.min_count, 1), seen - training.discount, 0) / total + backed_off
+        return pairs, chances, np.log10(chances / backed_off)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
+            pairs, chances, _ = bigrams(counts := map_arrays(f"{scratch}/{shard}.arrow"))
+            trigrams = np.array([counts["older"], *pairs[:, counts["pair"]]], np.int64)
+            values = np.array([counts["count"], chances.astype(np.float32).view(np.int32)[counts["pair"]]], np.int64)
+            homes = _by_shard(trigrams, count)
+            yield _parcels({home: pack(*_gaps(trigrams[:, at]), *values[:, at]) for home, at in homes})
+
+    def write(shard: int, batches: Iterator[pa.RecordBatch]) -> None:
+        packets = (packet for batch in batches for packet in unpack(batch["packet"]))
+        rows = np.hstack([np.empty((5, 0), np.int64), *([*_from_gaps(each[:3]), *each[3:]] for each in packets)])
+        rows = rows.take(ngram_order(rows[:3]), axis=1)
+        pairs, _, lifts = bigrams(counts := map_arrays(f"{scratch}/{shard}.arrow"))
+        kept, lower = rows[3] - training.discount, rows[4].astype(np.int32).view(np.float32)
+        trie = build_trie(pairs, counts["uses"], lifts, rows[:3], kept, lower)
+        write_arrays(f"{vocabulary.folder}/trigrams-{shard}.arrow", trie)
+
+    _write_shards(map_batches(spark.range(count), send, _PARCEL), count, write)
+
+
+def _parcels(packets: dict[int, list[bytes]]) -> dict:
+    return {"shard": list(packets), "packet": list(packets.values())}
 
-    _write_shards(map_slices(texts, count_trigrams, f"shard int, packet {PACKET_TYPE}", _SLICE_BYTES), count, write)
+
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
 
 
 def _gaps(ascending: np.ndarray) -> np.ndarray:
-    return np.diff(ascending, prepend=0)
+    """Each id less that of the n-gram before, as long as the ids above it are the same in both."""
+    gaps, same = np.diff(ascending, prepend=0), np.ones(ascending.shape[1], bool)
+    for row in range(1, len(gaps)):
+        same &= gaps[row - 1] == 0
+        gaps[row] = np.where(same, gaps[row], ascending[row])
+    return gaps
+
+
+def _from_gaps(gaps: list[np.ndarray]) -> np.ndarray:
+    ngrams, anew = np.cumsum(gaps, axis=1), np.zeros(len(gaps[0]), bool)
+    for row in range(1, len(gaps)):
+        anew |= gaps[row - 1] != 0
+        ngrams[row] -= np.maximum.accumulate((ngrams[row] - gaps[row]) * anew)
+    return ngrams
 
 
 def _questions(part: pa.RecordBatch, vocabulary: _Vocabulary) -> Iterator[tuple[int, int, list[bytes]]]:
-    """A block's roster of texts, and what it has to ask of each shard. Texts go by their place in the roster."""
-    # In the order of their hashes, a text's words add up alike whatever other texts are in the block.
-    words, ids = _tokens(part["text"]).in_hash_order(), part["doc_id"]
-    roster = pack(ids.fill_null(0).to_numpy(), ids.is_null().cast(pa.int64()).to_numpy(), words.counts + 1)
-    yield _ROSTER, TaskContext.get().partitionId(), roster
+    """A block's roster of texts with the sums over their single words, and what it has to ask of each shard.
 
-    word, text, occurrences = words.per_text()
-    hashes = words.hashes.view(np.int64)
-    for shard, places in places_by_key((hashes % vocabulary.word_shards)[word]):
-        starts, postings = runs_of(word[places])
-        yield _WORDS, shard, pack(hashes[word[places[starts]]], postings, text[places], occurrences[places])
+    Texts go by their place in the roster.
+    """
+    words, doc_ids = _tokens(part["text"]), part["doc_id"]
+    ids = vocabulary.ids(words)
+    (uses,) = vocabulary.look_up("words", np.append(ids, _END), "uses")
+    (backoffs,) = vocabulary.look_up("contexts", np.append(ids, _START), "backoff")
+    per_word = (vocabulary.base_logs(uses), (uses > 0).astype(float), np.log10(backoffs))
+    sums = (np.bincount(words.owners, each[words.ids], len(doc_ids)) + each[-1] for each in per_word)
+    is_null = doc_ids.is_null().cast(pa.int64()).to_numpy()
+    roster = pack(doc_ids.fill_null(0).to_numpy(), is_null, words.counts + 1, *sums)
+    yield _ROSTER, TaskContext.get().partitionId(), roster
 
-    trigrams, homes, owners = vocabulary.trigrams(words)
-    for shard, places in places_by_key(homes):
-        ascending = places[np.argsort(trigrams[places])]
-        yield _TRIGRAMS, shard, pack(_gaps(trigrams[ascending]), owners[ascending].astype(np.int64))
+    pairs, owners = _pairs(words, ids), np.repeat(np.arange(len(doc_ids)), words.counts + 2)
+    trigrams = np.vstack([pairs, np.roll(pairs[1], -1)])
+    for shard, places in _by_shard(trigrams, vocabulary.trigram_shards):
+        yield _TRIGRAMS, shard, pack(*_gaps(trigrams.take(places, axis=1)), owners[places])
 
 
-def _answers(packets: pa.Array, kind: int, shard: int, folder: str, vocabulary: _Vocabulary) -> pa.Array | list:
-    """For each question to one shard, sums by text. Trigrams give their gain over the unigram probability."""
+def _answers(packets: pa.Array, kind: int, shard: int, folder: str) -> pa.Array | list:
+    """For each question to one shard, the sums of its gains by text."""
     if kind == _ROSTER:
         return packets
-    answers = []
-    if kind == _WORDS:
-        table = map_arrays(f"{folder}/words-{shard}.arrow")
-        for hashes, postings, text, occurrences in unpack(packets):
-            first, end = (np.searchsorted(table["word"], hashes, side) for side in ("left", "right"))
-            uses = np.zeros(len(hashes))
-            uses[first < end] = table["uses"][first[first < end]]
-            per_word = (vocabulary.base_logs(uses), uses > 0)
-            answers.append(pack(*(np.bincount(text, occurrences * np.repeat(each, postings)) for each in per_word)))
-    else:
-        trie = map_arrays(f"{folder}/trigrams-{shard}.arrow")
-        for gaps, text in unpack(packets):
-            gains = log_gains(trie, np.cumsum(gaps), vocabulary.unigram_logs)
-            answers.append(pack(np.rint(np.bincount(text, gains) / _SUM_UNIT) * _SUM_UNIT))
-    return answers
-
-
-def _totals(answers: pa.Table, vocabulary: _Vocabulary) -> dict:
-    """The scores of one block's texts."""
+    trie = map_arrays(f"{folder}/trigrams-{shard}.arrow")
+    sums = (np.bincount(text, log_gains(trie, _from_gaps(gaps))) for *gaps, text in unpack(packets))
+    return [pack(np.rint(gains / STEP).astype(np.int64)) for gains in sums]
+
+
+def _totals(answers: pa.Table) -> dict:
+    """The scores of one block's texts. Gains come as whole steps, so they add up alike however they were sharded."""
 
     def of_kind(kind: int) -> Iterator[list[np.ndarray]]:
         return unpack(answers.filter(pc.field("kind") == kind)["packet"])
 
-    ((ids, is_null, n_tokens),) = of_kind(_ROSTER)
-    base = np.full(len(ids), vocabulary.base_logs(vocabulary.train_texts))
-    known, gain = np.full(len(ids), float(vocabulary.train_texts > 0)), np.zeros(len(ids))
-    for kind, totals in ((_WORDS, (base, known)), (_TRIGRAMS, (gain,))):
-        for sums in of_kind(kind):
-            for total, part in zip(totals, sums, strict=True):
-                total[: len(part)] += part.view(float)
+    ((ids, is_null, n_tokens, *sums),) = of_kind(_ROSTER)
+    base, known, backoff = (each.view(float) for each in sums)
+    steps = np.zeros(len(ids), np.int64)
+    for (part,) in of_kind(_TRIGRAMS):
+        steps[: len(part)] += part
     return {
         "doc_id": pa.array(ids, mask=is_null > 0),
         "n_tokens": n_tokens,
         "n_known": known.astype(np.int64),
         "base_score": base,
-        "score": base + gain,
+        "score": base + backoff + STEP * steps,
     }

@@ -1,90 +1,100 @@
-"""One shard of a trigram model: smoothed probabilities, quantised to a byte each, in an Elias-Fano trie.
+"""One shard of a trigram model: quantised log10 gains over the lower order, in an Elias-Fano trie.
 
-The trie's levels are the previous word, the word before that, and the predicted word. In the second level the label
-``ANY`` leads to the bigrams. So all that the probability of a word needs, but for its unigram, lies under one node of
-the first level, and a model can be cut into shards by the previous word.
+The trie's levels are the two words of a pair and the word that follows them. A pair's node has what is due wherever the
+pair stands in a text: its lift as a bigram, and its back-off weight as the context of the next word. A trigram's node
+has its lift over that. So one search serves each token, and a model can be cut into shards by the pair.
 
-A trigram is one integer with its three ids in that order, so sorted trigrams are in the order of the trie.
+N-grams are the columns of an array with a row of ids for each word, so ids are as wide as the vocabulary needs.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 
-from tallyseal.llm.arrays import runs_of
 from tallyseal.llm.elias_fano import ABSENT, TrieLevel, trie_arrays, trie_levels
 
-ID_BITS = 20
-ANY = 0
+# Gains are stored as whole numbers of steps of this size.
+STEP = 1 / 28
 
-_ID_MASK = (1 << ID_BITS) - 1
+# Keeps scores finite where a discount of 0 leaves nothing to the lower order.
+_LEAST_BACKOFF = 1e-15
 
-# A byte counts steps of this size down from a log10 probability of 0.
-_STEP = 1 / 28
 
+def ngram_order(ngrams: np.ndarray) -> np.ndarray:
+    """The order of the trie: by the first id, then by the second, and so on."""
+    keys = ngrams[0]
+    for ids in ngrams[1:]:
+        width = int(ids.max(initial=0)).bit_length()
+        if int(keys.max(initial=0)).bit_length() + width > 63:
+            keys = np.unique(keys, return_inverse=True)[1]
+            if len(keys).bit_length() + width > 63:
+                return np.lexsort(ngrams[::-1])
+        keys = keys << width | ids
+    return np.argsort(keys)
 
-def trigram_keys(older: np.ndarray, previous: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return (previous << ID_BITS | older) << ID_BITS | word
+
+def ngram_runs(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and length of each run of equal n-grams."""
+    is_first = np.ones(ngrams.shape[1], bool)
+    is_first[1:] = (ngrams[:, 1:] != ngrams[:, :-1]).any(axis=0)
+    starts = np.flatnonzero(is_first)
+    return starts, np.diff(starts, append=ngrams.shape[1])
+
+
+def sum_by_ngram(ngrams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams in the order of the trie, and the sum of each one's counts."""
+    order = ngram_order(ngrams)
+    starts, _ = ngram_runs(ngrams := ngrams.take(order, axis=1))
+    return ngrams.take(starts, axis=1), np.add.reduceat(counts[order], starts)
+
+
+def backoff_weights(kept: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The share of each context's total count that its n-grams do not keep; 1 for a context that was never seen."""
+    return np.maximum(1 - kept / np.maximum(totals, 1), _LEAST_BACKOFF)
 
 
 def build_trie(
-    trigrams: np.ndarray, counts: np.ndarray, unigram_logs: np.ndarray, discount: float, min_count: int
+    pairs: np.ndarray, uses: np.ndarray, lifts: np.ndarray, trigrams: np.ndarray, kept: np.ndarray, lower: np.ndarray
 ) -> dict[str, np.ndarray]:
-    """The arrays of a shard, from its distinct trigrams in ascending order, by interpolated Kneser-Ney smoothing.
+    """The arrays of a shard, from distinct pairs and the trigrams that begin with them, both in the order of the trie.
 
-    A bigram counts once for each different word that it follows. An n-gram below ``min_count`` gets no node, and its
-    whole count goes to the lower order, so every context's probabilities still sum to 1.
+    A pair has its ``uses`` in the whole corpus and its log10 lift as a bigram. A trigram has the count that it ``kept``
+    after discounting and its last word's probability under the ``lower`` order. The rest of a pair's uses goes to that
+    order, so every context's probabilities sum to 1.
     """
-    bigrams, bigram_of, continuations = np.unique(
-        trigrams & ~(_ID_MASK << ID_BITS), return_inverse=True, return_counts=True
-    )
-
-    def smoothed(keys: np.ndarray, seen: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        starts, sizes = runs_of(keys >> ID_BITS)
-        own = np.where(seen >= min_count, seen - discount, 0) / np.repeat(np.add.reduceat(seen, starts), sizes)
-        backoff = np.repeat(1 - np.add.reduceat(own, starts), sizes)
-        return own + backoff * lower, backoff
-
-    of_bigrams = smoothed(bigrams, continuations, 10 ** unigram_logs[bigrams & _ID_MASK])
-    of_trigrams = smoothed(trigrams, counts, of_bigrams[0][bigram_of])
-
-    keys = np.concatenate([bigrams, trigrams])
-    kept = np.flatnonzero(np.concatenate([continuations, counts]) >= min_count)
-    kept = kept[np.argsort(keys[kept])]
-    chances, backoffs = (np.concatenate(orders)[kept] for orders in zip(of_bigrams, of_trigrams, strict=True))
-
-    paths, levels = keys[kept], []
-    first_of_context, _ = runs_of(paths >> ID_BITS)
-    for _ in range(3):
-        above, parents = np.unique(paths >> ID_BITS, return_inverse=True)
-        levels.insert(0, TrieLevel.of(parents, paths & _ID_MASK, max(len(above), 1)))
-        paths = above
-    return trie_arrays(levels) | {"chances": _quantised(chances), "backoffs": _quantised(backoffs[first_of_context])}
-
-
-def log_gains(trie: Mapping[str, np.ndarray], trigrams: np.ndarray, unigram_logs: np.ndarray) -> np.ndarray:
-    """The log10 of each word's probability in its context over that without. Sorted trigrams share their searches."""
-    first, second, third = trie_levels(trie, 3)
-
-    def descend(level: TrieLevel, parents: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        starts, sizes = runs_of(parents << ID_BITS | labels)
-        return np.repeat(level.children(parents[starts], labels[starts]), sizes)
-
-    def steps(table: str, nodes: np.ndarray) -> np.ndarray:
-        found = np.zeros(len(nodes))
-        found[nodes != ABSENT] = trie[table][nodes[nodes != ABSENT]]
-        return found
-
-    word = trigrams & _ID_MASK
-    previous = descend(first, np.zeros_like(word), trigrams >> 2 * ID_BITS)
-    total, unresolved = np.zeros(len(word)), np.ones(len(word), bool)
-    for older in (trigrams >> ID_BITS & _ID_MASK, np.full_like(word, ANY)):
-        context = np.where(unresolved, descend(second, previous, older), ABSENT)
-        node = descend(third, context, word)
-        unresolved &= node == ABSENT
-        total += steps("chances", node) + steps("backoffs", context) * unresolved
-    return -_STEP * total - unigram_logs[word] * ~unresolved
-
-
-def _quantised(chances: np.ndarray) -> np.ndarray:
-    return np.rint(-np.log10(chances) / _STEP).clip(0, 255).astype(np.uint8)
+    firsts, parents = np.unique(pairs[0], return_inverse=True)
+    levels = [TrieLevel.of(np.zeros_like(firsts), firsts, 1), TrieLevel.of(parents, pairs[1], max(len(firsts), 1))]
+    *_, context = _paths(levels, trigrams)
+    levels.append(TrieLevel.of(context, trigrams[2], max(len(uses), 1)))
+
+    backoffs = backoff_weights(np.bincount(context, kept, len(uses)), uses)
+    of_pairs = (lifts + np.log10(backoffs)) / STEP
+    of_trigrams = np.log10(1 + kept / ((uses * backoffs)[context] * lower)) / STEP
+    # A trigram makes up for the rounding of its pair, so that a token bears one rounding error at most.
+    of_trigrams += (of_pairs - np.rint(of_pairs))[context]
+    return trie_arrays(levels) | _quantised("pairs", of_pairs) | _quantised("trigrams", of_trigrams)
+
+
+def log_gains(trie: Mapping[str, np.ndarray], trigrams: np.ndarray) -> np.ndarray:
+    """The log10 gain of each trigram together with that of its first two words. Sorted ones share their searches."""
+    _, *paths = _paths(trie_levels(trie, 3), trigrams)
+    steps = np.zeros(trigrams.shape[1])
+    for name, nodes in zip(("pairs", "trigrams"), paths, strict=True):
+        steps[nodes != ABSENT] += trie[name][nodes[nodes != ABSENT]] + trie[f"{name}.least"]
+    return STEP * steps
+
+
+def _paths(levels: Sequence[TrieLevel], ngrams: np.ndarray) -> list[np.ndarray]:
+    """The node of each n-gram in each level."""
+    nodes = [np.zeros(ngrams.shape[1], np.int64)]
+    for depth, level in enumerate(levels):
+        starts, sizes = ngram_runs(ngrams[: depth + 1])
+        nodes.append(np.repeat(level.children(nodes[-1][starts], ngrams[depth, starts]), sizes))
+    return nodes[1:]
+
+
+def _quantised(name: str, steps: np.ndarray) -> dict[str, np.ndarray]:
+    """Whole steps above the least one: a byte each, or two where they span more than a byte holds."""
+    whole = np.rint(steps).astype(np.int64)
+    least = whole.min(initial=0, keepdims=True)
+    return {name: (whole - least).astype(np.min_scalar_type((whole - least).max(initial=0))), f"{name}.least": least}

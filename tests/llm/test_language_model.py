@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tallyseal.llm.elias_fano import EliasFano
 from tallyseal.llm.language_model import Training, score_texts, train_language_model
 from tallyseal.llm.shared_files import map_arrays, write_arrays
-from tallyseal.llm.trigram_trie import build_trie, log_gains, trigram_keys
+from tallyseal.llm.trigram_trie import build_trie, log_gains, sum_by_ngram
 from tests.llm.corpus import by_id, documents
 from tests.support import session_settings
 
@@ -62,23 +62,25 @@ def test_a_sequence_gives_back_its_values_and_their_successors(values, targets):
 
 def test_a_mapped_trie_is_compact_and_each_context_sums_to_one(tmp_path):
     ids = np.random.default_rng(0).zipf(1.3, size=(3, 200_000)) % 500 + 1
-    trigrams, counts = np.unique(trigram_keys(*ids), return_counts=True)
-    uniform, path = np.full(501, math.log10(1 / 500)), tmp_path / "trie.arrow"
-    write_arrays(str(path), build_trie(trigrams, counts, uniform, 0.75, 1))
+    trigrams, counts = sum_by_ngram(ids, np.ones(200_000, int))
+    (pairs, uses), path = sum_by_ngram(trigrams[:2], counts), tmp_path / "trie.arrow"
+    uniform = np.full(len(counts), 1 / 500)
+    write_arrays(str(path), build_trie(pairs, uses, np.zeros(len(uses)), trigrams, counts - 0.75, uniform))
     trie = map_arrays(str(path))
 
-    assert path.stat().st_size < 4 * len(trie["chances"])
+    assert path.stat().st_size < 4 * (len(trie["pairs"]) + len(trie["trigrams"]))
     assert not any(values.flags.writeable or values.flags.owndata for values in trie.values())
     for context in [(2, 2), (3, 40), (499, 2), (2, 999)]:
-        gains = log_gains(trie, trigram_keys(*context, np.arange(1, 501)), uniform)
+        gains = log_gains(trie, np.array(np.broadcast_arrays(*context, np.arange(1, 501))))
         assert np.mean(10**gains) == pytest.approx(1, abs=0.05)
 
 
+@pytest.mark.parametrize("shard_tokens", [Training.shard_tokens, 200])
 @pytest.mark.parametrize("min_count", [1, 2])
-def test_scores_equal_the_definition_up_to_quantisation(spark, tmp_path, min_count):
+def test_scores_equal_the_definition_up_to_quantisation(spark, tmp_path, min_count, shard_tokens):
     seen = [*map(patterned, range(60)), None, "W1 once"]
     texts = [*seen, *map(patterned, range(100, 110)), "never seen w1 w2"]
-    train_language_model(documents(spark, seen), str(tmp_path), Training(min_count=min_count))
+    train_language_model(documents(spark, seen), str(tmp_path), Training(min_count=min_count, shard_tokens=shard_tokens))
 
     expected = kneser_ney(seen, min_count)
     for row, text in zip(by_id(score_texts(documents(spark, texts), str(tmp_path))), texts, strict=True):
