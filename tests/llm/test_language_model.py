@@ -3,6 +3,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,6 +12,7 @@ from tallyseal.llm.elias_fano import EliasFano
 from tallyseal.llm.language_model import Training, score_texts, train_language_model
 from tallyseal.llm.shared_files import map_arrays, write_arrays
 from tallyseal.llm.trigram_trie import build_trie, log_gains, sum_by_ngram
+from tallyseal.llm.words import hashes_of
 from tests.llm.corpus import by_id, documents
 from tests.support import session_settings
 
@@ -100,3 +102,30 @@ def test_a_model_of_many_shards_prefers_held_out_text_to_shuffled_text(spark, tm
     for original, shuffled in zip(rows[:20], rows[20:], strict=True):
         assert original.base_score == pytest.approx(shuffled.base_score)
         assert original.score > original.base_score > shuffled.score
+
+
+@pytest.mark.parametrize("shard_tokens", [Training.shard_tokens, 10])
+def test_words_with_alike_hashes_share_no_ngrams(spark, tmp_path, shard_tokens):
+    words, alike = [f"w{number}" for number in range(8000)], defaultdict(list)
+    for word, hashed in zip(words, hashes_of(pa.array(words)).view(np.int64), strict=True):
+        alike[hashed % (2**20 - 3)].append(word)
+    twins = [group for group in alike.values() if len(group) == 2][:6]
+    seen = [f"{opening} {word} follows" for word, _ in twins for opening in "aabb"] + [twin for _, twin in twins[:3]]
+    texts = [f"a {word} follows" for group in twins for word in group]
+    train_language_model(documents(spark, seen), str(tmp_path), Training(shard_tokens=shard_tokens))
+
+    scores = [row.score for row in by_id(score_texts(documents(spark, texts), str(tmp_path)))]
+    assert len(scores) == 12
+    assert scores == pytest.approx(list(map(kneser_ney(seen, 2), texts)), abs=0.05 + 0.008 * 4)
+
+
+@pytest.mark.parametrize("bits", [20, 24, 40])
+def test_wide_ids_stay_apart_in_a_trie(bits):
+    ids = np.random.default_rng(0).integers(1, 4, size=(3, 500)) << bits | 5
+    trigrams, counts = sum_by_ngram(ids, np.ones(500, int))
+    pairs, uses = sum_by_ngram(trigrams[:2], counts)
+    trie = build_trie(pairs, uses, np.zeros(len(uses)), trigrams, counts - 0.75, np.full(len(counts), 0.001))
+
+    assert trigrams.tolist() == np.unique(ids, axis=1).tolist()
+    assert (log_gains(trie, trigrams) > 1).all()
+    assert (log_gains(trie, trigrams + [[0], [0], [4 << bits]]) < 0).all()
