@@ -3,15 +3,19 @@
 After reading d characters, the automaton of a word is in the state that lists the edit distances between those
 characters and the word's prefixes of length d - 2 to d + 2. It is run down the trie, and a branch is abandoned once
 every distance is too large. The automata of many words advance together, one level of the trie at a time.
+
+If a word is within k edits of a term, their heads become equal when at most k letters are deleted from each. A sieve
+of the terms' shortened heads therefore spares most words the walk, and loses no match.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyseal.llm.arrays import offsets_of, ranges
+from tallyseal.llm.arrays import offsets_of, ranges, scrambled
 from tallyseal.llm.words import utf8_bytes
 
 MAX_EDITS = 2
@@ -20,6 +24,8 @@ NO_TERM = -1
 _BAND = np.arange(-MAX_EDITS, MAX_EDITS + 1)
 _TOO_FAR = MAX_EDITS + 1
 _WORDS_AT_ONCE = 1 << 12
+_STATES_AT_ONCE = 1 << 18
+_HEAD_LETTERS = 8
 
 
 def allowed_edits(term: str) -> int:
@@ -27,8 +33,24 @@ def allowed_edits(term: str) -> int:
     return (len(term) >= 5) + (len(term) >= 9)
 
 
+def _code_points(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The letters of all words one after another, and each word's start and length."""
+    letters = np.frombuffer((utf8_bytes(words)[0].decode() + "\0").encode("utf-32-le"), np.uint32)
+    lengths = pc.utf8_length(words).to_numpy()
+    return letters, offsets_of(lengths)[:-1], lengths
+
+
+def _shortened_heads(words: pa.Array, edits: int) -> Iterator[np.ndarray]:
+    """For each way to delete at most ``edits`` letters from the words' heads, 32-bit hashes of what is left."""
+    letters, starts, lengths = _code_points(words)
+    head = [letters.take(starts + place, mode="clip") * (place < lengths) for place in range(_HEAD_LETTERS)]
+    factors = scrambled(np.arange(1, _HEAD_LETTERS + 1, dtype=np.uint64)).astype(np.uint32) | 1
+    for size in range(_HEAD_LETTERS - edits, _HEAD_LETTERS + 1):
+        yield from (sum(map(np.multiply, left, factors)) for left in combinations(head, size))
+
+
 class FuzzyLexicon:
-    """A trie of distinct terms. A word matches a term with the same first letter within :func:`allowed_edits`."""
+    """A trie of distinct terms. A word matches a term within :func:`allowed_edits`, wherever those fall."""
 
     def __init__(self, terms: Sequence[str]) -> None:
         prefixes = {"", *(term[: end + 1] for term in terms for end in range(len(term)))}
@@ -47,34 +69,47 @@ class FuzzyLexicon:
             lengths = slice(len(term) - edits, len(term) + edits + 1)
             self._slack[path, lengths] = np.maximum(self._slack[path, lengths], edits)
 
+        bits = min(24, 12 + len(terms).bit_length())
+        self._sieve, self._shift = np.zeros(1 << bits, bool), 32 - bits
+        for edits in range(MAX_EDITS + 1):
+            if alike := [term for term in terms if allowed_edits(term) == edits]:
+                for hashes in _shortened_heads(pa.array(alike), edits):
+                    self._sieve[hashes >> self._shift] = True
+
     def match(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each word: the number of the nearest term (the first on a tie) or ``NO_TERM``, and the edits to it."""
         terms, edits = np.full(len(words), NO_TERM), np.full(len(words), _TOO_FAR)
-        for start in range(0, len(words), _WORDS_AT_ONCE):
-            word, distance, term = self._accepted(words[start : start + _WORDS_AT_ONCE])
+        may_match = np.zeros(len(words), bool)
+        for hashes in _shortened_heads(words, MAX_EDITS) if len(words) else ():
+            may_match |= self._sieve[hashes >> self._shift]
+        possible = np.flatnonzero(may_match)
+        for start in range(0, len(possible), _WORDS_AT_ONCE):
+            places = possible[start : start + _WORDS_AT_ONCE]
+            word, distance, term = self._accepted(words.take(places))
             order = np.lexsort((term, distance, word))
             best = order[np.unique(word[order], return_index=True)[1]]
-            terms[start + word[best]], edits[start + word[best]] = term[best], distance[best]
+            terms[places[word[best]]], edits[places[word[best]]] = term[best], distance[best]
         return terms, edits
 
     def _accepted(self, words: pa.Array) -> np.ndarray:
         """Three rows: words, distances and terms, for every term that a word's automaton accepts."""
-        letters = np.frombuffer((utf8_bytes(words)[0].decode() + "\0").encode("utf-32-le"), np.uint32)
-        lengths = pc.utf8_length(words).to_numpy()
-        starts = offsets_of(lengths)[:-1]
-
-        initials = self._letters[1 : self._first_child[1]]
-        word = np.flatnonzero(np.isin(letters[starts], initials) & (lengths > 0))
-        node = 1 + np.searchsorted(initials, letters[starts[word]])
+        letters, starts, lengths = _code_points(words)
+        word = np.flatnonzero(lengths)
         state = np.repeat(np.where(_BAND < 0, _TOO_FAR, _BAND).astype(np.int8)[:, None], len(word), axis=1)
-        depth, accepted = 1, [np.empty((3, 0), int)]
-        while len(word):
+        pending, accepted = [(word, np.zeros_like(word), state, 0)], [np.empty((3, 0), int)]
+        while pending:
+            word, node, state, depth = pending.pop()
+            branches = self._first_child[node + 1] - self._first_child[node]
+            # Near the root every branch is still open, so a large lexicon is walked by part of the automata at a time.
+            if branches.sum() > _STATES_AT_ONCE and (half := len(word) // 2):
+                pending += [(word[at], node[at], state[:, at], depth) for at in (slice(half), slice(half, None))]
+                continue
+
             ends = np.flatnonzero((self._term[node] != NO_TERM) & (abs(lengths[word] - depth) <= MAX_EDITS))
             distance = state[lengths[word[ends]] - depth + MAX_EDITS, ends]
             found = np.array([word[ends], distance, self._term[node[ends]]])
             accepted.append(found[:, distance <= self._term_edits[node[ends]]])
 
-            branches = self._first_child[node + 1] - self._first_child[node]
             parent, node = np.repeat(np.arange(len(word)), branches), ranges(self._first_child[node], branches)
             slack = self._slack[node, np.minimum(lengths[word], self._slack.shape[1] - 1)[parent]]
             viable = np.flatnonzero(slack >= state.min(axis=0)[parent])
@@ -84,7 +119,8 @@ class FuzzyLexicon:
             ahead = letters.take(starts[word] + depth + _BAND[:, None], mode="clip")
             state = _step(state, ahead != self._letters[node])
             alive = np.flatnonzero(state.min(axis=0) <= slack)
-            word, node, state, depth = word[alive], node[alive], state.take(alive, axis=1), depth + 1
+            if len(alive):
+                pending.append((word[alive], node[alive], state.take(alive, axis=1), depth + 1))
         return np.concatenate(accepted, axis=1)
 
 

@@ -24,11 +24,22 @@ def edit_distance(first, second):
 def test_the_automata_find_the_nearest_term(terms, words):
     found, edits = FuzzyLexicon(terms).match(pa.array(words))
     for word, term, distance in zip(words, found, edits, strict=True):
-        near = [(edit_distance(word, each), number) for number, each in enumerate(terms) if each[0] == word[:1]]
+        near = [(edit_distance(word, each), number) for number, each in enumerate(terms)]
         best = min((match for match in near if match[0] <= allowed_edits(terms[match[1]])), default=None)
         assert (distance, term) == best if best else term == NO_TERM
 
 
+def test_the_first_letter_may_be_misspelled_too():
+    texts = pa.array(["you zimwit", "you imwit", "you xdimwit", "you zzmwit"])
+    assert list(ToxicityModel({"dimwit": 1.0}).features(texts)[:, 0] > 0) == [True, True, True, False]
+
+
+def test_a_wide_lexicon_is_searched_whole():
+    terms = [chr(0x4E00 + number) * 5 for number in range(1000)]
+    found, edits = FuzzyLexicon(terms).match(pa.array([f"x{term[1:]}" for term in terms]))
+    assert (list(found), set(edits)) == (list(range(1000)), {1})
+
+
 def test_context_separates_abuse_from_quotation():
     model = ToxicityModel(dict.fromkeys(INSULTS, 1.0), ordinary=("blockheads",))
     abuse = ["you DIMWIT!!", "you d1mw1t", "what a numbskul, a real nincompop", '"Hello" dimwit "there"']
