@@ -9,15 +9,16 @@ import math
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
-from itertools import starmap
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyseal.llm.arrays import matrix_rows, scrambled
+from tallyseal.llm.columns import whole_text
 from tallyseal.llm.fuzzy_lexicon import NO_TERM, FuzzyLexicon
 from tallyseal.llm.labels import label_sample
 from tallyseal.llm.logistic import Logistic, sigmoid
@@ -42,7 +43,9 @@ _CUE_WINDOW, _QUOTE_WINDOW, _BURST_WINDOW = 4, 20, 100
 # How often a true term is taken to stand in a toxic document, and about how many terms a corpus has.
 _TERM_PRECISION, _EXPECTED_TERMS = 0.9, 40
 _LONGEST_TERM, _LEAST_WEIGHT = 64, 0.1
-_COPY_SHINGLE_WORDS, _COPY_HASHES = 4, 4
+
+# Two texts that just reach this similarity agree in none of the bands with a chance of 2e-4.
+_COPY_SHINGLE_WORDS, _COPY_SIMILARITY, _COPY_BANDS, _BAND_HASHES = 4, 0.8, 12, 3
 
 # Over log(1 + x) of all evidence, of the evidence in the worst window, and of the words: one plain hit is borderline.
 _UNTRAINED = Logistic((1.5, 1.5, 0.0), -2.0)
@@ -171,36 +174,69 @@ def _spelled_words(texts: pa.Array) -> Words:
     return raw.respelled(_spellings(raw.vocabulary))
 
 
+def _copy_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return shingles(split_words(pc.ascii_lower(texts)), _COPY_SHINGLE_WORDS)
+
+
 def _without_copies(labelled: DataFrame) -> DataFrame:
-    """The ``text`` and ``label`` of the rows that share no MinHash value with an earlier one; at most one per id.
+    """The ``text`` and ``label`` of the rows that are no copy of an earlier one with that label; at most one per id.
 
-    Otherwise every rare word of a toxic text that was often copied would pass for a term.
+    Otherwise every rare word of a toxic text that was often copied would pass for a term. A text is compared with the
+    first one in each of its MinHash bands, and left out only if their exact similarity makes it a near copy.
     """
 
-    def minima(texts: pa.Array) -> pa.ListArray:
-        hashes, offsets = shingles(split_words(pc.ascii_lower(texts)), _COPY_SHINGLE_WORDS)
-        least, has_words = np.zeros((len(texts), _COPY_HASHES), np.uint64), np.diff(offsets) > 0
-        for number in range(_COPY_HASHES):
-            least[has_words, number] = np.minimum.reduceat(hashes := scrambled(hashes), offsets[:-1][has_words])
-        return matrix_rows(least.view(np.int64))
-
-    keyed = labelled.withColumn("digest", F.xxhash64("text"))
+    def bands(texts: pa.Array) -> pa.ListArray:
+        hashes, offsets = _copy_shingles(texts)
+        keys, has_words = np.zeros((len(texts), _COPY_BANDS), np.uint64), np.diff(offsets) > 0
+        for band in np.repeat(np.arange(_COPY_BANDS), _BAND_HASHES):
+            least = np.minimum.reduceat(hashes := scrambled(hashes), offsets[:-1][has_words])
+            keys[has_words, band] = scrambled(keys[has_words, band]) + least
+        return matrix_rows(keys.view(np.int64))
+
+    keyed = labelled.withColumn("row", F.struct("doc_id", F.xxhash64("text").alias("digest")))
+    distinct = stored(
+        keyed.select("row", "label", per_text(bands, "array<bigint>").alias("bands"))
+        .groupBy("label", F.col("row.digest").alias("digest"))
+        .agg(F.min("row").alias("row"), F.first("bands").alias("bands"))
+    )
+    banded = distinct.select("row", "label", F.posexplode("bands").alias("band", "key"))
+    earlier = F.min("row").over(Window.partitionBy("label", "band", "key")).alias("earlier")
+    suspects = stored(banded.select(F.col("row").alias("later"), earlier).where("later != earlier").distinct())
     originals = (
-        keyed.select("doc_id", "digest", "label", per_text(minima, "array<bigint>").alias("minima"))
-        .select("*", F.posexplode("minima").alias("number", "least"))
-        .groupBy("label", "number", "least")
-        .agg(F.expr("min(struct(doc_id, digest)) AS row"))
-        .groupBy("row")
-        .count()
-        .where(F.col("count") == _COPY_HASHES)
-        .groupBy(F.col("row.doc_id").alias("doc_id"))
-        .agg(F.min("row.digest").alias("digest"))
+        distinct.join(_near_copies(keyed, suspects), "row", "left_anti")
+        .groupBy(F.col("row.doc_id"))
+        .agg(F.min("row").alias("row"))
     )
     # There are no more of these than labels in the sample.
-    chosen = keyed.join(F.broadcast(stored(originals)), ["doc_id", "digest"])
+    chosen = keyed.join(F.broadcast(stored(originals.select("row"))), "row")
     return chosen.dropDuplicates(["doc_id"]).select("text", "label")
 
 
+def _near_copies(keyed: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The ``later`` row of each pair whose shingles reach the Jaccard similarity of a copy with the ``earlier``."""
+
+    def shingle_sets(texts: pa.Array) -> Iterator[set[int]]:
+        hashes, offsets = _copy_shingles(texts)
+        return (set(hashes[start:end].tolist()) for start, end in pairwise(offsets))
+
+    def confirm(part: pa.RecordBatch) -> Iterator[dict]:
+        pairs = zip(shingle_sets(part["text"]), shingle_sets(part["other"]), strict=True)
+        is_copy = [len(one & other) >= _COPY_SIMILARITY * len(one | other) for one, other in pairs]
+        yield {"row": part["later"].filter(is_copy)}
+
+    sides = suspects.withColumn("row", F.explode(F.array("later", "earlier")))
+    texts = keyed.join(F.broadcast(sides.select("row").distinct()), "row").select("row", whole_text().alias("text"))
+    # The longer text of a pair sets the size of the slices.
+    by_length = F.struct(F.octet_length("text"), "text")
+    paired = (
+        texts.dropDuplicates(["row"])
+        .join(sides, "row")
+        .groupBy("later", "earlier")
+        .agg(F.max(by_length)["text"].alias("text"), F.min(by_length)["text"].alias("other"))
+    )
+    return map_slices(paired, confirm, f"row {suspects.schema['later'].dataType.simpleString()}")
+
+
 def _usage(examples: DataFrame) -> DataFrame:
     """For each ``word``, the numbers of ``toxic`` and ``clean`` examples that have it."""
 

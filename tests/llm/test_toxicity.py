@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyseal.llm.fuzzy_lexicon import NO_TERM, FuzzyLexicon, allowed_edits
-from tallyseal.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from tallyseal.llm.toxicity import ToxicityModel, _without_copies, fit_toxicity, score_toxicity
 from tests.llm.corpus import INSULTS, by_id, documents, edited, prose
 from tests.support import table
 
@@ -71,3 +71,10 @@ def test_a_learned_lexicon_carries_over_to_held_out_and_misspelled_text(spark):
 
     assert {term for term, weight in model.terms.items() if weight > 0.5} == set(INSULTS)
     assert [row.predicted for row in by_id(score_toxicity(corpus, model))] == [*is_toxic, *[1] * 11, 0]
+
+
+def test_examples_that_only_share_a_passage_are_all_learned_from(spark):
+    different = [f"{prose(1000, 60)} {prose(number, 60)}" for number in range(40)]
+    texts = [*different, different[3], different[4].upper(), edited(different[5], 5, 1)]
+    examples = _without_copies(documents(spark, texts).selectExpr("doc_id", "text", "1 AS label"))
+    assert sorted(row.text for row in examples.collect()) == sorted(different)
