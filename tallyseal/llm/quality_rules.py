@@ -30,7 +30,8 @@ from tallyseal.llm.words import Words, split_words
 _MAX_LANGUAGES = 10_000
 
 _MEASURES = """n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
-    base_failed boolean, closest_lang string, char_distance double, word_distance double, diverges boolean"""
+    base_failed boolean, closest_lang string, char_distance double, word_distance double, diverges boolean,
+    chars_diverge boolean"""
 
 
 @dataclass(frozen=True)
@@ -88,8 +89,9 @@ def judge_quality(
     ``base_failed`` marks too few words or too many repeated ones, and so any null or empty text.
 
     ``char_distance`` and ``word_distance`` are measured to the reference that fits best, ``closest_lang`` (the first
-    on a tie), and are null below the minimum length. A text that ``diverges`` from it is rejected, unless its ``lang``
-    names a language without a reference, which cannot be judged. Repeated rows get the same verdict each, and only
+    on a tie), and are null below the minimum length. A text that ``diverges`` from it is rejected. If its ``lang``
+    names a language without a reference, its words cannot be judged, and it is rejected if its ``chars_diverge`` from
+    every reference with caseless letters counted as lower case. Repeated rows get the same verdict each, and only
     ``doc_id``, ``text`` and ``lang`` are read.
     """
     measured = documents.select("doc_id", "lang", _measures(references, limits).alias("measures"))
@@ -109,8 +111,8 @@ def _language() -> Column:
 
 
 def _is_kept(measures: Column, references: Sequence[LanguageReference]) -> Column:
-    can_be_judged = F.col("lang").isNull() | _language().isin([reference.lang for reference in references])
-    return ~measures["base_failed"] & ~(measures["diverges"] & can_be_judged)
+    by_words = F.col("lang").isNull() | _language().isin([reference.lang for reference in references])
+    return ~measures["base_failed"] & ~F.when(by_words, measures["diverges"]).otherwise(measures["chars_diverge"])
 
 
 def _by_language(part: pa.RecordBatch) -> Iterator[tuple[str, pa.Array, Words]]:
@@ -177,7 +179,8 @@ def _measures(references: Sequence[LanguageReference], limits: QualityLimits) ->
         counts = basic_counts(texts, words)
         too_short = words.counts < limits.min_words
         repetitive = 100 * counts["n_repeat_words"] > limits.max_repeat_percent * words.counts
-        excess, closest, char_distance, word_distance = _closest_references(texts, words, references, limits)
+        characters = character_histograms(texts)
+        excess, closest, char_distance, word_distance = _closest_references(characters, words, references, limits)
         unmeasured = too_short | np.isinf(excess)
         names = pa.array([reference.lang for reference in references], pa.string())
         return struct_array(
@@ -187,17 +190,18 @@ def _measures(references: Sequence[LanguageReference], limits: QualityLimits) ->
             char_distance=pa.array(char_distance, mask=unmeasured),
             word_distance=pa.array(word_distance, mask=unmeasured),
             diverges=(excess > 1) & ~unmeasured,
+            chars_diverge=_unlike_any_script(characters, references, limits) & ~unmeasured,
         )
 
     return per_text(measure, _MEASURES)
 
 
 def _closest_references(
-    texts: pa.Array, words: Words, references: Sequence[LanguageReference], limits: QualityLimits
+    characters: np.ndarray, words: Words, references: Sequence[LanguageReference], limits: QualityLimits
 ) -> np.ndarray:
     """Four rows: the worse distance over its limit, the reference that makes it least, and the distances."""
-    characters, words = character_histograms(texts), _lower_case(words)
-    best = np.zeros((4, len(texts)))
+    words, n_texts = _lower_case(words), len(characters)
+    best = np.zeros((4, n_texts))
     best[0] = np.inf
     for number, reference in enumerate(references):
         common = _common_word_histograms(words, reference.common_words)
@@ -207,10 +211,23 @@ def _closest_references(
             char_distance / _widened(limits.max_char_distance, characters),
             word_distance / _widened(limits.max_word_distance, common),
         )
-        best = np.where(excess < best[0], [excess, np.full(len(texts), number), char_distance, word_distance], best)
+        best = np.where(excess < best[0], [excess, np.full(n_texts, number), char_distance, word_distance], best)
     return best
 
 
+def _unlike_any_script(
+    characters: np.ndarray, references: Sequence[LanguageReference], limits: QualityLimits
+) -> np.ndarray:
+    """Whether each text's characters are too far from every reference, whether or not its script has case."""
+    lower, caseless = map(CHARACTER_CLASSES.index, ("lower", "caseless"))
+    folding = np.delete(np.eye(len(CHARACTER_CLASSES), dtype=int), caseless, axis=1)
+    folding[caseless] = folding[lower]
+    folded, least = characters @ folding, np.full(len(characters), np.inf)
+    for reference in references:
+        least = np.minimum(least, jensen_shannon_distance(shares(folded), reference.char_shares @ folding))
+    return least > _widened(limits.max_char_distance, folded)
+
+
 def _common_word_histograms(words: Words, common_words: Sequence[str]) -> np.ndarray:
     bins = len(common_words).bit_length() + 1
     by_rank = np.array([*(rank.bit_length() - 1 for rank in range(1, len(common_words) + 1)), bins - 1])

@@ -50,6 +50,13 @@ def test_a_language_without_a_reference_is_not_judged_by_others(spark, reference
     assert rows_of(judge_quality(documents(spark, foreign), []), "diverges", "kept") == [(False, True)]
 
 
+def test_a_language_without_a_reference_is_still_judged_by_its_characters(spark, references):
+    # Made up for the test: prose respelled in a script without case.
+    caseless = prose(1).translate({ord("a") + place: 0x5D0 + place for place in range(26)})
+    judged = by_id(judge_quality(documents(spark, [prose(1), caseless, junk(0), junk(1)], "xx"), references))
+    assert [(row.base_failed, row.kept) for row in judged] == [(False, True)] * 2 + [(False, False)] * 2
+
+
 def test_logistic_regression_recovers_its_coefficients():
     chance = np.random.default_rng(0)
     features = chance.normal(size=(20_000, 2))
