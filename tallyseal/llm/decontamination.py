@@ -6,12 +6,14 @@ windows of twice its upper bound. A copied item lies within one window, and the
 containment threshold into a least Jaccard similarity, from which the partition takes its number of hash functions.
 Every candidate is then verified by exact shingle containment in the whole document.
 
-The benchmark is the query set. It goes to the tasks in blocks of bounded size, and the documents are never shuffled.
+The benchmark is the query set. Tasks index it in blocks of bounded size into the shared folder, from where the
+searching tasks memory-map them. The documents are never shuffled.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, fields
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +22,11 @@ from pyspark.sql import functions as F
 
 from tallyseal.llm.arrays import offsets_of, places_by_key, ranges, run_sums, scrambled
 from tallyseal.llm.columns import whole_text
-from tallyseal.llm.tasks import per_text, slices
+from tallyseal.llm.shared_files import map_arrays, write_arrays
+from tallyseal.llm.tasks import map_groups, per_text, slices
 from tallyseal.llm.words import plain_words, shingles
-from tallyseal.sources.scratch import stored
+from tallyseal.sources.scratch import scratch_folder, stored
+from tallyseal.sources.storage import Storage
 
 _LEAKS = "array<struct<item_id: bigint, containment: double>>"
 _ARROW_LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "containment": pa.float64()}))
@@ -62,108 +66,139 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, search: Contai
 
 
 def _with_leaks(documents: DataFrame, benchmark: DataFrame, search: Containment) -> DataFrame:
-    def leaks_of(index: _ItemIndex) -> Column:
-        shared = documents.sparkSession.sparkContext.broadcast(index)
-        return per_text(lambda texts: shared.value.search(texts), _LEAKS)
-
     rows = documents.select(F.struct("*").alias("row"), F.array().cast(_LEAKS).alias("leaks"))
-    for number, items in enumerate(_blocks(benchmark, search.block_bytes)):
+    for number, path in enumerate(_write_blocks(benchmark, search)):
         # Each pass ends before the next begins, so that a task holds one block at a time.
         texts = (stored(rows) if number else rows).select("row", "leaks", "row.text")
-        rows = texts.select("row", F.concat("leaks", leaks_of(_ItemIndex(items, search))).alias("leaks"))
+        found = per_text(_ItemIndex(path, search).search, _LEAKS)
+        rows = texts.select("row", F.concat("leaks", found).alias("leaks"))
     return rows.withColumn("leaks", F.sort_array("leaks"))
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[int, str]]]:
-    block, size = [], 0
-    for item_id, text in benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct().toLocalIterator():
-        block.append((item_id, text))
-        size += 2 * len(text) + _SIGNATURE_BYTES
-        if size >= block_bytes:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
+def _write_blocks(benchmark: DataFrame, search: Containment) -> list[str]:
+    """Deal the distinct items to blocks by their hashes, index each block in a task, and return the files' paths."""
+    spark = benchmark.sparkSession
+    folder = Storage(spark).qualified(scratch_folder(spark, "benchmark-index"))
 
+    def write(block: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        write_arrays(path := f"{folder}/{block}.arrow", _index_arrays(pa.Table.from_batches(batches), search))
+        yield {"path": [path]}
 
-class _ItemIndex:
+    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
+    (size,) = items.select(F.sum(2 * F.length("text").cast("long") + _SIGNATURE_BYTES)).first()
+    if not size:
+        return []
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(math.ceil(size / search.block_bytes)))
+    written = map_groups(items.withColumn("block", block), ["block"], write, "path string")
+    return sorted(row.path for row in written.collect())
+
+
+def _index_arrays(items: pa.Table, search: Containment) -> dict[str, np.ndarray]:
     """The distinct shingles of a block of items, and their signatures by size partition."""
+    texts, sets = items["text"].cast(pa.large_string()).combine_chunks(), []
+    for part in slices(texts):
+        words = plain_words(texts[part])
+        hashes, offsets = shingles(words, search.shingle_words)
+        ends = np.where(words.counts >= search.shingle_words, offsets[1:], offsets[:-1])
+        sets += [np.unique(hashes[start:end]) for start, end in zip(offsets[:-1], ends, strict=True)]
+    sizes = np.array([len(members) for members in sets])
+    starts, hashes, searchable = offsets_of(sizes)[:-1], np.concatenate(sets), np.flatnonzero(sizes)
+    uppers = 1 << np.ceil(np.log2(sizes[searchable])).astype(int)
+
+    arrays = {"sizes": sizes, "starts": starts, "shingles": hashes, "uppers": np.unique(uppers)}
+    arrays["item_ids"] = items["item_id"].fill_null(0).to_numpy()
+    arrays["id_is_null"] = items["item_id"].is_null().cast(pa.uint8()).to_numpy()
+    for upper, places in places_by_key(uppers):
+        members = searchable[places]
+        of_members = hashes[ranges(starts[members], sizes[members])]
+        arrays |= _SizePartition.of(upper, members, of_members, sizes[members], search).arrays()
+    return arrays
 
-    def __init__(self, items: list[tuple[int, str]], search: Containment) -> None:
-        self._search = search
-        self._item_ids = [item_id for item_id, _ in items]
-        texts = pa.array([text for _, text in items], pa.large_string())
-        sets = []
-        for part in slices(texts):
-            words = plain_words(texts[part])
-            hashes, offsets = shingles(words, search.shingle_words)
-            ends = np.where(words.counts >= search.shingle_words, offsets[1:], offsets[:-1])
-            sets += [np.unique(hashes[start:end]) for start, end in zip(offsets[:-1], ends, strict=True)]
-        self._sizes = np.array([len(members) for members in sets])
-        self._starts, self._shingles = offsets_of(self._sizes)[:-1], np.concatenate(sets)
-
-        searchable = np.flatnonzero(self._sizes)
-        self._partitions = []
-        for power, places in places_by_key(np.ceil(np.log2(self._sizes[searchable])).astype(int)):
-            members = searchable[places]
-            partition = _SizePartition(1 << power, members, self._shingles_of(members), self._sizes[members], search)
-            self._partitions.append(partition)
+
+@dataclass(frozen=True)
+class _ItemIndex:
+    """A stored block of items, which a task opens when it first searches it."""
+
+    path: str
+    settings: Containment
 
     def search(self, texts: pa.Array) -> pa.ListArray:
-        hashes, offsets = shingles(plain_words(texts), self._search.shingle_words)
-        candidates = [partition.candidates(hashes, offsets) for partition in self._partitions]
+        hashes, offsets = shingles(plain_words(texts), self.settings.shingle_words)
+        partitions = (_SizePartition.from_arrays(upper, self._arrays) for upper in self._arrays["uppers"].tolist())
+        candidates = [partition.candidates(hashes, offsets) for partition in partitions]
         suspects, items = np.concatenate([np.empty((2, 0), int), *candidates], axis=1)
         leaks = [[] for _ in range(len(texts))]
         for text, places in places_by_key(suspects):
             suspected = np.unique(items[places])
-            is_shared = np.isin(self._shingles_of(suspected), hashes[offsets[text] : offsets[text + 1]])
-            containments = run_sums(is_shared, offsets_of(self._sizes[suspected])) / self._sizes[suspected]
-            verdicts = zip(suspected, containments, strict=True)
-            leaks[text] = [(self._item_ids[item], share) for item, share in verdicts if share >= self._search.threshold]
+            sizes = self._arrays["sizes"][suspected]
+            wanted = self._arrays["shingles"][ranges(self._arrays["starts"][suspected], sizes)]
+            is_shared = np.isin(wanted, hashes[offsets[text] : offsets[text + 1]])
+            verdicts = zip(suspected, run_sums(is_shared, offsets_of(sizes)) / sizes, strict=True)
+            leaks[text] = [(self._id_of(item), share) for item, share in verdicts if share >= self.settings.threshold]
         return pa.array(leaks, _ARROW_LEAKS)
 
-    def _shingles_of(self, items: np.ndarray) -> np.ndarray:
-        return self._shingles[ranges(self._starts[items], self._sizes[items])]
+    @cached_property
+    def _arrays(self) -> dict[str, np.ndarray]:
+        return map_arrays(self.path)
+
+    def _id_of(self, item: int) -> int | None:
+        return None if self._arrays["id_is_null"][item] else int(self._arrays["item_ids"][item])
 
 
+@dataclass(frozen=True)
 class _SizePartition:
     """The MinHash signatures of the items with more than half of ``upper`` shingles and no more than that.
 
     At similarities this low, bands of a single hash need the fewest hashes, so one equal minimum makes a candidate.
     """
 
-    def __init__(
-        self, upper: int, items: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, search: Containment
-    ) -> None:
+    upper: int
+    multipliers: np.ndarray
+    items: np.ndarray
+    minima: np.ndarray
+    sieve: np.ndarray
+
+    @classmethod
+    def of(
+        cls, upper: int, items: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, search: Containment
+    ) -> "_SizePartition":
         smallest, window = upper // 2 + 1, 2 * upper
         shared = search.threshold * smallest
         least_jaccard = shared / (window + smallest - shared)
         bands = math.ceil(math.log(search.miss_rate) / math.log1p(-least_jaccard))
 
-        self._upper = upper
-        self._multipliers = scrambled(np.arange(1, bands + 1, dtype=np.uint64)).astype(np.uint32) | 1
+        multipliers = scrambled(np.arange(1, bands + 1, dtype=np.uint64)).astype(np.uint32) | 1
         hashes, starts = hashes.astype(np.uint32), offsets_of(sizes)[:-1]
-        signatures = np.array([np.minimum.reduceat(hashes * multiplier, starts) for multiplier in self._multipliers])
-        self._items = items.astype(np.int32)[np.argsort(signatures, axis=1)]
-        self._minima = np.sort(signatures, axis=1)
+        signatures = np.array([np.minimum.reduceat(hashes * multiplier, starts) for multiplier in multipliers])
+        by_minimum = items.astype(np.int32)[np.argsort(signatures, axis=1)]
         # Marks the low bits of every minimum, which rules out nearly all windows without a search.
-        self._sieve = np.zeros(1 << min(24, (64 * signatures.size).bit_length()), bool)
-        self._sieve[signatures & (len(self._sieve) - 1)] = True
+        sieve = np.zeros(1 << min(24, (64 * signatures.size).bit_length()), bool)
+        sieve[signatures & (len(sieve) - 1)] = True
+        return cls(upper, multipliers, by_minimum, np.sort(signatures, axis=1), sieve)
+
+    @classmethod
+    def from_arrays(cls, upper: int, arrays: Mapping[str, np.ndarray]) -> "_SizePartition":
+        multipliers, *by_band, sieve = (arrays[f"{upper}.{field.name}"] for field in fields(cls)[1:])
+        return cls(upper, multipliers, *(each.reshape(len(multipliers), -1) for each in by_band), sieve.view(bool))
+
+    def arrays(self) -> dict[str, np.ndarray]:
+        named = vars(self) | {"sieve": self.sieve.view(np.uint8)}
+        return {f"{self.upper}.{field.name}": named[field.name].ravel() for field in fields(self)[1:]}
 
     def candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Two rows: texts, and items that share a minimum with one of that text's windows."""
         # A window is two neighbouring strides. The last stride of a text is filled up with its last shingle.
-        counts = -(-np.diff(offsets) // self._upper)
+        counts = -(-np.diff(offsets) // self.upper)
         owners = np.repeat(np.arange(len(counts)), counts)
-        starts, ends = offsets[owners] + self._upper * ranges(0, counts), offsets[owners + 1]
-        strides = hashes.astype(np.uint32)[np.minimum(starts + np.arange(self._upper)[:, None], ends - 1)]
-        following = np.arange(len(owners)) + (starts + self._upper < ends)
+        starts, ends = offsets[owners] + self.upper * ranges(0, counts), offsets[owners + 1]
+        strides = hashes.astype(np.uint32)[np.minimum(starts + np.arange(self.upper)[:, None], ends - 1)]
+        following = np.arange(len(owners)) + (starts + self.upper < ends)
 
         pairs = np.empty(0, np.int64)
-        for multiplier, minima, items in zip(self._multipliers, self._minima, self._items, strict=True):
+        for multiplier, minima, items in zip(self.multipliers, self.minima, self.items, strict=True):
             least = (strides * multiplier).min(axis=0)
             least = np.minimum(least, least[following])
-            windows = np.flatnonzero(self._sieve[least & (len(self._sieve) - 1)])
+            windows = np.flatnonzero(self.sieve[least & (len(self.sieve) - 1)])
             first, end = (np.searchsorted(minima, least[windows], side) for side in ("left", "right"))
             pairs = np.union1d(pairs, np.repeat(owners[windows], end - first) << 32 | items[ranges(first, end - first)])
         return np.array(np.divmod(pairs, 1 << 32))

@@ -37,3 +37,14 @@ def test_layout_is_ignored_and_items_do_not_span_documents(spark):
     texts = ["Q: WHAT is the\ncapital, of “France”", "what is the", "capital of france", "too short", None]
     found = by_id(find_contamination(documents(spark, texts), items))
     assert [row.contaminated for row in found] == [True, False, False, False, False]
+
+
+def test_items_are_indexed_by_tasks_and_never_gathered(spark, monkeypatch):
+    items = table(spark, ITEMS, (2**60 + 1, prose(1, 20)), (None, prose(2, 20)), (0, prose(3, 20)))
+    corpus = documents(spark, [prose(seed) for seed in range(4)])
+    for name in ("toLocalIterator", "toArrow", "toPandas"):
+        monkeypatch.setattr(type(items), name, lambda *_: pytest.fail("the items were gathered"))
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda _: pytest.fail("the index was broadcast"))
+
+    found = by_id(find_contamination(corpus, items))
+    assert [[leak.item_id for leak in row.leaks] for row in found] == [[], [2**60 + 1], [None], [0]]
