@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from tallyseal.certification import gates
 from tallyseal.certification.certificates import issue
 from tallyseal.functions.canonical_json import KEEP_NULLS
-from tallyseal.operators.skew import replicated_lookup
+from tallyseal.operators.skew import skewed_lookup
 from tallyseal.session import run_together
 from tallyseal.settings import DEFAULT_LIMITS, GateLimits
 from tallyseal.sources.schemas import CERTIFICATE_SCHEMA, USAGE_FACT
+from tallyseal.sources.scratch import stored
 from tallyseal.sources.storage import Storage
 from tallyseal.sources.tables import TableFolder
 
@@ -35,7 +36,7 @@ def judge_governance(runs: DataFrame, strays: DataFrame) -> DataFrame:
 def judge_freshness(readings: DataFrame, runs: DataFrame, limits: GateLimits = DEFAULT_LIMITS) -> DataFrame:
     """Every reading with its run's columns and the gate ``fresh``. A reading of an unknown run is skipped."""
     source = F.expr(f"if(source_name = '{USAGE_FACT}', usage_source, revenue_source)")
-    in_run = replicated_lookup(gates.with_source(readings), runs, ["run_id"])
+    in_run = skewed_lookup(gates.with_source(readings), runs, ["run_id"])
     return gates.with_fresh_gate(in_run.withColumn("source", source), limits)
 
 
@@ -43,7 +44,9 @@ def certify_runs(
     runs: DataFrame, readings: DataFrame, strays: DataFrame, limits: GateLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """One certificate for each reading of a known run, given the runs' stray names."""
-    judged = judge_freshness(readings, judge_governance(runs, strays), limits).where("as_of IS NOT NULL")
+    # Stored, the runs are judged once and have a known size. The lists of stray names, which have no bound, stay behind.
+    governed = stored(judge_governance(runs, strays).select(*runs.columns, "governed"))
+    judged = judge_freshness(readings, governed, limits).where("as_of IS NOT NULL")
     return issue(gates.with_reconciled_gate(judged, limits), keys=["reading_id", "run_id"])
 
 

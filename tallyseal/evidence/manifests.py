@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyseal.operators.skew import replicated_lookup
+from tallyseal.operators.skew import skewed_lookup
 from tallyseal.sources.storage import Storage
 from tallyseal.sources.tables import TableFolder, append_parquet
 
@@ -60,7 +60,7 @@ def audit_bundles(files: DataFrame) -> DataFrame:
         .selectExpr("bundle_id", "listed", _LINE_DIGEST, _LINE_NAME)
     )
     sealed = files.where(_IS_MANIFEST).select("bundle_id").distinct()
-    return compare_files(replicated_lookup(entries, sealed, ["bundle_id"], "inner"), by=["bundle_id"])
+    return compare_files(skewed_lookup(entries, sealed, ["bundle_id"], "inner"), by=["bundle_id"])
 
 
 @dataclass(frozen=True)
@@ -80,7 +80,7 @@ class ManifestStore:
         entry = {"file_name": "file_name", "size": "bigint(octet_length(content))", "digest": "sha2(content, 256)"}
         if_packed = (f"if({IS_PACKED}, {value}, NULL) AS {name}" for name, value in entry.items())
         entries = files.selectExpr("bundle_id", *if_packed)
-        marked = replicated_lookup(entries, sealed.distinct().withColumn("sealed", F.lit(True)), ["bundle_id"])
+        marked = skewed_lookup(entries, sealed.distinct().withColumn("sealed", F.lit(True)), ["bundle_id"])
         new = marked.where("sealed IS NULL").drop("sealed").hint("rebalance", "bundle_id")
         append_parquet(new.sortWithinPartitions("bundle_id", "file_name").write, self._tables.path("manifest_entries"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyseal.feeds.parsing import breaks_format, split_fields
 from tallyseal.operators.combine import stack
 from tallyseal.operators.projection import with_costly_column
-from tallyseal.operators.skew import replicated_lookup
+from tallyseal.operators.skew import skewed_lookup
 from tallyseal.sources.schemas import FEED_FIELDS, FEEDS
 from tallyseal.sources.scratch import stored
 
@@ -72,7 +72,7 @@ def _declared_columns() -> Column:
 
 def _bad_values(body: DataFrame, headers: DataFrame, file_key: Sequence[str]) -> DataFrame:
     """One row for each field that breaks the format of the declared column which the header puts it in."""
-    under_headers = replicated_lookup(body, headers, file_key, "inner")
+    under_headers = skewed_lookup(body, headers, file_key, "inner")
     split = with_costly_column(under_headers, "fields", split_fields(F.col("line_text")))
     fields = split.where("size(fields) = size(names)").select("*", F.inline(_declared_columns()))
     named = fields.withColumn("field", F.expr("get(fields, int(array_position(names, column_name)) - 1)"))

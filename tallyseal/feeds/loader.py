@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tallyseal.feeds.columns import check_columns
 from tallyseal.feeds.parsing import parse_lines, split_fields
 from tallyseal.operators.combine import stack
-from tallyseal.operators.skew import replicated_lookup
+from tallyseal.operators.skew import skewed_lookup
 from tallyseal.session import run_together
 from tallyseal.sources.files import percent_decoded
 from tallyseal.sources.listing import list_files
@@ -145,5 +145,5 @@ def _with_file_and_header(lines: DataFrame, paths: Sequence[str]) -> DataFrame:
     name = F.expr(f"if(startswith(step, 'file_name='), {partition_value}, step)")
     # Once the list of files is stored, Spark knows its size and need not shuffle the lines to join it.
     listed = stored(files.select("path", "header_place", name.alias("file_name")))
-    named = replicated_lookup(lines, listed, ["path"], "inner")
+    named = skewed_lookup(lines, listed, ["path"], "inner")
     return named.withColumn("is_header", F.expr("(place = header_place) IS TRUE"))

@@ -1,8 +1,8 @@
 """Joins in which one key may hold a large share of the rows.
 
-Each row takes one of 64 salts from columns that tell the rows of a key apart. The other side is copied only for the
-salts that its key really has, so a rare key costs one copy and a hot key is spread over 64 tasks. No sample or size
-chooses the plan, and adaptive execution remains free to split those tasks further.
+:func:`skewed_lookup` keeps the rows of hot keys out of the shuffle altogether. The other two salt every row by columns
+that tell the rows of a key apart, and copy the other side only for the salts that its key really has, so a rare key
+costs one copy and a hot key is spread over 64 tasks. All are deterministic, so filters pass through them to the scans.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,7 +11,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SALTS = 64
-_COPIES = 16
+
+# A key is hot if it has more rows than the first number, and more than one in the second of all rows.
+_ORDINARY_ROWS, _MAX_HOT_KEYS = 500, 100_000
+
+
+def skewed_lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """A ``left`` or ``inner`` join to a summary that has one row per key. Either side may be of any size.
+
+    A summary within the session's broadcast threshold is broadcast. Otherwise the keys of ``rows`` are counted. An
+    ordinary key is shuffled once on each side. The rows of a hot or null key stay in the tasks that read them, which
+    spreads even identical rows, and only the summaries of those keys are broadcast (Xu and others, 2008). In that
+    case ``rows`` is read more than once, so it should be a scan or a stored result.
+    """
+    on = list(on)
+    if fits_broadcast(summary):
+        return rows.join(F.broadcast(summary), on, how)
+
+    has_key = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in on))
+    hot = F.broadcast(_hot_keys(rows, on).where(has_key))
+    shuffled = rows.where(has_key).join(hot, on, "left_anti").join(summary, on, how)
+    in_place = rows
+    if how != "inner":
+        marked = rows.join(hot.withColumn("_hot", F.lit(True)), on, "left")
+        in_place = marked.where(F.col("_hot") | ~has_key).drop("_hot")
+    return shuffled.unionByName(in_place.join(F.broadcast(hot.join(summary, on)), on, how))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of a result's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
 def with_group_totals(
@@ -37,14 +67,11 @@ def salted_lookup(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def replicated_lookup(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """A join to a summary that is so much smaller than the rows that 16 copies of it beat reading them twice.
-
-    Rows are salted by the task that read them, so even identical rows are spread.
-    """
-    salted = rows.withColumn("_salt", F.spark_partition_id() % _COPIES)
-    each_salt = F.explode(F.sequence(F.lit(0), F.lit(_COPIES - 1)))
-    return salted.join(summary.withColumn("_salt", each_salt), [*on, "_salt"], how).drop("_salt")
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """There are fewer than ``_MAX_HOT_KEYS`` of them, since each has more than that share of the rows."""
+    fair_share = rows.select(F.count("*") / _MAX_HOT_KEYS).scalar()
+    sizes = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
+    return sizes.where(F.col("_rows") > F.greatest(F.lit(_ORDINARY_ROWS), fair_share)).drop("_rows")
 
 
 def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:

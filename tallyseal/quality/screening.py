@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyseal.operators.skew import replicated_lookup
+from tallyseal.operators.skew import skewed_lookup
 from tallyseal.operators.versions import mark_newest
 from tallyseal.session import run_together
 from tallyseal.settings import ReportingPeriod
@@ -40,10 +40,12 @@ def screen(inputs: Tables, feed: str, period: ReportingPeriod) -> DataFrame:
 
     The newest delivery of an id is chosen first. If that one is unfit, no older one takes its place.
     """
-    delivered = inputs[feed]
-    rows = mark_newest(delivered, ID_COLUMN[feed], "is_newest")
+    rows = delivered = inputs[feed]
     if feed == "usage_events":
-        rows = replicated_lookup(rows, _strangers(delivered, inputs["users"]), ["user_id"])
+        sighted = skewed_lookup(delivered, _strangers(delivered, inputs["users"]), ["user_id"])
+        # Ties between deliveries are broken by the columns in the order of the table.
+        rows = sighted.select(*delivered.columns, "is_stranger")
+    rows = mark_newest(rows, ID_COLUMN[feed], "is_newest")
     cases = (f"WHEN ({met}) IS NOT TRUE THEN '{reason}'" for reason, met in _requirements(feed, period).items())
     return rows.selectExpr(*delivered.columns, f"CASE {' '.join(cases)} ELSE '{KEPT}' END AS reason")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyseal.functions.exact import from_cents, sum_whole, to_cents
 from tallyseal.operators.combine import align, stack
-from tallyseal.operators.skew import replicated_lookup
+from tallyseal.operators.skew import skewed_lookup
 from tallyseal.sources.schemas import REVENUE_FACT, USAGE_FACT
 from tallyseal.sources.tables import Tables
 from tallyseal.warehouse.facts import CHARGE_KEY
@@ -59,7 +59,7 @@ def tie_out_facts(feeds: Tables, facts: Tables) -> DataFrame:
     event_day = F.expr("CAST(event_ts AS DATE) AS day")
     peaks = feeds["usage_events"].groupBy("user_id", event_day).agg(F.max("storage_bytes").alias("peak"))
     credits = feeds["refunds"].groupBy(*CHARGE_KEY).agg(F.sum(to_cents("refund_amount")).alias("credit"))
-    charges = replicated_lookup(feeds["subscriptions"], credits, CHARGE_KEY)
+    charges = skewed_lookup(feeds["subscriptions"], credits, CHARGE_KEY)
 
     def controls(rows: DataFrame, fact: str, side: str, day: str, total: Column) -> DataFrame:
         periods = rows.groupBy(F.lit(fact).alias("fact_name"), F.col(day).alias("period_start"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyseal.functions.exact import money_difference, sum_money
-from tallyseal.operators.skew import replicated_lookup
+from tallyseal.operators.skew import skewed_lookup
 from tallyseal.warehouse.staging import stage_refunds, stage_subscriptions, stage_usage_events
 
 # A refund belongs to a charge only if both of these are equal.
@@ -32,7 +32,7 @@ def refund_rollup(refunds: DataFrame) -> DataFrame:
 def net_of_refunds(charges: DataFrame, refunds: DataFrame) -> DataFrame:
     """Every charge as it is, with its ``refund_amount`` and ``net_amount``. Unmatched refunds are left out."""
     refunded = "coalesce(refund_amount, 0D)"
-    return replicated_lookup(charges, refund_rollup(refunds), CHARGE_KEY).select(
+    return skewed_lookup(charges, refund_rollup(refunds), CHARGE_KEY).select(
         *charges.columns,
         F.expr(refunded).alias("refund_amount"),
         money_difference("mrr_amount", refunded).alias("net_amount"),

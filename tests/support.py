@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,6 +17,8 @@ from tallyseal.sources.tables import literal_table
 
 LOADED = "2026-01-01 00:00:00"
 
+NO_HELP_WITH_SKEW = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+
 
 def table(spark, schema, *rows):
     """Rows under a DDL schema or a table's name. Dates are given as text, and missing last values are null."""
@@ -63,6 +66,24 @@ def final_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffles_of(frame):
+    """Run a query without adaptive execution. For each of its shuffles: the set of columns, and the number of rows."""
+    frame.collect()
+    pending, found = [frame._jdf.queryExecution().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        pending += _elements(node.children())
+        if node.nodeName() == "Exchange":
+            rows = node.metrics().apply("shuffleRecordsWritten").value()
+            found.append(({column.name() for column in _elements(node.output())}, rows))
+    return found
+
+
+def task_loads(frame):
+    """The number of a result's rows in each task that has any."""
+    return [rows for _, rows in frame.groupBy(F.spark_partition_id()).count().collect()]
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {name: spark.conf.get(name) for name in settings}
@@ -75,6 +96,10 @@ def session_settings(spark, settings):
             spark.conf.set(name, value)
 
 
+def _elements(scala_sequence):
+    return [scala_sequence.apply(place) for place in range(scala_sequence.size())]
+
+
 def _same(got, wanted):
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-12, abs_tol=1e-12) or (math.isnan(got) and math.isnan(wanted))

@@ -13,12 +13,10 @@ from tallyseal.sources.scratch import checkpointed, scratch_folder
 from tallyseal.sources.tables import TableFolder
 from tallyseal.warehouse.dimensions import current_users
 from tallyseal.warehouse.facts import net_of_refunds
-from tests.support import final_plan, rows_of, session_settings
+from tests.support import NO_HELP_WITH_SKEW, final_plan, rows_of, session_settings
 
 QUERIES = ready_made_queries()
 
-NO_HELP_WITH_SKEW = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-
 
 def scanned_columns(plan):
     without_ids = re.sub(r"#\d+L?", "", plan)
