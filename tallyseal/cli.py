@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyseal.certification.certificates import GATE_NAMES, with_verdicts
-from tallyseal.evidence.folder import EvidenceFolder
+from tallyseal.evidence.folder import EvidenceFolder, IncompleteEvidence
 from tallyseal.evidence.manifests import MANIFEST
 from tallyseal.evidence.reports import alerts
 from tallyseal.feeds.loader import check_csv_folder, load_feeds, read_registry
@@ -97,7 +97,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = parser.parse_args(argv)
     try:
         return args.handler(spark or start_session(), args) or PASSED
-    except (DefinitionError, StageNotReady, FileNotFoundError) as error:
+    except (DefinitionError, StageNotReady, IncompleteEvidence, FileNotFoundError) as error:
         return _complain(str(error), MISUSED)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":

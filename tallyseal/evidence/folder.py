@@ -4,8 +4,13 @@
     periods.parquet     only if certified period by period
     scorecard.md
     MANIFEST.sha256
+
+These parts are one set. A certification first withdraws all that an earlier one left, and writes the scorecard last.
+So the folder never holds parts of two, and a set without its scorecard was cut off and cannot be sealed.
 """
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,15 +25,23 @@ from tallyseal.sources.files import percent_decoded, unverified_reader, write_fi
 from tallyseal.sources.listing import file_digests
 from tallyseal.sources.scratch import stored
 from tallyseal.sources.storage import Storage
-from tallyseal.sources.tables import empty_table, literal_table
+from tallyseal.sources.tables import TableFolder, empty_table, literal_table
 
 CERTIFICATES = "certificates"
 PERIODS = "periods"
 SCORECARD = "scorecard.md"
 
+# All parts in the order in which they are withdrawn. Wherever that stops, what is left is neither sealed nor complete.
+_FINDINGS = (CERTIFICATES, f"{PERIODS}.parquet")
+_PARTS = (MANIFEST, SCORECARD, *_FINDINGS)
+
 _SCORECARD_HEAD = "# Metric scorecard\n\n| Metric | Owner | Status | Variance | Checksum |\n|---|---|---|--:|---|"
 
 
+class IncompleteEvidence(RuntimeError):
+    """A folder holds only part of a certification's evidence."""
+
+
 @dataclass(frozen=True)
 class EvidenceFolder:
     """Writes, seals and audits the evidence under ``path``. Sealing and auditing work on any folder of files."""
@@ -36,24 +49,31 @@ class EvidenceFolder:
     spark: SparkSession
     path: str
 
-    def write_certificates(self, certificates: DataFrame) -> None:
-        """Store one JSON file per metric, in place of all earlier ones."""
-        files = certificates.select("metric", F.to_json(F.struct("*"), KEEP_NULLS).alias("content"))
-        write_file_per_key(files, "metric", f"{self.path}/{CERTIFICATES}", CERTIFICATE_FILE)
-
-    def write_scorecard(self, certificates: DataFrame) -> None:
-        """Store a Markdown table of the metrics in order of name, closed by the certified and total counts."""
-        lines = scorecard_lines(certificates)
-        cells = ", ".join(f"coalesce({name}, '')" for name in lines.columns)
-        tally = r"concat('\nCertified: ', count_if(status = 'CERTIFIED'), ' of ', count(*))"
-        sections = [
-            literal_table(self.spark, [(0, _SCORECARD_HEAD)], "section int, line string"),
-            lines.selectExpr("1 AS section", "metric", f"concat('| ', concat_ws(' | ', {cells}), ' |') AS line"),
-            lines.selectExpr("2 AS section", f"{tally} AS line"),
-        ]
-        # One task sorts it, since it has a line per metric of a registry that is kept by hand.
-        in_order = stack(sections).repartition(1).sortWithinPartitions("section", "metric")
-        write_text_file(in_order, f"{self.path}/{SCORECARD}")
+    def replace(
+        self,
+        certificates: DataFrame,
+        periods: DataFrame | None = None,
+        on_stored: Callable[[str], None] = lambda part: None,
+    ) -> None:
+        """Make the given results the folder's evidence. ``on_stored`` hears of each part once it is written.
+
+        Both are read more than once, and must not be computed from this folder. Other files in it are left alone.
+        """
+        self.withdraw(f"{self.path.rstrip('/')}.withdrawn/{uuid.uuid4().hex}")
+        if periods is not None:
+            TableFolder(self.spark, self.path).write(PERIODS, periods)
+            on_stored(PERIODS)
+        self._write_certificates(certificates)
+        on_stored(CERTIFICATES)
+        self._write_scorecard(certificates)
+        on_stored(SCORECARD)
+
+    def withdraw(self, archive: str) -> None:
+        """File the present evidence away for the record, in a new folder. A sealed set can still be verified there."""
+        storage = Storage(self.spark)
+        for path in (f"{self.path}/{part}" for part in _PARTS):
+            if storage.exists(path):
+                storage.move_into(path, archive)
 
     def certificates(self) -> DataFrame:
         """The readable certificates, each with its ``file_name`` as the manifest lists it."""
@@ -62,6 +82,8 @@ class EvidenceFolder:
 
     def pack(self) -> None:
         """Seal the folder: write a manifest of every file in it, whoever put it there."""
+        if any(map(self.has, _FINDINGS)) and not self.has(SCORECARD):
+            raise IncompleteEvidence(f"the certification in {self.path} did not finish; run it again before sealing")
         # Sorting reads its input twice, and no file should be hashed twice.
         in_order = stored(self._packable()).orderBy("file_name")
         write_text_file(in_order.selectExpr(f"{MANIFEST_LINE} AS line"), f"{self.path}/{MANIFEST}")
@@ -84,6 +106,25 @@ class EvidenceFolder:
         """Each certificate file against its own checksum."""
         return verify_checksums(self._certificate_files()).selectExpr("listed_as AS file_name", "verdict")
 
+    def _write_certificates(self, certificates: DataFrame) -> None:
+        """One JSON file per metric."""
+        files = certificates.select("metric", F.to_json(F.struct("*"), KEEP_NULLS).alias("content"))
+        write_file_per_key(files, "metric", f"{self.path}/{CERTIFICATES}", CERTIFICATE_FILE)
+
+    def _write_scorecard(self, certificates: DataFrame) -> None:
+        """A Markdown table of the metrics in order of name, closed by the certified and total counts."""
+        lines = scorecard_lines(certificates)
+        cells = ", ".join(f"coalesce({name}, '')" for name in lines.columns)
+        tally = r"concat('\nCertified: ', count_if(status = 'CERTIFIED'), ' of ', count(*))"
+        sections = [
+            literal_table(self.spark, [(0, _SCORECARD_HEAD)], "section int, line string"),
+            lines.selectExpr("1 AS section", "metric", f"concat('| ', concat_ws(' | ', {cells}), ' |') AS line"),
+            lines.selectExpr("2 AS section", f"{tally} AS line"),
+        ]
+        # One task sorts it, since it has a line per metric of a registry that is kept by hand.
+        in_order = stack(sections).repartition(1).sortWithinPartitions("section", "metric")
+        write_text_file(in_order, f"{self.path}/{SCORECARD}")
+
     def _certificate_files(self) -> DataFrame:
         """The files in the shape of an archive's, each with the path that a manifest has it ``listed_as``."""
         folder = f"{self.path}/{CERTIFICATES}"

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from tallyseal.certification.certificates import issue, with_governed_and_fresh
 from tallyseal.certification.gates import with_period_gate
 from tallyseal.certification.parity import period_pairs
-from tallyseal.evidence.folder import PERIODS, EvidenceFolder
+from tallyseal.evidence.folder import EvidenceFolder
 from tallyseal.functions.comparison import agreement, variance_pct
 from tallyseal.functions.exact import sum_decimals
 from tallyseal.metrics.definitions import Catalog
 from tallyseal.metrics.saas import SAAS_CATALOG
 from tallyseal.settings import DEFAULT_LIMITS, GateLimits
-from tallyseal.sources.scratch import checkpointed
-from tallyseal.sources.tables import TableFolder, Tables
+from tallyseal.sources.scratch import checkpointed, stored
+from tallyseal.sources.tables import Tables
 
 PERIOD_COUNTS = {"periods_passed": "PASS", "periods_failed": "FAIL", "periods_skipped": "SKIP"}
 _PERIOD_LISTS = {"failed_periods": "FAIL", "skipped_periods": "SKIP"}
@@ -29,22 +29,20 @@ def certify_periods(
     catalog: Catalog = SAAS_CATALOG,
     limits: GateLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    """Judge every registered metric on each of its periods, store the evidence, and return the certificates.
+    """Judge every registered metric on each of its periods, replace the evidence, and return the certificates.
 
     A certificate counts the periods of each outcome and names all that failed or were skipped. Its variance is that of
     the worst period. Both values and the outcome of every period are stored beside it as ``periods.parquet``.
     """
     status = agreement("semantic_value", "reference_value", limits.tolerance, exact_when="kind = 'count'")
     pairs = period_pairs(warehouse, catalog).dropna(how="all", subset=["semantic_value", "reference_value"])
-    beside = TableFolder(evidence.spark, evidence.path)
-    beside.write(PERIODS, pairs.join(registry, "metric").select(*pairs.columns, status.alias("status")))
+    periods = stored(pairs.join(registry, "metric").select(*pairs.columns, status.alias("status")))
 
     gated = with_governed_and_fresh(registry, catalog.names, warehouse["cert_freshness"], as_of, limits)
     without_periods = dict.fromkeys(PERIOD_COUNTS, 0) | dict.fromkeys(_PERIOD_LISTS, "")
-    tallied = gated.join(_tallies(beside[PERIODS]), "metric", "left").fillna(without_periods)
+    tallied = gated.join(_tallies(periods), "metric", "left").fillna(without_periods)
     certificates = checkpointed(issue(with_period_gate(tallied), extras=list(without_periods)))
-    evidence.write_certificates(certificates)
-    evidence.write_scorecard(certificates)
+    evidence.replace(certificates, periods)
     return certificates
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyseal.certification.certificates import certify_registry
 from tallyseal.certification.diagnosis import diagnose, refund_evidence
-from tallyseal.evidence.folder import CERTIFICATES, SCORECARD, EvidenceFolder
+from tallyseal.evidence.folder import EvidenceFolder
 from tallyseal.feeds.loader import load_feeds
 from tallyseal.golden.series import golden_series, series_totals
 from tallyseal.metrics.definitions import Catalog
@@ -31,17 +31,14 @@ def certify_warehouse(
     limits: GateLimits = DEFAULT_LIMITS,
     on_stored: Callable[[str], None] = lambda part: None,
 ) -> DataFrame:
-    """Judge every registered metric, store the evidence whatever the outcome, and return the certificates.
+    """Judge every registered metric, replace the evidence whatever the outcome, and return the certificates.
 
     Only the governed side sees the ``catalog``. ``on_stored`` hears of each part of the evidence once it is written.
     """
     governed, golden = metric_totals(warehouse, catalog), series_totals(warehouse["ref_metric_values"])
     freshness = warehouse["cert_freshness"]
     certificates = checkpointed(certify_registry(registry, catalog.names, governed, golden, freshness, as_of, limits))
-    evidence.write_certificates(certificates)
-    on_stored(CERTIFICATES)
-    evidence.write_scorecard(certificates)
-    on_stored(SCORECARD)
+    evidence.replace(certificates, on_stored=on_stored)
     return certificates
 
 

@@ -20,8 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyseal.certification.certificates import IS_CERTIFIED
-from tallyseal.evidence.folder import CERTIFICATES, SCORECARD, EvidenceFolder
-from tallyseal.evidence.manifests import MANIFEST
+from tallyseal.evidence.folder import CERTIFICATES, EvidenceFolder
 from tallyseal.evidence.reports import alerts
 from tallyseal.golden.series import golden_series
 from tallyseal.metrics.definitions import Catalog
@@ -37,13 +36,8 @@ from tallyseal.warehouse.models import GoldenValues
 
 STAGES = ("build", "test", "certify", "pack")
 
-# What each stage states about the warehouse, and would leave standing wrongly if the warehouse changed.
-_FINDINGS = {
-    "build": (),
-    "test": ("warehouse/check_report.parquet",),
-    "certify": (f"evidence/{SCORECARD}", f"evidence/{CERTIFICATES}", "alerts.parquet"),
-    "pack": (f"evidence/{MANIFEST}",),
-}
+# What the stages state about the warehouse besides the evidence, and would leave standing wrongly if it changed.
+_FINDINGS = {"test": ("warehouse/check_report.parquet",), "certify": ("alerts.parquet",)}
 
 _log = logging.getLogger(__name__)
 
@@ -120,9 +114,11 @@ class DailyRun:
         return [StageResult(**stage) for stage in record["stages"]] if record.get("period") == self._dates() else []
 
     def _withdraw(self, stages: Sequence[str]) -> None:
-        """File the stages' findings away for the record. The manifest goes first, so no stale seal outlasts a stop."""
+        """File the stages' findings away for the record. The evidence goes first, so no stale seal outlasts a stop."""
         storage, archive = Storage(self.spark), f"{self.folder}/withdrawn/before-{self.period.as_of}-{uuid.uuid4().hex}"
-        for path in (f"{self.folder}/{finding}" for stage in reversed(stages) for finding in _FINDINGS[stage]):
+        if "certify" in stages:
+            self.evidence.withdraw(f"{archive}/evidence")
+        for path in (f"{self.folder}/{finding}" for stage in stages for finding in _FINDINGS.get(stage, ())):
             if storage.exists(path):
                 storage.move_into(path, archive)
 
