@@ -1,6 +1,6 @@
 WITH monthly AS (
     SELECT trunc(period_month, 'month') AS month, double(sum(CAST(mrr_amount AS DECIMAL(28, 2)))) AS charged
-    FROM {subscriptions}
+    FROM subscriptions
     GROUP BY month
 )
 SELECT later.month, try_divide(later.charged, earlier.charged) AS growth

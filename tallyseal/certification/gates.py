@@ -77,7 +77,9 @@ def with_fresh_gate(metrics: DataFrame, limits: GateLimits) -> DataFrame:
 
     A source that was not reported is skipped, and one that has no ``max_event_date`` fails.
     """
-    limit = f"if(source_name = '{USAGE_FACT}', {limits.daily_lag_days}, {limits.monthly_lag_days})"
+    by_source = {REVENUE_FACT: limits.monthly_lag_days, **limits.lag_days_by_source}
+    cases = " ".join(f"WHEN '{source}' THEN {days:d}" for source, days in by_source.items())
+    limit = f"CASE source_name {cases} ELSE {limits.daily_lag_days:d} END"
     status = f"CASE WHEN source IS NULL THEN 'SKIP' WHEN lag_days <= {limit} THEN 'PASS' ELSE 'FAIL' END"
     detail = f"""
         concat(source_name, CASE

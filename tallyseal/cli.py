@@ -5,32 +5,32 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from itertools import islice
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyseal.certification.certificates import GATE_NAMES, with_verdicts
 from tallyseal.evidence.folder import EvidenceFolder, IncompleteEvidence
 from tallyseal.evidence.manifests import MANIFEST
-from tallyseal.evidence.reports import alerts
+from tallyseal.evidence.reports import alerts, uncertified_metrics
 from tallyseal.feeds.loader import check_csv_folder, load_feeds, read_registry
 from tallyseal.functions.periods import GRAINS
-from tallyseal.golden.series import golden_series
 from tallyseal.metrics.definitions import Catalog, DefinitionError
 from tallyseal.metrics.evaluate import metric_series
 from tallyseal.metrics.project import MetricProject
-from tallyseal.metrics.saas import SAAS_CATALOG, forgetting_refunds
-from tallyseal.plans.build import build, check_warehouse
+from tallyseal.metrics.saas import forgetting_refunds
+from tallyseal.plans.build import build, check_warehouse, failed_checks
 from tallyseal.plans.by_period import certify_periods
 from tallyseal.plans.certify import certify_csv_folder, certify_warehouse, explain_certificates
 from tallyseal.plans.daily import STAGES, DailyRun, StageNotReady
-from tallyseal.quality.checks import Check
+from tallyseal.quality.regression import load_model_tests, no_inputs, run_model_tests
 from tallyseal.quality.screening import ScreenedInputs, screen_inputs
-from tallyseal.quality.suite import WAREHOUSE_CHECKS
 from tallyseal.quality.tieout import tie_out_facts
 from tallyseal.queries import ready_made_queries
 from tallyseal.session import start_session
-from tallyseal.settings import DEFAULT_LIMITS, GateLimits, ReportingPeriod
+from tallyseal.settings import DEFAULT_LIMITS, DEFAULT_PERIOD, GateLimits, ReportingPeriod
 from tallyseal.sources.scratch import cached
 from tallyseal.sources.tables import TableFolder, Tables
 from tallyseal.streaming.load_checks import LoadChecksStream
@@ -38,10 +38,12 @@ from tallyseal.streaming.revenue import NetRevenueStream
 from tallyseal.streaming.usage import ActiveUsersStream, DistinctEventsStream, SessionsStream, UsageFactStream
 from tallyseal.warehouse.clustering import publish_clustered
 from tallyseal.warehouse.incremental import StoredRevenueFact, StoredUsageFact, StoredUserDimension
-from tallyseal.warehouse.models import GoldenValues
+from tallyseal.warehouse.models import Models, StoredWarehouse
 
 PASSED, FAILED, MISUSED = 0, 1, 2
 
+_PAGE_ROWS = 1000
+
 _STREAMS = {
     "usage-fact": UsageFactStream,
     "active-users": ActiveUsersStream,
@@ -54,12 +56,15 @@ _DATE = {"type": date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"}
 _ARGUMENTS = {
     "metric": {"help": "name of a metric"},
     "name": {"help": "name of a ready-made query"},
+    "tests": {"help": "TOML file that declares tests of models"},
     "job": {"choices": _STREAMS},
     "--csv": {"required": True, "help": "folder of headed CSV files"},
     "--inputs": {"required": True, "help": "folder of input tables, each named <table>.parquet"},
     "--screened": {"action": "store_true", "help": "the inputs are the output of 'screen'; use the rows that it kept"},
     "--warehouse": {"required": True, "help": "folder of the warehouse tables"},
-    "--project": {"help": "folder that declares metrics, golden queries, a registry and checks of your own"},
+    "--project": {"help": "folder that declares models, checks, metrics and a registry of your own"},
+    "--only": {"metavar": "NAME", "help": "run only the check or test of this name"},
+    "--over": {"metavar": "INPUTS", "help": "folder of the inputs that a test does not give; else they are empty"},
     "--registry": {"help": "the metric registry, as a CSV or Parquet file; by default the project's"},
     "--by-period": {"action": "store_true", "help": "reconcile every period instead of the totals"},
     "--evidence": {"required": True, "help": "folder of the certificates, scorecard and manifest"},
@@ -137,17 +142,30 @@ def _screen(spark: SparkSession, args: Namespace) -> None:
 @_command("build", "--inputs", "--screened", "--warehouse", "--project", *_PERIOD, "--max-lag-days")
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the star schema, the golden values and the freshness table."""
-    limits = GateLimits(daily_lag_days=args.max_lag_days)
-    _show(build(spark, _inputs(spark, args), args.warehouse, _period(args), limits, _golden(args))["cert_freshness"])
+    project = _project(args)
+    terms = _period(args), GateLimits(daily_lag_days=args.max_lag_days), project.golden, project.models
+    _show(build(spark, _inputs(spark, args), args.warehouse, *terms)["cert_freshness"])
 
 
-@_command("test", "--inputs", "--screened", "--warehouse", "--project")
+@_command("test", "--inputs", "--screened", "--warehouse", "--project", "--only")
 def _test(spark: SparkSession, args: Namespace) -> int:
-    """Run the data checks on the inputs and the warehouse."""
-    report = check_warehouse(spark, _inputs(spark, args), args.warehouse, _checks(args))
+    """Run the data checks on the inputs and the warehouse, and store the rows that violate each query check."""
+    project = _project(args)
+    report = check_warehouse(spark, _inputs(spark, args), args.warehouse, _chosen(project.checks, args), project.models)
     _show(report)
-    failed = report.where("status = 'FAIL'").count()
-    return _complain(f"{failed} checks failed") if failed else PASSED
+    return _complain_of(failed_checks(report))
+
+
+@_command("test-models", "tests", "--over", "--project", "--period", "--output", "--only")
+def _test_models(spark: SparkSession, args: Namespace) -> int:
+    """Compare models, or changes to them, with expected rows. The tables in use are left as they are."""
+    project, inputs = _project(args), TableFolder(spark, args.over) if args.over else no_inputs(spark)
+    period = ReportingPeriod(*args.period) if args.period else DEFAULT_PERIOD
+    in_use = Models(spark, inputs, period, project.limits(), project.golden, project.models)
+    differences = run_model_tests(in_use, _chosen(load_model_tests(args.tests), args), args.output)
+    verdicts = [_require_none(rows, f"{name} failed: its rows differ", _show) for name, rows in differences.items()]
+    print(f"{verdicts.count(PASSED)} of {len(verdicts)} tests passed")
+    return max(verdicts, default=PASSED)
 
 
 @_command("tieout", "--inputs", "--screened", "--warehouse", "--save-to")
@@ -161,7 +179,7 @@ def _tieout(spark: SparkSession, args: Namespace) -> int:
 @_command("certify", "--warehouse", *_METRICS, "--evidence", "--as-of", *_LIMITS, "--by-period", "--forget-refunds")
 def _certify(spark: SparkSession, args: Namespace) -> int:
     """Put the registered metrics through the gates and write the evidence."""
-    warehouse, evidence = TableFolder(spark, args.warehouse), EvidenceFolder(spark, args.evidence)
+    warehouse, evidence = _warehouse(spark, args), EvidenceFolder(spark, args.evidence)
     certify = certify_periods if args.by_period else certify_warehouse
     return _verdict(certify(warehouse, _registry(spark, args), evidence, args.as_of, _catalog(args), _limits(args)))
 
@@ -169,7 +187,8 @@ def _certify(spark: SparkSession, args: Namespace) -> int:
 @_command("certify-csv", "--csv", *_METRICS, "--output", *_PERIOD, *_LIMITS, "--forget-refunds")
 def _certify_csv(spark: SparkSession, args: Namespace) -> int:
     """Go from CSV files to evidence in one step."""
-    terms = _period(args), _catalog(args), _limits(args), _golden(args)
+    project = _project(args)
+    terms = _period(args), _catalog(args), _limits(args), project.golden, project.models
     certificates = certify_csv_folder(spark, args.csv, _registry(spark, args), args.output, *terms)
     return max(_doubts_about_files(TableFolder(spark, f"{args.output}/inputs")), _verdict(certificates))
 
@@ -205,18 +224,18 @@ def _verify(spark: SparkSession, args: Namespace) -> int:
 @_command("daily", "--inputs", "--screened", *_METRICS, "--output", *_PERIOD, *_LIMITS, "--stage")
 def _daily(spark: SparkSession, args: Namespace) -> int:
     """Build, test, certify and pack. A run that was cut off goes on where it stopped."""
-    terms = _period(args), _catalog(args), _limits(args), _golden(args), _checks(args)
-    run = DailyRun(spark, _inputs(spark, args), _registry(spark, args), args.output, *terms)
+    terms = _period(args), _limits(args), _registry(spark, args)
+    run = DailyRun.of_project(spark, _inputs(spark, args), _project(args), args.output, *terms)
     results = [run.run_stage(args.stage)] if args.stage else run.run()
     for stage, status, items, failures in results:
         print(f"{stage}: {status}" + ("" if items is None else f" ({items} items, {failures} failed)"))
-    return PASSED if all(result.status == "success" for result in results) else FAILED
+    return PASSED if all(result.status == "success" for result in results) else _complain("\n".join(run.complaints()))
 
 
 @_command("metric", "metric", "--warehouse", "--project", "--grain", "--save-to")
 def _metric(spark: SparkSession, args: Namespace) -> None:
     """Show a governed metric over time."""
-    series = metric_series(TableFolder(spark, args.warehouse), _catalog(args), args.metric, args.grain)
+    series = metric_series(_warehouse(spark, args), _catalog(args), args.metric, args.grain)
     _output(args, args.metric)(series.orderBy("metric_time"))
 
 
@@ -267,27 +286,32 @@ def _period(args: Namespace) -> ReportingPeriod:
     return ReportingPeriod(args.first_day, args.last_day, args.as_of)
 
 
+def _project(args: Namespace) -> MetricProject:
+    return MetricProject.load(args.project) if args.project else MetricProject()
+
+
 def _limits(args: Namespace) -> GateLimits:
-    return GateLimits(tolerance=args.tolerance, daily_lag_days=args.max_lag_days)
+    return _project(args).limits(GateLimits(tolerance=args.tolerance, daily_lag_days=args.max_lag_days))
 
 
 def _catalog(args: Namespace) -> Catalog:
-    catalog = MetricProject.load(args.project).catalog if args.project else SAAS_CATALOG
+    catalog = _project(args).catalog
     return forgetting_refunds(catalog) if getattr(args, "forget_refunds", False) else catalog
 
 
-def _golden(args: Namespace) -> GoldenValues:
-    return MetricProject.load(args.project).golden if args.project else golden_series
+def _registry(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_registry(spark, args.registry) if args.registry else _project(args).registry(spark)
 
 
-def _checks(args: Namespace) -> Sequence[Check]:
-    return WAREHOUSE_CHECKS + (MetricProject.load(args.project).checks if args.project else ())
+def _warehouse(spark: SparkSession, args: Namespace) -> Tables:
+    return StoredWarehouse(TableFolder(spark, args.warehouse), own=_project(args).models)
 
 
-def _registry(spark: SparkSession, args: Namespace) -> DataFrame:
-    if not (args.registry or args.project):
-        raise DefinitionError("name the metrics to certify with --registry or --project")
-    return read_registry(spark, args.registry) if args.registry else MetricProject.load(args.project).registry(spark)
+def _chosen(named: Sequence, args: Namespace) -> Sequence:
+    """All checks or tests, or those that ``--only`` names."""
+    if args.only and args.only not in (names := sorted({each.name for each in named})):
+        raise DefinitionError(f"nothing is named {args.only}; choose from {', '.join(names)}")
+    return [each for each in named if args.only in (None, each.name)]
 
 
 def _inputs(spark: SparkSession, args: Namespace) -> Tables:
@@ -296,11 +320,9 @@ def _inputs(spark: SparkSession, args: Namespace) -> Tables:
 
 
 def _verdict(certificates: DataFrame) -> int:
-    """Show the gates, and name each uncertified metric; there is at most one per line of the registry."""
+    """Show the gates, and name each uncertified metric."""
     _show(with_verdicts(certificates).select("metric", *GATE_NAMES, "variance_pct").orderBy("metric"))
-    failures = alerts(certificates).orderBy("metric").collect()
-    lines = [f"{row.metric} ({row.owner}) did not pass: {row.failed_gates}" for row in failures]
-    return _complain("\n".join(lines)) if lines else PASSED
+    return _complain_of(uncertified_metrics(alerts(certificates)))
 
 
 def _doubts_about_files(loaded: TableFolder) -> int:
@@ -322,9 +344,24 @@ def _output(args: Namespace, name: str) -> Callable[[DataFrame], None]:
 
 
 def _show(rows: DataFrame) -> None:
-    """Print every row."""
-    with cached(rows):
-        rows.show(rows.count(), truncate=False)
+    """Print every row, a page at a time. The result is fetched one partition after another, never whole."""
+    places = [f"_{place}" for place in range(len(rows.columns))]
+    cells = (F.coalesce(F.col(place).cast("string"), F.lit("NULL")) for place in places)
+    remaining = rows.toDF(*places).select(*cells).toLocalIterator()
+    _print_page(rows.columns, list(islice(remaining, _PAGE_ROWS)))
+    while page := list(islice(remaining, _PAGE_ROWS)):
+        _print_page(rows.columns, page)
+
+
+def _print_page(names: Sequence[str], rows: Sequence[Sequence[str]]) -> None:
+    widths = [max(map(len, column)) for column in zip(names, *rows, strict=True)]
+    rule = f"+{'+'.join('-' * width for width in widths)}+"
+    head, *body = (f"|{'|'.join(map(str.ljust, row, widths))}|" for row in (names, *rows))
+    print(rule, head, rule, *body, rule, "", sep="\n")
+
+
+def _complain_of(lines: Sequence[str]) -> int:
+    return _complain("\n".join(lines)) if lines else PASSED
 
 
 def _complain(message: str, exit_code: int = FAILED) -> int:

@@ -36,6 +36,11 @@ def bundle_scorecards(certificates: DataFrame) -> DataFrame:
     return numbered.selectExpr("bundle_id", "int(position) AS position", *shown, *counts)
 
 
+def uncertified_metrics(alerted: DataFrame) -> list[str]:
+    """A line for each of one run's :func:`alerts`, of which there is at most one per line of the registry."""
+    return sorted(f"{row.metric} ({row.owner}) did not pass: {row.failed_gates}" for row in alerted.collect())
+
+
 def alerts(certificates: DataFrame) -> DataFrame:
     """The uncertified metrics of one run, with their owners and the gates that they did not pass."""
     failing = certificates.where(f"NOT {IS_CERTIFIED}").selectExpr("*", f"{FAILED_GATES} AS failed_gates")

@@ -1,23 +1,29 @@
-"""Metrics of one's own, declared in a folder instead of in this library::
+"""Models, checks and metrics of one's own, declared in a folder instead of in this library::
 
-    metrics.toml          [[model]], [[metric]] and optional [[check]] tables
-    golden/<metric>.sql   each metric's independent derivation
+    models.toml           [[model]] tables, in the order in which they are built
+    models/<model>.sql    each model's query
+    checks/<check>.sql    queries that list violations
+    metrics.toml          [[model]], [[metric]] and [[check]] tables
+    golden/<metric>.sql   each metric's independent derivation: a date and a value per period
     registry.csv          who owns each metric and how it is judged
 
-A table in ``metrics.toml`` has the fields of the class that it stands for. A golden query is Spark SQL that returns a
-date and a value per period, and names its tables in braces: ``FROM {fct_usage_daily}``.
+Every part may be left out; a project without metrics has the shipped ones. Its checks are run besides the shipped ones,
+unless ``metrics.toml`` starts with ``standard_checks = false``. A TOML table has the fields of the class that it stands
+for. Queries are plain Spark SQL over the inputs and the models by name.
 """
 
 import csv
+import re
 import tomllib
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from pathlib import Path
-from string import Formatter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyseal.golden.series import golden_series
 from tallyseal.metrics.definitions import (
     Catalog,
     DefinitionError,
@@ -29,57 +35,114 @@ from tallyseal.metrics.definitions import (
     RatioMetric,
     SimpleMetric,
 )
+from tallyseal.metrics.saas import SAAS_CATALOG
 from tallyseal.operators.combine import stack
+from tallyseal.operators.sql_query import SqlQuery
 from tallyseal.quality.checks import Check, NotNull, Predicate, Relationship, Unique
+from tallyseal.quality.query_checks import QueryCheck
+from tallyseal.quality.suite import WAREHOUSE_CHECKS
+from tallyseal.settings import DEFAULT_LIMITS, GateLimits
 from tallyseal.sources.schemas import SCHEMAS
-from tallyseal.sources.tables import Tables, empty_table, literal_table
+from tallyseal.sources.tables import empty_table, literal_table
+from tallyseal.warehouse.models import Models
+from tallyseal.warehouse.own_models import OwnModel
 
 _METRIC_TYPES = {"simple": SimpleMetric, "ratio": RatioMetric, "derived": DerivedMetric}
 _CHECK_TYPES = {"not_null": NotNull, "unique": Unique, "relationship": Relationship, "predicate": Predicate}
 _LISTS = {"measures": Measure, "entities": Entity, "inputs": Input}
 _REGISTRY_COLUMNS = ("metric", "owner", "grain", "kind", "definition_file", "source_name")
 
+# A golden query may also set a table's name in braces.
+_BRACED_NAME = re.compile(r"(?<=[\s,(])\{([a-z]\w*)\}")
+
 
 @dataclass(frozen=True)
 class MetricProject:
-    """The declarations of one folder. The golden queries never see the catalog."""
+    """The declarations of one folder; by default the shipped ones. The golden queries never see the catalog."""
 
-    catalog: Catalog
-    golden_queries: Mapping[str, str]
-    registry_rows: tuple[tuple[str | None, ...], ...]
-    checks: tuple[Check, ...] = ()
+    catalog: Catalog = SAAS_CATALOG
+    golden_queries: Mapping[str, SqlQuery] | None = None
+    registry_rows: tuple[Mapping[str, str], ...] = ()
+    checks: tuple[Check | QueryCheck, ...] = WAREHOUSE_CHECKS
+    models: tuple[OwnModel, ...] = ()
 
     @classmethod
     def load(cls, folder: str | Path) -> "MetricProject":
         """Read a folder of the machine that submits the job. Executors need no access to it."""
-        folder = Path(folder)
-        with open(folder / "registry.csv", newline="", encoding="utf-8") as file:
-            registry = tuple(tuple(row.get(name) or None for name in _REGISTRY_COLUMNS) for row in csv.DictReader(file))
-        queries = {path.stem: path.read_text("utf-8") for path in sorted(folder.glob("golden/*.sql"))}
-        try:
-            declared = tomllib.loads((folder / "metrics.toml").read_text("utf-8"))
-            models = tuple(_made(FactModel, table) for table in declared["model"])
-            metrics = tuple(_made(_METRIC_TYPES[table.pop("type")], table) for table in declared["metric"])
-            checks = tuple(_made(_CHECK_TYPES[table.pop("type")], table) for table in declared.get("check", ()))
-        except (KeyError, TypeError, tomllib.TOMLDecodeError) as error:
-            raise DefinitionError(f"{folder / 'metrics.toml'}: {error!r}") from error
-        return cls(Catalog(models, metrics), queries, registry, checks)
+        folder, project = Path(folder), cls()
+        if not folder.is_dir():
+            raise FileNotFoundError(f"there is no folder {folder}")
+
+        with _declarations(folder / "models.toml") as declared:
+            queries = ((table, folder / "models" / f"{table['name']}.sql") for table in declared.get("model", ()))
+            models = tuple(OwnModel(query=SqlQuery.read(path), **table) for table, path in queries)
+        with _declarations(folder / "metrics.toml") as declared:
+            checks = project.checks if declared.get("standard_checks", True) else ()
+            checks += tuple(_made(_CHECK_TYPES[table.pop("type")], table) for table in declared.get("check", ()))
+            if "metric" in declared:
+                facts = tuple(_made(FactModel, table) for table in declared["model"])
+                metrics = tuple(_made(_METRIC_TYPES[table.pop("type")], table) for table in declared["metric"])
+                project = cls(Catalog(facts, metrics), _golden_queries(folder))
+        checks += tuple(QueryCheck(path.stem, SqlQuery.read(path)) for path in sorted(folder.glob("checks/*.sql")))
+        return replace(project, registry_rows=_records(folder / "registry.csv"), checks=checks, models=models)
 
     def registry(self, spark: SparkSession) -> DataFrame:
-        return literal_table(spark, self.registry_rows, ", ".join(f"{name} string" for name in _REGISTRY_COLUMNS))
-
-    def golden(self, tables: Tables) -> DataFrame:
+        """Unless it names another source, a metric on one of the project's facts is judged by that fact's freshness."""
+        if not self.registry_rows:
+            raise DefinitionError("no metric is registered: name a registry, or a project that has one")
+        named = ({**row, "source_name": row.get("source_name") or self._own_fact(row)} for row in self.registry_rows)
+        rows = [[row.get(name) or None for name in _REGISTRY_COLUMNS] for row in named]
+        return literal_table(spark, rows, ", ".join(f"{name} string" for name in _REGISTRY_COLUMNS))
+
+    def limits(self, limits: GateLimits = DEFAULT_LIMITS) -> GateLimits:
+        """The given limits, with the lags that the project's facts declare."""
+        lags = {model.name: model.max_lag_days for model in self.models if model.max_lag_days is not None}
+        return replace(limits, lag_days_by_source={**lags, **limits.lag_days_by_source})
+
+    def golden(self, tables: Models) -> DataFrame:
         """``metric``, ``grain_date`` and ``reference_value`` of all golden queries."""
-        spark = SparkSession.active()
+        if self.golden_queries is None:
+            return golden_series(tables)
 
-        def series(metric: str, query: str) -> DataFrame:
-            named = {name: tables[name] for _, name, _, _ in Formatter().parse(query) if name}
-            rows = spark.sql(query, **named)
-            return rows.select(F.lit(metric), rows[0].cast("date"), rows[1].cast("double")).toDF(*nothing.columns)
+        def series(metric: str, query: SqlQuery) -> DataFrame:
+            rows = query.over(tables.spark, tables)
+            if len(rows.columns) != 2:
+                raise DefinitionError(f"{query.origin} must return a date and a value")
+            values = F.lit(metric), F.col("day").cast("date"), F.col("value").cast("double")
+            return rows.toDF("day", "value").select(*values).toDF(*nothing.columns)
 
-        nothing = empty_table(spark, SCHEMAS["ref_metric_values"])
+        nothing = empty_table(tables.spark, SCHEMAS["ref_metric_values"])
         return stack([nothing, *(series(*each) for each in self.golden_queries.items())])
 
+    def _own_fact(self, registered: Mapping[str, str]) -> str | None:
+        """The first of the project's facts that a metric is computed from."""
+        if registered.get("metric") not in self.catalog.names:
+            return None
+        simple = (each for each in self.catalog.with_inputs(registered["metric"]) if isinstance(each, SimpleMetric))
+        measured = {self.catalog.measure(metric.measure)[0].table for metric in simple}
+        return next((model.name for model in self.models if model.dated_by and model.name in measured), None)
+
+
+@contextmanager
+def _declarations(path: Path) -> Iterator[dict]:
+    """The tables of a TOML file, if there is one. A missing or unknown field is reported as a fault of that file."""
+    try:
+        yield tomllib.loads(path.read_text("utf-8")) if path.exists() else {}
+    except (KeyError, TypeError, tomllib.TOMLDecodeError) as error:
+        raise DefinitionError(f"{path}: {error!r}") from error
+
+
+def _golden_queries(folder: Path) -> dict[str, SqlQuery]:
+    texts = {path: path.read_text("utf-8") for path in sorted(folder.glob("golden/*.sql"))}
+    return {path.stem: SqlQuery(_BRACED_NAME.sub(r"\1", text), str(path)) for path, text in texts.items()}
+
+
+def _records(path: Path) -> tuple[dict[str, str], ...]:
+    if not path.exists():
+        return ()
+    with open(path, newline="", encoding="utf-8") as file:
+        return tuple(csv.DictReader(file))
+
 
 def _made(kind: type, fields: Mapping[str, object]):
     """An instance from a TOML table, in which lists of tables stand for further instances."""

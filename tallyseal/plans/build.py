@@ -6,17 +6,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyseal.golden.series import golden_series
+from tallyseal.operators.combine import stack
 from tallyseal.quality.checks import Check, run_checks
+from tallyseal.quality.query_checks import QueryCheck, run_query_checks
 from tallyseal.quality.suite import WAREHOUSE_CHECKS
 from tallyseal.session import run_together
 from tallyseal.settings import DEFAULT_LIMITS, GateLimits, ReportingPeriod
-from tallyseal.sources.schemas import FEEDS, REVENUE_FACT, USAGE_FACT
+from tallyseal.sources.schemas import REVENUE_FACT, USAGE_FACT
 from tallyseal.sources.tables import TableFolder, Tables
-from tallyseal.warehouse.clustering import clustered
-from tallyseal.warehouse.models import TABLES, GoldenValues, Models
+from tallyseal.warehouse.clustering import by_date, clustered
+from tallyseal.warehouse.models import FROM_FACTS, TABLES, GoldenValues, Models, StoredWarehouse
+from tallyseal.warehouse.own_models import OwnModel
 
 FACTS = (USAGE_FACT, REVENUE_FACT)
-FROM_FACTS = ("ref_metric_values", "cert_freshness")
+
+# The folder within a warehouse that holds the rows of each query check.
+VIOLATIONS = "violations"
 
 
 def build(
@@ -26,15 +31,19 @@ def build(
     period: ReportingPeriod,
     limits: GateLimits = DEFAULT_LIMITS,
     golden: GoldenValues = golden_series,
+    own_models: Sequence[OwnModel] = (),
 ) -> Models:
     """Write all eight tables, each in place of its last version. Inputs are taken as they are, faults included.
 
-    The raw feeds are read once: golden values and freshness come from the stored facts, which are clustered by period.
+    ``own_models`` follow the star schema in their order, each as a view of the session or as a further table. The raw
+    feeds are read once: whatever comes after the facts reads them as stored, clustered by period.
     """
-    models = Models(spark, inputs, period, limits, golden)
+    models = Models(spark, inputs, period, limits, golden, own_models)
     for fact in FACTS:
         models[fact] = clustered(fact, models[fact])
     store_models(models, (name for name in TABLES if name not in FROM_FACTS), warehouse_dir)
+    for model in own_models:
+        _materialize(model, models, TableFolder(spark, warehouse_dir))
     store_models(models, FROM_FACTS, warehouse_dir)
     return models
 
@@ -46,13 +55,37 @@ def store_models(models: Models, names: Iterable[str], warehouse_dir: str) -> No
 
 
 def check_warehouse(
-    spark: SparkSession, inputs: Tables, warehouse_dir: str, checks: Sequence[Check] = WAREHOUSE_CHECKS
+    spark: SparkSession,
+    inputs: Tables,
+    warehouse_dir: str,
+    checks: Sequence[Check | QueryCheck] = WAREHOUSE_CHECKS,
+    own_models: Sequence[OwnModel] = (),
 ) -> DataFrame:
-    """Run the checks on the inputs and the stored tables. The report is stored with them as ``check_report``."""
+    """Run the checks on the inputs and the stored tables, and return the report.
+
+    It is stored with them as ``check_report``, and the rows of each query check go to ``violations/<check>``.
+    """
     warehouse = TableFolder(spark, warehouse_dir)
-    tables = {feed: inputs[feed] for feed in FEEDS} | {name: warehouse[name] for name in TABLES}
-    # The intermediate layer has the same rows as the facts, so it need not be computed again.
-    tables["int_user_daily_activity"] = tables[USAGE_FACT].withColumnRenamed("date_day", "event_date")
-    tables["int_subscription_months"] = tables[REVENUE_FACT].withColumnRenamed("month_start", "period_month")
-    warehouse.write("check_report", run_checks(tables, checks))
+    tables = StoredWarehouse(warehouse, inputs, own_models)
+    queries = [check for check in checks if isinstance(check, QueryCheck)]
+    declared = [check for check in checks if not isinstance(check, QueryCheck)]
+    reports = [run_checks(tables, declared)] if declared else []
+    reports.append(run_query_checks(tables, queries, TableFolder(spark, f"{warehouse_dir}/{VIOLATIONS}")))
+    warehouse.write("check_report", stack(reports))
     return warehouse["check_report"]
+
+
+def failed_checks(report: DataFrame) -> list[str]:
+    """A line for each check of a report that did not pass."""
+    subject = "concat(check_name, coalesce(concat(' of ', table_name, '.', column_name), ''))"
+    line = f"concat({subject}, coalesce(concat(' failed on ', failures, ' rows'), ' could not be evaluated'))"
+    return sorted(text for (text,) in report.where("status != 'PASS'").selectExpr(line).collect())
+
+
+def _materialize(model: OwnModel, models: Models, warehouse: TableFolder) -> None:
+    if not model.is_table:
+        models[model.name].createOrReplaceTempView(model.name)
+        return
+    if model.dated_by:
+        models[model.name] = by_date(models[model.name], model.dated_by)
+    models.store(model.name, warehouse)

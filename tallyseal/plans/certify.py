@@ -1,6 +1,6 @@
 """Certifying the registered metrics of a warehouse, and explaining the certificates afterwards."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ from tallyseal.sources.schemas import REVENUE_FACT
 from tallyseal.sources.scratch import checkpointed
 from tallyseal.sources.tables import Tables
 from tallyseal.warehouse.models import GoldenValues
+from tallyseal.warehouse.own_models import OwnModel
 
 
 def certify_warehouse(
@@ -51,10 +52,11 @@ def certify_csv_folder(
     catalog: Catalog = SAAS_CATALOG,
     limits: GateLimits = DEFAULT_LIMITS,
     golden: GoldenValues = golden_series,
+    own_models: Sequence[OwnModel] = (),
 ) -> DataFrame:
     """Load, build and certify into ``inputs``, ``warehouse`` and ``evidence`` under ``output_dir``, without checks."""
     inputs = load_feeds(spark, csv_dir, f"{output_dir}/inputs")
-    return build_and_certify(spark, inputs, registry, output_dir, period, catalog, limits, golden)
+    return build_and_certify(spark, inputs, registry, output_dir, period, catalog, limits, golden, own_models)
 
 
 def build_and_certify(
@@ -66,9 +68,10 @@ def build_and_certify(
     catalog: Catalog = SAAS_CATALOG,
     limits: GateLimits = DEFAULT_LIMITS,
     golden: GoldenValues = golden_series,
+    own_models: Sequence[OwnModel] = (),
 ) -> DataFrame:
     """Build and certify into ``warehouse`` and ``evidence`` under ``output_dir``, without checks."""
-    warehouse = build(spark, inputs, f"{output_dir}/warehouse", period, limits, golden)
+    warehouse = build(spark, inputs, f"{output_dir}/warehouse", period, limits, golden, own_models)
     evidence = EvidenceFolder(spark, f"{output_dir}/evidence")
     return certify_warehouse(warehouse, registry, evidence, period.as_of, catalog, limits)
 

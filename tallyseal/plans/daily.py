@@ -2,7 +2,7 @@
 
 Everything lives in one run folder, and each stage reads only what the earlier ones stored there::
 
-    warehouse/       the eight tables and the check report
+    warehouse/       the tables, the check report, and the rows that violate each query check
     evidence/        certificates, scorecard and manifest
     alerts.parquet   the metrics that were not certified, with their owners
     stages.json      the stages that have finished
@@ -21,23 +21,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyseal.certification.certificates import IS_CERTIFIED
 from tallyseal.evidence.folder import CERTIFICATES, EvidenceFolder
-from tallyseal.evidence.reports import alerts
+from tallyseal.evidence.reports import alerts, uncertified_metrics
 from tallyseal.golden.series import golden_series
-from tallyseal.metrics.definitions import Catalog
+from tallyseal.metrics.definitions import Catalog, DefinitionError
+from tallyseal.metrics.project import MetricProject
 from tallyseal.metrics.saas import SAAS_CATALOG
-from tallyseal.plans.build import build, check_warehouse
+from tallyseal.plans.build import VIOLATIONS, build, check_warehouse, failed_checks
 from tallyseal.plans.certify import certify_warehouse
 from tallyseal.quality.checks import Check
+from tallyseal.quality.query_checks import QueryCheck
 from tallyseal.quality.suite import WAREHOUSE_CHECKS
 from tallyseal.settings import DEFAULT_LIMITS, GateLimits, ReportingPeriod
 from tallyseal.sources.storage import Storage
 from tallyseal.sources.tables import TableFolder, Tables
-from tallyseal.warehouse.models import GoldenValues
+from tallyseal.warehouse.models import GoldenValues, StoredWarehouse
+from tallyseal.warehouse.own_models import OwnModel
 
 STAGES = ("build", "test", "certify", "pack")
 
 # What the stages state about the warehouse besides the evidence, and would leave standing wrongly if it changed.
-_FINDINGS = {"test": ("warehouse/check_report.parquet",), "certify": ("alerts.parquet",)}
+_FINDINGS = {"test": ("warehouse/check_report.parquet", f"warehouse/{VIOLATIONS}"), "certify": ("alerts.parquet",)}
 
 _log = logging.getLogger(__name__)
 
@@ -67,11 +70,28 @@ class DailyRun:
     catalog: Catalog = SAAS_CATALOG
     limits: GateLimits = DEFAULT_LIMITS
     golden: GoldenValues = golden_series
-    checks: Sequence[Check] = WAREHOUSE_CHECKS
+    checks: Sequence[Check | QueryCheck] = WAREHOUSE_CHECKS
+    own_models: Sequence[OwnModel] = ()
     retries: int = 2
     retry_delay_seconds: float = 5
     on_evidence_stored: Callable[[str], None] = lambda part: None
 
+    @classmethod
+    def of_project(
+        cls,
+        spark: SparkSession,
+        inputs: Tables,
+        project: MetricProject,
+        folder: str,
+        period: ReportingPeriod,
+        limits: GateLimits = DEFAULT_LIMITS,
+        registry: DataFrame | None = None,
+    ) -> "DailyRun":
+        """A run on all that a project declares, unless another ``registry`` is given."""
+        registry = project.registry(spark) if registry is None else registry
+        declared = project.catalog, project.limits(limits), project.golden, project.checks, project.models
+        return cls(spark, inputs, registry, folder, period, *declared)
+
     @property
     def warehouse(self) -> TableFolder:
         return TableFolder(self.spark, f"{self.folder}/warehouse")
@@ -113,6 +133,19 @@ class DailyRun:
         record = json.loads(Storage(self.spark).read_note(f"{self.folder}/stages.json") or "{}")
         return [StageResult(**stage) for stage in record["stages"]] if record.get("period") == self._dates() else []
 
+    def failed_stage(self) -> str | None:
+        """The stage at which the run came to an early end, if it did."""
+        return next((result.stage for result in self.finished_stages() if result.status == "failed"), None)
+
+    def complaints(self) -> list[str]:
+        """A line for each check or metric that made the run fail."""
+        match self.failed_stage():
+            case "test":
+                return failed_checks(self.warehouse["check_report"])
+            case "certify":
+                return uncertified_metrics(TableFolder(self.spark, self.folder)["alerts"])
+        return []
+
     def _withdraw(self, stages: Sequence[str]) -> None:
         """File the stages' findings away for the record. The evidence goes first, so no stale seal outlasts a stop."""
         storage, archive = Storage(self.spark), f"{self.folder}/withdrawn/before-{self.period.as_of}-{uuid.uuid4().hex}"
@@ -130,25 +163,29 @@ class DailyRun:
         return {name: day.isoformat() for name, day in vars(self.period).items()}
 
     def _with_retries(self, stage: str, work: Callable[[], tuple[int, int]]) -> tuple[int, int]:
-        """Errors are retried. A failed check or gate is a result, not an error, and would only fail again."""
+        """Errors are retried. A failed check or gate and a faulty declaration would only fail again."""
         for _ in range(self.retries):
             try:
                 return work()
+            except DefinitionError:
+                raise
             except Exception:
                 _log.warning("%s hit an error; retrying in %s s", stage, self.retry_delay_seconds, exc_info=True)
                 time.sleep(self.retry_delay_seconds)
         return work()
 
     def _build(self) -> tuple[int, int]:
-        built = build(self.spark, self.inputs, self.warehouse.folder, self.period, self.limits, self.golden)
+        terms = self.period, self.limits, self.golden, self.own_models
+        built = build(self.spark, self.inputs, self.warehouse.folder, *terms)
         return built["cert_freshness"].selectExpr("sum(row_count)").first()[0], 0
 
     def _test(self) -> tuple[int, int]:
-        return _tally(check_warehouse(self.spark, self.inputs, self.warehouse.folder, self.checks), "status != 'PASS'")
+        report = check_warehouse(self.spark, self.inputs, self.warehouse.folder, self.checks, self.own_models)
+        return _tally(report, "status != 'PASS'")
 
     def _certify(self) -> tuple[int, int]:
         certificates = certify_warehouse(
-            self.warehouse,
+            StoredWarehouse(self.warehouse, self.inputs, self.own_models),
             self.registry,
             self.evidence,
             self.period.as_of,

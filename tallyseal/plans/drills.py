@@ -72,7 +72,6 @@ def standing_evidence(run: DailyRun) -> DataFrame:
     folder = TableFolder(run.spark, run.folder)
     has_alerts = Storage(run.spark).exists(folder.path("alerts"))
     alerted = folder["alerts"] if has_alerts else empty_table(run.spark, SCHEMAS["alerts"])
-    failed_stage = next((result.stage for result in run.finished_stages() if result.status == "failed"), None)
     return checkpointed(
         run.registry.select("metric")
         .join(with_verdicts(run.evidence.certificates()), "metric", "left")
@@ -80,7 +79,7 @@ def standing_evidence(run: DailyRun) -> DataFrame:
         .select(
             F.lit(run.period.as_of).alias("as_of"),
             "metric",
-            F.lit(failed_stage).cast("string").alias("failed_stage"),
+            F.lit(run.failed_stage()).cast("string").alias("failed_stage"),
             "semantic_value",
             "reference_value",
             "certified",

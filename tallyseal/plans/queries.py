@@ -6,6 +6,7 @@ from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyseal.certification.certificates import GATE_NAMES, with_verdicts
 from tallyseal.certification.gates import with_source
@@ -14,11 +15,13 @@ from tallyseal.feeds.archive import restore_files
 from tallyseal.metrics.project import MetricProject
 from tallyseal.metrics.saas import SAAS_CATALOG, forgetting_refunds
 from tallyseal.operators.combine import stack
-from tallyseal.plans.build import FACTS, FROM_FACTS, build, check_warehouse, store_models
+from tallyseal.plans.build import FACTS, VIOLATIONS, build, check_warehouse, store_models
 from tallyseal.plans.by_period import PERIOD_COUNTS, certify_periods
 from tallyseal.plans.certify import build_and_certify, certify_csv_folder, certify_warehouse, explain_certificates
 from tallyseal.plans.daily import DailyRun
 from tallyseal.plans.drills import loaded_by_morning, refund_bug_drill, restart_drill, standing_evidence
+from tallyseal.quality.query_checks import QueryCheck, list_violations
+from tallyseal.quality.regression import load_model_tests, run_model_tests
 from tallyseal.quality.screening import screen_inputs
 from tallyseal.quality.tieout import tie_out_facts
 from tallyseal.session import run_together
@@ -26,7 +29,7 @@ from tallyseal.settings import DEFAULT_PERIOD, ReportingPeriod
 from tallyseal.sources.scratch import scratch_folder
 from tallyseal.sources.tables import TableFolder, literal_table
 from tallyseal.warehouse.freshness import FACT_DATES
-from tallyseal.warehouse.models import Models, models_over
+from tallyseal.warehouse.models import FROM_FACTS, Models, models_over
 
 # The date that each stored table is mainly about.
 _MAIN_DATES = {
@@ -40,7 +43,7 @@ _MAIN_DATES = {
 }
 _TOTALS = ("semantic_value", "reference_value")
 
-_EXAMPLE_PROJECT = Path(__file__).parents[2] / "examples" / "own_metrics"
+_EXAMPLES = Path(__file__).parents[2] / "examples"
 
 # Days before, in and after a stall of the loads in February, and the end of the quarter.
 _REPLAYED_DAYS = (date(2026, 2, 5), date(2026, 2, 9), date(2026, 2, 10), date(2026, 3, 31))
@@ -98,13 +101,72 @@ def certify_own_metrics(
     spark: SparkSession,
     data_dir: str,
     period: ReportingPeriod = DEFAULT_PERIOD,
-    project_dir: str | Path = _EXAMPLE_PROJECT,
+    project_dir: str | Path = _EXAMPLES / "own_metrics",
 ) -> DataFrame:
     """Build and certify the metrics that a project folder declares, by default those of ``examples/own_metrics``."""
     project, work = MetricProject.load(project_dir), scratch_folder(spark, "own-metrics")
     inputs, registry = TableFolder(spark, data_dir), project.registry(spark)
-    certificates = build_and_certify(spark, inputs, registry, work, period, project.catalog, golden=project.golden)
-    return _verdicts_with_lags(certificates, registry, work)
+    declared = project.catalog, project.limits(), project.golden, project.models
+    return _verdicts_with_lags(build_and_certify(spark, inputs, registry, work, period, *declared), registry, work)
+
+
+def certify_own_models(
+    spark: SparkSession,
+    data_dir: str,
+    period: ReportingPeriod = DEFAULT_PERIOD,
+    project_dir: str | Path = _EXAMPLES / "own_models",
+) -> DataFrame:
+    """Run a project's daily job on the raw and on the screened inputs, by default that of ``examples/own_models``.
+
+    Per run and metric: the size and lag of its fact, the run's violations of checks and the stage at which it failed,
+    and the certificate's totals and verdict, if the run got that far.
+    """
+    project, inputs = MetricProject.load(project_dir), TableFolder(spark, data_dir)
+
+    def run(name: str) -> DataFrame:
+        work = scratch_folder(spark, f"own-models-{name}")
+        feeds = screen_inputs(spark, inputs, f"{work}/screened", period) if name == "screened" else inputs
+        daily = DailyRun.of_project(spark, feeds, project, work, period)
+        daily.run()
+        return _outcome_by_metric(daily).select(F.lit(name).alias("run_name"), "*")
+
+    return stack(run_together(spark, [partial(run, name) for name in ("raw", "screened")]))
+
+
+def check_own_queries(
+    spark: SparkSession,
+    data_dir: str,
+    period: ReportingPeriod = DEFAULT_PERIOD,
+    project_dir: str | Path = _EXAMPLES / "own_checks",
+) -> DataFrame:
+    """Build the warehouse and list every violation of a project's query checks, by default ``examples/own_checks``.
+
+    Each comes with whom or what it concerns, its date, and by how much the rule is broken. A check that passes has one
+    row without those.
+    """
+    project, inputs = MetricProject.load(project_dir), TableFolder(spark, data_dir)
+    warehouse_dir = scratch_folder(spark, "warehouse")
+    build(spark, inputs, warehouse_dir, period, project.limits(), project.golden, project.models)
+    checks = [check for check in project.checks if isinstance(check, QueryCheck)]
+    report = check_warehouse(spark, inputs, warehouse_dir, checks, project.models)
+    violations = TableFolder(spark, f"{warehouse_dir}/{VIOLATIONS}")
+    return list_violations(report, violations, "subject_id bigint, period_start date, excess double")
+
+
+def model_regression_check(
+    spark: SparkSession, data_dir: str, tests_file: str | Path = _EXAMPLES / "model_tests" / "changes.toml"
+) -> DataFrame:
+    """The rows that changed models would lose or gain, by default for two faulty changes to the facts.
+
+    Each test of the file compares three columns: an id, a date and a value.
+    """
+    tests, work = load_model_tests(tests_file), scratch_folder(spark, "model-tests")
+    return stack(
+        rows.select(F.lit(name), "*")
+        .toDF("test_name", "row_id", "period_start", "row_value", "expected_copies", "actual_copies")
+        .withColumn("row_value", F.col("row_value").cast("double"))
+        for name, rows in run_model_tests(models_over(spark, data_dir), tests, work).items()
+    )
 
 
 def certify_by_period(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
@@ -174,6 +236,25 @@ def _verdicts_with_lags(certificates: DataFrame, registry: DataFrame, work: str)
     return verdicts.select("metric", *GATE_NAMES, "lag_days", *_TOTALS, "certified")
 
 
+def _outcome_by_metric(run: DailyRun) -> DataFrame:
+    violations = run.warehouse["check_report"].select(F.sum("failures")).scalar()
+    return (
+        with_source(run.registry)
+        .select("metric", "source_name")
+        .join(run.warehouse["cert_freshness"], "source_name", "left")
+        .join(with_verdicts(run.evidence.certificates()), "metric", "left")
+        .select(
+            "metric",
+            F.col("row_count").alias("fact_rows"),
+            "lag_days",
+            violations.alias("violations"),
+            F.lit(run.failed_stage()).cast("string").alias("failed_stage"),
+            *_TOTALS,
+            "certified",
+        )
+    )
+
+
 def _ready_to_certify(spark: SparkSession, data_dir: str, period: ReportingPeriod) -> tuple[Models, EvidenceFolder]:
     """Certification reads each fact three times, so the facts are stored first."""
     models, work = models_over(spark, data_dir, period), scratch_folder(spark, "certification")

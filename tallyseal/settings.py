@@ -1,6 +1,7 @@
 """The dates and thresholds that a run is judged by. Nothing here is read from a clock."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import date
 
 
@@ -23,11 +24,15 @@ class ReportingPeriod:
 
 @dataclass(frozen=True)
 class GateLimits:
-    """How far two values may differ, relatively, and how many days a daily or monthly fact may lag."""
+    """How far two values may differ, relatively, and how many days a fact may lag.
+
+    The revenue fact is monthly. Any other is daily, unless ``lag_days_by_source`` names it.
+    """
 
     tolerance: float = 1e-4
     daily_lag_days: int = 2
     monthly_lag_days: int = 31
+    lag_days_by_source: Mapping[str, int] = field(default_factory=dict, hash=False)
 
 
 DEFAULT_LIMITS = GateLimits()

@@ -1,4 +1,4 @@
-"""The declared schema of every table that is read by name. Nothing is inferred."""
+"""The declared schema of every input, and of every table whose columns this library chooses."""
 
 # The four feeds: field names and types, in the order of a CSV line. The first field is the row's id.
 FEED_FIELDS = {

@@ -30,8 +30,14 @@ class TableFolder:
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in SCHEMAS:
+            return self.undeclared(name)
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def undeclared(self, name: str) -> DataFrame:
+        """A table whose columns a caller chose, with those that it was written with."""
+        return self.spark.read.parquet(self.path(name))
+
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Store a table in place of its last version, all partitions included."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -17,7 +17,12 @@ def clustered(fact: str, rows: DataFrame) -> DataFrame:
     """
     if fact == USAGE_FACT:
         return rows.repartitionByRange("date_day", "user_id").sortWithinPartitions("date_day", "user_id")
-    return rows.hint("rebalance", "month_start").sortWithinPartitions("month_start")
+    return by_date(rows, "month_start")
+
+
+def by_date(rows: DataFrame, day: str) -> DataFrame:
+    """The rows of each date together, in files of even size."""
+    return rows.hint("rebalance", day).sortWithinPartitions(day)
 
 
 def publish_clustered(spark: SparkSession, facts: Tables, output_dir: str) -> TableFolder:

@@ -1,5 +1,6 @@
 """How far behind the as-of date each fact is."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,14 +13,18 @@ from tallyseal.sources.tables import Tables
 FACT_DATES = {USAGE_FACT: "date_day", REVENUE_FACT: "month_start"}
 
 
-def fact_freshness(facts: Tables, as_of: date, max_lag_days: int = DEFAULT_LIMITS.daily_lag_days) -> DataFrame:
-    """One row per fact: latest date, size, lag, and whether the lag is within ``max_lag_days``.
+def fact_freshness(
+    facts: Tables, as_of: date, max_lag_days: int = DEFAULT_LIMITS.daily_lag_days, dates: Mapping[str, str] = FACT_DATES
+) -> DataFrame:
+    """One row per fact of ``dates``: latest date, size, lag, and whether the lag is within ``max_lag_days``.
 
     A date after ``as_of`` gives a negative lag and counts as fresh. A fact without dates has no lag or verdict.
     """
     extents = stack(
-        facts[fact].selectExpr(f"'{fact}' AS source_name", f"max({day}) AS max_event_date", "count(*) AS row_count")
-        for fact, day in FACT_DATES.items()
+        facts[fact].selectExpr(
+            f"'{fact}' AS source_name", f"date(max({day})) AS max_event_date", "count(*) AS row_count"
+        )
+        for fact, day in dates.items()
     )
     lagged = extents.selectExpr("*", f"CAST(datediff(DATE '{as_of}', max_event_date) AS BIGINT) AS lag_days")
     return lagged.selectExpr("*", f"lag_days <= {max_lag_days} AS is_fresh")

@@ -1,36 +1,48 @@
-"""Every table of the warehouse by name, as a lazy DataFrame over the inputs."""
+"""Every table of the warehouse by name: as a lazy DataFrame over the inputs, or as a build has stored it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyseal.golden.series import golden_series
+from tallyseal.metrics.definitions import DefinitionError
+from tallyseal.operators.combine import stack
 from tallyseal.settings import DEFAULT_LIMITS, DEFAULT_PERIOD, GateLimits, ReportingPeriod
-from tallyseal.sources.schemas import REVENUE_FACT, USAGE_FACT
+from tallyseal.sources.schemas import FEEDS, REVENUE_FACT, SCHEMAS, USAGE_FACT
 from tallyseal.sources.tables import TableFolder, Tables
 from tallyseal.warehouse import dimensions, facts, staging
 from tallyseal.warehouse.freshness import fact_freshness
+from tallyseal.warehouse.own_models import OwnModel, require_buildable
 
 # A derivation of ``metric``, ``grain_date`` and ``reference_value`` from the inputs and the other models.
-GoldenValues = Callable[[Tables], DataFrame]
+GoldenValues = Callable[["Models"], DataFrame]
+
+# The tables that are derived from all facts, a caller's own included, and are therefore built last.
+FROM_FACTS = ("ref_metric_values", "cert_freshness")
 
 
 @dataclass
 class Models:
-    """``models[name]`` is the named model, or the input table of that name."""
+    """``models[name]`` is the named model, shipped or ``own``, or the input table of that name."""
 
     spark: SparkSession
     inputs: Tables
     period: ReportingPeriod
     limits: GateLimits = DEFAULT_LIMITS
     golden: GoldenValues = golden_series
+    own: Sequence[OwnModel] = ()
     _known: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
+    def __post_init__(self) -> None:
+        require_buildable(self.spark, self.own, taken={*SCHEMAS, *VIEWS}, built_last=FROM_FACTS)
+
+    def __contains__(self, name: str) -> bool:
+        return _is_declared(name, self.own)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._known:
-            derive = VIEWS.get(name) or TABLES.get(name)
-            self._known[name] = derive(self) if derive else self.inputs[name]
+            self._known[name] = self._derived(name)
         return self._known[name]
 
     def __setitem__(self, name: str, rows: DataFrame) -> None:
@@ -47,6 +59,44 @@ class Models:
         for name in VIEWS:
             self[name].createOrReplaceTempView(name)
 
+    def _derived(self, name: str) -> DataFrame:
+        if model := _named(name, self.own):
+            return model.query.over(self.spark, self)
+        derive = VIEWS.get(name) or TABLES.get(name)
+        return derive(self) if derive else self.inputs[name]
+
+
+@dataclass(frozen=True)
+class StoredWarehouse:
+    """What a build left in a folder. Tables are read as they were stored, and views are derived from those.
+
+    Without the ``inputs``, the feeds and the views over them are out of reach.
+    """
+
+    folder: TableFolder
+    inputs: Tables | None = None
+    own: Sequence[OwnModel] = ()
+    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
+
+    def __contains__(self, name: str) -> bool:
+        return _is_declared(name, self.own)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            self._opened[name] = self._open(name)
+        return self._opened[name]
+
+    def _open(self, name: str) -> DataFrame:
+        if (model := _named(name, self.own)) and not model.is_table:
+            return model.query.over(self.folder.spark, self)
+        if derive := _VIEWS_OF_FACTS.get(name) or VIEWS.get(name):
+            return derive(self)
+        if name not in FEEDS:
+            return self.folder[name]
+        if self.inputs is None:
+            raise DefinitionError(f"{name} is no part of the warehouse; make a table of the view that reads it")
+        return self.inputs[name]
+
 
 def models_over(spark: SparkSession, input_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> Models:
     """The models over a folder of input tables."""
@@ -60,8 +110,26 @@ def counting_facts(spark: SparkSession, input_dir: str, period: ReportingPeriod
     return models
 
 
+def _named(name: str, own: Sequence[OwnModel]) -> OwnModel | None:
+    return next((model for model in own if model.name == name), None)
+
+
+def _is_declared(name: str, own: Sequence[OwnModel]) -> bool:
+    return name in (*FEEDS, *VIEWS, *TABLES) or _named(name, own) is not None
+
+
+def _freshness(models: Models) -> DataFrame:
+    as_of, daily = models.period.as_of, models.limits.daily_lag_days
+
+    def of_own(fact: OwnModel) -> DataFrame:
+        limit = daily if fact.max_lag_days is None else fact.max_lag_days
+        return fact_freshness(models, as_of, limit, {fact.name: fact.dated_by})
+
+    return stack([fact_freshness(models, as_of, daily), *(of_own(model) for model in models.own if model.dated_by)])
+
+
 # Models that are only ever views.
-VIEWS: dict[str, Callable[[Models], DataFrame]] = {
+VIEWS: dict[str, Callable[[Tables], DataFrame]] = {
     "stg_users": lambda m: staging.stage_users(m["users"]),
     "stg_usage_events": lambda m: staging.stage_usage_events(m["usage_events"]),
     "stg_subscriptions": lambda m: staging.stage_subscriptions(m["subscriptions"]),
@@ -70,6 +138,12 @@ VIEWS: dict[str, Callable[[Models], DataFrame]] = {
     "int_subscription_months": lambda m: facts.subscription_months(m["subscriptions"], m["refunds"]),
 }
 
+# The intermediate layer has the same rows as the facts, so once those are stored it need not be computed again.
+_VIEWS_OF_FACTS: dict[str, Callable[[Tables], DataFrame]] = {
+    "int_user_daily_activity": lambda m: m[USAGE_FACT].withColumnRenamed("date_day", "event_date"),
+    "int_subscription_months": lambda m: m[REVENUE_FACT].withColumnRenamed("month_start", "period_month"),
+}
+
 # Models that a build stores.
 TABLES: dict[str, Callable[[Models], DataFrame]] = {
     USAGE_FACT: lambda m: facts.usage_fact(m["usage_events"]),
@@ -79,5 +153,5 @@ TABLES: dict[str, Callable[[Models], DataFrame]] = {
     "dim_date": lambda m: dimensions.date_dimension(m.spark, m.period),
     "time_spine": lambda m: dimensions.time_spine(m.spark, m.period),
     "ref_metric_values": lambda m: m.golden(m),
-    "cert_freshness": lambda m: fact_freshness(m, m.period.as_of, m.limits.daily_lag_days),
+    "cert_freshness": _freshness,
 }

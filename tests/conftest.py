@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from tallyseal.cli import main
 from tallyseal.session import start_session
 from tests.clean_tables import CLEAN_TABLES
 from tests.odd_tables import odd_tables
@@ -48,3 +49,14 @@ def odd_dir(spark, tmp_path_factory):
 def empty_dir(spark, tmp_path_factory):
     tables = {name: rows if name == "metric_registry" else [] for name, rows in odd_tables().items()}
     return write_tables(tmp_path_factory.mktemp("empty"), tables)
+
+
+@pytest.fixture
+def tallyseal(spark, capsys):
+    """Runs a command line, and gives its exit code, output and complaints."""
+
+    def run(command):
+        exit_code = main(command.split(), spark)
+        return exit_code, *capsys.readouterr()
+
+    return run

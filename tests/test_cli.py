@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 
-from tallyseal.cli import main
 from tallyseal.sources.schemas import FEED_FIELDS, USAGE_FACT
 from tests.clean_tables import CLEAN_TABLES
 from tests.support import write_tables
@@ -13,15 +12,6 @@ from tests.support import write_tables
 PERIOD = "--first-day 2026-01-01 --last-day 2026-03-31 --as-of 2026-03-31"
 
 
-@pytest.fixture
-def tallyseal(spark, capsys):
-    def run(command):
-        exit_code = main(command.split(), spark)
-        return exit_code, *capsys.readouterr()
-
-    return run
-
-
 def test_the_refund_bug_passes_every_check_and_is_caught_and_explained(tallyseal, clean_dir, tmp_path):
     warehouse, evidence = f"--warehouse {tmp_path}/warehouse", f"--evidence {tmp_path}/evidence"
     certify = f"certify {warehouse} {evidence} --registry {clean_dir}/metric_registry.parquet --as-of 2026-03-31"
@@ -100,6 +90,14 @@ def test_a_long_series_comes_out_whole(spark, tallyseal, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/dau.parquet").count() == 365
 
 
+def test_a_result_is_printed_page_by_page_and_never_gathered(spark, tallyseal, tmp_path, monkeypatch):
+    users = [(user, None, None, None, datetime(2026, 1, 1)) for user in range(2500)]
+    for name in ("collect", "show", "toArrow", "toPandas"):
+        monkeypatch.setattr(type(spark.range(0)), name, lambda *_, **__: pytest.fail("the result was gathered"))
+    _, listing, _ = tallyseal(f"query dim_user --inputs {write_tables(tmp_path, {'users': users})}")
+    assert listing.count("|NULL   |") == 2500 and listing.count("|user_id|") == 3
+
+
 def test_swapped_columns_and_skipped_files_are_reported(tallyseal, tmp_path):
     # Files made up for the test.
     (folder := tmp_path / "csv" / "users").mkdir(parents=True)
