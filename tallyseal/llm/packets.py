@@ -16,8 +16,7 @@ _CODEC = pa.Codec("zstd", compression_level=1)
 
 def pack(*arrays: np.ndarray) -> list[bytes]:
     """Compress arrays of 64-bit values. Bytes of equal significance are put together, so small values cost little."""
-    planes = (np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes() for values in arrays)
-    return [len(raw).to_bytes(8, "little") + _CODEC.compress(raw, asbytes=True) for raw in planes]
+    return list(map(_packed, arrays))
 
 
 def unpack(packets: pa.Array | pa.ChunkedArray) -> Iterator[list[np.ndarray]]:
@@ -26,6 +25,18 @@ def unpack(packets: pa.Array | pa.ChunkedArray) -> Iterator[list[np.ndarray]]:
         yield [_unpacked(blob) for blob in packet.as_py()]
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """The number of bytes that the widest value needs, the number of values, and that many planes of bytes."""
+    words = np.ascontiguousarray(values).view(np.uint64)
+    width = (int(words.max(initial=0)).bit_length() + 7) // 8
+    planes = b"".join((words >> 8 * byte).astype(np.uint8).tobytes() for byte in range(width))
+    return bytes([width]) + len(words).to_bytes(7, "little") + _CODEC.compress(planes, asbytes=True)
+
+
 def _unpacked(blob: bytes) -> np.ndarray:
-    raw = _CODEC.decompress(blob[8:], int.from_bytes(blob[:8], "little"))
-    return np.frombuffer(raw, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+    width, count = blob[0], int.from_bytes(blob[1:8], "little")
+    values = np.zeros(count, np.int64)
+    for plane in np.frombuffer(_CODEC.decompress(blob[8:], width * count), np.uint8).reshape(width, count)[::-1]:
+        values <<= 8
+        values |= plane
+    return values

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from tallyseal.llm.byte_bpe import ByteBpe, encode_documents
 from tallyseal.llm.columns import held_out
 from tallyseal.llm.decontamination import find_contamination
+from tallyseal.llm.exact_duplicates import exact_duplicate_groups
 from tallyseal.llm.language_model import score_texts, train_language_model
+from tallyseal.llm.lexical_index import build_index
+from tallyseal.llm.lexical_search import search
 from tallyseal.llm.license_templates import TEMPLATE_SCHEMA, TEMPLATES
 from tallyseal.llm.licenses import scan_licenses
 from tallyseal.llm.near_duplicates import near_duplicate_classes
@@ -139,5 +142,16 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_texts(documents, folder).select("doc_id", held_out(_TEXT_FOLDS).alias("held_out"), *measures)
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all documents, and rank the ten that match each benchmark item best."""
+    index = build_index(read_table(spark, data_dir, "documents"), scratch_folder(spark, "lexical-index"))
+    return search(index, read_table(spark, data_dir, "benchmark"))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of equal texts, and whether it is the one that is kept."""
+    return exact_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
 def _tokenizer_file(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -5,10 +5,18 @@ from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
+from tallyseal.sources.scratch import scratch_folder
+from tallyseal.sources.storage import Storage
 from tallyseal.sources.task_files import locate
 
 
+def shared_folder(spark: SparkSession, label: str) -> str:
+    """A new folder on shared storage, spelled so that tasks can open it."""
+    return Storage(spark).qualified(scratch_folder(spark, label))
+
+
 def write_arrays(path: str, arrays: Mapping[str, np.ndarray]) -> None:
     """Store one-dimensional arrays as an uncompressed Arrow file.
 

@@ -60,11 +60,6 @@ class Words:
         cleaned = pc.replace_substring_regex(lower.filter(impure), r"[^\pL\pM\pN]+", "") if impure.true_count else None
         return self.respelled(lower if cleaned is None else pc.replace_with_mask(lower, impure, cleaned))
 
-    def in_hash_order(self) -> "Words":
-        """With the vocabulary sorted by hash instead of by first appearance."""
-        order = np.argsort(self.hashes)
-        return Words(self.vocabulary.take(order), np.argsort(order)[self.ids], self.offsets)
-
     def places_in(self, known: pa.Array) -> np.ndarray:
         """The place of each vocabulary entry among many distinct ``known`` words, or -1."""
         # Looking the many up among the few is cheaper than the other way round.
@@ -82,14 +77,17 @@ class Words:
 def split_words(texts: pa.Array, separators: bytes = WHITESPACE) -> Words:
     """The runs of characters between the given ASCII separators."""
     data, bounds = utf8_bytes(texts)
-    inside = ~among(data, separators)
-    begins = _text_starts(data, bounds)
-    begins[1:] |= ~inside[:-1]
-    begins &= inside
+    inside, begins = _word_bytes(data, bounds, separators)
     offsets = np.searchsorted(np.flatnonzero(begins), bounds)
     return _encoded(data.translate(None, separators), np.flatnonzero(begins[inside]), offsets)
 
 
+def count_words(texts: pa.Array, separators: bytes = WHITESPACE) -> np.ndarray:
+    """The number of words that :func:`split_words` finds in each text, at a fraction of its cost."""
+    data, bounds = utf8_bytes(texts)
+    return np.diff(np.searchsorted(np.flatnonzero(_word_bytes(data, bounds, separators)[1]), bounds))
+
+
 def split_for_bpe(texts: pa.Array) -> Words:
     """Pieces that make up each text, cut only where the usual byte-level BPE split pattern always cuts.
 
@@ -143,6 +141,11 @@ def utf8_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return data[offsets[0] : offsets[-1]].to_pybytes(), offsets - offsets[0]
 
 
+def from_utf8_bytes(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The reverse of :func:`utf8_bytes`. Nothing is copied, so the arguments may be memory-mapped."""
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+
+
 def among(data: bytes, members: bytes) -> np.ndarray:
     """For each byte, whether it is one of ``members``."""
     return np.frombuffer(data.translate(bytes(value in members for value in range(256))), bool)
@@ -154,7 +157,13 @@ def _text_starts(data: bytes, bounds: np.ndarray) -> np.ndarray:
     return starts[:-1]
 
 
+def _word_bytes(data: bytes, bounds: np.ndarray, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte, whether it is in a word and whether it begins one."""
+    inside, begins = ~among(data, separators), _text_starts(data, bounds)
+    begins[1:] |= ~inside[:-1]
+    return inside, begins & inside
+
+
 def _encoded(data: bytes, starts: np.ndarray, offsets: np.ndarray) -> Words:
-    cuts = pa.py_buffer(np.append(starts, len(data)))
-    encoded = pa.LargeStringArray.from_buffers(len(starts), cuts, pa.py_buffer(data)).dictionary_encode()
+    encoded = from_utf8_bytes(data, np.append(starts, len(data))).dictionary_encode()
     return Words(encoded.dictionary, encoded.indices.to_numpy().astype(np.int64), offsets)

@@ -25,8 +25,9 @@ PER_DOCUMENT = [
     "quality_scores",
     "bpe_round_trip",
     "language_model_scores",
+    "exact_copies",
 ]
-ALL_QUERIES = [*PER_DOCUMENT, "url_verdicts"]
+ALL_QUERIES = [*PER_DOCUMENT, "url_verdicts", "benchmark_matches"]
 
 # The queries of which SQL states some or all columns.
 STATEMENTS = {
@@ -34,6 +35,8 @@ STATEMENTS = {
     "quality_verdicts": "text_counts",
     "license_findings": "license_phrases",
     "language_model_scores": "unigram_scores",
+    "benchmark_matches": "benchmark_matches",
+    "exact_copies": "exact_copies",
 }
 
 
