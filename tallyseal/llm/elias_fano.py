@@ -13,6 +13,9 @@ from tallyseal.llm.arrays import runs_of
 
 ABSENT = -1
 
+# Bits that are asked for this close together are found faster by scanning their stretch than one by one.
+_DENSE_SPACING = 8
+
 _EACH_BYTE = 0x0101010101010101
 _TOP_OF_EACH_BYTE = 0x8080808080808080
 
@@ -22,37 +25,35 @@ _SELECT_IN_BYTE = np.argsort(~np.arange(256)[:, None] >> np.arange(8) & 1, kind=
 
 @dataclass(frozen=True)
 class EliasFano:
-    """A non-decreasing sequence of n integers below u in about ``3 + log2(u / n)`` bits each.
+    """A non-decreasing sequence of n integers below u in about ``5 + log2(u / n)`` bits each.
 
     The ``low`` bits of the values are packed. The rest is written in unary: value i sets bit ``i + (value >> width)``
-    of ``high``. ``ranks`` counts the set bits before each word of that, and ``shape`` holds n and the width.
+    of ``high``. ``ranks`` and ``zeros`` count the ones and zeros before each word of that, and ``shape`` holds n and
+    the width.
     """
 
     shape: np.ndarray
     low: np.ndarray
     high: np.ndarray
     ranks: np.ndarray
+    zeros: np.ndarray
 
     @classmethod
     def of(cls, values: np.ndarray) -> "EliasFano":
         count, largest = len(values), int(values.max(initial=0))
         width = max((largest // max(count, 1)).bit_length() - 1, 0)
-        low_bits = np.empty((count, width), np.uint8)
-        for bit in range(width):
-            low_bits[:, bit] = values >> bit & 1
         high_bits = np.zeros(count + (largest >> width) + 1, np.uint8)
         high_bits[np.arange(count) + (values >> width)] = 1
         high = _as_words(high_bits)
-        ranks = np.append(0, np.cumsum(np.bitwise_count(high), dtype=np.int64)).astype(np.uint32)
-        return cls(np.array([count, width]), _as_words(low_bits.ravel()), high, ranks)
+        ranks = np.append(0, np.cumsum(np.bitwise_count(high), dtype=np.int64))
+        indexes = (counts.astype(np.uint32) for counts in (ranks, 64 * np.arange(len(ranks)) - ranks))
+        return cls(np.array([count, width]), _packed(values, width), high, *indexes)
 
     def __len__(self) -> int:
         return int(self.shape[0])
 
     def at(self, places: np.ndarray) -> np.ndarray:
-        word = np.searchsorted(self.ranks, places.astype(np.uint32), "right") - 1
-        position = 64 * word + _select(self.high[word], places - self.ranks[word])
-        return (position - places) << self.shape[1] | self._low_at(places)
+        return self._others_before(places, of_ones=True) << self.shape[1] | self._low_at(places)
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of the first value that is not below each target, and whether it equals the target.
@@ -60,23 +61,29 @@ class EliasFano:
         The values with a target's high bits lie between two neighbouring zeros, and only those few are searched.
         """
         width = self.shape[1]
-        zeros = 64 * np.arange(len(self.ranks)) - self.ranks
-        bucket, wanted = np.minimum(targets >> width, zeros[-1] - 1), targets & ((1 << width) - 1)
-
-        def values_before_zero(numbers: np.ndarray) -> np.ndarray:
-            word = np.searchsorted(zeros, numbers, "right") - 1
-            return 64 * word + _select(~self.high[word], numbers - zeros[word]) - numbers
-
-        first, end = np.where(bucket > 0, values_before_zero(np.maximum(bucket - 1, 0)), 0), values_before_zero(bucket)
-        equal, searching = np.zeros(len(targets), bool), np.flatnonzero(first < end)
-        while len(searching):
-            middle = (first[searching] + end[searching]) >> 1
-            gap = self._low_at(middle) - wanted[searching]
-            equal[searching[gap == 0]] = True
-            first[searching[gap < 0]] = middle[gap < 0] + 1
-            end[searching[gap >= 0]] = middle[gap >= 0]
-            searching = searching[first[searching] < end[searching]]
-        return first, equal
+        buckets, wanted = np.minimum(targets >> width, int(self.zeros[-1]) - 1), targets & ((1 << width) - 1)
+        starts, sizes = runs_of(buckets)
+        bucket = buckets[starts]
+        first = np.repeat(self._others_before(np.maximum(bucket - 1, 0), of_ones=False) * (bucket > 0), sizes)
+        end = np.repeat(self._others_before(bucket, of_ones=False), sizes)
+        for step in 1 << np.arange(int((end - first).max(initial=0)).bit_length())[::-1]:
+            searching = np.flatnonzero(first + step <= end)
+            first[searching] += step * (self._low_at(first[searching] + (step - 1)) < wanted[searching])
+        return first, (first < end) & (self._low_at(first) == wanted)
+
+    def _others_before(self, numbers: np.ndarray, of_ones: bool) -> np.ndarray:
+        """The zeros of ``high`` before each of the numbered ones, or the ones before each of the numbered zeros."""
+        index, flip = (self.ranks, np.uint64(0)) if of_ones else (self.zeros, ~np.uint64(0))
+
+        def words_of(wanted: np.ndarray) -> np.ndarray:
+            return np.searchsorted(index, wanted.astype(np.uint32), "right") - 1
+
+        if len(numbers) and np.ptp(numbers) < _DENSE_SPACING * len(numbers):
+            first, last = words_of(np.array([numbers.min(), numbers.max()]))
+            bits = np.unpackbits((self.high[first : last + 1] ^ flip).view(np.uint8), bitorder="little").view(bool)
+            return 64 * first + np.flatnonzero(bits)[numbers - int(index[first])] - numbers
+        word = words_of(numbers)
+        return 64 * word + _select(self.high[word] ^ flip, numbers - index[word]) - numbers
 
     def _low_at(self, places: np.ndarray) -> np.ndarray:
         width = int(self.shape[1])
@@ -132,6 +139,15 @@ def trie_levels(arrays: Mapping[str, np.ndarray], count: int) -> list[TrieLevel]
     return [TrieLevel(sequence(depth, "pointers"), sequence(depth, "labels")) for depth in range(count)]
 
 
+def _packed(values: np.ndarray, width: int) -> np.ndarray:
+    """The ``width`` low bits of each value one after another, followed by at least one word of zeros."""
+    lows, starts = (values & ((1 << width) - 1)).astype(np.uint64), np.arange(len(values)) * width
+    words, shifts = np.zeros(len(values) * width // 64 + 2, "<u8"), (starts & 63).astype(np.uint64)
+    np.add.at(words, starts >> 6, lows << shifts)
+    np.add.at(words, (starts >> 6) + 1, (lows >> 1) >> (63 - shifts))
+    return words
+
+
 def _as_words(bits: np.ndarray) -> np.ndarray:
     """Bits in 64-bit words, followed by at least one word of zeros."""
     packed = np.packbits(bits, bitorder="little")

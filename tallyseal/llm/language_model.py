@@ -1,15 +1,15 @@
 """Training a trigram language model on a corpus, and scoring texts with it.
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end token per text. Every word has its
-exact count and its own id; words are told apart by a 64-bit hash. Smoothing is interpolated Kneser-Ney over the counts
+exact count and its own id; words are told apart by a 64-bit hash. Smoothing is interpolated Kneser-Ney over all n-grams
 of the whole corpus, however many shards there are.
 
 A model is a folder of shards that grows with its corpus, and is never broadcast or gathered. A task looks the words of
-a slice of texts up in the word shards, which it memory-maps one at a time. Scoring then sends the slice's trigrams to
-the shards that know them. Tasks memory-map just those, and send back one sum per text and shard.
+a slice of texts up in the word shards, which it memory-maps. Scoring then routes the slice's trigrams to the shards that
+know them. Each shard is searched for the questions of many slices at once, and one sum per text is routed back.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,11 +19,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyseal.llm.arrays import places_by_key, runs_of, scrambled
+from tallyseal.llm.arrays import offsets_of, places_by_key, runs_of
 from tallyseal.llm.columns import whole_text
-from tallyseal.llm.packets import PACKET_TYPE, pack, unpack
-from tallyseal.llm.shared_files import map_arrays, write_arrays
-from tallyseal.llm.tasks import map_batches, map_groups, map_slices, sliced
+from tallyseal.llm.ngram_cargo import COUNTS, GAINS, PLACE_BITS, QUESTIONS, TOTALS, TRIGRAMS, from_gaps, with_gaps
+from tallyseal.llm.packets import pack, unpack
+from tallyseal.llm.routing import FAN_OUT, PARCEL, Route, map_arrivals, map_shards, parcels_of, write_shards
+from tallyseal.llm.shared_files import map_arrays, shared_folder, write_arrays
+from tallyseal.llm.tasks import map_batches, map_groups, map_slices, release_shuffles, sliced
 from tallyseal.llm.trigram_trie import (
     STEP,
     backoff_weights,
@@ -34,31 +36,31 @@ from tallyseal.llm.trigram_trie import (
     sum_by_ngram,
 )
 from tallyseal.llm.words import Words, split_words
-from tallyseal.operators.combine import stack
-from tallyseal.sources.scratch import scratch_folder, stored
+from tallyseal.sources.scratch import stored
 from tallyseal.sources.storage import Storage
 
 _UNSEEN, _START, _END, _FIRST_WORD_PLACE = range(4)
 _ADDED_COUNT = 0.1
 _SLICE_BYTES = 6 << 20
 
-_ROSTER, _TRIGRAMS = range(2)
-_PARCEL = f"shard int, packet {PACKET_TYPE}"
-_MESSAGE = f"block bigint, kind int, shard int, packet {PACKET_TYPE}"
+# A bigram's probability travels as a whole number of these log10 steps, which are far finer than those of the trie.
+_FINE_STEP = STEP / 8
+
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
 @dataclass(frozen=True)
 class Training:
-    """``discount`` is taken off each count, and n-grams seen less than ``min_count`` times yield to the lower order.
+    """``discount`` is taken off each count. Every n-gram is kept, unless a ``min_count`` asks for a smaller model.
 
-    That keeps a training text from scoring well merely for having been seen. A shard learns from about
-    ``shard_tokens`` tokens, or lists about as many words. That sets the size of the files, not the probabilities.
+    A shard learns from about ``shard_tokens`` tokens, or lists about as many words, and a task sends to at most
+    ``fan_out`` others. Those two set the size of the files and the number of shuffles, not the probabilities.
     """
 
     discount: float = 0.75
-    min_count: int = 2
+    min_count: int = 1
     shard_tokens: int = 1_000_000
+    fan_out: int = FAN_OUT
 
 
 @dataclass(frozen=True)
@@ -75,6 +77,7 @@ class _Vocabulary:
     distinct_tokens: int
     word_shards: int
     trigram_shards: int
+    fan_out: int
 
     def save(self) -> None:
         sizes = {name: np.atleast_1d(value) for name, value in vars(self).items() if name != "folder"}
@@ -84,8 +87,8 @@ class _Vocabulary:
     def load(cls, folder: str) -> "_Vocabulary":
         return cls(folder, **{name: size.item() for name, size in map_arrays(f"{folder}/vocabulary.arrow").items()})
 
-    def base_logs(self, counts: np.ndarray) -> np.ndarray:
-        return np.log10((counts + _ADDED_COUNT) / (self.train_tokens + _ADDED_COUNT * (self.distinct_tokens + 1)))
+    def base_chances(self, counts: np.ndarray) -> np.ndarray:
+        return (counts + _ADDED_COUNT) / (self.train_tokens + _ADDED_COUNT * (self.distinct_tokens + 1))
 
     def ids(self, words: Words) -> np.ndarray:
         """The id of each distinct word. All words that were not seen in training have one, which is in no n-gram."""
@@ -111,14 +114,17 @@ def train_language_model(documents: DataFrame, folder: str, training: Training =
 
     A null or empty text is one end token. A model trained on an empty table gives every token the probability 1.
     """
-    texts, folder = documents.select("text"), Storage(documents.sparkSession).qualified(folder)
+    spark, storage = documents.sparkSession, Storage(documents.sparkSession)
+    texts = documents.select("text")
     word_counts = stored(_word_counts(texts))
-    vocabulary = _fit_vocabulary(word_counts, texts.count(), folder, training)
+    vocabulary = _fit_vocabulary(word_counts, texts.count(), storage.qualified(folder), training)
     vocabulary.save()
     _write_word_shards(word_counts, vocabulary)
-    scratch = Storage(texts.sparkSession).qualified(scratch_folder(texts.sparkSession, "ngram-counts"))
-    _write_context_shards(_count_ngrams(texts, scratch, vocabulary, training), vocabulary, training)
-    _write_trigram_shards(texts.sparkSession, scratch, vocabulary, training)
+    with storage.draft_beside(shared_folder(spark, "ngram-counts")) as scratch:
+        _write_context_shards(_count_ngrams(texts, scratch, vocabulary, training), vocabulary, training)
+        release_shuffles(spark)
+        _write_trigram_shards(spark, scratch, vocabulary, training)
+    release_shuffles(spark)
 
 
 def score_texts(documents: DataFrame, folder: str) -> DataFrame:
@@ -126,34 +132,34 @@ def score_texts(documents: DataFrame, folder: str) -> DataFrame:
 
     ``base_score`` is that under add-0.1 unigrams alone. ``n_tokens`` includes the end token, ``n_known`` counts the
     tokens seen in training, and ``train_tokens`` is the size of the training corpus. A null or empty text is the end
-    token alone. Repeated rows each get their score, and other columns are not read.
+    token alone. A very long one is scored whole, in about linear time and thirty times its size in memory. Repeated
+    rows each get their score, and other columns are not read. A text that the model has seen scores far better than
+    a new one, so hold out the texts that are to be compared.
     """
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    folder = Storage(documents.sparkSession).qualified(folder)
+    vocabulary = _Vocabulary.load(Storage(documents.sparkSession).qualified(folder))
+    there = Route(QUESTIONS, vocabulary.trigram_shards, vocabulary.fan_out)
+    back = Route(GAINS, max(texts.rdd.getNumPartitions(), 1), vocabulary.fan_out)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        vocabulary = _Vocabulary.load(folder)
-        for block, part in enumerate(sliced(batches, _SLICE_BYTES), TaskContext.get().partitionId() << 32):
-            kinds, shards, packets = zip(*_questions(part, vocabulary), strict=True)
-            yield {"block": [block] * len(kinds), "kind": kinds, "shard": shards, "packet": packets}
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            kinds, shards = batch["kind"].to_numpy(), batch["shard"].to_numpy()
-            for _, rows in places_by_key(shards.astype(np.int64) * 2 + kinds):
-                asked = batch.take(rows)
-                packets = _answers(asked["packet"], kinds[rows[0]], shards[rows[0]], folder)
-                yield {"block": asked["block"], "kind": asked["kind"], "shard": asked["shard"], "packet": packets}
-
-    def add_up(_block: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        yield _totals(pa.Table.from_batches(batches).sort_by("shard"))
-
-    # Sorted input is cut into the same blocks when a lost task is run again.
-    questions = map_batches(texts.sortWithinPartitions("doc_id", "text"), ask, _MESSAGE)
-    # Any task can answer for any shard, so Spark is free to split the questions to a hot one.
-    answers = map_batches(questions.hint("rebalance", "kind", "shard"), answer, _MESSAGE)
-    scores = map_groups(answers, ["block"], add_up, _SCORES)
-    return scores.withColumn("train_tokens", F.lit(_Vocabulary.load(folder).train_tokens).cast("long"))
+        partition = TaskContext.get().partitionId()
+        first_key = partition << PLACE_BITS
+        for part in sliced(batches, _SLICE_BYTES):
+            roster, questions = _questions(part, first_key + np.arange(len(part)), vocabulary)
+            first_key += len(part)
+            # Under a negative address, the roster passes all relays and shards on its way to the answers.
+            yield parcels_of({~(partition % back.shards): roster})
+            yield there.send(questions)
+
+    def answer(shard: int, batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        trie = map_arrays(f"{vocabulary.folder}/trigrams-{shard}.arrow")
+        return (back.send(_gains(trie, questions)) for questions in there.received(batches))
+
+    # Sorted texts get the same keys when a lost task is run again.
+    asked = map_batches(texts.sortWithinPartitions("doc_id", "text"), ask, PARCEL)
+    answered = back.delivered(map_arrivals(there.delivered(asked), answer))
+    scores = map_groups(answered.withColumn("home", F.expr("greatest(shard, ~shard)")), ["home"], _totals, _SCORES)
+    return scores.withColumn("train_tokens", F.lit(vocabulary.train_tokens).cast("long"))
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -172,7 +178,7 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 def _fit_vocabulary(word_counts: DataFrame, n_texts: int, folder: str, training: Training) -> _Vocabulary:
     uses, words = word_counts.selectExpr("coalesce(sum(uses), 0)", "count(*)").first()
     tokens, distinct, size = uses + n_texts, words + (n_texts > 0), training.shard_tokens
-    return _Vocabulary(folder, n_texts, tokens, distinct, 1 + distinct // size, 1 + tokens // size)
+    return _Vocabulary(folder, n_texts, tokens, distinct, 1 + distinct // size, 1 + tokens // size, training.fan_out)
 
 
 def _pairs(words: Words, ids: np.ndarray) -> np.ndarray:
@@ -183,31 +189,6 @@ def _pairs(words: Words, ids: np.ndarray) -> np.ndarray:
     return np.array([np.where(word == _START, _START, np.roll(word, 1)), word])
 
 
-def _by_shard(ngrams: np.ndarray, count: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard with the places of the n-grams whose first two words it holds, in the order of the trie."""
-    first, second = ngrams[:2].astype(np.uint64)
-    for shard, places in places_by_key(scrambled(scrambled(first) + second) % count):
-        yield shard, places[ngram_order(ngrams.take(places, axis=1))]
-
-
-def _map_shards(rows: DataFrame, count: int, compute: Callable[..., Iterator[dict]]) -> DataFrame:
-    """The parcels that ``compute`` yields for the rows of each ``shard`` from 0 to ``count``, also if it has none."""
-
-    def over_shard(shard: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        return compute(shard, (batch.drop_null() for batch in batches))
-
-    every_shard = rows.sparkSession.range(count, numPartitions=1).selectExpr("int(id) AS shard")
-    return map_groups(stack([rows, every_shard]), ["shard"], over_shard, _PARCEL)
-
-
-def _write_shards(rows: DataFrame, count: int, write: Callable[[int, Iterator[pa.RecordBatch]], None]) -> None:
-    def write_shard(shard: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        write(shard, batches)
-        yield _parcels({shard: []})
-
-    _map_shards(rows, count, write_shard).write.save(format="noop", mode="append")
-
-
 def _write_word_shards(word_counts: DataFrame, vocabulary: _Vocabulary) -> None:
     count = vocabulary.word_shards
 
@@ -220,47 +201,43 @@ def _write_word_shards(word_counts: DataFrame, vocabulary: _Vocabulary) -> None:
         arrays = {"word": hashes, "id": ids, "uses": np.append(reserved, uses[by_use])}
         write_arrays(f"{vocabulary.folder}/words-{shard}.arrow", arrays)
 
-    _write_shards(word_counts.withColumn("shard", F.pmod("word", F.lit(count)).cast("int")), count, write)
+    write_shards(word_counts.withColumn("shard", F.pmod("word", F.lit(count)).cast("int")), count, write)
 
 
 def _count_ngrams(texts: DataFrame, scratch: str, vocabulary: _Vocabulary, training: Training) -> DataFrame:
     """Store the counts of the n-grams that reach ``min_count``, and give each word shard its parts of their totals.
 
     Trigrams meet by their last two words. So one shard sees all uses of a bigram, and all its continuations: the
-    different words that it follows. The totals, by a bigram's first word, include the bigrams that are not stored.
+    different words that it follows. The totals, by a bigram's first word, include any bigrams that are not stored.
     """
+    to_pairs = Route(COUNTS, vocabulary.trigram_shards, vocabulary.fan_out)
+    to_words = Route(TOTALS, vocabulary.word_shards, vocabulary.fan_out)
 
     def count_trigrams(part: pa.RecordBatch) -> Iterator[dict]:
         words = _tokens(part["text"])
-        pairs = _pairs(words, vocabulary.ids(words))
-        trigrams, packets = np.vstack([pairs, np.where(pairs[0] == _START, _START, np.roll(pairs[0], 1))]), {}
-        for shard, places in _by_shard(trigrams, vocabulary.trigram_shards):
-            starts, seen = ngram_runs(ascending := trigrams.take(places, axis=1))
-            packets[shard] = pack(*_gaps(ascending.take(starts, axis=1)), seen)
-        yield _parcels(packets)
+        previous, word = _pairs(words, vocabulary.ids(words))
+        older = np.where(previous == _START, _START, np.roll(previous, 1))
+        yield to_pairs.send(np.array([previous, word, older, np.ones_like(word)]))
 
     def add_up(shard: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         trigrams, counts = np.empty((3, 0), np.int64), np.empty(0, np.int64)
-        for batch in batches:
-            arrived = [(trigrams, counts), *((_from_gaps(gaps), seen) for *gaps, seen in unpack(batch["packet"]))]
-            trigrams, counts = sum_by_ngram(*map(np.hstack, zip(*arrived, strict=True)))
+        for arrived in to_pairs.received(batches):
+            trigrams, counts = sum_by_ngram(np.hstack([trigrams, arrived[:3]]), np.append(counts, arrived[3]))
         starts, sizes = ngram_runs(trigrams[:2])
         (previous, word), uses = trigrams[:2, starts], np.add.reduceat(counts, starts)
         # The two start tokens are a context only; they are never predicted.
-        continuations, is_stored = sizes * (word != _START), uses >= training.min_count
+        continuations = sizes * (word != _START)
         is_kept = (counts >= training.min_count) & (trigrams[1] != _START)
-        of_pairs = {"previous": previous, "word": word, "uses": uses, "continuations": continuations}
-        of_trigrams = {"older": trigrams[2], "pair": np.repeat(np.cumsum(is_stored) - 1, sizes), "count": counts}
-        arrays = {name: _narrowed(values[is_stored]) for name, values in of_pairs.items()}
-        arrays |= {name: _narrowed(values[is_kept]) for name, values in of_trigrams.items()}
-        write_arrays(f"{scratch}/{shard}.arrow", arrays)
+        pairs = np.array([previous, word, uses, continuations, np.add.reduceat(is_kept, starts, dtype=np.int64)])
+        stored_pairs = with_gaps(pairs[:, uses >= training.min_count], 2)
+        _write_packet(f"{scratch}/pairs-{shard}.arrow", pack(*stored_pairs))
+        _write_packet(f"{scratch}/trigrams-{shard}.arrow", pack(trigrams[2, is_kept], counts[is_kept]))
 
-        (firsts, _), counted = runs_of(previous), (continuations >= training.min_count).astype(np.int64)
-        sums = np.add.reduceat([continuations, continuations * counted, counted], firsts, axis=1)
-        places, homes = np.divmod(previous[firsts], vocabulary.word_shards)
-        yield _parcels({home: pack(np.diff(places[at], prepend=0), *sums[:, at]) for home, at in places_by_key(homes)})
+        counted = continuations >= training.min_count
+        yield to_words.send(np.array([previous, continuations, continuations * counted, counted]))
 
-    return _map_shards(map_slices(texts, count_trigrams, _PARCEL, _SLICE_BYTES), vocabulary.trigram_shards, add_up)
+    counted = map_slices(texts, count_trigrams, PARCEL, _SLICE_BYTES)
+    return to_words.delivered(map_shards(to_pairs.delivered(counted), to_pairs.shards, add_up))
 
 
 def _write_context_shards(parts: DataFrame, vocabulary: _Vocabulary, training: Training) -> None:
@@ -269,117 +246,95 @@ def _write_context_shards(parts: DataFrame, vocabulary: _Vocabulary, training: T
     def write(shard: int, batches: Iterator[pa.RecordBatch]) -> None:
         sums = np.zeros((3, len(map_arrays(f"{vocabulary.folder}/words-{shard}.arrow")["uses"])), np.int64)
         for batch in batches:
-            for gaps, *part in unpack(batch["packet"]):
-                sums[:, np.cumsum(gaps)] += part
+            for part in map(TOTALS.decoded, unpack(batch["packet"])):
+                sums[:, part[0] // vocabulary.word_shards] += part[1:]
         total, counted, bigrams = sums
         backoff = backoff_weights(counted - training.discount * bigrams, total)
-        write_arrays(f"{vocabulary.folder}/contexts-{shard}.arrow", {"total": _narrowed(total), "backoff": backoff})
+        narrowed = total.astype(np.min_scalar_type(total.max()))
+        write_arrays(f"{vocabulary.folder}/contexts-{shard}.arrow", {"total": narrowed, "backoff": backoff})
 
-    _write_shards(parts, vocabulary.word_shards, write)
+    write_shards(parts, vocabulary.word_shards, write)
 
 
 def _write_trigram_shards(spark: SparkSession, scratch: str, vocabulary: _Vocabulary, training: Training) -> None:
     """Send each stored trigram, with its bigram's probability, to the shard of its context, and build the tries."""
-    count = vocabulary.trigram_shards
+    route = Route(TRIGRAMS, vocabulary.trigram_shards, vocabulary.fan_out)
 
-    def bigrams(counts: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A shard's pairs, their probabilities, and the log10 of those over what backing off alone would give."""
-        pairs, seen = np.array([counts["previous"], counts["word"]], np.int64), counts["continuations"].astype(float)
-        total, backoff = vocabulary.look_up("contexts", pairs[0], "total", "backoff")
-        backed_off = backoff * 10 ** vocabulary.base_logs(*vocabulary.look_up("words", pairs[1], "uses"))
-        chances = np.where(seen >= max(training.min_count, 1), seen - training.discount, 0) / total + backed_off
-        return pairs, chances, np.log10(chances / backed_off)
+    def bigrams(shard: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A shard's records of pairs, their probabilities, and what backing off alone would give them."""
+        previous, word, _, seen, _ = pairs = from_gaps(_read_packet(f"{scratch}/pairs-{shard}.arrow"), 2)
+        starts, sizes = runs_of(previous)
+        total, backoff = vocabulary.look_up("contexts", previous[starts], "total", "backoff").repeat(sizes, axis=1)
+        backed_off = backoff * vocabulary.base_chances(*vocabulary.look_up("words", word, "uses"))
+        own = np.where(seen >= max(training.min_count, 1), seen - training.discount, 0) / total
+        return pairs, own + backed_off, backed_off
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
-            pairs, chances, _ = bigrams(counts := map_arrays(f"{scratch}/{shard}.arrow"))
-            trigrams = np.array([counts["older"], *pairs[:, counts["pair"]]], np.int64)
-            values = np.array([counts["count"], chances.astype(np.float32).view(np.int32)[counts["pair"]]], np.int64)
-            homes = _by_shard(trigrams, count)
-            yield _parcels({home: pack(*_gaps(trigrams[:, at]), *values[:, at]) for home, at in homes})
+            (previous, word, _, _, sizes), chances, _ = bigrams(shard)
+            older, counts = _read_packet(f"{scratch}/trigrams-{shard}.arrow")
+            surprisal = np.rint(-np.log10(chances) / _FINE_STEP).astype(np.int64).repeat(sizes)
+            yield route.send(np.array([older, previous.repeat(sizes), word.repeat(sizes), counts, surprisal]))
 
     def write(shard: int, batches: Iterator[pa.RecordBatch]) -> None:
-        packets = (packet for batch in batches for packet in unpack(batch["packet"]))
-        rows = np.hstack([np.empty((5, 0), np.int64), *([*_from_gaps(each[:3]), *each[3:]] for each in packets)])
+        rows = np.hstack([np.empty((5, 0), np.int64), *route.received(batches)])
         rows = rows.take(ngram_order(rows[:3]), axis=1)
-        pairs, _, lifts = bigrams(counts := map_arrays(f"{scratch}/{shard}.arrow"))
-        kept, lower = rows[3] - training.discount, rows[4].astype(np.int32).view(np.float32)
-        trie = build_trie(pairs, counts["uses"], lifts, rows[:3], kept, lower)
+        pairs, chances, backed_off = bigrams(shard)
+        kept, lower = rows[3] - training.discount, 10 ** (-_FINE_STEP * np.arange(rows[4].max(initial=0) + 1))
+        trie = build_trie(pairs[:2], pairs[2], np.log10(chances / backed_off), rows[:3], kept, lower[rows[4]])
         write_arrays(f"{vocabulary.folder}/trigrams-{shard}.arrow", trie)
 
-    _write_shards(map_batches(spark.range(count), send, _PARCEL), count, write)
-
+    sent = map_batches(spark.range(route.shards, numPartitions=route.shards), send, PARCEL)
+    write_shards(route.delivered(sent), route.shards, write)
 
-def _parcels(packets: dict[int, list[bytes]]) -> dict:
-    return {"shard": list(packets), "packet": list(packets.values())}
 
+def _write_packet(path: str, packet: list[bytes]) -> None:
+    write_arrays(path, {"bytes": np.frombuffer(b"".join(packet), np.uint8), "ends": offsets_of(list(map(len, packet)))})
 
-def _narrowed(values: np.ndarray) -> np.ndarray:
-    return values.astype(np.min_scalar_type(values.max(initial=0)))
 
+def _read_packet(path: str) -> list[np.ndarray]:
+    arrays = map_arrays(path)
+    return next(unpack(pa.array([[blob.tobytes() for blob in np.split(arrays["bytes"], arrays["ends"][1:-1])]])))
 
-def _gaps(ascending: np.ndarray) -> np.ndarray:
-    """Each id less that of the n-gram before, as long as the ids above it are the same in both."""
-    gaps, same = np.diff(ascending, prepend=0), np.ones(ascending.shape[1], bool)
-    for row in range(1, len(gaps)):
-        same &= gaps[row - 1] == 0
-        gaps[row] = np.where(same, gaps[row], ascending[row])
-    return gaps
 
-
-def _from_gaps(gaps: list[np.ndarray]) -> np.ndarray:
-    ngrams, anew = np.cumsum(gaps, axis=1), np.zeros(len(gaps[0]), bool)
-    for row in range(1, len(gaps)):
-        anew |= gaps[row - 1] != 0
-        ngrams[row] -= np.maximum.accumulate((ngrams[row] - gaps[row]) * anew)
-    return ngrams
-
-
-def _questions(part: pa.RecordBatch, vocabulary: _Vocabulary) -> Iterator[tuple[int, int, list[bytes]]]:
-    """A block's roster of texts with the sums over their single words, and what it has to ask of each shard.
-
-    Texts go by their place in the roster.
-    """
+def _questions(part: pa.RecordBatch, keys: np.ndarray, vocabulary: _Vocabulary) -> tuple[list[bytes], np.ndarray]:
+    """A roster of the texts with the sums over their single words, and what has to be asked of the shards."""
     words, doc_ids = _tokens(part["text"]), part["doc_id"]
     ids = vocabulary.ids(words)
     (uses,) = vocabulary.look_up("words", np.append(ids, _END), "uses")
     (backoffs,) = vocabulary.look_up("contexts", np.append(ids, _START), "backoff")
-    per_word = (vocabulary.base_logs(uses), (uses > 0).astype(float), np.log10(backoffs))
+    per_word = (np.log10(vocabulary.base_chances(uses)), (uses > 0).astype(float), np.log10(backoffs))
     sums = (np.bincount(words.owners, each[words.ids], len(doc_ids)) + each[-1] for each in per_word)
     is_null = doc_ids.is_null().cast(pa.int64()).to_numpy()
-    roster = pack(doc_ids.fill_null(0).to_numpy(), is_null, words.counts + 1, *sums)
-    yield _ROSTER, TaskContext.get().partitionId(), roster
-
-    pairs, owners = _pairs(words, ids), np.repeat(np.arange(len(doc_ids)), words.counts + 2)
-    trigrams = np.vstack([pairs, np.roll(pairs[1], -1)])
-    for shard, places in _by_shard(trigrams, vocabulary.trigram_shards):
-        yield _TRIGRAMS, shard, pack(*_gaps(trigrams.take(places, axis=1)), owners[places])
-
-
-def _answers(packets: pa.Array, kind: int, shard: int, folder: str) -> pa.Array | list:
-    """For each question to one shard, the sums of its gains by text."""
-    if kind == _ROSTER:
-        return packets
-    trie = map_arrays(f"{folder}/trigrams-{shard}.arrow")
-    sums = (np.bincount(text, log_gains(trie, _from_gaps(gaps))) for *gaps, text in unpack(packets))
-    return [pack(np.rint(gains / STEP).astype(np.int64)) for gains in sums]
-
-
-def _totals(answers: pa.Table) -> dict:
-    """The scores of one block's texts. Gains come as whole steps, so they add up alike however they were sharded."""
-
-    def of_kind(kind: int) -> Iterator[list[np.ndarray]]:
-        return unpack(answers.filter(pc.field("kind") == kind)["packet"])
-
-    ((ids, is_null, n_tokens, *sums),) = of_kind(_ROSTER)
-    base, known, backoff = (each.view(float) for each in sums)
-    steps = np.zeros(len(ids), np.int64)
-    for (part,) in of_kind(_TRIGRAMS):
-        steps[: len(part)] += part
-    return {
-        "doc_id": pa.array(ids, mask=is_null > 0),
-        "n_tokens": n_tokens,
-        "n_known": known.astype(np.int64),
-        "base_score": base,
-        "score": base + backoff + STEP * steps,
-    }
+    roster = pack(keys, doc_ids.fill_null(0).to_numpy(), is_null, words.counts + 1, *sums)
+
+    previous, word = _pairs(words, ids)
+    return roster, np.array([previous, word, np.roll(word, -1), np.repeat(keys, words.counts + 2)])
+
+
+def _gains(trie: dict[str, np.ndarray], questions: np.ndarray) -> np.ndarray:
+    """Records (text, steps). Gains come as whole steps, so they add up alike however they were sharded."""
+    order, steps = ngram_order(questions[:3]), np.empty(questions.shape[1], np.int64)
+    steps[order] = np.rint(log_gains(trie, questions[:3].take(order, axis=1)) / STEP)
+    starts, _ = runs_of(questions[3])
+    return np.array([questions[3, starts], np.add.reduceat(steps, starts)])
+
+
+def _totals(_home: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The scores of one partition's texts, from its rosters and all gains that came back for them."""
+    rosters, keys, steps = [], np.empty((1, 0), np.int64), np.empty(0, np.int64)
+    for batch in batches:
+        is_roster = batch["shard"].to_numpy() < 0
+        rosters += unpack(batch["packet"].filter(is_roster))
+        arrived = map(GAINS.decoded, unpack(batch["packet"].filter(~is_roster)))
+        gains = np.hstack([np.vstack([keys, steps]), *arrived])
+        keys, steps = sum_by_ngram(gains[:1], gains[1])
+    for listed, ids, is_null, n_tokens, *sums in rosters:
+        base, known, backoff = (each.view(float) for each in sums)
+        yield {
+            "doc_id": pa.array(ids, mask=is_null > 0),
+            "n_tokens": n_tokens,
+            "n_known": known.astype(np.int64),
+            "base_score": base,
+            "score": base + backoff + STEP * steps[np.searchsorted(keys[0], listed)],
+        }

@@ -41,6 +41,19 @@ def per_text(compute: Callable[[pa.Array], pa.Array], returns: str, slice_bytes:
     return F.arrow_udf(over_texts, spark_type).asNondeterministic()(whole_text())
 
 
+def per_text_with(other: Column, compute: Callable[[pa.Array, pa.Array], pa.Array], returns: str) -> Column:
+    """Like :func:`per_text`, where ``compute`` also gets the values of an ``other`` column."""
+    ship_library(SparkSession.active())
+    spark_type = DataType.fromDDL(returns)
+    arrow_type = to_arrow_type(spark_type)
+
+    def over_texts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, others in batches:
+            yield from (compute(texts[part], others[part]).cast(arrow_type) for part in slices(texts))
+
+    return F.arrow_udf(over_texts, spark_type).asNondeterministic()(whole_text(), other)
+
+
 def map_slices(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[dict]], schema: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
@@ -80,6 +93,11 @@ def map_groups(rows: DataFrame, keys: list[str], compute: Callable[..., Iterable
     return rows.groupBy(*keys).applyInArrow(over_group, schema)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark remove the shuffle files of finished jobs, which it does only after a collection of garbage."""
+    spark._jvm.System.gc()
+
+
 def _prepared(rows: DataFrame, schema: str) -> pa.Schema:
     ship_library(rows.sparkSession)
     return to_arrow_schema(DataType.fromDDL(schema))

@@ -19,18 +19,34 @@ STEP = 1 / 28
 # Keeps scores finite where a discount of 0 leaves nothing to the lower order.
 _LEAST_BACKOFF = 1e-15
 
+# Few enough for the steps of a search to stay in the processor's cache.
+_SEARCHED_AT_ONCE = 1 << 15
+
 
 def ngram_order(ngrams: np.ndarray) -> np.ndarray:
-    """The order of the trie: by the first id, then by the second, and so on."""
-    keys = ngrams[0]
-    for ids in ngrams[1:]:
+    """The order of the trie: by the first id, then by the second, and so on.
+
+    Sorting values is several times as fast as finding their order. So the bits of the ids are cut into digits that
+    leave room for a place, and are sorted with that from the lowest digit to the highest.
+    """
+    places, place_bits = np.arange(ngrams.shape[1], dtype=np.uint64), ngrams.shape[1].bit_length()
+    digits, used = [np.zeros_like(places)], place_bits
+    for ids in ngrams[::-1].astype(np.uint64):
         width = int(ids.max(initial=0)).bit_length()
-        if int(keys.max(initial=0)).bit_length() + width > 63:
-            keys = np.unique(keys, return_inverse=True)[1]
-            if len(keys).bit_length() + width > 63:
-                return np.lexsort(ngrams[::-1])
-        keys = keys << width | ids
-    return np.argsort(keys)
+        while used + width > 64:
+            digits[-1] |= ids << used
+            digits.append(np.zeros_like(places))
+            ids, width, used = ids >> (64 - used), width - (64 - used), place_bits
+        digits[-1] |= ids << used
+        used += width
+
+    def order_of(digit: np.ndarray) -> np.ndarray:
+        return (np.sort(digit | places) & ((1 << place_bits) - 1)).view(np.int64)
+
+    order = order_of(digits[0])
+    for digit in digits[1:]:
+        order = order[order_of(digit[order])]
+    return order
 
 
 def ngram_runs(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -42,10 +58,10 @@ def ngram_runs(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sum_by_ngram(ngrams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams in the order of the trie, and the sum of each one's counts."""
+    """The distinct n-grams in the order of the trie, and the sum of each one's counts, in one row or several."""
     order = ngram_order(ngrams)
     starts, _ = ngram_runs(ngrams := ngrams.take(order, axis=1))
-    return ngrams.take(starts, axis=1), np.add.reduceat(counts[order], starts)
+    return ngrams.take(starts, axis=1), np.add.reduceat(counts.take(order, axis=-1), starts, axis=-1)
 
 
 def backoff_weights(kept: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -77,10 +93,11 @@ def build_trie(
 
 def log_gains(trie: Mapping[str, np.ndarray], trigrams: np.ndarray) -> np.ndarray:
     """The log10 gain of each trigram together with that of its first two words. Sorted ones share their searches."""
-    _, *paths = _paths(trie_levels(trie, 3), trigrams)
-    steps = np.zeros(trigrams.shape[1])
-    for name, nodes in zip(("pairs", "trigrams"), paths, strict=True):
-        steps[nodes != ABSENT] += trie[name][nodes[nodes != ABSENT]] + trie[f"{name}.least"]
+    levels, steps = trie_levels(trie, 3), np.zeros(trigrams.shape[1])
+    for part in (slice(start, start + _SEARCHED_AT_ONCE) for start in range(0, len(steps), _SEARCHED_AT_ONCE)):
+        _, *paths = _paths(levels, trigrams[:, part])
+        for name, nodes in zip(("pairs", "trigrams"), paths, strict=True):
+            steps[part][nodes != ABSENT] += trie[name][nodes[nodes != ABSENT]] + trie[f"{name}.least"]
     return STEP * steps
 
 

@@ -8,12 +8,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyseal.llm import language_model, queries, routing
 from tallyseal.llm.elias_fano import EliasFano
 from tallyseal.llm.language_model import Training, score_texts, train_language_model
 from tallyseal.llm.shared_files import map_arrays, write_arrays
 from tallyseal.llm.trigram_trie import build_trie, log_gains, sum_by_ngram
 from tallyseal.llm.words import hashes_of
-from tests.llm.corpus import by_id, documents
+from tallyseal.sources.scratch import stored
+from tests.llm.corpus import by_id, documents, prose
 from tests.support import session_settings
 
 NUMBERS = st.lists(st.integers(0, 40) | st.integers(0, 10**4) | st.integers(0, 2**45), max_size=300)
@@ -62,6 +64,15 @@ def test_a_sequence_gives_back_its_values_and_their_successors(values, targets):
     assert list(equal) == list(np.isin(targets, values))
 
 
+@pytest.mark.parametrize("asked", [20, 20_000])
+def test_sparse_and_dense_searches_agree_with_the_plain_values(asked):
+    chance = np.random.default_rng(asked)
+    values, targets = np.sort(chance.integers(10**6, size=30_000)), chance.integers(10**6, size=asked)
+    sequence = EliasFano.of(values)
+    assert (sequence.at(targets % 30_000) == values[targets % 30_000]).all()
+    assert (sequence.successor(targets)[0] == np.searchsorted(values, targets)).all()
+
+
 def test_a_mapped_trie_is_compact_and_each_context_sums_to_one(tmp_path):
     ids = np.random.default_rng(0).zipf(1.3, size=(3, 200_000)) % 500 + 1
     trigrams, counts = sum_by_ngram(ids, np.ones(200_000, int))
@@ -89,6 +100,37 @@ def test_scores_equal_the_definition_up_to_quantisation(spark, tmp_path, min_cou
         assert row.score == pytest.approx(expected(text), abs=0.05 + 0.008 * row.n_tokens)
 
 
+def test_the_query_keeps_every_ngram_so_one_training_copy_stands_out(spark, tmp_path):
+    texts = [prose(number % 150 if number < 225 else number, 80) for number in range(300)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = by_id(queries.language_model_scores(spark, str(tmp_path)))
+
+    seen = [texts[row.doc_id] for row in rows if not row.held_out]
+    expected, held_out = kneser_ney(seen, 1), [(row.score, texts[row.doc_id]) for row in rows if row.held_out]
+    assert [score for score, _ in held_out] == pytest.approx([expected(text) for _, text in held_out], abs=0.7)
+    copies, others = ([score for score, text in held_out if (text in seen) == copied] for copied in (True, False))
+    assert min(copies) > max(others) / 2
+
+
+def test_relayed_packets_grow_with_the_corpus_and_change_no_score(spark, tmp_path, monkeypatch):
+    texts, packets, delivered = list(map(patterned, range(64))), [], routing.Route.delivered
+
+    def counted(route, parcels):
+        packets.append((sent := stored(parcels)).count())
+        packets.append((arrived := stored(delivered(route, sent))).count())
+        return arrived
+
+    # Every text is a slice and fills a shard, so a packet from each slice to each shard would make thousands.
+    monkeypatch.setattr(routing.Route, "delivered", counted)
+    monkeypatch.setattr(language_model, "_SLICE_BYTES", 1)
+    corpus = stored(documents(spark, texts).repartition(8))
+    train_language_model(corpus, str(tmp_path), Training(shard_tokens=64, fan_out=8))
+    rows = by_id(score_texts(corpus, str(tmp_path)))
+
+    assert len(list(tmp_path.glob("trigrams-*"))) == 64 and max(packets) <= 64 * (8 + 1)
+    assert [row.score for row in rows] == pytest.approx(list(map(kneser_ney(texts, 1), texts)), abs=0.55)
+
+
 def test_a_model_of_many_shards_prefers_held_out_text_to_shuffled_text(spark, tmp_path):
     train_language_model(documents(spark, list(map(patterned, range(200)))), str(tmp_path), Training(shard_tokens=700))
     fluent = list(map(patterned, range(300, 320)))
@@ -116,7 +158,7 @@ def test_words_with_alike_hashes_share_no_ngrams(spark, tmp_path, shard_tokens):
 
     scores = [row.score for row in by_id(score_texts(documents(spark, texts), str(tmp_path)))]
     assert len(scores) == 12
-    assert scores == pytest.approx(list(map(kneser_ney(seen, 2), texts)), abs=0.05 + 0.008 * 4)
+    assert scores == pytest.approx(list(map(kneser_ney(seen, 1), texts)), abs=0.05 + 0.008 * 4)
 
 
 @pytest.mark.parametrize("bits", [20, 24, 40])
