@@ -1,8 +1,12 @@
-"""Rejecting documents that are too short, too repetitive, or unlike prose in any known language.
+"""Rejecting documents that are too short, too repetitive, or unlike prose in their language.
 
 A language's reference says how its characters divide into classes and how often its commonest words occur. Shouting,
-symbol noise, menus and keyword lists lie far from every reference by Jensen-Shannon distance. Words are the runs of
-characters between ASCII white space.
+symbol noise, menus and keyword lists lie far from it by Jensen-Shannon distance. Words are the runs of characters
+between ASCII white space.
+
+One rule serves languages of all sizes: a reference from n texts is trusted by n / (n + 10). For the rest, the expected
+characters are those of prose in any language, and the limit on words is divided by the trust. So the verdicts on one
+language depend on no row of another.
 """
 
 import math
@@ -15,8 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyseal.llm.arrays import struct_array
-from tallyseal.llm.tasks import map_slices, per_text
+from tallyseal.llm.arrays import places_by_key, struct_array
+from tallyseal.llm.tasks import map_slices, per_text_with
 from tallyseal.llm.text_statistics import (
     CHARACTER_CLASSES,
     basic_counts,
@@ -30,8 +34,13 @@ from tallyseal.llm.words import Words, split_words
 _MAX_LANGUAGES = 10_000
 
 _MEASURES = """n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
-    base_failed boolean, closest_lang string, char_distance double, word_distance double, diverges boolean,
-    chars_diverge boolean"""
+    base_failed boolean, closest_lang string, char_distance double, word_distance double, diverges boolean"""
+
+# The number of texts from which a reference is trusted by half.
+_HALF_TRUST_TEXTS = 10
+
+# The rough shares of the character classes in running text. The rest are letters in lower case or without case.
+_PROSE_SHARES = {"upper": 0.025, "digit": 0.005, "space": 0.16, "punctuation": 0.025}
 
 
 @dataclass(frozen=True)
@@ -42,10 +51,15 @@ class LanguageReference:
     """
 
     lang: str
+    texts: int
     char_shares: tuple[float, ...]
     common_words: tuple[str, ...]
     word_shares: tuple[float, ...]
 
+    @property
+    def trust(self) -> float:
+        return self.texts / (self.texts + _HALF_TRUST_TEXTS)
+
 
 @dataclass(frozen=True)
 class QualityLimits:
@@ -58,24 +72,24 @@ class QualityLimits:
 
 
 def fit_references(
-    documents: DataFrame, common_words: int = 31, min_documents: int = 10, min_words: int = QualityLimits.min_words
+    documents: DataFrame, common_words: int = 31, min_words: int = QualityLimits.min_words
 ) -> list[LanguageReference]:
-    """A reference for each ``lang`` with ``min_documents`` texts of ``min_words`` words, from all such texts.
+    """A reference for each non-null ``lang``, from all its texts of ``min_words`` words; in order of language.
 
-    A null language is called ``und``. The common words are those in the most documents, the first in the alphabet on
-    a tie, and all shares are medians over documents. So neither long texts nor a minority of junk or of copies can
-    move a reference far, and a corpus may serve as its own.
+    The common words are those in the most documents, the first in the alphabet on a tie, and all shares are medians
+    over documents. So neither long texts nor a minority of junk or of copies can move a reference far, and a corpus
+    may serve as its own.
     """
-    texts = documents.select(_language().alias("lang"), "text")
-    languages = _commonest_words(texts, common_words, min_words).where(F.col("documents") >= min_documents)
-    common = dict(languages.select("lang", "words").take(_MAX_LANGUAGES + 1))
-    if len(common) > _MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {_MAX_LANGUAGES} common values, so it cannot be a language code")
+    texts = documents.select(_language(), "text").where("lang IS NOT NULL")
+    fitted = _commonest_words(texts, common_words, min_words).where("documents > 0").take(_MAX_LANGUAGES + 1)
+    if len(fitted) > _MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {_MAX_LANGUAGES} values, so it cannot be a language code")
+    sizes, common = ({row.lang: row[name] for row in fitted} for name in ("documents", "words"))
 
     references = []
     for lang, medians in sorted(_median_shares(texts, common, min_words).collect()):
         of_chars, of_words = (tuple(shares(part).tolist()) for part in np.split(medians, [len(CHARACTER_CLASSES)]))
-        references.append(LanguageReference(lang, of_chars, tuple(common[lang]), of_words))
+        references.append(LanguageReference(lang, sizes[lang], of_chars, tuple(common[lang]), of_words))
     return references
 
 
@@ -88,31 +102,30 @@ def judge_quality(
     with a word that equal an earlier line, and ``n_repeat_words`` the words in three-word windows that occur twice.
     ``base_failed`` marks too few words or too many repeated ones, and so any null or empty text.
 
-    ``char_distance`` and ``word_distance`` are measured to the reference that fits best, ``closest_lang`` (the first
-    on a tie), and are null below the minimum length. A text that ``diverges`` from it is rejected. If its ``lang``
-    names a language without a reference, its words cannot be judged, and it is rejected if its ``chars_diverge`` from
-    every reference with caseless letters counted as lower case. Repeated rows get the same verdict each, and only
-    ``doc_id``, ``text`` and ``lang`` are read.
+    A text that ``diverges`` from the reference of ``closest_lang`` is rejected. That is its own ``lang`` or, if this is
+    null, the language whose common words make up most of it when weighed by trust; the first on a tie. Without a
+    reference only its characters are judged. Below the minimum length ``char_distance`` and ``word_distance`` are null.
+
+    A very long text is measured whole, in linear time. Repeated rows get the same verdict each, and only ``doc_id``,
+    ``text`` and ``lang`` are read.
     """
-    measured = documents.select("doc_id", "lang", _measures(references, limits).alias("measures"))
-    return measured.select("doc_id", "measures.*", _is_kept(F.col("measures"), references).alias("kept"))
+    measured = documents.select("doc_id", _measures(references, limits))
+    return measured.select("doc_id", "measures.*", _is_kept().alias("kept"))
 
 
 def drop_low_quality(
     documents: DataFrame, references: Sequence[LanguageReference], limits: QualityLimits = QualityLimits()
 ) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, with all their columns."""
-    measured = documents.select(F.struct("*").alias("row"), "lang", _measures(references, limits).alias("measures"))
-    return measured.where(_is_kept(F.col("measures"), references)).select("row.*")
+    return documents.select(F.struct("*").alias("row"), _measures(references, limits)).where(_is_kept()).select("row.*")
 
 
 def _language() -> Column:
-    return F.coalesce(F.col("lang").cast("string"), F.lit("und"))
+    return F.make_valid_utf8(F.col("lang").cast("string")).alias("lang")
 
 
-def _is_kept(measures: Column, references: Sequence[LanguageReference]) -> Column:
-    by_words = F.col("lang").isNull() | _language().isin([reference.lang for reference in references])
-    return ~measures["base_failed"] & ~F.when(by_words, measures["diverges"]).otherwise(measures["chars_diverge"])
+def _is_kept() -> Column:
+    return ~F.col("measures.base_failed") & ~F.col("measures.diverges")
 
 
 def _by_language(part: pa.RecordBatch) -> Iterator[tuple[str, pa.Array, Words]]:
@@ -174,58 +187,63 @@ def _lower_case(words: Words) -> Words:
 
 
 def _measures(references: Sequence[LanguageReference], limits: QualityLimits) -> Column:
-    def measure(texts: pa.Array) -> pa.StructArray:
-        words = split_words(texts)
-        counts = basic_counts(texts, words)
+    def measure(texts: pa.Array, langs: pa.Array) -> pa.StructArray:
+        words, names = split_words(texts), pa.array([reference.lang for reference in references], langs.type)
+        counts, characters, lowered = basic_counts(texts, words), character_histograms(texts), _lower_case(words)
         too_short = words.counts < limits.min_words
         repetitive = 100 * counts["n_repeat_words"] > limits.max_repeat_percent * words.counts
-        characters = character_histograms(texts)
-        excess, closest, char_distance, word_distance = _closest_references(characters, words, references, limits)
-        unmeasured = too_short | np.isinf(excess)
-        names = pa.array([reference.lang for reference in references], pa.string())
+
+        chosen = pc.index_in(langs, names).fill_null(len(references)).to_numpy().copy()
+        if references and len(unnamed := np.flatnonzero(langs.is_null())):
+            chosen[unnamed] = _likeliest_references(lowered.of_texts(unnamed), references)
+        char_distance, word_distance, excess = found = np.empty((3, len(texts)))
+        for number, places in places_by_key(chosen):
+            reference = references[number] if number < len(references) else None
+            found[:, places] = _distances(characters[places], lowered.of_texts(places), reference, limits)
+
+        unmatched = too_short | (chosen == len(references))
         return struct_array(
             **counts,
             base_failed=too_short | repetitive,
-            closest_lang=names.take(pa.array(closest.astype(int), mask=unmeasured)),
-            char_distance=pa.array(char_distance, mask=unmeasured),
-            word_distance=pa.array(word_distance, mask=unmeasured),
-            diverges=(excess > 1) & ~unmeasured,
-            chars_diverge=_unlike_any_script(characters, references, limits) & ~unmeasured,
+            closest_lang=names.take(pa.array(chosen, mask=unmatched)),
+            char_distance=pa.array(char_distance, mask=too_short),
+            word_distance=pa.array(word_distance, mask=unmatched),
+            diverges=(excess > 1) & ~too_short,
         )
 
-    return per_text(measure, _MEASURES)
+    return per_text_with(_language(), measure, _MEASURES).alias("measures")
 
 
-def _closest_references(
-    characters: np.ndarray, words: Words, references: Sequence[LanguageReference], limits: QualityLimits
-) -> np.ndarray:
-    """Four rows: the worse distance over its limit, the reference that makes it least, and the distances."""
-    words, n_texts = _lower_case(words), len(characters)
-    best = np.zeros((4, n_texts))
-    best[0] = np.inf
+def _likeliest_references(words: Words, references: Sequence[LanguageReference]) -> np.ndarray:
+    best, most = np.zeros(len(words.counts), int), np.zeros(len(words.counts))
     for number, reference in enumerate(references):
-        common = _common_word_histograms(words, reference.common_words)
-        char_distance = jensen_shannon_distance(shares(characters), np.array(reference.char_shares))
-        word_distance = jensen_shannon_distance(shares(common), np.array(reference.word_shares))
-        excess = np.maximum(
-            char_distance / _widened(limits.max_char_distance, characters),
-            word_distance / _widened(limits.max_word_distance, common),
-        )
-        best = np.where(excess < best[0], [excess, np.full(n_texts, number), char_distance, word_distance], best)
+        covered = reference.trust * _common_word_histograms(words, reference.common_words)[:, :-1].sum(axis=1)
+        best, most = np.where(covered > most, number, best), np.maximum(covered, most)
     return best
 
 
-def _unlike_any_script(
-    characters: np.ndarray, references: Sequence[LanguageReference], limits: QualityLimits
+def _distances(
+    characters: np.ndarray, words: Words, reference: LanguageReference | None, limits: QualityLimits
 ) -> np.ndarray:
-    """Whether each text's characters are too far from every reference, whether or not its script has case."""
+    """Three rows: the distances of the texts' characters and of their words, and the worse one over its limit."""
+    expected, (word_distance, word_excess) = _prose_shares(characters), np.zeros((2, len(characters)))
+    if reference is not None:
+        expected += reference.trust * (reference.char_shares - expected)
+        common = _common_word_histograms(words, reference.common_words)
+        word_distance = jensen_shannon_distance(shares(common), np.array(reference.word_shares))
+        word_excess = reference.trust * word_distance / _widened(limits.max_word_distance, common)
+    char_distance = jensen_shannon_distance(shares(characters), expected)
+    char_excess = char_distance / _widened(limits.max_char_distance, characters)
+    return np.array([char_distance, word_distance, np.maximum(char_excess, word_excess)])
+
+
+def _prose_shares(characters: np.ndarray) -> np.ndarray:
+    """For each text, the shares that prose has in a script with case or in one without, whichever it mostly uses."""
     lower, caseless = map(CHARACTER_CLASSES.index, ("lower", "caseless"))
-    folding = np.delete(np.eye(len(CHARACTER_CLASSES), dtype=int), caseless, axis=1)
-    folding[caseless] = folding[lower]
-    folded, least = characters @ folding, np.full(len(characters), np.inf)
-    for reference in references:
-        least = np.minimum(least, jensen_shannon_distance(shares(folded), reference.char_shares @ folding))
-    return least > _widened(limits.max_char_distance, folded)
+    expected = np.tile([_PROSE_SHARES.get(name, 0.0) for name in CHARACTER_CLASSES], (len(characters), 1))
+    letters = np.where(characters[:, caseless] > characters[:, lower], caseless, lower)
+    expected[np.arange(len(characters)), letters] = 1 - sum(_PROSE_SHARES.values())
+    return expected
 
 
 def _common_word_histograms(words: Words, common_words: Sequence[str]) -> np.ndarray:

@@ -46,6 +46,11 @@ class Words:
     def hashes(self) -> np.ndarray:
         return hashes_of(self.vocabulary)
 
+    def of_texts(self, places: np.ndarray) -> "Words":
+        """Only the texts at the given places. The vocabulary stays as it is."""
+        counts = self.counts[places]
+        return Words(self.vocabulary, self.ids[ranges(self.offsets[places], counts)], offsets_of(counts))
+
     def respelled(self, spellings: pa.Array) -> "Words":
         """With each vocabulary entry replaced. Equal spellings become one word, and empty ones are left out."""
         encoded = pc.if_else(pc.equal(spellings, ""), None, spellings).dictionary_encode()

@@ -1,3 +1,8 @@
+import math
+from collections import Counter
+from dataclasses import replace
+from statistics import median
+
 import numpy as np
 import pytest
 
@@ -46,7 +51,8 @@ def test_counts_and_guards(spark, references):
 
 def test_a_language_without_a_reference_is_not_judged_by_others(spark, references):
     foreign = [" ".join(f"слово{chr(0x430 + place % 32)}{chr(0x430 + place // 32)}" for place in range(200))]
-    assert rows_of(judge_quality(documents(spark, foreign, "ru"), references), "diverges", "kept") == [(True, True)]
+    judged = judge_quality(documents(spark, foreign, "ru"), references)
+    assert rows_of(judged, "closest_lang", "word_distance", "kept") == [(None, None, True)]
     assert rows_of(judge_quality(documents(spark, foreign), []), "diverges", "kept") == [(False, True)]
 
 
@@ -57,6 +63,63 @@ def test_a_language_without_a_reference_is_still_judged_by_its_characters(spark,
     assert [(row.base_failed, row.kept) for row in judged] == [(False, True)] * 2 + [(False, False)] * 2
 
 
+@pytest.mark.parametrize("count", [9, 10, 1000])
+def test_junk_under_another_or_no_language_changes_no_english_verdict(spark, count):
+    english, flood = documents(spark, list(map(prose, range(30)))), [junk(3 * seed) for seed in range(count)]
+    references = fit_references(english.union(documents(spark, flood, "zz")).union(documents(spark, flood, None)))
+    assert [reference.lang for reference in references] == ["en", "zz"] and references[0].texts == 30
+
+    judged = documents(spark, [*map(junk, range(30)), *map(prose, range(40, 50))])
+    verdicts = by_id(judge_quality(judged, references))
+    assert [row.kept for row in verdicts] == [False] * 30 + [True] * 10
+    assert verdicts == by_id(judge_quality(judged, references[:1]))
+
+
+def test_a_text_without_a_language_goes_to_the_first_of_equal_references(spark, references):
+    (english,) = references
+    rivals = [replace(english, lang="few", texts=1), replace(english, lang="first"), english]
+    judged = judge_quality(documents(spark, [prose(1), junk(2)], None), rivals)
+    assert rows_of(judged, "doc_id", "closest_lang", "kept") == [(0, "first", True), (1, "first", False)]
+
+
+def histograms_by_hand(text, common):
+    """Of an ASCII text: the counts of its character classes, and of its words by the bin of their rank."""
+    tests = [str.islower, str.isupper, "".count, str.isdigit, str.isspace, "!".count, "#|".count, "".count]
+    bins = Counter((common.index(word) + 1).bit_length() if word in common else 6 for word in text.lower().split())
+    return [sum(map(test, text)) for test in tests], [bins[number] for number in range(1, 7)]
+
+
+def distance_by_hand(counts, expected, limit):
+    """The Jensen-Shannon distance, and the limit as it is widened for so few counts."""
+    pairs = [(count / sum(counts), share) for count, share in zip(counts, expected, strict=True)]
+    divergence = sum(side * math.log2(2 * side / sum(pair)) for pair in pairs for side in pair if side) / 2
+    return math.sqrt(divergence), math.sqrt(limit**2 + 3 * (len(counts) - 1) / (8 * math.log(2) * sum(counts)))
+
+
+def test_distances_and_verdicts_equal_a_plain_version(spark):
+    mixtures = [f"{prose(seed, 60 + seed % 3 * 20)} {junk(seed + 50)[: 90 * seed]}" for seed in range(20)]
+    texts = [*(prose(seed, 50 + 9 * seed) for seed in range(25)), *mixtures]
+    holders = Counter(word for text in texts for word in set(text.lower().split()))
+    common = sorted(holders, key=lambda word: (-holders[word], word))[:31]
+    histograms = [histograms_by_hand(text, common) for text in texts]
+
+    def typical(side):
+        thousandths = ([round(1000 * (count / sum(each[side]))) for count in each[side]] for each in histograms)
+        medians = np.array(list(map(median, zip(*thousandths, strict=True))))
+        return medians / medians.sum()
+
+    trust = len(texts) / (len(texts) + 10)
+    of_characters = trust * typical(0) + (1 - trust) * np.array([0.785, 0.025, 0, 0.005, 0.16, 0.025, 0, 0])
+    corpus = documents(spark, texts)
+    rows = by_id(judge_quality(corpus, fit_references(corpus)))
+    for row, (characters, words) in zip(rows, histograms, strict=True):
+        char_distance, char_limit = distance_by_hand(characters, of_characters, 0.33)
+        word_distance, word_limit = distance_by_hand(words, typical(1), 0.22)
+        assert (row.char_distance, row.word_distance) == pytest.approx((char_distance, word_distance))
+        assert row.kept == (char_distance <= char_limit and word_distance <= word_limit / trust)
+    assert 25 < sum(row.kept for row in rows) < 45
+
+
 def test_logistic_regression_recovers_its_coefficients():
     chance = np.random.default_rng(0)
     features = chance.normal(size=(20_000, 2))
@@ -84,3 +147,35 @@ def test_co_training_spreads_a_few_labels_to_held_out_documents(spark):
     assert [row.kept for row in held_out] == is_good[60:]
     assert min(model.pseudo_labels.values()) > 0
     assert page_gap(held_out) > page_gap(alone) + 0.2
+
+
+def test_of_several_pages_the_one_with_the_greatest_measures_counts(spark):
+    small, large = ("http://a.example/?q", "<p>"), ("http://b.example/", "<p>longer")
+    pages = table(spark, "doc_id bigint, url string, html string", (0, *small), (0, *large), (1, *large), (2, *small))
+    both, only_large, only_small = (row.page_view for row in by_id(extract_views(documents(spark, ["x"] * 3), pages)))
+    assert both == only_large != only_small
+
+
+def test_rounds_calibration_and_scores_equal_a_plain_loop(spark):
+    is_good = np.arange(200) % 3 > 0
+    texts = [prose(number) if good else junk(number // 3) for number, good in enumerate(is_good)]
+    hosts = ((number, f"http://{good or number % 5 == 0}.example/") for number, good in enumerate(is_good))
+    views = extract_views(documents(spark, texts), table(spark, "doc_id bigint, url string, html string", *hosts))
+    labels = views.where("doc_id < 50").selectExpr("doc_id", "int(doc_id % 3 > 0) AS label")
+    found = by_id(score_quality(views, co_train(views, labels, CoTraining(rounds=2, min_confidence=0.85))))
+
+    _, *features, fold = map(np.array, zip(*by_id(views.selectExpr("*", "pmod(hash(doc_id), 4)")), strict=True))
+    labelled = np.arange(200) < 50
+    taught, spare = labelled & (fold > 0), labelled & (fold == 0)
+    logits = [np.zeros(200)] * 2
+    for _ in range(3):
+        lessons = [(taught | ~labelled & (sigmoid(abs(each)) >= 0.85), each > 0) for each in reversed(logits)]
+        logits = [
+            Logistic((0,) * view.shape[1], 0).refitted(view[rows], np.where(taught, is_good, told)[rows]).logits(view)
+            for view, (rows, told) in zip(features, lessons, strict=True)
+        ]
+    fits = (Logistic((1,), 0).refitted(each[spare], is_good[spare]).logits(each[:, None]) for each in logits)
+    calibrated = np.column_stack(list(fits))
+    base_odds = (is_good[taught].sum() + 1) / ((~is_good[taught]).sum() + 1)
+    joined = Logistic((1, 1), -math.log(base_odds)).refitted(calibrated[spare], is_good[spare])
+    assert [row.score for row in found] == pytest.approx(sigmoid(joined.logits(calibrated)), abs=1e-3)
