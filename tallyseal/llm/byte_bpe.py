@@ -3,9 +3,8 @@
 A word starts as an array of its bytes. A higher-order fold then merges the neighbouring pair of lowest rank, again and
 again, looking ranks up in a literal of the query plan. Decoding concatenates the bytes that the ids stand for.
 
-A corpus repeats its words, so :func:`encode_documents` folds each distinct word once and stores the results for
-the tasks as a memo of bounded size. The rarest words, if the memo has no room for them, are folded where they stand.
-The texts themselves are never shuffled.
+A corpus repeats its words, so :func:`encode_documents` folds each distinct word exactly once. The results go to the
+shared folder in shards of bounded size, which the tasks memory-map. The texts themselves are never shuffled.
 """
 
 import base64
@@ -14,37 +13,42 @@ import math
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
-from itertools import pairwise
+from functools import cached_property
+from itertools import pairwise, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, Window
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyseal.llm.arrays import list_array, struct_array
-from tallyseal.llm.tasks import map_slices, per_text, slices
-from tallyseal.llm.words import Words, hashes_of, split_for_bpe
-from tallyseal.sources.scratch import scratch_folder, stored
-from tallyseal.sources.storage import Storage
-from tallyseal.sources.task_files import locate
-
-# The usual split pattern of byte-level vocabularies. The flag gives Java's \s its Unicode meaning.
-SPLIT_PATTERN = r"""(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from tallyseal.llm.arrays import list_array, places_by_key
+from tallyseal.llm.routing import write_shards
+from tallyseal.llm.shared_files import map_arrays, shared_folder, write_arrays
+from tallyseal.llm.split_pattern import JAVA_SPLIT_PATTERN
+from tallyseal.llm.tasks import map_slices, per_text
+from tallyseal.llm.words import from_utf8_bytes, split_for_bpe, utf8_bytes
+from tallyseal.sources.scratch import stored
 
 # A token is written as the character this far above its rank, where every character has four bytes in UTF-8.
 _FIRST_SYMBOL = 0x10000
 _SYMBOL_BYTES, _PAIR_BYTES = 4, 8
 _NO_TOKEN = chr(0x10FFFF).encode()
 
-_STRETCHES = "array<struct<ids: array<int>, word: string>>"
+# Up to this many bytes, ranking all of a word's pairs anew at each step is cheaper than keeping track of them.
+_SHORT_WORD = 128
+
 _MERGES_PER_BUCKET = 3
-_LONGEST_MEMO_WORD = 48
 _SLICE_BYTES = 4 << 20
 
+# What a word takes in a shard besides its bytes, roughly, and the seed of Spark's xxhash64.
+_ENTRY_BYTES, _HASH_SEED = 32, 42
+
+# From a pair of symbols to its merge: the new token, or ``_NO_TOKEN``, followed by the pair. Merges sort by rank.
+_Ranker = Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class ByteBpe:
@@ -64,8 +68,17 @@ class ByteBpe:
 
     def encode(self, text: Column) -> Column:
         """The ids of a string: each match of the split pattern on its own, without special tokens."""
-        words = F.regexp_extract_all(text, F.lit(SPLIT_PATTERN), 0)
-        return F.flatten(F.transform(words, lambda word: self._fold(word.cast("binary"))))
+        words = F.regexp_extract_all(text, F.lit(JAVA_SPLIT_PATTERN), 0)
+
+        def ranked_by(rank_map: Column) -> Column:
+            def merge_of(pair: Column) -> Column:
+                bucket = F.get(rank_map, (F.crc32(pair) % len(self._buckets)).cast("int"))
+                before_pair = F.call_function("substring_index", bucket, pair, F.lit(1)).cast("binary")
+                return F.concat(F.substring(before_pair, -_SYMBOL_BYTES - 1, _SYMBOL_BYTES), pair)
+
+            return F.flatten(F.transform(words, lambda word: self._fold(word.cast("binary"), merge_of)))
+
+        return _let(_literal(self._buckets), ranked_by)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that the ids stand for. An id that is null or not in the vocabulary becomes U+FFFD."""
@@ -73,52 +86,26 @@ class ByteBpe:
         table = _literal(map(pieces.get, range(max(pieces) + 1)))
         return _concatenated(F.transform(ids, lambda token: F.get(table, token)))
 
-    def _fold(self, word: Column) -> Column:
-        """The ids of one word. Its state is a byte array with a fixed-width symbol for each token so far."""
+    def _fold(self, word: Column, merge_of: _Ranker) -> Column:
+        """The ids of one word. A fold's state is a byte array with a fixed-width symbol for each token so far."""
         singles = _literal(_symbol(self.ranks[bytes([value])]) for value in range(256))
         symbols = F.transform(F.split(F.decode(word, "ISO-8859-1"), ""), lambda byte: F.get(singles, F.ascii(byte)))
-
-        def state(tokens: Column, settled: Column) -> Column:
-            return F.struct(tokens.alias("tokens"), settled.alias("settled"))
-
-        def merge_best(tokens: Column) -> Column:
-            def apply(best: Column) -> Column:
-                token, pair = F.substring(best, 1, _SYMBOL_BYTES), F.substring(best, _SYMBOL_BYTES + 1, _PAIR_BYTES)
-                # Like BPE itself, this takes the occurrences of the pair from left to right.
-                merged = F.replace(tokens, pair, token).cast("binary")
-                moved_on = state(merged, F.length(tokens) == _PAIR_BYTES)
-                return F.when(token == F.lit(_NO_TOKEN), state(tokens, F.lit(True))).otherwise(moved_on)
-
-            return _let(F.array_min(F.transform(_windows(tokens, _PAIR_BYTES), self._merge_of)), apply)
-
-        folded = F.aggregate(
-            F.array_repeat(F.lit(0), F.length(word) - 1),
-            state(_concatenated(symbols), F.lit(False)),
-            lambda so_far, _: F.when(so_far["settled"], so_far).otherwise(merge_best(so_far["tokens"])),
-            lambda final: _windows(final["tokens"], _SYMBOL_BYTES),
-        )
-        return F.transform(folded, lambda symbol: F.ascii(symbol) - _FIRST_SYMBOL)
+        short, long = (fold(_concatenated(symbols), F.length(word), merge_of) for fold in (_reranking, _queueing))
+        tokens = F.when(F.length(word) <= _SHORT_WORD, short).otherwise(long)
+        return F.transform(tokens, lambda symbol: F.ascii(symbol) - _FIRST_SYMBOL)
 
     @cached_property
-    def _merge_of(self) -> Callable[[Column], Column]:
-        """From a pair to its merge: the new token, or ``_NO_TOKEN``, followed by the pair. Merges sort by rank.
+    def _buckets(self) -> list[bytes]:
+        """The rank map as a hash table. A bucket is a run of ``token=pair;`` that ends with the answer for a miss.
 
-        Spark searches a map value entry by entry, and spells all of it out whenever it describes a plan. The rank map
-        is therefore a hash table of binary buckets, each a run of ``token=pair;`` that ends with the answer for a miss.
+        Spark searches a value of its own map type entry by entry, and spells all of it out in every plan description.
         """
         buckets = [b""] * (len(self.ranks) // _MERGES_PER_BUCKET)
         for token, rank in self.ranks.items():
             if len(halves := self._last_merge(token)) == 2:
                 pair = b"".join(_symbol(self.ranks[half]) for half in halves)
                 buckets[zlib.crc32(pair) % len(buckets)] += _symbol(rank) + b"=" + pair + b";"
-        rank_map = _literal(entries + _NO_TOKEN + b"=" for entries in buckets)
-
-        def merge_of(pair: Column) -> Column:
-            bucket = F.get(rank_map, (F.crc32(pair) % len(buckets)).cast("int"))
-            before_pair = F.call_function("substring_index", bucket, pair, F.lit(1)).cast("binary")
-            return F.concat(F.substring(before_pair, -_SYMBOL_BYTES - 1, _SYMBOL_BYTES), pair)
-
-        return merge_of
+        return [entries + _NO_TOKEN + b"=" for entries in buckets]
 
     def _last_merge(self, token: bytes) -> list[bytes]:
         """The two pieces that a token is made from: in any word, the same as when its bytes are merged alone."""
@@ -132,78 +119,130 @@ class ByteBpe:
         return pieces
 
 
-def encode_documents(documents: DataFrame, vocabulary: ByteBpe, memo_words: int = 2_000_000) -> DataFrame:
+def encode_documents(documents: DataFrame, vocabulary: ByteBpe, shard_bytes: int = 16 << 20) -> DataFrame:
     """Each row's ``doc_id`` and the ``ids`` of its whole ``text``, as :meth:`ByteBpe.encode` gives them.
 
     A null or empty text has no ids, repeated rows each get theirs, and other columns are not read. Where a pair
-    occurs several times, the leftmost merges first. The memo holds at most ``memo_words`` words of at most 48 bytes;
-    its size changes the speed and never the result.
+    occurs several times, the leftmost merges first. A very long text takes linear time. One unbroken word is scanned
+    once for each kind of merge in it, which comes to seconds for 40,000 random letters and minutes for a million. The
+    texts are read twice and must be the same both times. ``shard_bytes`` does not change the result.
     """
-    spark = documents.sparkSession
-    memo = Storage(spark).qualified(scratch_folder(spark, "bpe-memo"))
-    _most_frequent_words(documents, memo_words).withColumn("ids", vocabulary.encode(F.col("word"))).write.parquet(memo)
 
-    stretches = per_text(lambda texts: _recall(texts, _read_memo(memo)), _STRETCHES, _SLICE_BYTES)
-    ids = F.flatten(F.transform("stretches", lambda each: F.coalesce(each["ids"], vocabulary.encode(each["word"]))))
-    return documents.select("doc_id", stretches.alias("stretches")).select("doc_id", ids.alias("ids"))
+    def distinct_words(part: pa.RecordBatch) -> Iterator[dict]:
+        yield {"word": split_for_bpe(part["text"]).vocabulary}
 
+    words = stored(map_slices(documents.select("text"), distinct_words, "word string", _SLICE_BYTES).distinct())
+    (size,) = words.select(F.zeroifnull(F.sum(F.octet_length("word").cast("long") + _ENTRY_BYTES))).first()
+    memo = _Memo(shared_folder(documents.sparkSession, "bpe-memo"), 1 + size // shard_bytes)
+    folded = words.withColumns({"ids": vocabulary.encode(F.col("word")), "hash": F.xxhash64("word")})
+    write_shards(folded.withColumn("shard", F.pmod("hash", F.lit(memo.shards)).cast("int")), memo.shards, memo.write)
+    return documents.select("doc_id", per_text(memo.recall, "array<int>", _SLICE_BYTES).alias("ids"))
 
-def _most_frequent_words(documents: DataFrame, limit: int) -> DataFrame:
-    """All words from the lowest frequency upwards at which there are no more than ``limit``."""
 
-    def count_words(part: pa.RecordBatch) -> Iterator[dict]:
-        words = split_for_bpe(part["text"])
-        yield {"word": words.vocabulary, "uses": np.bincount(words.ids)}
+@dataclass(frozen=True)
+class _Memo:
+    """Stored words and their ids, searched by hash and confirmed by spelling."""
+
+    folder: str
+    shards: int
+
+    def write(self, shard: int, batches: Iterator[pa.RecordBatch]) -> None:
+        rows = pa.concat_batches(list(batches)).sort_by("hash")
+        (spellings, bounds), ids = utf8_bytes(rows["word"]), rows["ids"].values.to_numpy()
+        arrays = {
+            "hashes": rows["hash"].to_numpy(),
+            "spellings": np.frombuffer(spellings, np.uint8),
+            "bounds": bounds,
+            "ids": ids.astype(np.min_scalar_type(ids.max(initial=0))),
+            "offsets": rows["ids"].offsets.to_numpy(),
+        }
+        write_arrays(f"{self.folder}/{shard}.arrow", arrays)
+
+    def recall(self, texts: pa.Array) -> pa.ListArray:
+        words = split_for_bpe(texts)
+        spellings = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, spellings, repeat(_HASH_SEED)), np.uint64).view(np.int64)
+        found, rows, filled = [pa.array([], pa.list_(pa.int32()))], np.empty(len(hashes), np.int64), 0
+        for shard, places in places_by_key(hashes % self.shards):
+            # Searches in ascending order follow nearly the same path, which stays in the processor's cache.
+            places = places[np.argsort(hashes[places])]
+            rows[places], filled = filled + np.arange(len(places)), filled + len(places)
+            found.append(self._look_up(shard, hashes[places], words.vocabulary.take(places)))
+        recalled = pa.concat_arrays(found).take(rows[words.ids])
+        return list_array(recalled.offsets.to_numpy()[words.offsets], recalled.values)
+
+    def _look_up(self, shard: int, hashes: np.ndarray, words: pa.Array) -> pa.ListArray:
+        """The ids of words of one shard. Where several have one hash, the next are tried in turn."""
+        arrays = map_arrays(f"{self.folder}/{shard}.arrow")
+        known = from_utf8_bytes(arrays["spellings"], arrays["bounds"])
+        rows, unsure = np.searchsorted(arrays["hashes"], hashes), np.arange(len(words))
+        while len(unsure):
+            if rows[unsure].max() >= len(known) or (arrays["hashes"][rows[unsure]] != hashes[unsure]).any():
+                raise LookupError("a word was never folded, so the documents have changed while they were encoded")
+            unsure = unsure[pc.not_equal(known.take(rows[unsure]), words.take(unsure)).to_numpy(zero_copy_only=False)]
+            rows[unsure] += 1
+        return list_array(arrays["offsets"], arrays["ids"]).take(rows).cast(pa.list_(pa.int32()))
+
+
+def _reranking(symbols: Column, count: Column, merge_of: _Ranker) -> Column:
+    """The tokens of a word of ``count`` symbols, by a fold in which each step ranks all pairs."""
+
+    def state(tokens: Column, settled: Column) -> Column:
+        return F.struct(tokens.alias("tokens"), settled.alias("settled"))
+
+    def merge_best(tokens: Column) -> Column:
+        def apply(best: Column) -> Column:
+            token, pair = F.substring(best, 1, _SYMBOL_BYTES), F.substring(best, _SYMBOL_BYTES + 1, _PAIR_BYTES)
+            # Like BPE itself, this takes the occurrences of the pair from left to right.
+            moved_on = state(F.replace(tokens, pair, token).cast("binary"), F.length(tokens) == _PAIR_BYTES)
+            return F.when(token == F.lit(_NO_TOKEN), state(tokens, F.lit(True))).otherwise(moved_on)
+
+        return _let(F.array_min(F.transform(_windows(tokens, _PAIR_BYTES), merge_of)), apply)
+
+    return F.aggregate(
+        F.array_repeat(F.lit(0), count - 1),
+        state(symbols, F.lit(False)),
+        lambda so_far, _: F.when(so_far["settled"], so_far).otherwise(merge_best(so_far["tokens"])),
+        lambda final: _windows(final["tokens"], _SYMBOL_BYTES),
+    )
 
-    counted = map_slices(documents.select("text"), count_words, "word string, uses bigint", _SLICE_BYTES)
-    short = counted.where(F.octet_length("word") <= _LONGEST_MEMO_WORD)
-    words = stored(short.groupBy("word").agg(F.sum("uses").alias("uses")))
-    # N words of text have fewer than sqrt(2N) different frequencies.
-    running = words.groupBy("uses").count().withColumn("kept", F.sum("count").over(Window.orderBy(F.desc("uses"))))
-    (least,) = running.where(F.col("kept") <= limit).agg(F.min("uses")).first()
-    return words.where(F.col("uses") >= F.lit(least)).select("word")
 
+def _queueing(symbols: Column, count: Column, merge_of: _Ranker) -> Column:
+    """Like :func:`_reranking`, with the possible merges queued in the state. Only a new token's neighbours are ranked.
 
-class _Memo:
-    """Stored words and their ``ids``, searched by hash and confirmed by spelling."""
-
-    def __init__(self, folder: str) -> None:
-        system, location = locate(folder)
-        table = pq.read_table(location, filesystem=system, use_threads=False)
-        self._words, self.ids = table["word"].combine_chunks(), table["ids"].combine_chunks()
-        hashes = [hashes_of(self._words[part]) for part in slices(self._words)]
-        self._hashes, self._order = np.unique(np.concatenate([np.empty(0, np.uint64), *hashes]), return_index=True)
-
-    def places(self, words: Words) -> np.ndarray:
-        """The place of each vocabulary entry in the memo, or -1."""
-        if not len(self._order):
-            return np.full(len(words.vocabulary), -1)
-        # Searches in ascending order follow nearly the same path, which stays in the processor's cache.
-        ascending, nearest = np.argsort(words.hashes), np.empty(len(words.hashes), np.int64)
-        nearest[ascending] = self._order.take(np.searchsorted(self._hashes, words.hashes[ascending]), mode="clip")
-        return np.where(pc.equal(self._words.take(nearest), words.vocabulary), nearest, -1)
-
-
-@lru_cache(maxsize=1)
-def _read_memo(folder: str) -> _Memo:
-    return _Memo(folder)
-
-
-def _recall(texts: pa.Array, memo: _Memo) -> pa.ListArray:
-    """Each text as stretches: either the ``ids`` of a run of words in the memo, or one ``word`` that is not."""
-    words = split_for_bpe(texts)
-    places = memo.places(words)
-    recalled = memo.ids.take(pa.array(places, mask=places < 0)).take(words.ids)
-
-    unknown = np.flatnonzero(places[words.ids] < 0)
-    cuts = np.unique(np.concatenate([words.offsets, unknown, unknown + 1]))
-    first_words = words.ids[cuts[:-1]]
-    is_unknown = places[first_words] < 0
-    stretches = struct_array(
-        ids=pa.ListArray.from_arrays(recalled.offsets.take(cuts), recalled.values, mask=pa.array(is_unknown)),
-        word=words.vocabulary.take(pa.array(first_words, mask=~is_unknown)),
-    )
-    return list_array(np.searchsorted(cuts, words.offsets), stretches)
+    A queued pair may be gone when its turn comes, and then changes nothing. Each merged pair queues at most four more.
+    """
+
+    def state(tokens: Column, queue: Column) -> Column:
+        return F.struct(tokens.alias("tokens"), queue.alias("queue"))
+
+    def ranked(pairs: Column) -> Column:
+        merges = F.transform(F.array_distinct(pairs.cast("array<string>")), lambda pair: merge_of(pair.cast("binary")))
+        return F.filter(merges, lambda merge: merge < F.lit(_NO_TOKEN))
+
+    def apply(so_far: Column, best: Column) -> Column:
+        token, pair = F.substring(best, 1, _SYMBOL_BYTES), F.substring(best, _SYMBOL_BYTES + 1, _PAIR_BYTES)
+        waiting = F.array_remove(so_far["queue"], best)
+
+        def new_pairs(stretch: Column) -> Column:
+            after, before = F.substring(stretch, 1, _SYMBOL_BYTES), F.substring(stretch, -_SYMBOL_BYTES, _SYMBOL_BYTES)
+            beside = F.array(F.concat(token, after), F.concat(before, token))
+            return F.when(F.length(stretch) > 0, beside).otherwise(F.array(F.concat(token, token)))
+
+        def joined(stretches: Column) -> Column:
+            queued = ranked(F.flatten(F.transform(stretches.cast("array<binary>"), new_pairs)))
+            merged = F.call_function("array_join", stretches, token.cast("string")).cast("binary")
+            return state(merged, F.when(F.size(stretches) > 1, F.concat(waiting, queued)).otherwise(waiting))
+
+        return _let(F.split(so_far["tokens"].cast("string"), pair.cast("string")), joined)
+
+    def step(so_far: Column, _: Column) -> Column:
+        merged = _let(F.array_min(so_far["queue"]), lambda best: apply(so_far, best))
+        return F.when(F.size(so_far["queue"]) > 0, merged).otherwise(so_far)
+
+    start = _let(symbols, lambda tokens: state(tokens, ranked(_windows(tokens, _PAIR_BYTES))))
+    steps = F.array_repeat(F.lit(0), 5 * count)
+    return F.aggregate(steps, start, step, lambda final: _windows(final["tokens"], _SYMBOL_BYTES))
 
 
 def _symbol(rank: int) -> bytes:

@@ -1,6 +1,10 @@
 import random
+import re
+import string
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import tiktoken
@@ -8,7 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyseal.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, encode_documents
+from tallyseal.llm.byte_bpe import ByteBpe, _Memo, encode_documents
+from tallyseal.llm.split_pattern import JAVA_SPLIT_PATTERN, SPLIT_PATTERN
 from tallyseal.llm.token_files import Layout, read_token_files, write_token_files
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support import final_plan, session_settings
@@ -17,19 +22,53 @@ from tests.support import final_plan, session_settings
 _TRICKY = [*"aeslt'' \n\t.,-09É漢🙂", "  ", "\u00a0", "\u0085", "\u2003", "\u3000", "\u1680", "\u205f", "\x1f", "’"]
 TEXTS = [*ODD_TEXTS, prose(1), *("".join(random.Random(seed).choices(_TRICKY, k=40)) for seed in range(300))]
 
+_NEWER_CHARACTERS = [f"{letter}'s" for letter in "\u0870\ua7c0\U0001e290\U00031350\U00010d4a\U00016ac0"]
+_LONG_WORDS = [
+    "".join(random.Random(length).choices(letters, k=length))
+    for letters in (string.ascii_letters, "ethns", "01", "=-*", "漢字かな")
+    for length in (128, 129, 1500)
+]
+
 
 @pytest.mark.parametrize(
-    ("name", "memo_words"), [("byte_bpe_50k", 0), ("byte_bpe_50k", 100_000), ("byte_bpe_multi_50k", 60)]
+    ("name", "shard_bytes"), [("byte_bpe_50k", 16 << 20), ("byte_bpe_50k", 3000), ("byte_bpe_multi_50k", 50_000)]
 )
-def test_folded_merges_give_the_ids_of_tiktoken_and_decode_exactly(spark, tokenizer_dir, name, memo_words):
+def test_folded_merges_give_the_ids_of_tiktoken_and_decode_exactly(spark, tokenizer_dir, name, shard_bytes):
     vocabulary = ByteBpe.from_rank_file(f"{tokenizer_dir}/{name}.tiktoken")
-    library = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN[4:], mergeable_ranks=vocabulary.ranks, special_tokens={})
+    library = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
 
-    encoded = encode_documents(documents(spark, TEXTS), vocabulary, memo_words)
+    texts = [*TEXTS, *_NEWER_CHARACTERS, *_LONG_WORDS]
+    encoded = encode_documents(documents(spark, texts), vocabulary, shard_bytes)
     rows = by_id(encoded.withColumn("decoded", vocabulary.decode(F.col("ids"))))
 
-    assert [row.ids for row in rows] == [library.encode_ordinary(text or "") for text in TEXTS]
-    assert [bytes(row.decoded) for row in rows] == [(text or "").encode() for text in TEXTS]
+    assert [row.ids for row in rows] == [library.encode_ordinary(text or "") for text in texts]
+    assert [bytes(row.decoded) for row in rows] == [(text or "").encode() for text in texts]
+
+
+def test_the_expression_alone_encodes_whole_texts_and_a_very_long_word(spark, tokenizer_dir):
+    vocabulary = ByteBpe.from_rank_file(f"{tokenizer_dir}/byte_bpe_50k.tiktoken")
+    library = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    texts = [*TEXTS[1:], "".join(random.Random(0).choices(string.ascii_lowercase, k=40_000))]
+    rows = by_id(documents(spark, texts).select("doc_id", vocabulary.encode(F.col("text"))))
+    assert [ids for _, ids in rows] == list(map(library.encode_ordinary, texts))
+
+
+def test_every_code_point_is_a_letter_number_or_space_exactly_if_it_is_for_tiktoken(spark):
+    everything = "".join(chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000)
+    in_java = [r"\s", *re.findall(r"\[\\p.*?\]", JAVA_SPLIT_PATTERN)[:2]]
+    members = (F.array_join(F.regexp_extract_all("text", F.lit(f"(?U){each}"), 0), "") for each in in_java)
+    single_bytes = {bytes([value]): value for value in range(256)}
+    for category, found in zip([r"\s", r"\p{L}", r"\p{N}"], documents(spark, [everything]).select(*members).first()):
+        library = tiktoken.Encoding("bytes", pat_str=category, mergeable_ranks=single_bytes, special_tokens={})
+        assert set(found) == set(bytes(library.encode_ordinary(everything)).decode())
+
+
+def test_words_with_one_hash_keep_their_own_ids(tmp_path):
+    memo = _Memo(str(tmp_path), 1)
+    memo.write(0, [pa.record_batch({"word": ["a", "b", "c"], "ids": [[1], [2, 2], [3]], "hash": [5, 5, 9]})])
+    assert memo._look_up(0, np.array([5, 5]), pa.array(["b", "a"])).to_pylist() == [[2, 2], [1]]
+    with pytest.raises(LookupError):
+        memo._look_up(0, np.array([5]), pa.array(["c"]))
 
 
 def test_decoding_keeps_partial_characters_and_marks_unknown_ids(spark):
