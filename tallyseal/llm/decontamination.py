@@ -6,14 +6,18 @@ windows of twice its upper bound. A copied item lies within one window, and the
 containment threshold into a least Jaccard similarity, from which the partition takes its number of hash functions.
 Every candidate is then verified by exact shingle containment in the whole document.
 
+An instruction that many items share would make each of them a candidate for every document that has it. But a document
+that reaches the threshold lacks only so many of an item's shingles, and must have one of any set that is larger. The
+item's rarest shingles are such a set, its anchors, and only anchored pairs are ever formed. That loses no leak.
+
 The benchmark is the query set. Tasks index it in blocks of bounded size into the shared folder, from where the
-searching tasks memory-map them. The documents are never shuffled.
+searching tasks memory-map them one at a time. The documents are read once and never shuffled.
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, fields
-from functools import cached_property
+from functools import cache, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,25 +26,27 @@ from pyspark.sql import functions as F
 
 from tallyseal.llm.arrays import offsets_of, places_by_key, ranges, run_sums, scrambled
 from tallyseal.llm.columns import whole_text
-from tallyseal.llm.shared_files import map_arrays, write_arrays
+from tallyseal.llm.shared_files import map_arrays, shared_folder, write_arrays
 from tallyseal.llm.tasks import map_groups, per_text, slices
 from tallyseal.llm.words import plain_words, shingles
-from tallyseal.sources.scratch import scratch_folder, stored
-from tallyseal.sources.storage import Storage
 
 _LEAKS = "array<struct<item_id: bigint, containment: double>>"
 _ARROW_LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "containment": pa.float64()}))
 
 # About what an item's signature takes in the index.
 _SIGNATURE_BYTES = 1024
+_ROUNDING = 1e-9
+
+# The shingles of a slice of texts, and each text's offset among them, by the number of words in a shingle.
+_Shingler = Callable[[int], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
 class Containment:
     """An item has leaked if a document has ``threshold`` of its distinct shingles of ``shingle_words`` words.
 
-    A passage that just reaches the threshold is missed with a chance of at most ``miss_rate``. One pass over the
-    documents searches for as many items as take about ``block_bytes`` when indexed.
+    A passage that just reaches the threshold is missed with a chance of at most ``miss_rate``. A block has as many
+    items as take about ``block_bytes`` when indexed.
     """
 
     shingle_words: int = 5
@@ -53,32 +59,39 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, search: Conta
     """Each row's ``doc_id``, whether it is ``contaminated``, and its ``leaks``: (item_id, containment) in order.
 
     ``benchmark`` has an integer ``item_id`` and ``text``. Case, spacing and punctuation are ignored. An item with
-    fewer words than a shingle proves nothing and is never found, and null or empty texts on either side match nothing.
+    fewer words than a shingle is found wherever those words stand together, so leave out items as common as "yes".
+    Null or empty texts on either side match nothing, and very long ones are searched whole, in about linear time.
     Repeated items count once, repeated documents each get their row, and other columns are not read.
     """
-    searched = _with_leaks(documents.select("doc_id", "text"), benchmark, search)
-    return searched.select("row.doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
+    searched = documents.select("doc_id", _leaks(benchmark, search).alias("leaks"))
+    return searched.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, search: Containment = Containment()) -> DataFrame:
     """The rows in which :func:`find_contamination` finds nothing, with all their columns."""
-    return _with_leaks(documents, benchmark, search).where(F.size("leaks") == 0).select("row.*")
+    return documents.where(F.size(_leaks(benchmark, search)) == 0)
+
+
+def _leaks(benchmark: DataFrame, search: Containment) -> Column:
+    return F.sort_array(per_text(partial(_search, _write_blocks(benchmark, search), search), _LEAKS))
 
 
-def _with_leaks(documents: DataFrame, benchmark: DataFrame, search: Containment) -> DataFrame:
-    rows = documents.select(F.struct("*").alias("row"), F.array().cast(_LEAKS).alias("leaks"))
-    for number, path in enumerate(_write_blocks(benchmark, search)):
-        # Each pass ends before the next begins, so that a task holds one block at a time.
-        texts = (stored(rows) if number else rows).select("row", "leaks", "row.text")
-        found = per_text(_ItemIndex(path, search).search, _LEAKS)
-        rows = texts.select("row", F.concat("leaks", found).alias("leaks"))
-    return rows.withColumn("leaks", F.sort_array("leaks"))
+def _search(paths: Sequence[str], search: Containment, texts: pa.Array) -> pa.ListArray:
+    shingled, leaks = cache(partial(shingles, plain_words(texts))), [[] for _ in range(len(texts))]
+    for path in paths:
+        for text, item_id, containment in _ItemIndex(_mapped_block(path), search).leaks(shingled):
+            leaks[text].append((item_id, containment))
+    return pa.array(leaks, _ARROW_LEAKS)
+
+
+@lru_cache(maxsize=1)
+def _mapped_block(path: str) -> dict[str, np.ndarray]:
+    return map_arrays(path)
 
 
 def _write_blocks(benchmark: DataFrame, search: Containment) -> list[str]:
     """Deal the distinct items to blocks by their hashes, index each block in a task, and return the files' paths."""
-    spark = benchmark.sparkSession
-    folder = Storage(spark).qualified(scratch_folder(spark, "benchmark-index"))
+    folder = shared_folder(benchmark.sparkSession, "benchmark-index")
 
     def write(block: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         write_arrays(path := f"{folder}/{block}.arrow", _index_arrays(pa.Table.from_batches(batches), search))
@@ -94,67 +107,103 @@ def _write_blocks(benchmark: DataFrame, search: Containment) -> list[str]:
 
 
 def _index_arrays(items: pa.Table, search: Containment) -> dict[str, np.ndarray]:
-    """The distinct shingles of a block of items, and their signatures by size partition."""
-    texts, sets = items["text"].cast(pa.large_string()).combine_chunks(), []
-    for part in slices(texts):
-        words = plain_words(texts[part])
-        hashes, offsets = shingles(words, search.shingle_words)
-        ends = np.where(words.counts >= search.shingle_words, offsets[1:], offsets[:-1])
-        sets += [np.unique(hashes[start:end]) for start, end in zip(offsets[:-1], ends, strict=True)]
-    sizes = np.array([len(members) for members in sets])
-    starts, hashes, searchable = offsets_of(sizes)[:-1], np.concatenate(sets), np.flatnonzero(sizes)
-    uppers = 1 << np.ceil(np.log2(sizes[searchable])).astype(int)
+    """The distinct shingles of a block of items, their anchors, and their signatures by size partition."""
+    texts = items["text"].cast(pa.large_string()).combine_chunks()
+    widths, sets = zip(*(each for part in slices(texts) for each in _shingle_sets(texts[part], search)), strict=True)
+    widths, sizes = np.array(widths), np.array([len(members) for members in sets])
+    starts, hashes = offsets_of(sizes)[:-1], np.concatenate(sets)
+    signed = np.flatnonzero(widths == search.shingle_words)
+    uppers = 1 << np.ceil(np.log2(sizes[signed])).astype(int)
 
     arrays = {"sizes": sizes, "starts": starts, "shingles": hashes, "uppers": np.unique(uppers)}
+    arrays["short_widths"] = np.setdiff1d(widths, [0, search.shingle_words])
+    arrays["anchors"], arrays["anchored"] = _anchors(hashes, sizes, search.threshold)
     arrays["item_ids"] = items["item_id"].fill_null(0).to_numpy()
     arrays["id_is_null"] = items["item_id"].is_null().cast(pa.uint8()).to_numpy()
     for upper, places in places_by_key(uppers):
-        members = searchable[places]
+        members = signed[places]
         of_members = hashes[ranges(starts[members], sizes[members])]
         arrays |= _SizePartition.of(upper, members, of_members, sizes[members], search).arrays()
     return arrays
 
 
+def _shingle_sets(texts: pa.Array, search: Containment) -> Iterator[tuple[int, np.ndarray]]:
+    """For each item, the words in a shingle and its distinct shingles. A short item is one shingle of all its words."""
+    words = plain_words(texts)
+    shingled = cache(partial(shingles, words))
+    for item, width in enumerate(np.minimum(words.counts, search.shingle_words).tolist()):
+        hashes, offsets = shingled(max(width, 1))
+        yield width, np.unique(hashes[offsets[item] : offsets[item + 1]])
+
+
+def _anchors(hashes: np.ndarray, sizes: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Of each item, one more of its rarest shingles than a leak may lack: their ascending hashes, and their items."""
+    _, codes, holders = np.unique(hashes, return_inverse=True, return_counts=True)
+    items = np.repeat(np.arange(len(sizes)), sizes)
+    counts = np.minimum(((1 - threshold) * sizes + _ROUNDING).astype(int) + 1, sizes)
+    chosen = np.lexsort((holders[codes], items))[ranges(offsets_of(sizes)[:-1], counts)]
+    chosen = chosen[np.argsort(hashes[chosen])]
+    return hashes[chosen], items[chosen]
+
+
 @dataclass(frozen=True)
 class _ItemIndex:
-    """A stored block of items, which a task opens when it first searches it."""
+    """A stored block of items."""
 
-    path: str
+    arrays: Mapping[str, np.ndarray]
     settings: Containment
 
-    def search(self, texts: pa.Array) -> pa.ListArray:
-        hashes, offsets = shingles(plain_words(texts), self.settings.shingle_words)
-        partitions = (_SizePartition.from_arrays(upper, self._arrays) for upper in self._arrays["uppers"].tolist())
-        candidates = [partition.candidates(hashes, offsets) for partition in partitions]
-        suspects, items = np.concatenate([np.empty((2, 0), int), *candidates], axis=1)
-        leaks = [[] for _ in range(len(texts))]
+    def leaks(self, shingled: _Shingler) -> Iterator[tuple[int, int | None, float]]:
+        """Each text that holds an item, with the item's id and its containment."""
+        # The only shingle of a short item is its own minimum and its own anchor, and finding it is all the proof needed.
+        for hashes, offsets in map(shingled, self.arrays["short_widths"].tolist()):
+            pairs = self._anchored(hashes, offsets, np.arange(len(offsets) - 1))
+            yield from ((text, self._id_of(item), 1.0) for text, item in pairs.T)
+
+        hashes, offsets = shingled(self.settings.shingle_words)
+        suspects, items = self.candidates(hashes, offsets)
         for text, places in places_by_key(suspects):
-            suspected = np.unique(items[places])
-            sizes = self._arrays["sizes"][suspected]
-            wanted = self._arrays["shingles"][ranges(self._arrays["starts"][suspected], sizes)]
+            sizes = self.arrays["sizes"][items[places]]
+            wanted = self.arrays["shingles"][ranges(self.arrays["starts"][items[places]], sizes)]
             is_shared = np.isin(wanted, hashes[offsets[text] : offsets[text + 1]])
-            verdicts = zip(suspected, run_sums(is_shared, offsets_of(sizes)) / sizes, strict=True)
-            leaks[text] = [(self._id_of(item), share) for item, share in verdicts if share >= self.settings.threshold]
-        return pa.array(leaks, _ARROW_LEAKS)
+            verdicts = zip(items[places], run_sums(is_shared, offsets_of(sizes)) / sizes, strict=True)
+            yield from ((text, self._id_of(item), share) for item, share in verdicts if share >= self.settings.threshold)
 
-    @cached_property
-    def _arrays(self) -> dict[str, np.ndarray]:
-        return map_arrays(self.path)
+    def candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Two rows: texts, and items that share a minimum with one of that text's windows and are anchored in it."""
+        partitions = [_SizePartition.from_arrays(upper, self.arrays) for upper in self.arrays["uppers"].tolist()]
+        collisions = [partition.collisions(hashes, offsets) for partition in partitions]
+        colliding = np.concatenate([np.empty(0, np.int64), *(band for bands in collisions for band in bands)]) >> 32
+        pairs = self._anchored(hashes, offsets, np.unique(colliding))
+        agreeing = (partition.agreeing(pairs, bands) for partition, bands in zip(partitions, collisions, strict=True))
+        return np.hstack([pairs[:, :0], *agreeing])
+
+    def _anchored(self, hashes: np.ndarray, offsets: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """Two rows: some of the given texts, and items of which they have an anchor; each pair once."""
+        anchors, counts = self.arrays["anchors"], np.diff(offsets)[texts]
+        present = hashes[ranges(offsets[texts], counts)]
+        first = np.searchsorted(anchors, present)
+        is_anchor = anchors.take(first, mode="clip") == present
+        texts, first = np.divmod(np.unique((np.repeat(texts, counts) << 32 | first)[is_anchor]), 1 << 32)
+        holders = np.searchsorted(anchors, anchors[first], "right") - first
+        pairs = np.repeat(texts, holders) << 32 | self.arrays["anchored"][ranges(first, holders)]
+        return np.array(np.divmod(np.unique(pairs), 1 << 32))
 
     def _id_of(self, item: int) -> int | None:
-        return None if self._arrays["id_is_null"][item] else int(self._arrays["item_ids"][item])
+        return None if self.arrays["id_is_null"][item] else int(self.arrays["item_ids"][item])
 
 
 @dataclass(frozen=True)
 class _SizePartition:
     """The MinHash signatures of the items with more than half of ``upper`` shingles and no more than that.
 
-    At similarities this low, bands of a single hash need the fewest hashes, so one equal minimum makes a candidate.
+    At similarities this low, bands of a single hash need the fewest hashes, so one equal minimum is a collision.
     """
 
     upper: int
     multipliers: np.ndarray
     items: np.ndarray
+    signatures: np.ndarray
     minima: np.ndarray
     sieve: np.ndarray
 
@@ -170,23 +219,22 @@ class _SizePartition:
         multipliers = scrambled(np.arange(1, bands + 1, dtype=np.uint64)).astype(np.uint32) | 1
         hashes, starts = hashes.astype(np.uint32), offsets_of(sizes)[:-1]
         signatures = np.array([np.minimum.reduceat(hashes * multiplier, starts) for multiplier in multipliers])
-        by_minimum = items.astype(np.int32)[np.argsort(signatures, axis=1)]
         # Marks the low bits of every minimum, which rules out nearly all windows without a search.
         sieve = np.zeros(1 << min(24, (64 * signatures.size).bit_length()), bool)
         sieve[signatures & (len(sieve) - 1)] = True
-        return cls(upper, multipliers, by_minimum, np.sort(signatures, axis=1), sieve)
+        return cls(upper, multipliers, items, signatures, np.sort(signatures, axis=1), sieve)
 
     @classmethod
     def from_arrays(cls, upper: int, arrays: Mapping[str, np.ndarray]) -> "_SizePartition":
-        multipliers, *by_band, sieve = (arrays[f"{upper}.{field.name}"] for field in fields(cls)[1:])
-        return cls(upper, multipliers, *(each.reshape(len(multipliers), -1) for each in by_band), sieve.view(bool))
+        multipliers, items, *by_band, sieve = (arrays[f"{upper}.{field.name}"] for field in fields(cls)[1:])
+        return cls(upper, multipliers, items, *(each.reshape(-1, len(items)) for each in by_band), sieve.view(bool))
 
     def arrays(self) -> dict[str, np.ndarray]:
         named = vars(self) | {"sieve": self.sieve.view(np.uint8)}
         return {f"{self.upper}.{field.name}": named[field.name].ravel() for field in fields(self)[1:]}
 
-    def candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Two rows: texts, and items that share a minimum with one of that text's windows."""
+    def collisions(self, hashes: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+        """For each band, the distinct ``text << 32 | minimum`` of the windows whose minimum some item has too."""
         # A window is two neighbouring strides. The last stride of a text is filled up with its last shingle.
         counts = -(-np.diff(offsets) // self.upper)
         owners = np.repeat(np.arange(len(counts)), counts)
@@ -194,11 +242,19 @@ class _SizePartition:
         strides = hashes.astype(np.uint32)[np.minimum(starts + np.arange(self.upper)[:, None], ends - 1)]
         following = np.arange(len(owners)) + (starts + self.upper < ends)
 
-        pairs = np.empty(0, np.int64)
-        for multiplier, minima, items in zip(self.multipliers, self.minima, self.items, strict=True):
+        bands = []
+        for multiplier, minima in zip(self.multipliers, self.minima, strict=True):
             least = (strides * multiplier).min(axis=0)
             least = np.minimum(least, least[following])
             windows = np.flatnonzero(self.sieve[least & (len(self.sieve) - 1)])
-            first, end = (np.searchsorted(minima, least[windows], side) for side in ("left", "right"))
-            pairs = np.union1d(pairs, np.repeat(owners[windows], end - first) << 32 | items[ranges(first, end - first)])
-        return np.array(np.divmod(pairs, 1 << 32))
+            windows = windows[minima.take(np.searchsorted(minima, least[windows]), mode="clip") == least[windows]]
+            bands.append(np.unique(owners[windows] << 32 | least[windows]))
+        return bands
+
+    def agreeing(self, pairs: np.ndarray, collisions: list[np.ndarray]) -> np.ndarray:
+        """The pairs (text, item) whose item is in this partition and has one of the text's collisions."""
+        texts, items = pairs = pairs[:, np.isin(pairs[1], self.items)]
+        members, agrees = np.searchsorted(self.items, items), np.zeros(len(items), bool)
+        for signature, found in zip(self.signatures, collisions, strict=True) if len(items) else ():
+            agrees |= np.isin(texts << 32 | signature[members], found)
+        return pairs[:, agrees]

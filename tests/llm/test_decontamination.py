@@ -1,8 +1,12 @@
 import random
+from functools import partial
+from itertools import product
 
+import pyarrow as pa
 import pytest
 
-from tallyseal.llm.decontamination import Containment, find_contamination
+from tallyseal.llm.decontamination import Containment, _index_arrays, _ItemIndex, find_contamination
+from tallyseal.llm.words import plain_words, shingles
 from tests.llm.corpus import by_id, documents, edited, prose
 from tests.support import table
 
@@ -36,7 +40,32 @@ def test_layout_is_ignored_and_items_do_not_span_documents(spark):
     items = table(spark, ITEMS, (1, "What is the capital of France?"), (2, "too short"), (3, None))
     texts = ["Q: WHAT is the\ncapital, of “France”", "what is the", "capital of france", "too short", None]
     found = by_id(find_contamination(documents(spark, texts), items))
-    assert [row.contaminated for row in found] == [True, False, False, False, False]
+    assert [row.contaminated for row in found] == [True, False, False, True, False]
+
+
+def test_items_shorter_than_a_shingle_are_found_as_whole_sequences(spark):
+    texts = [prose(seed, seed % 30) for seed in range(120)]
+    items = [" ".join(prose(seed, 9).split()[seed % 3 :][: 1 + seed % 5]) for seed in range(60)]
+    benchmark = table(spark, ITEMS, *enumerate(items))
+    found = find_contamination(documents(spark, texts), benchmark, Containment(block_bytes=9000))
+    expected = [[(number, 1) for number, item in enumerate(items) if f" {item} " in f" {text} "] for text in texts]
+    assert [list(map(tuple, row.leaks)) for row in by_id(found)] == expected
+    assert {len(items[number].split()) for leaks in expected for number, _ in leaks} == {1, 2, 3, 4, 5}
+
+
+@pytest.mark.parametrize("count", [100, 4000])
+def test_an_instruction_that_all_items_share_makes_no_candidates(count):
+    instruction, search = prose(-1, 30), Containment()
+    items = [f"{instruction} {prose(1000 + number, 8 + number % 20)}" for number in range(count)]
+    texts = [f"{prose(seed, 50)} {instruction} filler {prose(-seed, 50)}" for seed in range(2, 200)]
+    texts += [f"{prose(seed, 50)} {edited(items[seed], seed, seed % 3)}" for seed in range(30)]
+    index = _ItemIndex(_index_arrays(pa.table({"item_id": range(count), "text": items}), search), search)
+    shingled = partial(shingles, plain_words(pa.array(texts)))
+
+    pairs = product(enumerate(map(shingle_set, texts)), enumerate(map(shingle_set, items)))
+    shares = ((text, item, len(wanted & has) / len(wanted)) for (text, has), (item, wanted) in pairs)
+    assert sorted(index.leaks(shingled)) == [leak for leak in shares if leak[2] >= 0.8]
+    assert index.candidates(*shingled(5)).shape[1] < 60
 
 
 def test_items_are_indexed_by_tasks_and_never_gathered(spark, monkeypatch):
