@@ -10,6 +10,8 @@ in the same class already or provably too different, yet pairs are never emitted
    groups, and a group of true copies however large it is.
 3. In a group of several tiles, the texts that are still outside its largest class meet every other tile. Texts with
    too many shingles of their own are exempt, which disposes of those that merely share boilerplate.
+
+A Bloom filter picks out the texts that have to be compared or dropped, so the others are never shuffled.
 """
 
 import math
@@ -30,6 +32,7 @@ from tallyseal.llm.arrays import (
     scrambled,
     sum_by_key,
 )
+from tallyseal.llm.bloom import filter_of
 from tallyseal.llm.columns import whole_text
 from tallyseal.llm.components import connected_components
 from tallyseal.llm.packets import PACKET_TYPE, pack, unpack
@@ -49,16 +52,30 @@ _SHARED = -1
 class Similarity:
     """Texts are near copies from a probability Jaccard similarity of ``threshold`` over shingles of ``shingle_words``.
 
-    A pair of similarity s shares no band with a chance of ``(1 - s ** band_size) ** bands``: by default 6e-5 at 0.8
-    and 3e-11 at 0.9. ``tile_bytes`` is about the text that one task compares, and does not change the result.
+    A signature of at most ``registers`` is cut into the longest bands with which a pair that just reaches the threshold
+    shares none with a chance below ``miss_rate``. By default those are 32 bands of 6, which miss 6e-5 at 0.8 and 3e-11
+    at 0.9. ``tile_bytes`` is about the text that one task compares, and does not change the result.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    bands: int = 32
-    band_size: int = 6
+    registers: int = 192
+    miss_rate: float = 1e-4
     tile_bytes: int = 2 << 20
 
+    def __post_init__(self) -> None:
+        if not self.band_size:
+            raise ValueError(f"{self.registers} registers are too few to find pairs at {self.threshold} so surely")
+
+    @property
+    def band_size(self) -> int:
+        misses = {size: (1 - self.threshold**size) ** (self.registers // size) for size in range(1, self.registers + 1)}
+        return max((size for size, chance in misses.items() if chance <= self.miss_rate), default=0)
+
+    @property
+    def bands(self) -> int:
+        return self.registers // self.band_size
+
 
 def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Each row's ``doc_id``, its ``class_id`` and ``class_size``, and whether it is the one row ``kept`` of its class.
@@ -66,22 +83,26 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
     That is the row with the smallest ``doc_id``, which also names the class; null ids come last, and a digest of the
     text breaks ties. Case, spacing and punctuation are ignored. A text of fewer words than a shingle matches only the
     same words, and one without words only the same text; null equals empty. Repeated rows are copies like any other.
-    Only ``doc_id`` and ``text`` are read.
+    A very long text is compared whole, in about linear time. Only ``doc_id`` and ``text`` are read.
     """
     return _classified(documents, similarity).select("doc_id", "class_id", "class_size", "kept")
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that :func:`near_duplicate_classes` keeps, with all their columns."""
-    keepers = _classified(documents, similarity).where("kept").select("row_key")
-    return _rows_of(documents, keepers, F.struct("*").alias("row")).select("row.*")
+    copies = stored(_classified(documents, similarity).where("class_size > 1").select("doc_id", "row_key", "kept"))
+    losers = copies.groupBy("row_key").agg(F.bool_or("kept").alias("kept")).where("NOT kept")
+    may_be_copy = _may_be_among(copies)
+    winners = _distinct_rows(documents.where(may_be_copy), F.struct("*").alias("row")).join(losers, "row_key", "anti")
+    return documents.where(~may_be_copy).union(winners.select("row.*"))
 
 
 def _classified(documents: DataFrame, similarity: Similarity) -> DataFrame:
     rows = _sketched(documents, similarity)
     members = _group_members(rows.where("node = original"), similarity)
-    wanted = rows.join(members.select("node").distinct(), "node").select("row_key", "node", "bands")
-    bodies = stored(_rows_of(documents, wanted, whole_text().alias("text")).drop("row_key"))
+    wanted = stored(rows.join(members.select("node").distinct(), "node").select("doc_id", "row_key", "node", "bands"))
+    texts = _distinct_rows(documents.where(_may_be_among(wanted)), whole_text().alias("text"))
+    bodies = stored(texts.join(wanted, "row_key").select("text", "node", "bands"))
 
     copies = rows.selectExpr("node", "original AS root")
     classes = connected_components(copies.union(_verified(_own_tiles(members), bodies, similarity)))
@@ -105,9 +126,14 @@ def _row_key(digest: Column) -> Column:
     return F.concat(digest, F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")).alias("row_key")
 
 
-def _rows_of(documents: DataFrame, wanted: DataFrame, content: Column) -> DataFrame:
-    """The ``content`` of one document for each wanted ``row_key``. Repeated rows are thinned before the shuffle."""
-    return documents.select(_row_key(_digest()), content).dropDuplicates(["row_key"]).join(wanted, "row_key")
+def _may_be_among(rows: DataFrame) -> Column:
+    """True for every document that has the id of one of the rows, and for few others."""
+    return filter_of(rows, F.xxhash64("doc_id")).might_contain(F.xxhash64("doc_id"))
+
+
+def _distinct_rows(documents: DataFrame, content: Column) -> DataFrame:
+    """The ``content`` of one document for each ``row_key``. Repeated rows are thinned before the shuffle."""
+    return documents.select(_row_key(_digest()), content).dropDuplicates(["row_key"])
 
 
 def _with_roots(rows: DataFrame, classes: DataFrame) -> DataFrame:
@@ -116,14 +142,15 @@ def _with_roots(rows: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _sketched(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row as a numbered ``node`` with its ``bands``, and the first node with the same text as ``original``."""
+    bands, band_size = similarity.bands, similarity.band_size
 
     def band_keys(texts: pa.Array) -> pa.ListArray:
         sets = weighted_shingles(texts, similarity.shingle_words)
-        size = similarity.bands * similarity.band_size
+        size = bands * band_size
         signatures = np.array([signature(members, size) for members in sets if len(members.elements)], np.uint64)
         registers = scrambled(signatures.reshape(-1, size) + np.arange(size, dtype=np.uint64))
-        keys = registers.reshape(-1, similarity.band_size).sum(axis=1).view(np.int64)
-        return list_array(offsets_of([similarity.bands * bool(len(members.elements)) for members in sets]), keys)
+        keys = registers.reshape(-1, band_size).sum(axis=1).view(np.int64)
+        return list_array(offsets_of([bands * bool(len(members.elements)) for members in sets]), keys)
 
     sketches = stored(
         documents.select(

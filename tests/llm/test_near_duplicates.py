@@ -1,14 +1,16 @@
+import math
 import random
+from collections import Counter
 from itertools import combinations, pairwise
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
+from tallyseal.llm import near_duplicates
 from tallyseal.llm.arrays import scrambled
 from tallyseal.llm.components import connected_components
-from tallyseal.llm.near_duplicates import Similarity, near_duplicate_classes
-from tallyseal.llm.probminhash import WeightedSet, probability_jaccard, signature, weighted_shingles
+from tallyseal.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
+from tallyseal.llm.probminhash import WeightedSet, probability_jaccard, signature
 from tests.llm.corpus import by_id, documents, edited, prose
 from tests.support import rows_of, table
 
@@ -19,6 +21,19 @@ def weighted_set(weights):
     return WeightedSet(np.sort(elements), (weights[present] / weights.sum())[np.argsort(elements)])
 
 
+def shingle_weights(text):
+    words = text.split()
+    counts = Counter(tuple(words[start : start + 5]) for start in range(len(words) - 4))
+    return Counter({shingle: 1 + math.log(count) for shingle, count in counts.items()})
+
+
+def similarity(first, second):
+    """Probability Jaccard by its definition. Shingles with the same two weights give the same term."""
+    kinds = Counter((first[shingle], second[shingle]) for shingle in first.keys() | second.keys())
+    common = ((a, b, count) for (a, b), count in kinds.items() if a and b)
+    return sum(count / sum(n * max(x / a, y / b) for (x, y), n in kinds.items()) for a, b, count in common)
+
+
 def smallest_linked(count, links):
     roots = list(range(count))
     for first, second in links:
@@ -38,8 +53,8 @@ def test_signatures_estimate_the_probability_jaccard_similarity(elements):
     assert agreement == pytest.approx(by_definition, abs=0.03)
 
 
-@pytest.mark.parametrize("tile_bytes", [Similarity().tile_bytes, 60_000])
-def test_classes_equal_those_of_comparing_all_pairs(spark, tile_bytes):
+@pytest.mark.parametrize(("threshold", "tile_bytes"), [(0.8, 2 << 20), (0.8, 60_000), (0.5, 2 << 20)])
+def test_classes_equal_those_of_comparing_all_pairs(spark, threshold, tile_bytes):
     drifting = [prose(2)]
     for seed in range(12):
         drifting.append(edited(drifting[-1], seed, 3))
@@ -52,15 +67,34 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, tile_bytes):
         *map(prose, range(10, 30)),
     ]
     random.Random(0).shuffle(texts)
-    sets = weighted_shingles(pa.array(texts), 5)
-    links = [(i, j) for i, j in combinations(range(len(sets)), 2) if probability_jaccard(sets[i], sets[j]) >= 0.8]
+    sets = list(map(shingle_weights, texts))
+    links = [(i, j) for i, j in combinations(range(len(sets)), 2) if similarity(sets[i], sets[j]) >= threshold - 1e-9]
     expected = smallest_linked(len(texts), links)
 
-    found = by_id(near_duplicate_classes(documents(spark, texts), Similarity(tile_bytes=tile_bytes)))
+    found = by_id(near_duplicate_classes(documents(spark, texts), Similarity(5, threshold, tile_bytes=tile_bytes)))
 
     assert list(map(tuple, found)) == [(n, root, expected.count(root), n == root) for n, root in enumerate(expected)]
 
 
+def test_the_bands_follow_from_the_threshold():
+    assert [(each.bands, each.band_size) for each in (Similarity(), Similarity(threshold=0.5))] == [(32, 6), (96, 2)]
+    with pytest.raises(ValueError, match="too few"):
+        Similarity(threshold=0.01)
+
+
+def test_texts_without_a_copy_are_not_shuffled(spark, monkeypatch):
+    shuffled, distinct_rows = [], near_duplicates._distinct_rows
+
+    def counted(rows, content):
+        shuffled.append(rows.count())
+        return distinct_rows(rows, content)
+
+    monkeypatch.setattr(near_duplicates, "_distinct_rows", counted)
+    texts = [*map(prose, range(1000)), *(edited(prose(seed), seed, 1) for seed in range(20))]
+    assert rows_of(drop_near_duplicates(documents(spark, texts)), "doc_id", "text") == list(enumerate(texts[:1000]))
+    assert len(shuffled) == 2 and all(40 <= rows < 60 for rows in shuffled)
+
+
 def test_short_empty_and_repeated_rows(spark):
     rows = [(1, None), (2, ""), (3, "?"), (4, "!"), (None, "a b"), *[(6, "A, b.")] * 2, (7, "a b c"), (None, "z")]
     assert rows_of(near_duplicate_classes(table(spark, "doc_id bigint, text string", *rows))) == [
