@@ -70,7 +70,11 @@ def _sorted_events(points: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 
 def _reopened(events: DataFrame) -> DataFrame:
-    """A copy of each opening event for every later run that its interval reaches."""
+    """A copy of each opening event for every later run that its interval reaches.
+
+    The stretches of an interval, one in each part of the sorted order, are dealt to all tasks before they are copied.
+    """
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = events.groupBy("part").agg(F.min("run").alias("first_run"), F.max("run").alias("last_run"))
     closings = events.where(f"kind = {_CLOSE}").selectExpr("prefix", "part AS closing_part", "run AS closing_run")
     return (
@@ -81,5 +85,6 @@ def _reopened(events: DataFrame) -> DataFrame:
         .join(parts, "part")
         .selectExpr("*", "greatest(run + 1, first_run) AS since", "least(closing_run, last_run) AS until")
         .where("since <= until")
+        .repartition(tasks)
         .selectExpr("position", "kind", "entry", "explode(sequence(since, until)) AS run")
     )

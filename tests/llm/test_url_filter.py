@@ -1,8 +1,8 @@
 import random
 
-from tallyseal.llm.prefix_sweep import enclosing_prefixes
+from tallyseal.llm.prefix_sweep import _reopened, _sorted_events, enclosing_prefixes
 from tallyseal.llm.url_filter import RULE_SCHEMA, judge_urls
-from tests.support import rows_of, session_settings, table
+from tests.support import rows_of, session_settings, table, task_loads
 
 PAGES = "page_id bigint, url string"
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -63,3 +63,11 @@ def test_a_key_gets_all_its_prefixes_shortest_first(spark):
     prefixes = table(spark, "key string, entry string", *((key, key) for key in ("", "a", "abc", "abd")))
     found = enclosing_prefixes(points, prefixes)
     assert rows_of(found, "point", "entries") == [(1, ["", "a", "abc"]), (2, ["", "a"]), (3, [""]), (4, [""])]
+
+
+def test_a_broad_rule_is_opened_again_by_all_tasks_alike(spark):
+    points = spark.range(100_000, numPartitions=4).selectExpr("concat('com.site', id) AS key", "id AS point")
+    with session_settings(spark, MANY_PARTITIONS):
+        events = _sorted_events(points, table(spark, "key string, entry int", ("com.", 1)))
+    loads = task_loads(_reopened(events))
+    assert len(loads) == 8 and max(loads) < 1.5 * sum(loads) / 8
