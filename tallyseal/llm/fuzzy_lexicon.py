@@ -26,6 +26,7 @@ _TOO_FAR = MAX_EDITS + 1
 _WORDS_AT_ONCE = 1 << 12
 _STATES_AT_ONCE = 1 << 18
 _HEAD_LETTERS = 8
+_LENGTHS_APART = 32
 
 
 def allowed_edits(term: str) -> int:
@@ -49,24 +50,34 @@ def _shortened_heads(words: pa.Array, edits: int) -> Iterator[np.ndarray]:
         yield from (sum(map(np.multiply, left, factors)) for left in combinations(head, size))
 
 
+def _trie(terms: Sequence[str]) -> tuple[list[tuple[int, str]], list[list[int]]]:
+    """The (parent, letter) of each node from 1, level by level, and each term's path from the root, which is node 0."""
+    nodes, paths = {}, [[0] for _ in terms]
+    unfinished = sorted(zip(terms, paths, strict=True))
+    while unfinished := [(term, path) for term, path in unfinished if len(path) <= len(term)]:
+        for term, path in unfinished:
+            path.append(nodes.setdefault((path[-1], term[len(path) - 1]), len(nodes) + 1))
+    return list(nodes), paths
+
+
 class FuzzyLexicon:
     """A trie of distinct terms. A word matches a term within :func:`allowed_edits`, wherever those fall."""
 
     def __init__(self, terms: Sequence[str]) -> None:
-        prefixes = {"", *(term[: end + 1] for term in terms for end in range(len(term)))}
-        nodes = {prefix: node for node, prefix in enumerate(sorted(prefixes, key=lambda text: (len(text), text)))}
-        parents = np.array([nodes[prefix[:-1]] for prefix in nodes if prefix], int)
-        self._letters = np.array([ord(prefix[-1]) if prefix else 0 for prefix in nodes], np.uint32)
-        self._first_child = 1 + offsets_of(np.bincount(parents, minlength=len(nodes)))
-        self._term = np.full(len(nodes), NO_TERM)
-        self._term_edits = np.full(len(nodes), -1, np.int8)
+        links, paths = _trie(terms)
+        self._letters = np.array([0, *(ord(letter) for _, letter in links)], np.uint32)
+        nodes = len(self._letters)
+        self._first_child = 1 + offsets_of(np.bincount(np.array([parent for parent, _ in links], int), minlength=nodes))
+        self._term = np.full(nodes, NO_TERM)
+        self._term_edits = np.full(nodes, -1, np.int8)
         # By node and length of word: the most edits that any term below allows such a word, or -1 if none can match.
-        self._slack = np.full((len(nodes), max(map(len, terms), default=0) + _TOO_FAR + 1), -1, np.int8)
-        for number, term in enumerate(terms):
+        # The last length stands for all longer ones too.
+        last = min(max(map(len, terms), default=0) + _TOO_FAR, _LENGTHS_APART)
+        self._slack = np.full((nodes, last + 1), -1, np.int8)
+        for number, (term, path) in enumerate(zip(terms, paths, strict=True)):
             edits = allowed_edits(term)
-            self._term[nodes[term]], self._term_edits[nodes[term]] = number, edits
-            path = [nodes[term[: end + 1]] for end in range(len(term))]
-            lengths = slice(len(term) - edits, len(term) + edits + 1)
+            self._term[path[-1]], self._term_edits[path[-1]] = number, edits
+            lengths = slice(min(len(term) - edits, last), len(term) + edits + 1)
             self._slack[path, lengths] = np.maximum(self._slack[path, lengths], edits)
 
         bits = min(24, 12 + len(terms).bit_length())

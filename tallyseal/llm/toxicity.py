@@ -3,6 +3,8 @@
 The lexicon is learned from labelled documents, so it covers their languages. A hit counts less if it is misspelled,
 stands in quotation marks or is reported speech, and more if it is aimed at the reader. A logistic model, fitted on the
 same documents, turns the evidence into a probability.
+
+A learned lexicon has no limit but the number of examples. It lives in the shared folder, where the tasks read it.
 """
 
 import math
@@ -14,7 +16,8 @@ from itertools import pairwise, starmap
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyseal.llm.arrays import matrix_rows, scrambled
@@ -22,11 +25,15 @@ from tallyseal.llm.columns import whole_text
 from tallyseal.llm.fuzzy_lexicon import NO_TERM, FuzzyLexicon
 from tallyseal.llm.labels import label_sample
 from tallyseal.llm.logistic import Logistic, sigmoid
+from tallyseal.llm.shared_files import shared_folder
 from tallyseal.llm.tasks import map_slices, per_text
 from tallyseal.llm.words import PUNCTUATION, WHITESPACE, Words, shingles, split_words
 from tallyseal.operators.combine import stack
+from tallyseal.operators.skew import with_group_totals
 from tallyseal.session import run_together
 from tallyseal.sources.scratch import stored
+from tallyseal.sources.tables import literal_table
+from tallyseal.sources.task_files import locate
 
 # Characters that stand in for letters, quotation marks, and the words that tell how a nearby insult is meant.
 _LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
@@ -42,7 +49,7 @@ _CUE_WINDOW, _QUOTE_WINDOW, _BURST_WINDOW = 4, 20, 100
 
 # How often a true term is taken to stand in a toxic document, and about how many terms a corpus has.
 _TERM_PRECISION, _EXPECTED_TERMS = 0.9, 40
-_LONGEST_TERM, _LEAST_WEIGHT = 64, 0.1
+_LEAST_WEIGHT = 0.1
 
 # Two texts that just reach this similarity agree in none of the bands with a chance of 2e-4.
 _COPY_SHINGLE_WORDS, _COPY_SIMILARITY, _COPY_BANDS, _BAND_HASHES = 4, 0.8, 12, 3
@@ -51,6 +58,37 @@ _COPY_SHINGLE_WORDS, _COPY_SIMILARITY, _COPY_BANDS, _BAND_HASHES = 4, 0.8, 12, 3
 _UNTRAINED = Logistic((1.5, 1.5, 0.0), -2.0)
 
 
+class StoredWords(Mapping[str, float]):
+    """Words and their weights, heaviest first, in a table that is read where they are first needed."""
+
+    def __init__(self, folder: str) -> None:
+        self.folder = folder
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "StoredWords":
+        """From rows (word, weight) with distinct words."""
+        rows.write.parquet(folder := shared_folder(rows.sparkSession, "lexicon"))
+        return cls(folder)
+
+    def __getitem__(self, word: str) -> float:
+        return self._weights[word]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._weights)
+
+    def __len__(self) -> int:
+        return len(self._weights)
+
+    def __reduce__(self) -> tuple:
+        return StoredWords, (self.folder,)
+
+    @cached_property
+    def _weights(self) -> dict[str, float]:
+        system, location = locate(self.folder)
+        table = pq.read_table(location, filesystem=system, use_threads=False)
+        return dict(sorted(zip(*table.to_pydict().values(), strict=True), key=lambda entry: (-entry[1], entry[0])))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """``terms`` maps lower-case words to weights up to 1. ``ordinary`` words are never taken for misspelled terms."""
@@ -86,27 +124,24 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    documents: DataFrame,
-    labels: DataFrame,
-    known_terms: Collection[str] = (),
-    max_examples: int = 100_000,
-    max_words: int = 50_000,
+    documents: DataFrame, labels: DataFrame, known_terms: Collection[str] = (), max_examples: int = 100_000
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_examples`` of the ``labels`` (doc_id, label), in which 1 is toxic.
 
-    Copies and near copies count once. The lexicon has the ``known_terms`` and at most ``max_words`` learned ones, and
-    as many ordinary look-alikes. Without usable labels the model has only the known terms.
+    Copies and near copies count once. The lexicon has the ``known_terms`` and every telling word of the examples,
+    however long, and all their ordinary look-alikes. Without usable labels it has only the known terms. Other columns
+    of both tables are not read.
     """
     labelled = documents.select("doc_id", "text").join(label_sample(labels, max_examples), "doc_id")
     examples = stored(_without_copies(labelled))
     usage = stored(_usage(examples))
     weight = _term_weight(examples, usage).alias("weight")
+    known = literal_table(documents.sparkSession, [(term, 1.0) for term in known_terms], "word string, weight double")
 
     def learned_from(counts: DataFrame) -> ToxicityModel:
         telling = counts.select("word", weight).where(F.col("weight") >= _LEAST_WEIGHT)
-        terms = dict(telling.orderBy(F.desc("weight"), "word").take(max_words)) | dict.fromkeys(known_terms, 1.0)
-        terms = dict(sorted(terms.items(), key=lambda item: (-item[1], item[0])))
-        return ToxicityModel(terms, _ordinary_lookalikes(counts, FuzzyLexicon(list(terms)), max_words))
+        terms = StoredWords.of(telling.union(known).groupBy("word").agg(F.max("weight").alias("weight")))
+        return ToxicityModel(terms, _ordinary_lookalikes(counts, ToxicityModel(terms)))
 
     # Each example is calibrated on the lexicon as it would be without that example, which is what a new text meets.
     one_left_out = [usage.where(F.col(side) > 0).withColumn(side, F.col(side) - 1) for side in ("clean", "toxic")]
@@ -118,20 +153,20 @@ def fit_toxicity(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's ``doc_id``, its ``score`` from 0 to 1, and ``predicted``, which is 1 from a score of 0.5.
 
-    The score depends on the text alone, so repeated rows score alike. A null or empty text scores as one without hits.
+    The score depends on the text alone, so repeated rows score alike and other columns are not read. A null or empty
+    text scores as one without hits, and a very long one is searched whole, in linear time.
     """
-    scored = documents.select("doc_id", _score(documents, model).alias("score"))
+    scored = documents.select("doc_id", _score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows that :func:`score_toxicity` does not predict to be toxic, with all their columns."""
-    return documents.where(_score(documents, model) < 0.5)
+    return documents.where(_score(model) < 0.5)
 
 
-def _score(documents: DataFrame, model: ToxicityModel) -> Column:
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    return per_text(lambda texts: pa.array(shared.value.scores(texts)), "double")
+def _score(model: ToxicityModel) -> Column:
+    return per_text(lambda texts: pa.array(model.scores(texts)), "double")
 
 
 def _spellings(words: pa.Array) -> pa.Array:
@@ -145,7 +180,7 @@ def _spellings(words: pa.Array) -> pa.Array:
 
 
 def _is_among(words: pa.Array, members: Collection[str]) -> np.ndarray:
-    return pc.is_in(words, pa.array(members, words.type)).to_numpy(zero_copy_only=False)
+    return pc.is_in(words, pa.array(list(members), words.type)).to_numpy(zero_copy_only=False)
 
 
 def _context_factors(raw: Words, spellings: pa.Array, hits: np.ndarray) -> np.ndarray:
@@ -200,8 +235,9 @@ def _without_copies(labelled: DataFrame) -> DataFrame:
         .agg(F.min("row").alias("row"), F.first("bands").alias("bands"))
     )
     banded = distinct.select("row", "label", F.posexplode("bands").alias("band", "key"))
-    earlier = F.min("row").over(Window.partitionBy("label", "band", "key")).alias("earlier")
-    suspects = stored(banded.select(F.col("row").alias("later"), earlier).where("later != earlier").distinct())
+    buckets = banded.selectExpr("row AS later", "xxhash64(label, band, key) AS bucket")
+    shared = with_group_totals(buckets, "bucket", "later", {"earlier": F.min("later"), "size": F.count("*")}, "size > 1")
+    suspects = stored(shared.select("later", "earlier").where("later != earlier").distinct())
     originals = (
         distinct.join(_near_copies(keyed, suspects), "row", "left_anti")
         .groupBy(F.col("row.doc_id"))
@@ -257,14 +293,14 @@ def _term_weight(examples: DataFrame, usage: DataFrame) -> Column:
     for_term = F.col("toxic") * math.log(_TERM_PRECISION / base_rate) + math.log(prior_odds)
     against_term = F.col("clean") * math.log((1 - base_rate) / (1 - _TERM_PRECISION))
     weight = F.expr("pow(toxic / (toxic + clean), 2)") / (1 + F.exp(against_term - for_term))
-    return F.when(F.expr(f"toxic >= 2 AND length(word) <= {_LONGEST_TERM}"), weight).otherwise(0.0)
+    return F.when(F.col("toxic") >= 2, weight).otherwise(0.0)
 
 
-def _ordinary_lookalikes(usage: DataFrame, lexicon: FuzzyLexicon, limit: int) -> tuple[str, ...]:
-    """The commonest words that lie near a term but are at home in clean texts."""
-    is_near = per_text(lambda words: pa.array(lexicon.match(words)[0] != NO_TERM), "boolean")
+def _ordinary_lookalikes(usage: DataFrame, model: ToxicityModel) -> StoredWords:
+    """The words that lie near one of the model's terms but are at home in clean texts."""
+    is_near = per_text(lambda words: pa.array(model.lexicon.match(words)[0] != NO_TERM), "boolean")
     near = usage.where("clean >= toxic").withColumnRenamed("word", "text").where(is_near)
-    return tuple(row.text for row in near.orderBy(F.desc("clean"), "text").take(limit))
+    return StoredWords.of(near.selectExpr("text AS word", "0D AS weight").hint("rebalance"))
 
 
 def _calibration(examples: DataFrame, model_by_label: Sequence[ToxicityModel]) -> Logistic:

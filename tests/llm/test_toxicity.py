@@ -1,6 +1,11 @@
 """The insults in these tests are made up for them."""
 
+import math
+import pickle
+import random
+
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -78,3 +83,41 @@ def test_examples_that_only_share_a_passage_are_all_learned_from(spark):
     texts = [*different, different[3], different[4].upper(), edited(different[5], 5, 1)]
     examples = _without_copies(documents(spark, texts).selectExpr("doc_id", "text", "1 AS label"))
     assert sorted(row.text for row in examples.collect()) == sorted(different)
+
+
+def score_word_by_word(text, terms, ordinary):
+    """The untrained score of a text whose only signs are straight quotation marks."""
+    raw = text.split()
+    words, evidence = [word.strip('"') for word in raw], [0] * len(raw)
+    for at, word in enumerate(words):
+        near = [(edit_distance(word, term), -weight) for term, weight in terms.items()]
+        edits, weight = min((hit for hit, term in zip(near, terms) if hit[0] <= allowed_edits(term)), default=(0, 0))
+        opened = max((place for place in range(at + 1) if raw[place].startswith('"')), default=-99)
+        closed = min((place for place in range(max(opened, 0), len(raw)) if raw[place].endswith('"')), default=-1)
+        around = words[max(at - 4, 0) : at + 5]
+        cues = (0.15, at <= closed <= opened + 20), (0.4, "said" in around), (1.5, "you" in around), (1, True)
+        if not (edits and word in ordinary):
+            evidence[at] = -weight * 0.6**edits * next(factor for factor, holds in cues if holds)
+    worst = max((sum(evidence[at : at + 100]) for at in range(len(raw))), default=0)
+    return 1 / (1 + math.exp(2 - 1.5 * math.log1p(sum(evidence)) - 1.5 * math.log1p(worst)))
+
+
+def test_scores_equal_those_of_judging_word_by_word(spark):
+    terms, ordinary, chance = {"nincompoop": 1.0, "dimwit": 0.8, "oaf": 0.5}, ("dimwits",), random.Random(0)
+    choices = [*terms, *ordinary, "nincompup", "dimwet", "oak", "you", "said", '"dimwit', 'oaf"', '"so"', '"so', 'so"']
+    texts = [" ".join(chance.choices([*choices, *["filler"] * 120], k=chance.randrange(300))) for _ in range(60)]
+    scored = by_id(score_toxicity(documents(spark, texts), ToxicityModel(terms, ordinary)))
+    expected = [score_word_by_word(text, terms, ordinary) for text in texts]
+    assert [row.score for row in scored] == pytest.approx(expected, abs=1e-3)
+
+
+def test_a_lexicon_keeps_every_term_however_many_and_long(spark):
+    coined = [f"zz{number}".translate(dict(enumerate("bcdfghjklm", ord("0")))) for number in range(51_000)]
+    terms = [*coined, "blockhead" * 200]
+    texts = [*(" ".join(random.Random(seed).sample(terms, len(terms))) for seed in range(8)), *map(prose, range(40))]
+    corpus = documents(spark, texts)
+
+    model = fit_toxicity(corpus, corpus.selectExpr("doc_id", "int(doc_id < 8) AS label"), known_terms=["dimwit"])
+
+    assert set(model.terms) == {*terms, "dimwit"} and len(pickle.dumps(model)) < 1000
+    assert list(model.lexicon.match(pa.array([terms[-1][:900] + terms[-1][901:]]))[1]) == [1]
