@@ -12,6 +12,11 @@ _BASE_PHRASES = (
 # The names and standard notices of common licenses, which also count with a few words changed.
 _NOTICES = (
     ("agpl", "Affero General Public License"),
+    (
+        "agpl",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License as published by the Free Software Foundation",
+    ),
     ("all-rights-reserved", "All rights reserved"),
     (
         "apache-2",
@@ -41,6 +46,12 @@ _NOTICES = (
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
     ),
     ("lgpl", "Lesser General Public License"),
+    ("lgpl", "Library General Public License"),
+    (
+        "lgpl",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation",
+    ),
     (
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "

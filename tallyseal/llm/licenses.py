@@ -38,9 +38,10 @@ def license_spans(documents: DataFrame, templates: DataFrame, voting: Voting = V
 
     The columns are ``doc_id``, ``label``, ``is_base``, the span's ``start`` and exclusive ``end`` in words, and
     ``score``: the template's words that were found, over the length of the template or of the span if that is longer.
-    A base template counts only verbatim. Templates without label or text are ignored, and repeated ones count once.
+    A base template counts only verbatim, and always. Of other spans that overlap, those stand whose label has the best
+    score there, all of them on a tie. Templates without label or text are ignored, and repeated ones count once.
     """
-    return _verified_spans(_votes(documents, templates, voting), voting).drop("row")
+    return _best_of_overlapping(_verified_spans(_votes(documents, templates, voting), voting)).drop("row")
 
 
 def scan_licenses(documents: DataFrame, templates: DataFrame, voting: Voting = Voting()) -> DataFrame:
@@ -49,11 +50,11 @@ def scan_licenses(documents: DataFrame, templates: DataFrame, voting: Voting = V
     ``n_base`` counts the places of base templates, and ``first_word`` and ``last_word`` are the smallest and largest
     start among them, or null. ``base_labels`` and ``labels`` list the distinct labels of those and of all spans,
     sorted and joined by commas, and ``score`` is the best span's. A null or empty text has 0 ``n_words``, no labels
-    and the score 0. Only ``doc_id`` and ``text`` are read.
+    and the score 0. A very long one is scanned whole, in linear time. Only ``doc_id`` and ``text`` are read.
     """
     votes = _votes(documents, templates, voting)
     found = (
-        _verified_spans(votes, voting)
+        _best_of_overlapping(_verified_spans(votes, voting))
         .groupBy("row")
         .agg(
             F.expr("count_if(is_base) AS n_base"),
@@ -137,3 +138,12 @@ def _verified_spans(votes: DataFrame, voting: Voting) -> DataFrame:
         .where(F.col("score") >= voting.min_score)
         .select("row", "doc_id", "label", "is_base", "start", "end", "score")
     )
+
+
+def _best_of_overlapping(spans: DataFrame) -> DataFrame:
+    """Related licenses have nearly the same notice, so one passage may match the templates of several."""
+    in_order = Window.partitionBy("row").orderBy("start")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    passages = spans.withColumn("opens", F.col("start") >= reached).withColumn("at", F.count_if("opens").over(in_order))
+    best, of_label = (F.max("score").over(Window.partitionBy("row", "at", *keys)) for keys in ((), ["label"]))
+    return passages.withColumn("wins", of_label == best).where("wins OR is_base").select(*spans.columns)

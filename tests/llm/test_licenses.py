@@ -1,8 +1,11 @@
+import random
+from collections import defaultdict
+
 import pytest
 
 from tallyseal.llm.license_templates import TEMPLATE_SCHEMA, TEMPLATES
 from tallyseal.llm.licenses import Voting, license_spans, scan_licenses
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, edited, prose
 from tests.support import rows_of, table
 
 # Notices that were altered for the test.
@@ -43,3 +46,50 @@ def test_base_phrases_count_at_every_place_and_only_verbatim(spark):
         (2, 5, 0, None, None, "", "gpl", 1.0),
         (3, 0, 0, None, None, "", "", 0.0),
     ]
+
+
+def test_the_best_of_overlapping_notices_wins(spark):
+    notice = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} General "
+        "Public License as published by the Free Software Foundation."
+    )
+    texts = [*map(notice.format, ["", "Affero", "Lesser"]), f"{notice.format('Lesser')} {notice.format('')} CC BY-NC"]
+    found = scan_licenses(documents(spark, texts), table(spark, TEMPLATE_SCHEMA, *TEMPLATES))
+    assert rows_of(found, "doc_id", "labels") == list(enumerate(["gpl", "agpl", "lgpl", "cc-by-nc,gpl,lgpl"]))
+
+
+def spans_by_comparing_all_places(words, template):
+    """(start, end, score) of each span of one template."""
+    votes = defaultdict(list)
+    for position in range(len(words) - 2):
+        for place in range(len(template) - 2):
+            if words[position : position + 3] == template[place : place + 3]:
+                votes[position - place].append(place)
+    bands = []
+    for diagonal in sorted(votes):
+        apart = not bands or diagonal - bands[-1][-1] > 5
+        if apart or len(template) - 2 in (len(votes[diagonal]), len(votes[bands[-1][-1]])):
+            bands.append([])
+        bands[-1].append(diagonal)
+    for band in bands:
+        positions = [diagonal + place for diagonal in band for place in votes[diagonal]]
+        covered = {place + step for diagonal in band for place in votes[diagonal] for step in range(3)}
+        start, end = min(positions), max(positions) + 3
+        if (score := len(covered) / max(len(template), end - start)) >= 0.8:
+            yield start, end, score
+
+
+def test_merged_spans_equal_those_of_comparing_all_places(spark):
+    chance, wording = random.Random(0), prose(1, 40)
+
+    def damaged():
+        words = edited(wording, chance.random(), chance.randrange(4)).split()
+        at = chance.randrange(40)
+        words[at : at + chance.randrange(4)] = ["extra"] * chance.randrange(8)
+        return f"{' '.join(words)} {prose(chance.random(), chance.randrange(4))}"
+
+    texts = [" ".join(damaged() for _ in range(number % 4)) for number in range(120)]
+    found = license_spans(documents(spark, texts), table(spark, TEMPLATE_SCHEMA, ("made-up", wording, False)))
+    each_text = (spans_by_comparing_all_places(text.split(), wording.split()) for text in texts)
+    expected = [(number, *span) for number, spans in enumerate(each_text) for span in spans]
+    assert rows_of(found, "doc_id", "start", "end", "score") == expected and 90 < len(expected) < 180
