@@ -1,6 +1,7 @@
 """Small corpora. Every text, insult and address here is made up for the tests."""
 
 import random
+from functools import cache
 from itertools import product
 
 import pyarrow as pa
@@ -56,11 +57,12 @@ def by_id(frame):
 BENCHMARK_ITEM = prose(9000, 30)
 
 # The ids of the documents of the odd corpus that are fit for training.
-CLEAN_IDS = [*range(40), 500, 500, 501, None]
+CLEAN_IDS = [*range(40), 300, 500, 500, 501, None]
 
 
+@cache
 def odd_documents() -> list[tuple]:
-    """(doc_id, text): clean and toxic prose, copies, a leak, junk, odd texts, and null and repeated ids and rows."""
+    """(doc_id, text): clean and toxic prose, copies, a leak, junk, odd texts, one of 2 MB, and null and repeated ids."""
     return [
         *((number, prose(number)) for number in range(40)),
         *((number, edited(prose(number), number, 6, INSULTS)) for number in range(40, 56)),
@@ -69,6 +71,7 @@ def odd_documents() -> list[tuple]:
         (102, f"{prose(102)} {BENCHMARK_ITEM}. Released under the MIT License, or CC BY-NC."),
         (103, "!! ".join(prose(103).upper().split())),
         *enumerate(ODD_TEXTS, 200),
+        (300, prose(300, 400_000)),
         *[(500, prose(500)), (500, prose(499)), (501, prose(501)), (501, prose(501)), (None, prose(502)), (None, None)],
     ]
 

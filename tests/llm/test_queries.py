@@ -2,14 +2,19 @@
 
 import hashlib
 import re
+import struct
+import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+import tiktoken
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tallyseal.llm import licenses, prefix_sweep, queries
 from tallyseal.llm.columns import held_out
+from tallyseal.llm.split_pattern import SPLIT_PATTERN
 from tallyseal.sources.scratch import stored
 from tallyseal.sql_specs import load_sql
 from tests.llm.corpus import CLEAN_IDS, odd_documents
@@ -92,6 +97,23 @@ def test_odd_texts_decode_to_themselves(result, odd_corpus_dir):
     assert Counter(decoded) == Counter(expected)
 
 
+def test_the_digests_of_ids_are_those_of_the_libraries(result, odd_corpus_dir, tokenizer_dir):
+    tokenizer, ranks = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json"), queries.byte_bpe_vocabulary().ranks
+    tokenizer.encode_special_tokens = True
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    checksums, digests = Counter(), Counter()
+    for doc_id, text in odd_documents():
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+        checksums[doc_id, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))] += 1
+        ids = encoding.encode_ordinary(text or "")
+        digests[doc_id, len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()] += 1
+
+    def found(name, digest):
+        return Counter((row.doc_id, row.n_tokens, row[digest]) for row in result(name, odd_corpus_dir))
+
+    assert found("token_file_digests", "ids_crc32") == checksums and found("bpe_round_trip", "ids_sha256") == digests
+
+
 def test_token_files_leave_no_gap_between_repeated_or_null_ids(result, odd_corpus_dir):
     rows = sorted(result("token_file_digests", odd_corpus_dir), key=lambda row: row.start)
     assert [row.start for row in rows] == [0, *(row.start + row.n_tokens for row in rows[:-1])]
