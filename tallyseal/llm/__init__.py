@@ -1,10 +1,11 @@
-"""Preparing text for training language models: filtering, deduplication, scoring and tokenizing.
+"""Preparing text for training language models: filtering, deduplication, search, scoring and tokenizing.
 
 The operators share these conventions:
 
 - They read only the columns that they name, so other columns may be called anything, and a filter returns the rows
   that it keeps exactly as it got them.
-- A null text is an empty text, and bytes that are not UTF-8 are read as U+FFFD. Texts are always processed whole.
-- A result has one row per input row. ``doc_id`` is an integer that is carried along; it may be null and may repeat.
+- A null text is an empty text, and bytes that are not UTF-8 are read as U+FFFD. Texts are always processed whole:
+  a task takes a few megabytes of them at a time, or one longer text, and needs some thirty times that in memory.
+- Verdicts and scores come one per input row. ``doc_id`` is a carried-along integer that may be null and may repeat.
 - An empty table gives an empty result with the usual columns.
 """

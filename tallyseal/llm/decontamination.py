@@ -155,7 +155,7 @@ class _ItemIndex:
 
     def leaks(self, shingled: _Shingler) -> Iterator[tuple[int, int | None, float]]:
         """Each text that holds an item, with the item's id and its containment."""
-        # The only shingle of a short item is its own minimum and its own anchor, and finding it is all the proof needed.
+        # The only shingle of a short item is its own minimum and its own anchor, and finding it is proof enough.
         for hashes, offsets in map(shingled, self.arrays["short_widths"].tolist()):
             pairs = self._anchored(hashes, offsets, np.arange(len(offsets) - 1))
             yield from ((text, self._id_of(item), 1.0) for text, item in pairs.T)
@@ -166,8 +166,9 @@ class _ItemIndex:
             sizes = self.arrays["sizes"][items[places]]
             wanted = self.arrays["shingles"][ranges(self.arrays["starts"][items[places]], sizes)]
             is_shared = np.isin(wanted, hashes[offsets[text] : offsets[text + 1]])
-            verdicts = zip(items[places], run_sums(is_shared, offsets_of(sizes)) / sizes, strict=True)
-            yield from ((text, self._id_of(item), share) for item, share in verdicts if share >= self.settings.threshold)
+            for item, share in zip(items[places], run_sums(is_shared, offsets_of(sizes)) / sizes, strict=True):
+                if share >= self.settings.threshold:
+                    yield text, self._id_of(item), share
 
     def candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Two rows: texts, and items that share a minimum with one of that text's windows and are anchored in it."""

@@ -5,8 +5,8 @@ exact count and its own id; words are told apart by a 64-bit hash. Smoothing is
 of the whole corpus, however many shards there are.
 
 A model is a folder of shards that grows with its corpus, and is never broadcast or gathered. A task looks the words of
-a slice of texts up in the word shards, which it memory-maps. Scoring then routes the slice's trigrams to the shards that
-know them. Each shard is searched for the questions of many slices at once, and one sum per text is routed back.
+a slice of texts up in the word shards, which it memory-maps. Scoring then routes the slice's trigrams to the shards
+that know them. Each shard is searched for the questions of many slices at once, and one sum per text is routed back.
 """
 
 from collections.abc import Iterable, Iterator

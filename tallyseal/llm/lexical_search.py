@@ -168,7 +168,7 @@ class QueryGroup:
             bounds[due], reach = 0, 4 * reach
 
     def _score(self, segment: Segment, runs: np.ndarray, queries: np.ndarray, gains: np.ndarray) -> None:
-        """Credit each run's gain to its documents. All runs of a stratum come together, so the sums are whole scores."""
+        """Credit each run's gain to its documents. A stratum's runs come together, so the sums are whole scores."""
         postings, of_run = _children(segment.run_postings, runs, np.arange(len(runs)))
         scores = np.zeros((len(self.floors), len(segment.doc_ids)), np.int64)
         np.add.at(scores.ravel(), queries[of_run] * scores.shape[1] + segment.postings[postings], gains[of_run])

@@ -63,7 +63,8 @@ def extract_views(documents: DataFrame, pages: DataFrame) -> DataFrame:
 
     Of ``documents`` only ``doc_id``, ``text``, ``source`` and ``lang`` are read, and of ``pages`` only ``doc_id``,
     ``url`` and ``html``. A document without a page has just its source and language in the second view, and one with
-    several gets the page with the greatest measures. Nulls count as empty strings.
+    several gets the page with the greatest measures. Nulls count as empty strings, and very long texts and pages are
+    measured whole, in linear time.
     """
     names = F.array(*(_slot(name, F.col(name)) for name in ("source", "lang"))).alias("names")
     texts = stored(documents.select("doc_id", names, per_text(_text_features, "array<float>").alias("text_view")))

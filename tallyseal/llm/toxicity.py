@@ -236,7 +236,8 @@ def _without_copies(labelled: DataFrame) -> DataFrame:
     )
     banded = distinct.select("row", "label", F.posexplode("bands").alias("band", "key"))
     buckets = banded.selectExpr("row AS later", "xxhash64(label, band, key) AS bucket")
-    shared = with_group_totals(buckets, "bucket", "later", {"earlier": F.min("later"), "size": F.count("*")}, "size > 1")
+    totals = {"earlier": F.min("later"), "size": F.count("*")}
+    shared = with_group_totals(buckets, "bucket", "later", totals, having="size > 1")
     suspects = stored(shared.select("later", "earlier").where("later != earlier").distinct())
     originals = (
         distinct.join(_near_copies(keyed, suspects), "row", "left_anti")

@@ -1,7 +1,7 @@
 """Numbering the turns of conversations, and naming each prefix of them by a 128-bit hash.
 
-A prefix's name is the XOR of a hash of each of its turns and that turn's depth. XOR can be taken in any grouping, so the
-sorted turns are cut into slices of even size, and a conversation of any length is spread over as many as it needs.
+A prefix's name is the XOR of a hash of each of its turns and that turn's depth. XOR can be taken in any grouping, so
+the sorted turns are cut into slices of even size, and a conversation of any length is spread over as many as it needs.
 """
 
 from pyspark.sql import Column, DataFrame, Window

@@ -62,7 +62,7 @@ CLEAN_IDS = [*range(40), 300, 500, 500, 501, None]
 
 @cache
 def odd_documents() -> list[tuple]:
-    """(doc_id, text): clean and toxic prose, copies, a leak, junk, odd texts, one of 2 MB, and null and repeated ids."""
+    """(doc_id, text): clean and toxic prose, copies, a leak, junk, odd texts, one of 2 MB, null and repeated ids."""
     return [
         *((number, prose(number)) for number in range(40)),
         *((number, edited(prose(number), number, 6, INSULTS)) for number in range(40, 56)),

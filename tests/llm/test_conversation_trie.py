@@ -30,7 +30,7 @@ def made_up_turns():
             for conversation in range(-20, 200)
             for turn in range(chance.randrange(1, 5))
         ),
-        *((conv_id, turn, "user", "again" if turn < 280 else str(conv_id)) for conv_id in (1, 2) for turn in range(300)),
+        *((conv_id, turn, "user", "same" if turn < 280 else str(conv_id)) for conv_id in (1, 2) for turn in range(300)),
         *((conv_id, 0, "user", text) for conv_id in (3, 4) for text in [*ODD_TEXTS, "many words " * 300_000]),
         *[(5, 0, "ab", "c"), (6, 0, "a", "bc"), (None, 0, "user", "of nobody")],
     ]

@@ -93,7 +93,8 @@ def test_a_mapped_trie_is_compact_and_each_context_sums_to_one(tmp_path):
 def test_scores_equal_the_definition_up_to_quantisation(spark, tmp_path, min_count, shard_tokens):
     seen = [*map(patterned, range(60)), None, "W1 once"]
     texts = [*seen, *map(patterned, range(100, 110)), "never seen w1 w2"]
-    train_language_model(documents(spark, seen), str(tmp_path), Training(min_count=min_count, shard_tokens=shard_tokens))
+    training = Training(min_count=min_count, shard_tokens=shard_tokens)
+    train_language_model(documents(spark, seen), str(tmp_path), training)
 
     expected = kneser_ney(seen, min_count)
     for row, text in zip(by_id(score_texts(documents(spark, texts), str(tmp_path))), texts, strict=True):

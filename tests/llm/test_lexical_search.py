@@ -43,7 +43,8 @@ def ranked(texts, queries, top):
 
 @pytest.mark.parametrize(("segment_bytes", "ranking"), [(8 << 20, Ranking()), (9000, Ranking(3, block_terms=600))])
 def test_the_best_documents_equal_brute_force(spark, tmp_path, segment_bytes, ranking):
-    queries = [*ODD_TEXTS, "TIED!", "the", "unheard", prose(5, 9000), *(prose(seed, 1 + seed % 9) for seed in range(150))]
+    queries = [*ODD_TEXTS, "TIED!", "the", "unheard", prose(5, 9000)]
+    queries += [prose(seed, 1 + seed % 9) for seed in range(150)]
     index = build_index(documents(spark, TEXTS).repartition(3), str(tmp_path), segment_bytes=segment_bytes)
     found = search(index, table(spark, ITEMS, *enumerate(queries)), ranking)
     assert rows_of(found) == list(ranked(TEXTS, queries, ranking.top))
