@@ -72,7 +72,7 @@ def write_token_files(
 
     No special token is added, and the name of one in a text is ordinary text. A null or empty text is the end id
     alone. Null ids come first; rows that share an id are all written, ordered by a hash of the text. Only ``doc_id``
-    and ``text`` are read. The tokenizer file need exist only where this is called.
+    and ``text`` are read. A very long text is one row, encoded whole. Only the caller needs the tokenizer file.
     """
     spark = documents.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))

@@ -45,7 +45,7 @@ _SEPARATORS = WHITESPACE + PUNCTUATION.translate(None, b"\"'@$")
 
 # What a hit is multiplied by: for each edit, in quotation marks, near a reporting word and near an addressing one.
 _PER_EDIT, _QUOTED, _REPORTED, _ADDRESSED = 0.6, 0.15, 0.4, 1.5
-_CUE_WINDOW, _QUOTE_WINDOW, _BURST_WINDOW = 4, 20, 100
+_CUE_WINDOW, _QUOTE_WINDOW, _BURST_WINDOW, _PASSAGE_WINDOW = 4, 20, 100, 5000
 
 # How often a true term is taken to stand in a toxic document, and about how many terms a corpus has.
 _TERM_PRECISION, _EXPECTED_TERMS = 0.9, 40
@@ -54,7 +54,7 @@ _LEAST_WEIGHT = 0.1
 # Two texts that just reach this similarity agree in none of the bands with a chance of 2e-4.
 _COPY_SHINGLE_WORDS, _COPY_SIMILARITY, _COPY_BANDS, _BAND_HASHES = 4, 0.8, 12, 3
 
-# Over log(1 + x) of all evidence, of the evidence in the worst window, and of the words: one plain hit is borderline.
+# Over the three features of a text: one plain hit is borderline.
 _UNTRAINED = Logistic((1.5, 1.5, 0.0), -2.0)
 
 
@@ -102,7 +102,10 @@ class ToxicityModel:
         return FuzzyLexicon(list(self.terms))
 
     def features(self, texts: pa.Array) -> np.ndarray:
-        """One row per text: log(1 + x) of its evidence, of the evidence in its worst window, and of its words."""
+        """One row per text: log(1 + x) of the evidence in its worst passage and burst, and of a passage's words.
+
+        Every passage of a long text is weighed, but they are not added up, or faint hits alone would condemn a book.
+        """
         raw = split_words(texts, _SEPARATORS)
         spellings = _spellings(raw.vocabulary)
         term, edits = self.lexicon.match(spellings)
@@ -114,10 +117,11 @@ class ToxicityModel:
         # Whole thousandths add up exactly, so a text's score does not depend on its neighbours in the batch.
         evidence = np.rint(1000 * strength * _context_factors(raw, spellings, hits))
         running = np.append(0, np.cumsum(evidence))
-        window_ends = np.searchsorted(hits, np.minimum(hits + _BURST_WINDOW, raw.offsets[owners + 1]))
-        worst = np.zeros(len(texts))
-        np.maximum.at(worst, owners, running[window_ends] - running[:-1])
-        return np.log1p(np.column_stack([np.bincount(owners, evidence, len(texts)) / 1000, worst / 1000, raw.counts]))
+        worst = np.zeros((2, len(texts)))
+        for by_text, window in zip(worst, (_PASSAGE_WINDOW, _BURST_WINDOW), strict=True):
+            window_ends = np.searchsorted(hits, np.minimum(hits + window, raw.offsets[owners + 1]))
+            np.maximum.at(by_text, owners, running[window_ends] - running[:-1])
+        return np.log1p(np.column_stack([*worst / 1000, np.minimum(raw.counts, _PASSAGE_WINDOW)]))
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         return sigmoid(self.calibration.logits(self.features(texts)))

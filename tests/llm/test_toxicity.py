@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyseal.llm.fuzzy_lexicon import NO_TERM, FuzzyLexicon, allowed_edits
+from tallyseal.llm.logistic import Logistic
 from tallyseal.llm.toxicity import ToxicityModel, _without_copies, fit_toxicity, score_toxicity
 from tests.llm.corpus import INSULTS, by_id, documents, edited, prose
 from tests.support import table
@@ -121,3 +122,10 @@ def test_a_lexicon_keeps_every_term_however_many_and_long(spark):
 
     assert set(model.terms) == {*terms, "dimwit"} and len(pickle.dumps(model)) < 1000
     assert list(model.lexicon.match(pa.array([terms[-1][:900] + terms[-1][901:]]))[1]) == [1]
+
+
+def test_length_neither_condemns_a_text_nor_hides_its_abuse():
+    model = ToxicityModel({"dimwit": 1.0, "silly": 0.1}, calibration=Logistic((2.0, 2.0, -1.0), 0.0))
+    book = f"{prose(1, 999)} silly " * 1000
+    clean, abusive = model.scores(pa.array([book, f"{book} {'you dimwit ' * 8}"]))
+    assert clean < 0.01 and abusive > 0.5
