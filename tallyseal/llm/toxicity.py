@@ -45,7 +45,7 @@ _SEPARATORS = WHITESPACE + PUNCTUATION.translate(None, b"\"'@$")
 
 # What a hit is multiplied by: for each edit, in quotation marks, near a reporting word and near an addressing one.
 _PER_EDIT, _QUOTED, _REPORTED, _ADDRESSED = 0.6, 0.15, 0.4, 1.5
-_CUE_WINDOW, _QUOTE_WINDOW, _BURST_WINDOW, _PASSAGE_WINDOW = 4, 20, 100, 5000
+_CUE_WINDOW, _QUOTE_WINDOW, _BURST_WINDOW, _PASSAGE_WINDOW = 4, 20, 100, 1000
 
 # How often a true term is taken to stand in a toxic document, and about how many terms a corpus has.
 _TERM_PRECISION, _EXPECTED_TERMS = 0.9, 40
