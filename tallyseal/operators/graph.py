@@ -7,8 +7,9 @@ very large graph is no slower than many small ones. Each step is checkpointed, a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyseal.operators.combine import stack
 from tallyseal.operators.skew import salted_lookup
-from tallyseal.sources.scratch import checkpointed
+from tallyseal.sources.scratch import checkpointed, stored
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -48,11 +49,48 @@ def nearest_sinks(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def nodes_on_cycles(edges: DataFrame) -> DataFrame:
     """Each ``(graph, node)`` that reaches itself. ``edges`` is read more than once and should be checkpointed.
 
-    Whatever leads to no cycle or follows from none is peeled off first, so pairs are formed only among the rest.
+    Whatever leads to no cycle or follows from none is peeled off first. Each other node is labelled with the luckiest
+    node that it reaches and the luckiest that reaches it, by a random draw. An edge whose ends have different labels
+    is on no cycle. Where all four labels are one node, the edge lies in that node's strongly connected component. The
+    remaining edges draw again. No step has more rows than there are nodes or edges.
     """
-    before_cycles = _towards_cycles(edges).selectExpr("graph", "target AS node", "node AS target")
-    between_cycles = _towards_cycles(checkpointed(before_cycles))
-    return shortest_paths(between_cycles).where("node = target").select("graph", "node")
+    undecided = stored(_towards_cycles(checkpointed(_reversed(_towards_cycles(edges)))))
+    on_cycles = [undecided.limit(0)]
+    while not undecided.isEmpty():
+        labels = _luckiest_both_ways(undecided, draw=len(on_cycles))
+        of_nodes = salted_lookup(undecided, labels, ["graph", "node"], ["target"], "inner")
+        both_ends = _with_targets(of_nodes, labels.withColumnRenamed("labels", "target_labels"))
+        alike = both_ends.where("labels = target_labels")
+        judged = stored(alike.selectExpr(*undecided.columns, "labels.ahead = labels.behind AS closed"))
+        on_cycles.append(judged.where("closed"))
+        undecided = judged.where("NOT closed").drop("closed")
+    return stack(on_cycles).select("graph", "node").distinct()
+
+
+def _reversed(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("graph", "target AS node", "node AS target")
+
+
+def _luckiest_both_ways(edges: DataFrame, draw: int) -> DataFrame:
+    """Each node's ``labels``: the least lot of the nodes ``ahead`` of it and of those ``behind``, itself included.
+
+    A node takes over the labels of its targets, and that of the node which its own label names. With random lots,
+    those jumps cross a long path in a number of steps that grows with the logarithm of its length.
+    """
+    ways = {"true": edges, "false": _reversed(edges)}
+    links = stack(rows.withColumn("graph", F.expr(f"struct(graph, {way} AS ahead)")) for way, rows in ways.items())
+    nodes = links.selectExpr("graph", "explode(array(node, target)) AS node").distinct()
+    lot = f"struct(xxhash64({draw}, node) AS lot, node AS owner) AS label"
+    # Stored steps have their true size. A checkpoint keeps Spark's estimate, which each self-join would square.
+    found = stored(nodes.selectExpr("*", lot, "true AS improved"))
+    while not (news := found.where("improved")).isEmpty():
+        jumps = found.selectExpr("graph", "node", "label.owner AS target")
+        offers = stack([_with_targets(links, news), _with_targets(jumps, found)]).withColumn("improved", F.lit(True))
+        known = stack([found.withColumn("improved", F.lit(False)), offers]).groupBy("graph", "node")
+        best = known.agg(F.expr("min(struct(label, improved)) AS best"))
+        found = stored(best.select("graph", "node", "best.*"))
+    labels = "struct(max(if(graph.ahead, label, NULL)) AS ahead, max(if(graph.ahead, NULL, label)) AS behind) AS labels"
+    return found.groupBy(F.col("graph.graph").alias("graph"), "node").agg(F.expr(labels))
 
 
 def _towards_cycles(edges: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job survives large, skewed data."""
 
 import re
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyseal.certification.lineage import definition_problems
 from tallyseal.operators import graph
 from tallyseal.queries import ready_made_queries
-from tallyseal.sources.scratch import checkpointed, scratch_folder
+from tallyseal.sources.scratch import checkpointed, scratch_folder, stored
 from tallyseal.sources.tables import TableFolder
 from tallyseal.warehouse.dimensions import current_users
 from tallyseal.warehouse.facts import net_of_refunds
@@ -80,14 +81,27 @@ def test_a_charge_that_is_repeated_endlessly_is_split_among_tasks(spark):
     assert sum(refunded for _, _, refunded in tasks) == 60_334
 
 
-def test_a_long_chain_of_definitions_is_checked_without_forming_pairs(spark, monkeypatch):
-    sizes = []
+@pytest.fixture
+def sizes(monkeypatch):
+    """The number of rows after each step of a graph search."""
+    counts = []
 
-    def counted(rows):
-        sizes.append((kept := checkpointed(rows)).count())
+    def counted(keep, rows):
+        counts.append((kept := keep(rows)).count())
         return kept
 
-    monkeypatch.setattr(graph, "checkpointed", counted)
+    for keep in (checkpointed, stored):
+        monkeypatch.setattr(graph, keep.__name__, partial(counted, keep))
+    return counts
+
+
+def test_a_large_cycle_is_found_without_forming_pairs(spark, sizes):
+    ring = spark.range(300).selectExpr("1 AS graph", "id AS node", "(id + 1) % 300 AS target")
+    assert graph.nodes_on_cycles(ring).count() == 300
+    assert max(sizes) <= 600 and len(sizes) < 40
+
+
+def test_a_long_chain_of_definitions_is_checked_without_forming_pairs(spark, sizes):
     metrics = spark.range(20_000).selectExpr("1L AS run_id", "string(id) AS metric", "array(string(id + 1)) AS inputs")
     problems = definition_problems(metrics.selectExpr("*", "'derived' AS metric_type"))
     assert rows_of(problems.groupBy("problem").count()) == [("undefined_input", 20_000)]
