@@ -122,8 +122,10 @@ class SessionsStream(StreamJob):
         if not days:
             return days
         gap = f"INTERVAL {self._gap_seconds} SECONDS"
-        extents = spans.groupBy("user_id", F.col("end_date").alias("day")).agg(
-            F.expr(f"min(session_start) - {gap} AS earliest"), F.expr(f"max(session_end) + {gap} AS latest")
+        extents = (
+            spans.groupBy("user_id", "end_date")
+            .agg(F.expr(f"min(session_start) - {gap} AS earliest"), F.expr(f"max(session_end) + {gap} AS latest"))
+            .selectExpr("user_id", "earliest", "latest", "explode(sequence(date(earliest), date(latest))) AS day")
         )
         # A new span is at most one gap long, so a session that it joins comes within two gaps of its day. The scan
         # skips earlier days by their folder, and later ones by the least start that their files record.
@@ -133,7 +135,9 @@ class SessionsStream(StreamJob):
             for day in sorted(days)
         )
         around = self._sessions.read().where(around_days)
-        nearby = around.join(extents, "user_id").where("session_end >= earliest AND session_start <= latest")
+        # What overlaps shares a day, and on one day even the busiest user has only a few dozen sessions.
+        by_day = around.selectExpr("*", "explode(sequence(date(session_start), end_date)) AS day")
+        nearby = by_day.join(extents, ["user_id", "day"]).where("session_end >= earliest AND session_start <= latest")
         return days | self._sessions.partitions_of(nearby)
 
     @staticmethod
