@@ -44,7 +44,7 @@ def certify_runs(
     runs: DataFrame, readings: DataFrame, strays: DataFrame, limits: GateLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """One certificate for each reading of a known run, given the runs' stray names."""
-    # Stored, the runs are judged once and have a known size. The lists of stray names, which have no bound, stay behind.
+    # Stored, the runs are judged once and have a known size. The unbounded lists of stray names stay behind.
     governed = stored(judge_governance(runs, strays).select(*runs.columns, "governed"))
     judged = judge_freshness(readings, governed, limits).where("as_of IS NOT NULL")
     return issue(gates.with_reconciled_gate(judged, limits), keys=["reading_id", "run_id"])

@@ -140,7 +140,7 @@ def _both_sides(in_use: Models, test: ModelTest) -> tuple[DataFrame, DataFrame]:
 
 
 def _typed(spark: SparkSession, rows: Rows, schema: StructType, test: ModelTest) -> DataFrame:
-    """The columns that the rows mention, in the types of the table they are meant for; all of those if there is none."""
+    """The columns that the rows mention, in the types of the table they are meant for. Without rows, all of its."""
     if isinstance(rows, str):
         table = spark.read.parquet(rows)
     else:

@@ -53,7 +53,7 @@ def test_a_lookup_equals_a_plain_join(spark, how, settings):
     # Hot keys with a summary, without one and with a null part, among ordinary ones of each kind.
     key = "CASE id % 4 WHEN 0 THEN 2 WHEN 1 THEN 3 WHEN 2 THEN NULL ELSE id % 101 END AS key"
     rows = spark.range(6000, numPartitions=5).selectExpr("id % 7 AS value", key, "nullif(id % 3, 2) AS part")
-    summary = spark.range(0, 120, 2).selectExpr("nullif(id, 0) AS key", "explode(array(0L, NULL)) AS part", "-id AS fact")
+    summary = spark.range(0, 120, 2).selectExpr("nullif(id, 0) AS key", "explode(array(0L, NULL)) AS part", "id")
     with session_settings(spark, settings):
         joined = skewed_lookup(rows, summary, ["key", "part"], how)
         assert rows_of(joined) == rows_of(rows.join(summary, ["key", "part"], how))
