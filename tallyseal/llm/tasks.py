@@ -95,6 +95,8 @@ def map_groups(rows: DataFrame, keys: list[str], compute: Callable[..., Iterable
 
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark remove the shuffle files of finished jobs, which it does only after a collection of garbage."""
+    # Spark's listeners hold on to the last query, and so to its shuffles, until they hear of another.
+    spark.range(1, numPartitions=1).collect()
     spark._jvm.System.gc()
 
 
