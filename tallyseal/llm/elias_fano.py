@@ -13,7 +13,7 @@ from tallyseal.llm.arrays import runs_of
 
 ABSENT = -1
 
-# Bits that are asked for this close together are found faster by scanning their stretch than one by one.
+# Values that are asked for this close together are found faster by scanning their stretch than one by one.
 _DENSE_SPACING = 8
 
 _EACH_BYTE = 0x0101010101010101
@@ -59,7 +59,15 @@ class EliasFano:
         """The place of the first value that is not below each target, and whether it equals the target.
 
         The values with a target's high bits lie between two neighbouring zeros, and only those few are searched.
+        Many targets that lie close together share one reading of the values from the first successor to the last.
         """
+        if len(targets) > 2:
+            (first, last), _ = self.successor(np.array([targets.min(), targets.max()]))
+            if last - first < _DENSE_SPACING * len(targets) and first < len(self):
+                stretch = self.at(np.arange(first, min(last + 1, len(self))))
+                places = np.searchsorted(stretch, targets)
+                return first + places, stretch.take(places, mode="clip") == targets
+
         width = self.shape[1]
         buckets, wanted = np.minimum(targets >> width, int(self.zeros[-1]) - 1), targets & ((1 << width) - 1)
         starts, sizes = runs_of(buckets)

@@ -87,7 +87,9 @@ class Route:
 
     def _dealt(self, records: np.ndarray, span: int, sender: int) -> dict:
         ranges = places_by_key(self.cargo.homes(records) % self.shards // span)
-        shares = ((number * span + sender % span, records.take(places, axis=1)) for number, places in ranges)
+        # With its fields side by side, a record is fetched from memory in one go.
+        rows = np.column_stack(records)
+        shares = ((number * span + sender % span, rows.take(places, axis=0).T.copy()) for number, places in ranges)
         return parcels_of({address: pack(*self.cargo.encoded(share)) for address, share in shares})
 
 
