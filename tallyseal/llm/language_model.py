@@ -96,8 +96,9 @@ class _Vocabulary:
         ids = np.full(len(hashes), _UNSEEN)
         for shard, places in places_by_key(hashes % self.word_shards):
             table, asked = map_arrays(f"{self.folder}/words-{shard}.arrow"), places[np.argsort(hashes[places])]
-            first, end = (np.searchsorted(table["word"], hashes[asked], side) for side in ("left", "right"))
-            ids[asked[first < end]] = table["id"][first[first < end]]
+            if len(table["word"]):
+                rows = np.searchsorted(table["word"][:-1], hashes[asked])
+                ids[asked] = np.where(table["word"][rows] == hashes[asked], table["id"][rows], _UNSEEN)
         return ids
 
     def look_up(self, table: str, ids: np.ndarray, *columns: str) -> np.ndarray:
@@ -304,7 +305,9 @@ def _questions(part: pa.RecordBatch, keys: np.ndarray, vocabulary: _Vocabulary)
     (uses,) = vocabulary.look_up("words", np.append(ids, _END), "uses")
     (backoffs,) = vocabulary.look_up("contexts", np.append(ids, _START), "backoff")
     per_word = (np.log10(vocabulary.base_chances(uses)), (uses > 0).astype(float), np.log10(backoffs))
-    sums = (np.bincount(words.owners, each[words.ids], len(doc_ids)) + each[-1] for each in per_word)
+    # A text's end token is the last entry. NumPy adds a run up pairwise, which keeps the sum of a long text precise.
+    entries, starts = np.insert(words.ids, words.offsets[1:], -1), offsets_of(words.counts + 1)[:-1]
+    sums = (np.add.reduceat(each[entries], starts) for each in per_word)
     is_null = doc_ids.is_null().cast(pa.int64()).to_numpy()
     roster = pack(keys, doc_ids.fill_null(0).to_numpy(), is_null, words.counts + 1, *sums)
 
