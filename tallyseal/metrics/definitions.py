@@ -8,6 +8,7 @@ from graphlib import CycleError, TopologicalSorter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyseal.errors import DefinitionError
 from tallyseal.functions.exact import sum_decimals, sum_money, sum_whole
 from tallyseal.functions.periods import GRAINS
 
@@ -24,10 +25,6 @@ _AGGREGATIONS = {
 _ROLLUPS = {"day": GRAINS, "week": ("week",), "month": ("month",)}
 
 
-class DefinitionError(ValueError):
-    """A declaration is inconsistent, or a request cannot be answered from the declarations."""
-
-
 @dataclass(frozen=True)
 class Measure:
     """An aggregate over a fact's rows. It is divided by ``unit`` only afterwards, so the sum stays exact."""

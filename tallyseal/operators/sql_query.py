@@ -8,7 +8,7 @@ from typing import Protocol
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyseal.metrics.definitions import DefinitionError
+from tallyseal.errors import DefinitionError
 from tallyseal.sources.tables import Tables
 
 _CLOSING_SEMICOLON = re.compile(r";(\s|--.*)*\Z")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import CalendarIntervalType, NullType, StructType
 
-from tallyseal.metrics.definitions import DefinitionError
+from tallyseal.errors import DefinitionError
 from tallyseal.operators.combine import stack
 from tallyseal.operators.sql_query import KnownTables, SqlQuery
 from tallyseal.session import run_together

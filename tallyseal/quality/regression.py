@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyseal.metrics.definitions import DefinitionError
+from tallyseal.errors import DefinitionError
 from tallyseal.operators.sql_query import SqlQuery
 from tallyseal.session import run_together
 from tallyseal.sources.schemas import FEEDS, SCHEMAS

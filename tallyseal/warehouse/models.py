@@ -5,8 +5,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyseal.errors import DefinitionError
 from tallyseal.golden.series import golden_series
-from tallyseal.metrics.definitions import DefinitionError
 from tallyseal.operators.combine import stack
 from tallyseal.settings import DEFAULT_LIMITS, DEFAULT_PERIOD, GateLimits, ReportingPeriod
 from tallyseal.sources.schemas import FEEDS, REVENUE_FACT, SCHEMAS, USAGE_FACT

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from tallyseal.metrics.definitions import DefinitionError
+from tallyseal.errors import DefinitionError
 from tallyseal.operators.sql_query import SqlQuery
 
 
