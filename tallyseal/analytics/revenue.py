@@ -79,7 +79,7 @@ def billing_spine(revenue: DataFrame) -> DataFrame:
         "user_id",
         "add_months(month_start, later) AS month_start",
         "if(later = 0, charge_rows, 0) AS charge_rows",
-        "if(later = 0, cents, 0) / 100 AS net_amount",
+        "if(later = 0, double(cents), 0) / 100 AS net_amount",
         "int(months_between(month_start, first_month)) + later AS tenure_month",
         "if(later = 0, int(spell_no), NULL) AS spell_no",
     )
@@ -121,7 +121,7 @@ def revenue_bridge(revenue: DataFrame) -> DataFrame:
     return carried.select(
         "month_start",
         *(from_cents(name).alias(f"{name}_mrr") for name in reported),
-        F.expr("try_divide(opening - contraction - churned, opening) AS gross_retention"),
+        F.expr("try_divide(double(opening - contraction - churned), double(opening)) AS gross_retention"),
     )
 
 

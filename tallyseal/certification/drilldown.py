@@ -28,11 +28,12 @@ def segment_variance(
         .agg(F.sum(to_cents(governed_amount)).alias("governed"), F.sum(to_cents("net_amount")).alias("golden"))
     )
     gap = F.expr("governed - golden")
+    gap_of_month = F.sum(gap).over(Window.partitionBy("month_start"))
     return cells.select(
         "month_start",
         segment,
         *_both_sides(),
-        F.try_divide(gap, F.sum(gap).over(Window.partitionBy("month_start"))).alias("share_of_month"),
+        F.try_divide(gap.cast("double"), gap_of_month.cast("double")).alias("share_of_month"),
     ).withColumn("status", agreement("semantic_value", "reference_value", tolerance))
 
 

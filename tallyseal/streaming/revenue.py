@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyseal.functions.exact import from_cents, to_cents
+from tallyseal.functions.exact import from_cents, to_long_cents
 from tallyseal.functions.periods import period_start
 from tallyseal.streaming.job import StreamJob, merge_once
 from tallyseal.warehouse.facts import CHARGE_KEY
@@ -27,8 +27,8 @@ class NetRevenueStream(StreamJob):
             *CHARGE_KEY,
             period_start("period_month", "month").alias("month_start"),
             F.expr("nvl2(mrr_amount, 1L, 0L) AS charge_rows"),
-            to_cents("mrr_amount").alias("charged"),
-            to_cents("nvl2(subscription_id, refund_amount, NULL)").alias("refunded"),
+            to_long_cents("mrr_amount").alias("charged"),
+            to_long_cents("nvl2(subscription_id, refund_amount, NULL)").alias("refunded"),
         )
         months = merge_once(self._ledger, batch_id, self._add_up(entries), self._add_up)
 
