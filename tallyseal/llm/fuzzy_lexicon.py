@@ -4,12 +4,14 @@ After reading d characters, the automaton of a word is in the state that lists t
 characters and the word's prefixes of length d - 2 to d + 2. It is run down the trie, and a branch is abandoned once
 every distance is too large. The automata of many words advance together, one level of the trie at a time.
 
-If a word is within k edits of a term, their heads become equal when at most k letters are deleted from each. A sieve
-of the terms' shortened heads therefore spares most words the walk, and loses no match.
+If a word is within k edits of a term, their heads become equal when k letters are deleted from each, and so do their
+tails. The sorted terms are cut into 64 sections, and two sieves tell which sections have such a head or tail. An
+automaton enters only the branches that lead to a section with both, which spares most of the walk and loses no match.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import combinations
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,8 @@ _BAND = np.arange(-MAX_EDITS, MAX_EDITS + 1)
 _TOO_FAR = MAX_EDITS + 1
 _WORDS_AT_ONCE = 1 << 12
 _STATES_AT_ONCE = 1 << 18
-_HEAD_LETTERS = 8
+_END_LETTERS = 8
+_SECTIONS = 64
 _LENGTHS_APART = 32
 
 
@@ -41,13 +44,15 @@ def _code_points(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return letters, offsets_of(lengths)[:-1], lengths
 
 
-def _shortened_heads(words: pa.Array, edits: int) -> Iterator[np.ndarray]:
-    """For each way to delete at most ``edits`` letters from the words' heads, 32-bit hashes of what is left."""
+def _shortened_ends(words: pa.Array, end: str, deletions: Iterable[int]) -> Iterator[np.ndarray]:
+    """For each way to delete so many letters from the words' ``head`` or ``tail``, 32-bit hashes of what is left."""
     letters, starts, lengths = _code_points(words)
-    head = [letters.take(starts + place, mode="clip") * (place < lengths) for place in range(_HEAD_LETTERS)]
-    factors = scrambled(np.arange(1, _HEAD_LETTERS + 1, dtype=np.uint64)).astype(np.uint32) | 1
-    for size in range(_HEAD_LETTERS - edits, _HEAD_LETTERS + 1):
-        yield from (sum(map(np.multiply, left, factors)) for left in combinations(head, size))
+    first, step = (starts, 1) if end == "head" else (starts + lengths - 1, -1)
+    outermost = [letters.take(first + step * place, mode="clip") * (place < lengths) for place in range(_END_LETTERS)]
+    factors = scrambled(np.arange(1, _END_LETTERS + 1, dtype=np.uint64)).astype(np.uint32) | 1
+    for deleted in deletions:
+        for left in combinations(outermost, _END_LETTERS - deleted):
+            yield sum(map(np.multiply, left, factors), np.uint32(deleted << 30))
 
 
 def _trie(terms: Sequence[str]) -> tuple[list[tuple[int, str]], list[list[int]]]:
@@ -74,35 +79,47 @@ class FuzzyLexicon:
         # The last length stands for all longer ones too.
         last = min(max(map(len, terms), default=0) + _TOO_FAR, _LENGTHS_APART)
         self._slack = np.full((nodes, last + 1), -1, np.int8)
+        # A set of sections is the bits of one number. Each node has those of the terms below it.
+        alphabetical = np.argsort(sorted(range(len(terms)), key=terms.__getitem__))
+        sections = np.uint64(1) << (alphabetical * _SECTIONS // max(len(terms), 1)).astype(np.uint64)
+        self._sections = np.zeros(nodes, np.uint64)
         for number, (term, path) in enumerate(zip(terms, paths, strict=True)):
             edits = allowed_edits(term)
             self._term[path[-1]], self._term_edits[path[-1]] = number, edits
             lengths = slice(min(len(term) - edits, last), len(term) + edits + 1)
             self._slack[path, lengths] = np.maximum(self._slack[path, lengths], edits)
+            self._sections[path] |= sections[number]
 
-        bits = min(24, 12 + len(terms).bit_length())
-        self._sieve, self._shift = np.zeros(1 << bits, bool), 32 - bits
-        for edits in range(MAX_EDITS + 1):
-            if alike := [term for term in terms if allowed_edits(term) == edits]:
-                for hashes in _shortened_heads(pa.array(alike), edits):
-                    self._sieve[hashes >> self._shift] = True
+        bits = min(21, 9 + len(terms).bit_length())
+        self._sieves, self._shift = {end: np.zeros(1 << bits, np.uint64) for end in ("head", "tail")}, 32 - bits
+        for edits, (end, sieve) in product(range(MAX_EDITS + 1), self._sieves.items()):
+            if alike := [number for number, term in enumerate(terms) if allowed_edits(term) == edits]:
+                for hashes in _shortened_ends(pa.array(terms).take(alike), end, [edits]):
+                    np.bitwise_or.at(sieve, hashes >> self._shift, sections[alike])
 
     def match(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each word: the number of the nearest term (the first on a tie) or ``NO_TERM``, and the edits to it."""
         terms, edits = np.full(len(words), NO_TERM), np.full(len(words), _TOO_FAR)
-        may_match = np.zeros(len(words), bool)
-        for hashes in _shortened_heads(words, MAX_EDITS) if len(words) else ():
-            may_match |= self._sieve[hashes >> self._shift]
-        possible = np.flatnonzero(may_match)
+        sections = self._sieved(words)
+        possible = np.flatnonzero(sections)
         for start in range(0, len(possible), _WORDS_AT_ONCE):
             places = possible[start : start + _WORDS_AT_ONCE]
-            word, distance, term = self._accepted(words.take(places))
+            word, distance, term = self._accepted(words.take(places), sections[places])
             order = np.lexsort((term, distance, word))
             best = order[np.unique(word[order], return_index=True)[1]]
             terms[places[word[best]]], edits[places[word[best]]] = term[best], distance[best]
         return terms, edits
 
-    def _accepted(self, words: pa.Array) -> np.ndarray:
+    def _sieved(self, words: pa.Array) -> np.ndarray:
+        """For each word, the sections that may have a term which it matches."""
+        sections = np.full(len(words), self._sections[0])
+        for end, sieve in self._sieves.items():
+            if len(left := np.flatnonzero(sections)):
+                shortened = _shortened_ends(words.take(left), end, range(MAX_EDITS + 1))
+                sections[left] &= reduce(np.bitwise_or, (sieve.take(hashes >> self._shift) for hashes in shortened))
+        return sections
+
+    def _accepted(self, words: pa.Array, sections: np.ndarray) -> np.ndarray:
         """Three rows: words, distances and terms, for every term that a word's automaton accepts."""
         letters, starts, lengths = _code_points(words)
         word = np.flatnonzero(lengths)
@@ -123,7 +140,8 @@ class FuzzyLexicon:
 
             parent, node = np.repeat(np.arange(len(word)), branches), ranges(self._first_child[node], branches)
             slack = self._slack[node, np.minimum(lengths[word], self._slack.shape[1] - 1)[parent]]
-            viable = np.flatnonzero(slack >= state.min(axis=0)[parent])
+            is_open = (self._sections[node] & sections[word][parent]) != 0
+            viable = np.flatnonzero(is_open & (slack >= state.min(axis=0)[parent]))
             word, state = word[parent[viable]], state.take(parent[viable], axis=1)
             node, slack = node[viable], slack[viable]
             # Distances to prefixes beyond a word's end are meaningless, but never feed those within it.
