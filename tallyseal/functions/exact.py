@@ -17,12 +17,8 @@ _HUGE, _TOO_HUGE = "1e15", "1e25"
 def to_cents(amount: str) -> Column:
     """An amount of money below 1e26 as whole cents, in a decimal that leaves room for their sums."""
     huge = F.expr(f"CAST({amount} AS DECIMAL(26, 0)) * 100")
-    return F.when(F.expr(f"abs({amount}) >= {_HUGE}"), huge).otherwise(to_long_cents(amount)).cast("decimal(28, 0)")
-
-
-def to_long_cents(amount: str) -> Column:
-    """An amount of money below 9e16 as whole cents in 64 bits."""
-    return F.expr(f"CAST(rint(({amount}) * 100) AS BIGINT)")
+    ordinary = F.expr(f"CAST(rint(({amount}) * 100) AS BIGINT)")
+    return F.when(F.expr(f"abs({amount}) >= {_HUGE}"), huge).otherwise(ordinary).cast("decimal(28, 0)")
 
 
 def from_cents(cents: Column | str) -> Column:

@@ -3,21 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyseal.functions.exact import from_cents, to_long_cents
+from tallyseal.functions.exact import from_cents, to_cents
 from tallyseal.functions.periods import period_start
 from tallyseal.streaming.job import StreamJob, merge_once
 from tallyseal.warehouse.facts import CHARGE_KEY
 
 
 class NetRevenueStream(StreamJob):
-    """Both streams add to one ledger row per billed month, where a refund waits for its charge as long as it must."""
+    """Both streams add to one ledger row per billed month, where a refund waits for its charge as long as it must.
+
+    The ledger holds cents as wide decimals, since a batch that overflowed would fail again at every restart.
+    """
 
     feeds = ("subscriptions", "refunds")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        ledger = """subscription_id bigint, period_month date, month_start date, charge_rows bigint, charged bigint,
-            refunded bigint"""
+        ledger = """subscription_id bigint, period_month date, month_start date, charge_rows bigint,
+            charged decimal(38, 0), refunded decimal(38, 0)"""
         months = "month_start date, charge_rows bigint, gross_mrr double, refund_total double, net_mrr double"
         self._ledger = self._table("ledger", ledger, "month_start", "subscription_id")
         self._months = self._table("net_mrr", months, "month_start")
@@ -27,8 +30,8 @@ class NetRevenueStream(StreamJob):
             *CHARGE_KEY,
             period_start("period_month", "month").alias("month_start"),
             F.expr("nvl2(mrr_amount, 1L, 0L) AS charge_rows"),
-            to_long_cents("mrr_amount").alias("charged"),
-            to_long_cents("nvl2(subscription_id, refund_amount, NULL)").alias("refunded"),
+            to_cents("mrr_amount").alias("charged"),
+            to_cents("nvl2(subscription_id, refund_amount, NULL)").alias("refunded"),
         )
         months = merge_once(self._ledger, batch_id, self._add_up(entries), self._add_up)
 

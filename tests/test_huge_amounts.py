@@ -11,6 +11,8 @@ from tallyseal.quality.queries import refund_tieout
 from tallyseal.quality.tieout import tie_out_facts
 from tallyseal.sources.schemas import REVENUE_FACT, USAGE_FACT
 from tallyseal.sources.tables import TableFolder
+from tallyseal.streaming.queries import stream_net_mrr
+from tallyseal.streaming.revenue import NetRevenueStream
 from tallyseal.warehouse.facts import revenue_fact, usage_fact
 from tests.clean_tables import CLEAN_TABLES
 from tests.support import rows_of, write_tables
@@ -55,6 +57,23 @@ def test_a_huge_refund_without_a_charge_is_tied_out(spark, huge_dir):
     assert outcomes == [("applied", 6.5, 6.5), ("applied", 24.0, 24.0), ("no_subscription", HUGE, 0.0)]
 
 
+def test_a_huge_charge_does_not_stop_the_revenue_stream(spark, huge_dir):
+    january = stream_net_mrr(spark, huge_dir).where(IN_JANUARY)
+    assert rows_of(january, "charge_rows", "gross_mrr", "refund_total") == [(3, pytest.approx(HUGE), 6.5)]
+
+
+def test_a_ledger_of_64_bit_cents_goes_on_with_a_huge_charge_and_its_refund(spark, tmp_path):
+    month = "DATE '2026-01-01'"
+    held = spark.sql(f"""FROM VALUES (1L, {month}, {month}, 1L, 2400L, 650L)
+        AS ledger(subscription_id, period_month, month_start, charge_rows, charged, refunded) SELECT *""")
+    held.write.partitionBy("month_start").parquet(str(tmp_path / "ledger.parquet"))
+    batch = spark.sql(f"""FROM VALUES (2L, {month}, {HUGE}, NULL), (2L, {month}, NULL, {HUGE})
+        AS batch(subscription_id, period_month, mrr_amount, refund_amount) SELECT *""")
+    stream = NetRevenueStream(spark, str(tmp_path))
+    stream.apply(batch, batch_id=1)
+    assert rows_of(stream.read(), "charge_rows", "net_mrr") == [(2, 17.5)]
+
+
 @pytest.mark.parametrize(("edit", "failing"), [(0.0, []), (0.01, [(REVENUE_FACT, "2026-01-01")])])
 def test_an_edit_of_one_cent_shows_beside_a_huge_charge(spark, huge_dir, edit, failing):
     feeds = TableFolder(spark, huge_dir)
