@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyseal.llm.arrays import offsets_of, places_by_key, runs_of
 from tallyseal.llm.columns import whole_text
+from tallyseal.llm.hashed_words import split_hashed
 from tallyseal.llm.ngram_cargo import COUNTS, GAINS, PLACE_BITS, QUESTIONS, TOTALS, TRIGRAMS, from_gaps, with_gaps
 from tallyseal.llm.packets import pack, unpack
 from tallyseal.llm.routing import FAN_OUT, PARCEL, Route, map_arrivals, map_shards, parcels_of, write_shards
@@ -35,7 +36,7 @@ from tallyseal.llm.trigram_trie import (
     ngram_runs,
     sum_by_ngram,
 )
-from tallyseal.llm.words import Words, split_words
+from tallyseal.llm.words import Words
 from tallyseal.sources.scratch import stored
 from tallyseal.sources.storage import Storage
 
@@ -164,7 +165,7 @@ def score_texts(documents: DataFrame, folder: str) -> DataFrame:
 
 
 def _tokens(texts: pa.Array) -> Words:
-    return split_words(pc.ascii_lower(texts))
+    return split_hashed(pc.ascii_lower(texts))
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:

@@ -10,10 +10,10 @@ from hypothesis import strategies as st
 
 from tallyseal.llm import language_model, queries, routing
 from tallyseal.llm.elias_fano import EliasFano
+from tallyseal.llm.hashed_words import split_hashed
 from tallyseal.llm.language_model import Training, score_texts, train_language_model
 from tallyseal.llm.shared_files import map_arrays, write_arrays
 from tallyseal.llm.trigram_trie import build_trie, log_gains, sum_by_ngram
-from tallyseal.llm.words import hashes_of
 from tallyseal.sources.scratch import stored
 from tests.llm.corpus import by_id, documents, prose
 from tests.support import session_settings
@@ -150,7 +150,7 @@ def test_a_model_of_many_shards_prefers_held_out_text_to_shuffled_text(spark, tm
 @pytest.mark.parametrize("shard_tokens", [Training.shard_tokens, 10])
 def test_words_with_alike_hashes_share_no_ngrams(spark, tmp_path, shard_tokens):
     words, alike = [f"w{number}" for number in range(8000)], defaultdict(list)
-    for word, hashed in zip(words, hashes_of(pa.array(words)).view(np.int64), strict=True):
+    for word, hashed in zip(words, split_hashed(pa.array(words)).hashes.view(np.int64), strict=True):
         alike[hashed % (2**20 - 3)].append(word)
     twins = [group for group in alike.values() if len(group) == 2][:6]
     seen = [f"{opening} {word} follows" for word, _ in twins for opening in "aabb"] + [twin for _, twin in twins[:3]]

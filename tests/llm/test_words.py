@@ -4,6 +4,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyseal.llm.hashed_words import split_hashed
 from tallyseal.llm.tasks import per_text, slices
 from tallyseal.llm.words import shingles, split_words
 from tests.support import rows_of
@@ -30,6 +31,23 @@ def test_shingles_do_not_depend_on_the_other_texts(texts):
     assert together == [list(shingles(split_words(pa.array([text])), 3)[0]) for text in texts]
 
 
+@settings(database=None, deadline=None, derandomize=True)
+@given(TEXTS | st.lists(st.text("abcdefg\0é ", max_size=80), min_size=1, max_size=6))
+def test_a_word_has_the_same_hash_in_a_slice_as_on_its_own(texts):
+    words = split_hashed(pa.array(["before", *texts, "after"])[1:-1])
+    spellings = [re.findall(r"[^\x20\x09-\x0D]+", text) for text in texts]
+    alone = [[split_hashed(pa.array([word])).hashes.item() for word in text] for text in spellings]
+    assert by_text(words.hashes[words.ids].tolist(), words.offsets) == alone
+
+
+def test_every_byte_of_a_word_and_its_place_count_for_its_hash():
+    edited = {"a" * before + odd + "a" * after for before in range(40) for after in range(40) for odd in "ab\0"}
+    reordered = {f"{first:08}{second:08}" for first in range(200) for second in range(200)}
+    spellings = sorted(edited | reordered | {"a" * 500_000 + last for last in "ab"})
+    words = split_hashed(pa.array([" ".join(spellings)] * 2))
+    assert words.ids.tolist() == [*range(len(spellings))] * 2
+
+
 def test_slices_cover_every_text_and_a_long_one_starts_a_new_slice():
     texts = pa.array(["a", "b", "c" * 5000, "d", "e" * 900])
     assert list(slices(texts, 1000)) == [slice(0, 2), slice(2, 4), slice(4, 5)]
