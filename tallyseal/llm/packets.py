@@ -29,8 +29,9 @@ def _packed(values: np.ndarray) -> bytes:
     """The number of bytes that the widest value needs, the number of values, and that many planes of bytes."""
     words = np.ascontiguousarray(values).view(np.uint64)
     width = (int(words.max(initial=0)).bit_length() + 7) // 8
-    planes = b"".join((words >> 8 * byte).astype(np.uint8).tobytes() for byte in range(width))
-    return bytes([width]) + len(words).to_bytes(7, "little") + _CODEC.compress(planes, asbytes=True)
+    # Each plane is a frame of its own, so that it gets a code for its own bytes. Frames are read back as one.
+    planes = (_CODEC.compress((words >> 8 * byte).astype(np.uint8), asbytes=True) for byte in range(width))
+    return b"".join([bytes([width]), len(words).to_bytes(7, "little"), *planes])
 
 
 def _unpacked(blob: bytes) -> np.ndarray:
