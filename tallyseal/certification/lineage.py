@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyseal.certification.gates import with_reconciled_gate
 from tallyseal.operators.combine import stack
 from tallyseal.operators.graph import nearest_sinks, nodes_on_cycles, shortest_paths
-from tallyseal.operators.skew import salted_lookup
+from tallyseal.operators.skew import never_broadcast, salted_lookup
 from tallyseal.settings import DEFAULT_LIMITS, GateLimits
 from tallyseal.sources.scratch import checkpointed
 
@@ -14,7 +14,8 @@ from tallyseal.sources.scratch import checkpointed
 def upstream_metrics(definitions: DataFrame) -> DataFrame:
     """Everything that each metric is computed from, at any depth, and whether the run defines it."""
     defined = definitions.selectExpr("run_id AS graph", "metric AS target", "true AS defined").distinct()
-    return salted_lookup(shortest_paths(_input_edges(definitions)), defined, ["graph", "target"], ["node"]).selectExpr(
+    paths = shortest_paths(_input_edges(definitions))
+    return salted_lookup(never_broadcast(paths), defined, ["graph", "target"], ["node"]).selectExpr(
         "graph AS run_id", "node AS metric", "target AS upstream_metric", "distance", "defined IS TRUE AS is_defined"
     )
 
@@ -32,7 +33,7 @@ def definition_problems(definitions: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) > 1 AS defined_twice"), F.expr(f"bool_or({lacks_inputs}) AS no_inputs"))
     )
     edges = checkpointed(_input_edges(definitions).distinct())
-    defined = declared.selectExpr("run_id AS graph", "metric AS node")
+    defined = never_broadcast(declared.selectExpr("run_id AS graph", "metric AS node"))
     undefined = edges.selectExpr("graph", "target AS node").distinct().join(defined, ["graph", "node"], "left_anti")
     findings = [
         declared.unpivot(["run_id", "metric"], None, "problem", "found").where("found").drop("found"),
@@ -52,10 +53,10 @@ def root_causes(readings: DataFrame, definitions: DataFrame, limits: GateLimits
     between_failing = checkpointed(
         _input_edges(definitions)
         .distinct()
-        .join(failing, ["graph", "node"], "left_semi")
-        .join(failing.withColumnRenamed("node", "target"), ["graph", "target"], "left_semi")
+        .join(never_broadcast(failing), ["graph", "node"], "left_semi")
+        .join(never_broadcast(failing.withColumnRenamed("node", "target")), ["graph", "target"], "left_semi")
     )
-    traced = failing.join(nearest_sinks(failing, between_failing), ["graph", "node"], "left")
+    traced = never_broadcast(failing).join(nearest_sinks(failing, between_failing), ["graph", "node"], "left")
     return traced.selectExpr("graph AS run_id", "node AS metric", "sink AS root_metric", "distance")
 
 

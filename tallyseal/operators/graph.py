@@ -2,13 +2,16 @@
 
 ``edges`` has the columns ``graph``, ``node`` and ``target``. Work is spread by node and never by graph, so one
 very large graph is no slower than many small ones. Each step is checkpointed, and there is no limit on depth.
+
+No join broadcasts. Spark sizes a step by the compressed files that it came from, which are many times smaller than
+its rows, and would gather all edges in one process again for every step.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyseal.operators.combine import stack
-from tallyseal.operators.skew import salted_lookup
+from tallyseal.operators.skew import never_broadcast, salted_lookup
 from tallyseal.sources.scratch import checkpointed, stored
 
 
@@ -24,7 +27,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         first_legs = longest.selectExpr("graph", "node", "target AS via")
         second_legs = paths.selectExpr("graph", "node AS via", "target", f"distance + {reach} AS distance")
         # The paths through a hub are its ways in times its ways out, so the ways in are dealt to many tasks.
-        joined = salted_lookup(first_legs, second_legs, ["graph", "via"], ["node"], "inner")
+        joined = salted_lookup(never_broadcast(first_legs), second_legs, ["graph", "via"], ["node"], "inner")
         known = paths.unionByName(joined.drop("via"))
         paths = checkpointed(known.groupBy("graph", "node", "target").agg(F.min("distance").alias("distance")))
         reach *= 2
@@ -37,7 +40,7 @@ def nearest_sinks(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     The nearest sink wins, then the smallest. The search spreads backwards from all sinks together and keeps one
     row per node, never one per pair. Both inputs are read more than once and should be checkpointed.
     """
-    sinks = nodes.join(edges.select("graph", "node").distinct(), ["graph", "node"], "left_anti")
+    sinks = never_broadcast(nodes).join(edges.select("graph", "node").distinct(), ["graph", "node"], "left_anti")
     found = checkpointed(sinks.selectExpr("graph", "node", "0 AS distance", "node AS sink", "true AS improved"))
     links = edges.withColumn("length", F.lit(1))
     while not found.where("improved").isEmpty():
@@ -58,7 +61,7 @@ def nodes_on_cycles(edges: DataFrame) -> DataFrame:
     on_cycles = [undecided.limit(0)]
     while not undecided.isEmpty():
         labels = _luckiest_both_ways(undecided, draw=len(on_cycles))
-        of_nodes = salted_lookup(undecided, labels, ["graph", "node"], ["target"], "inner")
+        of_nodes = salted_lookup(never_broadcast(undecided), labels, ["graph", "node"], ["target"], "inner")
         both_ends = _with_targets(of_nodes, labels.withColumnRenamed("labels", "target_labels"))
         alike = both_ends.where("labels = target_labels")
         judged = stored(alike.selectExpr(*undecided.columns, "labels.ahead = labels.behind AS closed"))
@@ -104,7 +107,8 @@ def _towards_cycles(edges: DataFrame) -> DataFrame:
 
 def _with_targets(links: DataFrame, nodes: DataFrame, how: str = "inner") -> DataFrame:
     """Join each link to the row of its target among ``nodes``. The links into a hub are dealt to many tasks."""
-    return salted_lookup(links, nodes.withColumnRenamed("node", "target"), ["graph", "target"], ["node"], how)
+    targets = nodes.withColumnRenamed("node", "target")
+    return salted_lookup(never_broadcast(links), targets, ["graph", "target"], ["node"], how)
 
 
 def _passed_back(found: DataFrame, links: DataFrame) -> DataFrame:

@@ -67,6 +67,14 @@ def salted_lookup(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join of these rows shuffle both sides, however small Spark takes either to be.
+
+    Given as the ``rows`` of :func:`salted_lookup`, this holds for both of its joins.
+    """
+    return rows.hint("merge")
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """There are fewer than ``_MAX_HOT_KEYS`` of them, since each has more than that share of the rows."""
     fair_share = rows.select(F.count("*") / _MAX_HOT_KEYS).scalar()

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tallyseal.certification import lineage
 from tallyseal.certification.lineage import definition_problems
 from tallyseal.operators import graph
 from tallyseal.queries import ready_made_queries
@@ -14,7 +15,7 @@ from tallyseal.sources.scratch import checkpointed, scratch_folder, stored
 from tallyseal.sources.tables import TableFolder
 from tallyseal.warehouse.dimensions import current_users
 from tallyseal.warehouse.facts import net_of_refunds
-from tests.support import NO_HELP_WITH_SKEW, final_plan, rows_of, session_settings
+from tests.support import NO_HELP_WITH_SKEW, final_plan, rows_of, session_settings, write_tables
 
 QUERIES = ready_made_queries()
 
@@ -108,6 +109,32 @@ def test_a_long_chain_of_definitions_is_checked_without_forming_pairs(spark, siz
     assert max(sizes) <= 20_001 and len(sizes) < 60
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("check_definitions", [(1, "a", "undefined_input"), (1, "b", "on_cycle")]),
+        ("metric_lineage", [(1, "a", "c", 1, False), (1, "b", "b", 1, True)]),
+        ("failure_root_causes", [(1, "a", "c", 1), (1, "b", None, None), (1, "c", "c", 0)]),
+    ],
+)
+def test_no_step_through_the_definitions_broadcasts_them(spark, tmp_path, monkeypatch, name, expected):
+    plans = []
+
+    def planned(keep, rows):
+        plans.append(final_plan(rows.select("*")))
+        return keep(rows)
+
+    for module, keep in ((graph, checkpointed), (graph, stored), (lineage, checkpointed)):
+        monkeypatch.setattr(module, keep.__name__, partial(planned, keep))
+    tables = {
+        "metric_definitions": [(1, "a", "derived", ["c"], ""), (1, "b", "derived", ["b"], "")],
+        "metric_readings": [(n, 1, metric, "", "day", "count", "", 1.0, 2.0, None) for n, metric in enumerate("abc")],
+    }
+    result = QUERIES[name](spark, write_tables(tmp_path, tables))
+    assert rows_of(result) == expected
+    assert plans and not [plan for plan in (*plans, final_plan(result)) if "Broadcast" in plan]
+
+
 @pytest.mark.parametrize("name", ["scorecard", "owner_alerts", "metric_lineage"])
 def test_a_result_outlives_the_executors_that_computed_its_steps(spark, odd_dir, name):
     result = QUERIES[name](spark, odd_dir)
