@@ -7,6 +7,9 @@ order, null lowest, so the choice depends only on the rows and never on the orde
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The filter of repeated keys has at most this many 64-bit words, a power of two, whatever the size of the table.
+_FILTER_WORDS = 1 << 19
+
 
 def _is_newest(rows: DataFrame, key: str, *within: Column | str) -> Column:
     precedence = ["loaded_at", *(name for name in rows.columns if name not in (key, "loaded_at"))]
@@ -25,8 +28,33 @@ def newest_per_key(rows: DataFrame, key: str) -> DataFrame:
 def mark_newest(rows: DataFrame, key: str, flag: str) -> DataFrame:
     """Every row, with a ``flag`` that is true for exactly one row per key: the newest.
 
-    It is a knockout. Rows first meet only those of their own input partition, and then only the winners meet each
-    other. So no task gets more of a key than one partition holds, or than one row per partition.
+    Most keys have a single row, which has no rival and stays in the task that read it. Only the keys, and the rows
+    whose key may repeat, are shuffled. ``rows`` is read more than once, so it should be a scan or a stored result.
+    """
+    sifted = _sifted(rows, key)
+    single = sifted.where("NOT _may_repeat").drop("_may_repeat").withColumn(flag, F.lit(True))
+    return single.unionByName(_knockout(sifted.where("_may_repeat").drop("_may_repeat"), key, flag))
+
+
+def _sifted(rows: DataFrame, key: str) -> DataFrame:
+    """Add ``_may_repeat``: true for all rows of a repeated key, null included, and by chance for some others.
+
+    The repeated keys may be too many to broadcast, so a Bloom filter stands in for them, in which each sets three
+    bits of one word. A crowded filter lets more single rows through, but never misses a repeat.
+    """
+    hashed = f"xxhash64(`{key}`)"
+    word = F.expr(f"{hashed} & {_FILTER_WORDS - 1}").alias("_word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {place}) & 63))" for place in (46, 52, 58)))
+    repeated = rows.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    words = repeated.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    may_repeat = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits).alias("_may_repeat")
+    return rows.select("*", word).join(F.broadcast(words), "_word", "left").select(*rows.columns, may_repeat)
+
+
+def _knockout(rows: DataFrame, key: str, flag: str) -> DataFrame:
+    """Rows first meet only those of their own input partition, and then only the winners meet each other.
+
+    So no task gets more of a key than one partition holds, or than one row per partition.
     """
     heats = rows.withColumn("_heat", F.spark_partition_id()).withColumn("_won", _is_newest(rows, key, "_heat"))
     final = heats.withColumn("_heat", F.expr("if(_won, -1, _heat)"))

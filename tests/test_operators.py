@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyseal.functions.exact import sum_decimals, sum_money, sum_whole
+from tallyseal.operators import versions
 from tallyseal.operators.graph import nearest_sinks, nodes_on_cycles, shortest_paths
 from tallyseal.operators.ranking import number_within
 from tallyseal.operators.sessions import event_spans, merge_spans
 from tallyseal.operators.skew import salted_lookup, with_group_totals
 from tallyseal.operators.versions import mark_newest, newest_per_key
-from tests.support import rows_of, session_settings, table
+from tests.support import NO_HELP_WITH_SKEW, rows_of, session_settings, shuffles_of, table
 
 EDGES = "graph int, node int, target int"
 
@@ -66,6 +67,26 @@ def test_one_of_many_identical_copies_is_the_newest(spark):
     assert newest[1:] == rows_of(newest_per_key(rows, "key"))
 
 
+@pytest.fixture
+def deliveries(spark):
+    """10,000 keys, of which the first 100 come a second time."""
+    return spark.range(10_100, numPartitions=5).selectExpr("id % 10000 AS key", "id AS loaded_at", "-id AS detail")
+
+
+def test_only_the_rows_of_repeated_keys_are_shuffled(spark, deliveries):
+    with session_settings(spark, NO_HELP_WITH_SKEW):
+        shuffles = shuffles_of(mark_newest(deliveries, "key", "newest"))
+    assert 400 <= sum(rows for columns, rows in shuffles if "detail" in columns) < 420
+    assert sum(rows for _, rows in shuffles) < 11_000
+
+
+@pytest.mark.parametrize("words", [1, 8])
+def test_a_crowded_filter_of_repeated_keys_changes_no_row(deliveries, monkeypatch, words):
+    monkeypatch.setattr(versions, "_FILTER_WORDS", words)
+    expected = deliveries.selectExpr("*", "loaded_at >= 100")
+    assert rows_of(mark_newest(deliveries, "key", "newest")) == rows_of(expected)
+
+
 def test_numbering_runs_on_across_the_slices_of_a_large_group(spark):
     rows = spark.range(9000, numPartitions=5).selectExpr("if(id % 3 = 0, id % 50, -1) AS grp", "hash(id) AS sort", "id")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
