@@ -1,14 +1,12 @@
 """Streaming jobs over usage events."""
 
 import math
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyseal.functions.periods import GRAINS, each_period, period_start
 from tallyseal.operators.sessions import SESSION_GAP_SECONDS, event_spans, merge_spans
-from tallyseal.operators.skew import salted_lookup
 from tallyseal.sources.schemas import SCHEMAS, USAGE_FACT
 from tallyseal.streaming.job import StreamJob, merge_once
 from tallyseal.warehouse.staging import stage_usage_events
@@ -104,29 +102,20 @@ class SessionsStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spans = self._filed(event_spans(batch, self._gap_seconds))
-        merge_once(self._sessions, batch_id, spans, partial(self._merge, spans), self._reach)
+        merge_once(self._sessions, batch_id, spans, self._merge, self._reach)
 
     def read(self) -> DataFrame:
         return self._sessions.read().drop("end_date")
 
-    def _merge(self, new_spans: DataFrame, spans: DataFrame) -> DataFrame:
-        """Only the users of the batch are sorted and merged. The others' sessions pass through as they are."""
-        users = new_spans.selectExpr("user_id", "true AS in_batch").distinct()
-        marked = salted_lookup(spans, users, ["user_id"], ["session_start"])
-        merged = self._filed(merge_spans(marked.where("in_batch"), self._gap_seconds).drop("session_no"))
-        return merged.unionByName(marked.where("in_batch IS NULL").drop("in_batch"))
+    def _merge(self, spans: DataFrame) -> DataFrame:
+        """One shuffle by user, whose spans the clock bounds. A session that no new span joins comes out as it was."""
+        return self._filed(merge_spans(spans, self._gap_seconds).drop("session_no"))
 
     def _reach(self, spans: DataFrame) -> set[str]:
         """The days of the new spans, and of the stored sessions that lie close enough to join them."""
         days = self._sessions.partitions_of(spans)
         if not days:
             return days
-        gap = f"INTERVAL {self._gap_seconds} SECONDS"
-        extents = (
-            spans.groupBy("user_id", "end_date")
-            .agg(F.expr(f"min(session_start) - {gap} AS earliest"), F.expr(f"max(session_end) + {gap} AS latest"))
-            .selectExpr("user_id", "earliest", "latest", "explode(sequence(date(earliest), date(latest))) AS day")
-        )
         # A new span is at most one gap long, so a session that it joins comes within two gaps of its day. The scan
         # skips earlier days by their folder, and later ones by the least start that their files record.
         margin = math.ceil(2 * self._gap_seconds / _SECONDS_PER_DAY)
@@ -134,9 +123,21 @@ class SessionsStream(StreamJob):
             f"end_date >= DATE '{day}' - {margin} AND session_start < to_timestamp_ntz(DATE '{day}' + {margin + 1})"
             for day in sorted(days)
         )
-        around = self._sessions.read().where(around_days)
+        # The days of the new spans are rewritten in any case, so only the sessions of other days are searched.
+        around = self._sessions.read().where(around_days).where(~F.col("end_date").cast("string").isin(*days))
         # What overlaps shares a day, and on one day even the busiest user has only a few dozen sessions.
         by_day = around.selectExpr("*", "explode(sequence(date(session_start), end_date)) AS day")
+        searched = [day for (day,) in by_day.select("day").distinct().selectExpr("string(day)").collect()]
+        if not searched:
+            return days
+        gap = f"INTERVAL {self._gap_seconds} SECONDS"
+        extents = (
+            spans.selectExpr("user_id", f"session_start - {gap} AS earliest", f"session_end + {gap} AS latest")
+            .selectExpr("*", "explode(sequence(date(earliest), date(latest))) AS day")
+            .where(F.col("day").cast("string").isin(searched))
+            .groupBy("user_id", "day")
+            .agg(F.min("earliest").alias("earliest"), F.max("latest").alias("latest"))
+        )
         nearby = by_day.join(extents, ["user_id", "day"]).where("session_end >= earliest AND session_start <= latest")
         return days | self._sessions.partitions_of(nearby)
 

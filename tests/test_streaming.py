@@ -9,7 +9,7 @@ from tallyseal.sql_specs import load_sql
 from tallyseal.streaming.load_checks import LoadChecksStream
 from tallyseal.streaming.revenue import NetRevenueStream
 from tallyseal.streaming.usage import ActiveUsersStream, DistinctEventsStream, SessionsStream, UsageFactStream
-from tests.support import assert_same_rows, rows_of, run_sql, table
+from tests.support import NO_HELP_WITH_SKEW, assert_same_rows, rows_of, run_sql, session_settings, shuffles_of, table
 
 JOBS = {
     "stream_usage_fact": UsageFactStream,
@@ -74,6 +74,43 @@ def test_a_late_event_joins_sessions_across_midnight_even_after_a_failed_write(s
     assert rows_of(job.read()) == [(1, "2026-01-01 23:40:00", "2026-01-02 00:40:00", 3, 1)]
 
 
+def test_merging_a_batch_shuffles_each_session_once(spark, tmp_path, monkeypatch):
+    def everyone_at(time):
+        return table(spark, "usage_events", *((user, user, time, "sync", 1) for user in range(500)))
+
+    job, rewrite, shuffled = SessionsStream(spark, str(tmp_path)), PartitionedTable.rewrite, []
+
+    def count_and_rewrite(stored, rows, *terms):
+        shuffled.extend(count for _, count in shuffles_of(rows))
+        rewrite(stored, rows, *terms)
+
+    job.apply(everyone_at("2026-01-01 12:00:00"), 0)
+    monkeypatch.setattr(PartitionedTable, "rewrite", count_and_rewrite)
+    with session_settings(spark, NO_HELP_WITH_SKEW):
+        job.apply(everyone_at("2026-01-01 12:30:00").where("user_id < 200"), 1)
+    assert rows_of(job.read().groupBy("event_rows").count()) == [(1, 300), (2, 200)]
+    assert shuffled == [700]
+
+
+def test_a_batch_rewrites_other_days_only_for_sessions_that_it_joins(spark, tmp_path, monkeypatch):
+    job, rewrite, rewritten = SessionsStream(spark, str(tmp_path)), PartitionedTable.rewrite, []
+
+    def note_and_rewrite(stored, rows, partitions, label):
+        rewritten.extend(partitions)
+        rewrite(stored, rows, partitions, label)
+
+    restless = [f"2026-01-0{day} {hour:02}:{minute}:00" for day in "345" for hour in range(24) for minute in (10, 40)]
+    job.apply(events_at(spark, "2026-01-01 23:00:00", *restless), 0)
+    monkeypatch.setattr(PartitionedTable, "rewrite", note_and_rewrite)
+    job.apply(events_at(spark, "2026-01-02 00:05:00", "2026-01-02 23:40:00"), 1)
+    assert rewritten == ["2026-01-02", "2026-01-05"]
+    assert rows_of(job.read(), "session_start", "session_end", "event_rows") == [
+        ("2026-01-01 23:00:00", "2026-01-01 23:00:00", 1),
+        ("2026-01-02 00:05:00", "2026-01-02 00:05:00", 1),
+        ("2026-01-02 23:40:00", "2026-01-05 23:40:00", 145),
+    ]
+
+
 def test_a_backlog_can_be_cut_into_batches(spark, tmp_path):
     job, inbox = UsageFactStream(spark, str(tmp_path / "job")), str(tmp_path / "inbox")
     for _ in range(3):
